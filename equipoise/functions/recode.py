@@ -38,5 +38,5 @@ def any_of(conditions: Iterable[Column]) -> Column:
     return reduce(operator.or_, conditions, F.lit(False))
 
 
-def any_null(names: Iterable[str]) -> Column:
-    return any_of(F.isnull(name) for name in names)
+def any_null(columns: Iterable[Column | str]) -> Column:
+    return any_of(F.isnull(column) for column in columns)

@@ -12,7 +12,7 @@ from equipoise.matching.caliper import CaliperMatch
 from equipoise.matching.days import is_caliper_day
 from equipoise.matching.fallback import FALLBACK_ITERATION
 from equipoise.plans.joins import Lookup
-from equipoise.plans.staging import materialize
+from equipoise.plans.staging import stage
 from equipoise.sources.day_table import DayTable
 from equipoise.study import DAY, STANDARD_RULE, STUDY, CohortSpec, MatchRule
 
@@ -35,10 +35,9 @@ class CurrentCohort:
     def upsert(self, deliveries: DataFrame) -> None:
         """Rewrite the days that the deliveries touch. Their order and repeats make no difference."""
         versions = _as_versions(deliveries, self.spec)
-        days = materialize(touched_days(deliveries, self.spec))
         if self.table.exists():
-            versions = self.table.read(days).unionByName(versions)
-        self.table.replace(_latest(versions, self.spec), days)
+            versions = self.table.read(touched_days(deliveries, self.spec)).unionByName(versions)
+        self.table.replace(_latest(versions, self.spec))
 
     def read(self) -> DataFrame:
         """The current rows, with the delivery behind each and whether it was kept, updated or inserted."""
@@ -70,7 +69,7 @@ class CurrentMatches:
         spec = self.spec
         days = Lookup(touched_days(deliveries, spec).where(F.isnotnull(DAY)))
         versions = _as_versions(scored, spec).union(_as_versions(deliveries, spec))
-        current = materialize(_latest(days.attach(versions, spec.day_key, "semi"), spec))
+        current = stage(_latest(days.attach(versions, spec.day_key, "semi"), spec))
         match = CaliperMatch(current, spec, self.rule, spec.categories, already_distinct=True)
         treated_rows = F.count_if(spec.is_treated).alias("treated_rows")
         self._store(match, current.groupBy(*spec.day_key).agg(treated_rows), rematched=True)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from equipoise.matching.caliper import CaliperMatch, published_columns
 from equipoise.matching.diagnostics import match_agreement
 from equipoise.models.design import ModelSpec, propensity_model
 from equipoise.models.reports import fit_summary
-from equipoise.plans.staging import concurrently, materialize, materialize_with
+from equipoise.plans.staging import concurrently, materialize_with, stage
 from equipoise.sources.catalog import as_rows
 from equipoise.sources.cohort_folder import CohortFolder, select_cohort
 from equipoise.sources.datasets import require_cohort
@@ -41,14 +42,15 @@ def build_matched_cohort(
     A run for one cohort replaces only that cohort's datasets.
     """
     subjects = stage_subjects(_chosen(require_cohort(as_rows(spark, source), spec), cohort, spec), spec)
+    publish = partial(_publish, folder=folder, source=subjects, cohort=cohort, spec=spec)
     models = fit_propensity(subjects, spec)
     scored, _ = concurrently(
         spark,
-        lambda: _publish(with_propensity(subjects, models, spec), f"{folder}/scored", cohort, spec),
-        lambda: _publish(fit_summary(models), f"{folder}/fits", cohort, spec),
+        lambda: publish("scored", with_propensity(subjects, models, spec)),
+        lambda: publish("fits", fit_summary(models)),
     )
     match = CaliperMatch(scored, spec, rule, spec.categories, already_distinct=True)
-    return _publish(published_columns(match.cohort(max_days), spec), f"{folder}/matched", cohort, spec)
+    return publish("matched", published_columns(match.cohort(max_days), spec))
 
 
 def match_scored_cohort(
@@ -63,7 +65,7 @@ def match_scored_cohort(
     """Like `build_matched_cohort`, for rows that have their scores already."""
     scored = _chosen(require_cohort(as_rows(spark, source), spec, scored=True), cohort, spec)
     matched = CaliperMatch(scored, spec, rule, spec.categories).cohort(max_days)
-    return _publish(published_columns(matched, spec), f"{folder}/matched", cohort, spec)
+    return _publish("matched", published_columns(matched, spec), folder, scored, cohort, spec)
 
 
 def match_by_day(
@@ -106,7 +108,7 @@ def compare_matchings(spark: SparkSession, source: DataFrame | str, rule: MatchR
 
     def matched_under(model: ModelSpec) -> DataFrame:
         scored = with_propensity(subjects, fit_propensity(subjects, model=model))
-        stored = materialize(scored.select(*STUDY.matching_columns))
+        stored = stage(scored.select(*STUDY.matching_columns))
         return CaliperMatch(stored, rule=rule, already_distinct=True).cohort()
 
     cloglog, ridge = concurrently(
@@ -119,10 +121,11 @@ def _chosen(rows: DataFrame, cohort: Cohort, spec: CohortSpec) -> DataFrame:
     return rows if cohort is None else select_cohort(rows, spec.cohort, cohort)
 
 
-def _publish(rows: DataFrame, folder: str, cohort: Cohort, spec: CohortSpec) -> DataFrame:
-    datasets = CohortFolder(rows.sparkSession, folder, spec.cohort)
+def _publish(name: str, rows: DataFrame, folder: str, source: DataFrame, cohort: Cohort, spec: CohortSpec) -> DataFrame:
+    """Replace the datasets of the cohorts that this run covers, and read the result back."""
+    datasets = CohortFolder(rows.sparkSession, f"{folder}/{name}", spec.cohort)
     if cohort is None:
-        datasets.publish_all(rows)
+        datasets.publish_all(rows, source)
     else:
         datasets.publish_one(rows, cohort)
     return datasets.read(cohort, rows.schema)

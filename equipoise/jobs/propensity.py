@@ -11,7 +11,7 @@ from equipoise.functions.recode import any_null
 from equipoise.models.binomial import FittedModels, fit_models
 from equipoise.models.design import RIDGE, ModelSpec, propensity_model
 from equipoise.models.reports import fit_summary
-from equipoise.plans.staging import materialize
+from equipoise.plans.staging import stage
 from equipoise.study import STUDY, CohortSpec
 
 RIDGE_PROPENSITY = replace(RIDGE, by=STUDY.cohort)
@@ -19,7 +19,7 @@ RIDGE_PROPENSITY = replace(RIDGE, by=STUDY.cohort)
 
 def stage_subjects(rows: DataFrame, spec: CohortSpec = STUDY) -> DataFrame:
     """The distinct rows, stored, for callers that both fit on them and score them."""
-    return materialize(rows.select(*spec.columns).distinct())
+    return stage(rows.select(*spec.columns).distinct())
 
 
 def fit_propensity(

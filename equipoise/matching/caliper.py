@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from equipoise.functions.draws import keyed_hash
-from equipoise.matching.crowded import match_crowded
+from equipoise.matching.crowded import CrowdedStrata
 from equipoise.matching.days import (
     day_summary,
     distinct_subjects,
@@ -26,7 +26,7 @@ from equipoise.matching.days import (
 from equipoise.matching.fallback import fallback_sets
 from equipoise.matching.picking import pair_strata
 from equipoise.plans.joins import Lookup
-from equipoise.plans.staging import materialize
+from equipoise.plans.staging import stage
 from equipoise.session import task_rows
 from equipoise.study import DAY, STANDARD_RULE, STUDY, CohortSpec, MatchRule
 
@@ -57,7 +57,7 @@ class CaliperMatch:
         columns = [*self.spec.matching_columns, *self.carry]
         if self.already_distinct:
             return self.rows.where(self.spec.has_arm).select(*columns, self.spec.day.alias(DAY))
-        return materialize(distinct_subjects(self.rows, columns, self.spec))
+        return stage(distinct_subjects(self.rows, columns, self.spec))
 
     def all_days(self) -> DataFrame:
         return day_summary(self.subjects, self.spec, self.rule)
@@ -84,14 +84,14 @@ class CaliperMatch:
         """
         days = self.days() if days is None else days
         spec, budget = self.spec, task_rows(self.rows.sparkSession)
-        strata = Lookup(self._strata(days), largest=F.max("size"))
-        tie_break = [f"subject.{spec.subject}", f"subject.{spec.index_time}"]
+        size, tie_break = F.col("size"), [f"subject.{spec.subject}", f"subject.{spec.index_time}"]
+        strata = Lookup(self._strata(days), size, crowded_rows=F.sum(F.when(size > budget, size)))
 
-        contenders, crowded = self._contenders(strata), F.col("size") > budget
-        pairs = _match_whole_strata(contenders.where(~crowded).drop("size"), self.rule.order, tie_break)
-        if strata.metrics["largest"] > budget:
-            large = contenders.where(crowded).drop("size")
-            pairs = pairs.union(match_crowded(large, self.rule.order, tie_break, budget))
+        contenders = self._contenders(strata)
+        pairs = _match_whole_strata(contenders.where(size <= budget), self.rule.order, tie_break)
+        if crowded_rows := strata.metrics["crowded_rows"]:
+            crowded = CrowdedStrata(self.rule.order, tie_break, budget)
+            pairs = pairs.union(crowded.pairs(contenders.where(size > budget), crowded_rows))
 
         described = [*days.columns, *spec.exact]
         return strata.attach(pairs, ["stratum"], columns=[*described, "earlier_sets"]).select(
@@ -198,6 +198,6 @@ def _match_whole_strata(contenders: DataFrame, order: str, tie_break: Sequence[s
         contenders.withColumnRenamed("stratum", "block")
         .repartition("block")
         .sortWithinPartitions("block", "is_treated", "lot", *tie_break)
-        .drop("lot")
+        .drop("lot", "size")
         .mapInArrow(partial(pair_strata, order=order), pair)
     )

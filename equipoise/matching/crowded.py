@@ -4,10 +4,10 @@ Matching without replacement is sequential, so salting a stratum would change it
 compete only with their neighbours in score, and taking a final pair out of a stratum changes no
 other pair. So a crowded stratum is worked off in passes:
 
-1. Its rows are packed, by score, into blocks that fit a task.
-2. With a random order, counts bound how many controls the treated of other blocks can have taken
-   from each block by any turn. Stand-ins at the block's borders take that many.
-3. All blocks are matched at once, and keep the picks that nothing outside could change.
+1. Its rows are packed, by score, into blocks that fit a task (`cells`).
+2. With a random order, stand-ins at each block's borders take as many controls as the treated of
+   other blocks could have taken by then (`pressure`).
+3. All blocks are matched at once, and keep the picks that nothing outside could change (`settling`).
 4. The rows in doubt, near borders and where controls run out, make up the next pass.
 
 Most rows are settled in the first pass. The number of passes grows only with the rows that contend
@@ -16,257 +16,146 @@ for the same controls, since those have to wait for each other.
 
 from __future__ import annotations
 
-import itertools
 import logging
-import math
 from collections.abc import Sequence
 from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from equipoise.matching.settling import BLOCK_COLUMNS, BLUR, settle_blocks
+from equipoise.matching.cells import FEWEST_CELLS_PER_BLOCK, holds_one_score, plan_blocks, with_cells
+from equipoise.matching.pressure import block_pressure, slot_of, stand_ins
+from equipoise.matching.settling import BLOCK_COLUMNS, settle_blocks
 from equipoise.plans.joins import Lookup
-from equipoise.plans.ordered import Running, number_rows, running
-from equipoise.plans.staging import materialize, materialize_with
+from equipoise.plans.ordered import number_rows
+from equipoise.plans.staging import concurrently, materialize, materialize_with, stage
+from equipoise.session import shuffle_partitions
 
 log = logging.getLogger(__name__)
 
-_STATE = ("stratum", "cell", "position", "turn", "caliper", "is_treated", "score", "subject")
-_BORDERS = ("control_floor", "control_ceiling", "treated_floor", "treated_ceiling")
-_CELLS_PER_BLOCK = 64
-_FEWEST_CELLS_PER_BLOCK = 8
-_SLOTS_PER_DOUBLING = 8
-
-
-def match_crowded(rows: DataFrame, order: str, tie_break: Sequence[str], budget: int) -> DataFrame:
-    """The pairs of crowded strata, as `pair_strata` would give them if a task could hold them.
-
-    A task gets at most a few times `budget` rows.
-    """
-    budget = max(budget, 2 * _FEWEST_CELLS_PER_BLOCK)
-    waiting = _with_turns(materialize(_with_cells(rows, tie_break, budget)), tie_break)
-    settled = []
-    for number in itertools.count():
-        # Moving the borders by half a block lets every row take a turn far from them.
-        cells = Lookup(_plan_blocks(waiting, order, budget, shift=number % 2 * (budget // 2)))
-        outcome, left = materialize_with(
-            _run_pass(waiting, cells, order, budget),
-            treated=F.count_if(F.isnull("control") & F.col("is_treated")),
-            controls=F.count_if(~F.col("is_treated")),
+# What a row keeps from pass to pass, besides the number of controls that it still wants.
+_STATE = ("stratum", "cell", "seat", "turn", "caliper", "is_treated", "score", "subject")
+_CELLS_PER_TASK = 128
+# To give every core work, a block may be as small as this part of what a task could hold.
+_MOST_BLOCKS_PER_TASK = 4
+
+
+class CrowdedStrata:
+    """Matches in the given `order`, handing no task more than a few times `budget` rows."""
+
+    def __init__(self, order: str, tie_break: Sequence[str], budget: int) -> None:
+        self.order, self.tie_break = order, tie_break
+        self.budget = max(budget, _MOST_BLOCKS_PER_TASK * FEWEST_CELLS_PER_BLOCK)
+        self.smallest_block = self.budget // _MOST_BLOCKS_PER_TASK
+        self.cell_rows = max(self.budget // _CELLS_PER_TASK, 2)
+
+    def pairs(self, contenders: DataFrame, row_count: int) -> DataFrame:
+        """The pairs that `pair_strata` would give if a task could hold these strata."""
+        waiting, settled = self._with_seats(self._with_cells_and_turns(contenders)), []
+        idle_passes = 0
+        while row_count:
+            outcome, left = materialize_with(
+                self._run_pass(waiting, row_count, shifted=len(settled) % 2 == 1),
+                treated=F.count_if(F.isnull("control") & F.col("is_treated")),
+                controls=F.count_if(~F.col("is_treated")),
+            )
+            log.info("crowded strata: %(treated)d treated and %(controls)d controls still in play", left)
+            settled.append(outcome.where(F.isnotnull("control")))
+            waiting = outcome.where(F.isnull("control")).drop("control")
+            idle_passes = idle_passes + 1 if sum(left.values()) == row_count else 0
+            if idle_passes == 2:
+                raise RuntimeError(f"matching makes no progress with {row_count} rows in play")
+            row_count = sum(left.values()) if all(left.values()) else 0
+
+        picks = Window.partitionBy("stratum", "turn").orderBy(F.desc("wanted"))
+        whole_set = picks.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        return reduce(DataFrame.union, settled).select(
+            "stratum",
+            F.col("subject").alias("treated"),
+            "control",
+            "turn",
+            F.row_number().over(picks).alias("pick_no"),
+            F.count("*").over(whole_set).cast("int").alias("set_size"),
         )
-        log.info("crowded strata, pass %d: still in play %s", number + 1, left)
-        settled.append(materialize(outcome.where(F.isnotnull("control"))))
-        waiting = outcome.where(F.isnull("control")).drop("control")
-        if not (left["treated"] and left["controls"]):
-            break
-
-    own_set = Window.partitionBy("stratum", "turn")
-    return reduce(DataFrame.union, settled).select(
-        "stratum",
-        F.col("subject").alias("treated"),
-        "control",
-        "turn",
-        F.row_number().over(own_set.orderBy(F.desc("wanted"))).alias("pick_no"),
-        F.count("*").over(own_set).cast("int").alias("set_size"),
-    )
-
-
-def _with_cells(rows: DataFrame, tie_break: Sequence[str], budget: int) -> DataFrame:
-    """Number each stratum's rows by score, and cut them into small cells at sampled scores.
-
-    A sampled score has an even cell to itself and the scores up to the next one share an odd cell.
-    A score that many rows hold is all but sure to be sampled, so only even cells can be large.
-    """
-    sampled = F.pmod(F.xxhash64("stratum", *tie_break), F.lit(_cell_rows(budget))) == 0
-    cuts = rows.where(sampled).select("stratum", "score").distinct()
-    is_cut = F.isnull("is_treated")
-    scanned = running(
-        rows.unionByName(cuts, allowMissingColumns=True),
-        ["stratum"],
-        ["score", "is_treated", *tie_break],
-        position=Running("sum", F.lit(1)),
-        cuts=Running("sum", is_cut.cast("int")),
-        cut=Running("max", F.when(is_cut, F.col("score"))),
-    )
-    cell = F.col("cuts") * 2 + F.when(F.col("score") == F.col("cut"), 0).otherwise(1)
-    return scanned.where(~is_cut).select(*rows.columns, "position", cell.alias("cell"))
-
-
-def _with_turns(rows: DataFrame, tie_break: Sequence[str]) -> DataFrame:
-    treated = number_rows(rows.where("is_treated"), ["stratum"], ["lot", *tie_break], "turn")
-    controls = rows.where(~F.col("is_treated"))
-    both = materialize(treated.drop("lot")).unionByName(controls, allowMissingColumns=True)
-    return both.select(*_STATE, "wanted")
-
 
-def _live_cells(waiting: DataFrame) -> DataFrame:
-    """Summarise the cells, counting only the arms that have the other arm within the caliper."""
-    aggregates = [F.max("caliper").alias("width")]
-    aggregates += [F.min("turn").alias("first_turn"), F.max("turn").alias("last_turn")]
-    borders, counts = {}, {}
-    for arm, other, member in (
-        ("treated", "control", F.col("is_treated")),
-        ("control", "treated", ~F.col("is_treated")),
-    ):
-        aggregates += [
-            F.count_if(member).alias(f"{arm}_rows"),
-            F.min(F.when(member, F.col("position"))).alias(f"{arm}_front"),
-            F.min(F.when(member, F.col("score"))).alias(f"{arm}_min"),
-            F.max(F.when(member, F.col("score"))).alias(f"{arm}_max"),
-        ]
-        floor, ceiling = F.max(f"{arm}_max").over(_cells(-1)), F.min(f"{arm}_min").over(_cells(1))
-        borders[f"{arm}_floor"] = F.coalesce(floor, F.lit(-math.inf))
-        borders[f"{arm}_ceiling"] = F.coalesce(ceiling, F.lit(math.inf))
-        gap = F.least(
-            F.col(f"{arm}_min") - F.col(f"{other}_floor"),
-            F.col(f"{other}_ceiling") - F.col(f"{arm}_max"),
+    def _with_cells_and_turns(self, contenders: DataFrame) -> DataFrame:
+        rows = stage(with_cells(contenders, self.tie_break, self.cell_rows).drop("size"))
+        treated = number_rows(rows.where("is_treated"), ["stratum"], ["lot", *self.tie_break], "turn")
+        return treated.unionByName(rows.where(~F.col("is_treated")), allowMissingColumns=True).drop("lot")
+
+    def _with_seats(self, rows: DataFrame) -> DataFrame:
+        """In cells so large that they may be rationed, number each arm's rows in tie-break order."""
+        cell = ["stratum", "cell"]
+        sizes = rows.where(holds_one_score()).groupBy(*cell).count()
+        large = Lookup(sizes.where(F.col("count") > self.smallest_block // FEWEST_CELLS_PER_BLOCK), F.col("count"))
+        if not large.row_count:
+            return rows.withColumn("seat", F.lit(None).cast("bigint"))
+        seated, others = concurrently(
+            rows.sparkSession,
+            lambda: number_rows(large.attach(rows, cell, "semi"), [*cell, "is_treated"], self.tie_break, "seat"),
+            lambda: materialize(large.attach(rows, cell, "anti")),
         )
-        live = (F.col(f"{other}_rows") > 0) | (gap <= F.col("width"))
-        counts[f"{arm}_rows"] = F.when(live, F.col(f"{arm}_rows")).otherwise(0)
-    cells = waiting.groupBy("stratum", "cell").agg(*aggregates)
-    return cells.withColumns(borders).withColumns(counts).where("treated_rows + control_rows > 0")
-
-
-def _plan_blocks(waiting: DataFrame, order: str, budget: int, shift: int) -> DataFrame:
-    """Pack the live cells into blocks, and tell each cell about its block."""
-    stratum, block = Window.partitionBy("stratum"), Window.partitionBy("stratum", "block")
-    all_rows = F.col("treated_rows") + F.col("control_rows")
-    # With a random order the treated are rationed by turn instead, in `_pressure`.
-    load = all_rows if order == "closest" else F.col("control_rows")
-    largest = budget // _FEWEST_CELLS_PER_BLOCK
-    load_below = F.zeroifnull(F.sum(F.least(load, F.lit(largest))).over(_cells(-1)))
-
-    # Rows at the same rounded distance must be seen together, so no border may part them.
-    blur = F.col("width") * (2 * BLUR)
-    gap_below = F.least("treated_min", "control_min") - F.greatest("treated_floor", "control_floor")
-    gap_above = F.least("treated_ceiling", "control_ceiling") - F.greatest("treated_max", "control_max")
-    may_start = F.when((gap_below > blur) & (F.sum(all_rows).over(stratum) > budget), load_below + shift)
-    packed = _live_cells(waiting).withColumns(
-        {
-            "start": may_start,
-            "supply": F.when(F.least(gap_below, gap_above) > blur, F.col("control_rows")).otherwise(0),
-            "first_turn": F.min("first_turn").over(stratum),
-            "last_turn": F.max("last_turn").over(stratum),
-        }
-    )
-    packed = packed.withColumn("block", F.floor(F.max("start").over(_cells(-1, own=True)) / budget))
-
-    # Equal scores are used in tie-break order, so a large cell needs to load only its first rows.
-    large = _one_score() & (load > largest) & F.isnotnull("block")
-    ration = F.when(large, F.greatest(F.floor(budget / F.count_if(large).over(block)), F.lit(1)))
-    return packed.withColumn("id", F.monotonically_increasing_id()).select(
-        "stratum",
-        "cell",
-        F.min("id").over(block).alias("block"),
-        ration.alias("ration"),
-        *("width", "supply", "first_turn", "last_turn"),
-        *("treated_rows", "treated_front", "control_rows", "control_front"),
-        *((F.min if "floor" in name else F.max)(name).over(block).alias(name) for name in _BORDERS),
-    )
-
-
-def _run_pass(waiting: DataFrame, cells: Lookup, order: str, budget: int) -> DataFrame:
-    """The final pairs of one pass, and the rows still in play, whose `control` is null."""
-    is_treated = F.col("is_treated")
-
-    def own_arm(name: str) -> Column:
-        return F.when(is_treated, F.col(f"treated_{name}")).otherwise(F.col(f"control_{name}"))
-
-    placed = cells.attach(waiting, ["stratum", "cell"]).where(own_arm("rows") > 0)
-    room = F.col("ration") - (F.col("position") - own_arm("front"))
-    loaded, last_loaded = F.coalesce(room > 0, F.lit(True)), room.eqNullSafe(1)
-    if order == "random":
-        placed = placed.withColumn("slot", _slot("turn", budget))
-        pressure = materialize(_pressure(placed, cells.table, budget))
-        fitting = pressure.where(F.col("turns") <= budget).groupBy("block")
-        placed = Lookup(fitting.agg(F.max("slot").alias("horizon"))).attach(placed, ["block"])
-        loaded = F.when(is_treated, F.col("slot") <= F.col("horizon")).otherwise(loaded)
-        last_loaded &= ~is_treated
-    sequence = ["slot", "turn", "position"] if order == "random" else ["position"]
-
-    needed = dict.fromkeys(["block", *sequence, *_STATE, *BLOCK_COLUMNS])
-    blocks = placed.where(loaded).withColumns({"last_loaded": last_loaded, "stands_in_for": F.lit(0)})
-    blocks = blocks.select(*needed)
-    if order == "random":
-        blocks = blocks.unionByName(_stand_ins(pressure, budget), allowMissingColumns=True)
-    no_control = F.lit(None).cast(waiting.schema["subject"].dataType).alias("control")
-    set_aside = placed.where(~loaded).select(*_STATE, "wanted", no_control)
-    return (
-        blocks.repartition("block")
-        .sortWithinPartitions("block", "is_treated", *sequence)
-        .mapInArrow(partial(settle_blocks, order=order, state=_STATE), set_aside.schema.toNullable())
-        .union(set_aside.hint("rebalance"))
-    )
-
-
-def _pressure(placed: DataFrame, cells: DataFrame, budget: int) -> DataFrame:
-    """Per block, up to the end of each slot: its own turns, and the most picks from either side.
-
-    A treated row reaches across a border only when all controls on its way are used. So the picks
-    that cross are at most the largest excess of demand over supply in any run of cells that ends at
-    the border. In the far cell of the run, the treated may lie nearer than the controls.
-    """
-    cell_slot = ["stratum", "cell", "slot"]
-    asked = placed.where("is_treated").groupBy(*cell_slot)
-    asked = asked.agg(F.sum("wanted").alias("demand"), F.count("*").alias("turns"))
-    slots = F.explode(F.sequence(F.lit(0), _slot("last_turn", budget)))
-    so_far = Window.partitionBy("stratum", "cell").orderBy("slot")
-    grid = cells.withColumn("slot", slots).join(asked, cell_slot, "left")
-    grid = grid.withColumns({n: F.zeroifnull(F.sum(n).over(so_far)) for n in ("demand", "turns")})
-
-    excess = F.col("demand") - F.col("supply")
-    unabsorbed = F.when(_one_score(), 0).otherwise(F.col("demand"))
-    for name, side in (("from_below", -1), ("from_above", 1)):
-        grid = grid.withColumn(name, F.sum(excess).over(_cells(side, "slot", own=True)))
-        run_start = F.least(F.min(F.col(name) - unabsorbed).over(_cells(side, "slot")), F.lit(0))
-        grid = grid.withColumn(name, F.col(name) - excess - run_start)
-    return grid.groupBy("stratum", "slot", "block").agg(
-        F.sum("turns").alias("turns"),
-        F.min_by("from_below", "cell").alias("from_below"),
-        F.max_by("from_above", "cell").alias("from_above"),
-        *(F.max(name).alias(name) for name in ("width", "treated_floor", "treated_ceiling")),
-    )
-
-
-def _stand_ins(pressure: DataFrame, budget: int) -> DataFrame:
-    """Treated rows that take, at the start of a slot, all that other blocks could take during it.
-
-    A block with more turns than fit a task ends with stand-ins that are marked `last_loaded`.
-    """
-    by_slot = Window.partitionBy("block").orderBy("slot")
-    beyond = F.col("turns") > budget
-
-    def stand_in(side: int, picks: str, score: str) -> Column:
-        wanted = F.when(beyond, 0).otherwise(F.col(picks) - F.lag(picks, 1, 0).over(by_slot))
-        return F.struct(
-            F.lit(side).alias("stands_in_for"), wanted.alias("wanted"), F.col(score).alias("score")
+        return seated.unionByName(others, allowMissingColumns=True)
+
+    def _run_pass(self, waiting: DataFrame, row_count: int, shifted: bool) -> DataFrame:
+        """The final pairs of one pass, and the rows still in play, whose `control` is null."""
+        cells = self._plan(waiting, row_count, shifted)
+        placed = cells.attach(waiting, ["stratum", "cell"]).where(_of_own_arm("rows") > 0)
+        room = F.col("ration") - (F.col("seat") - _of_own_arm("front"))
+        placed = placed.withColumns(
+            {"loaded": F.coalesce(room > 0, F.lit(True)), "last_loaded": room.eqNullSafe(1), "stands_in_for": F.lit(0)}
+        )
+        if not cells.is_small:
+            placed = stage(placed)
+        sequence, some_left_out = list(self.tie_break), cells.metrics["rationed"] > 0
+        if self.order == "random":
+            placed, too_many_turns = self._with_pressure(placed, cells)
+            sequence, some_left_out = ["slot", "turn", *sequence], some_left_out or too_many_turns
+
+        no_control = F.lit(None).cast(waiting.schema["subject"].dataType).alias("control")
+        left_out = placed.where(~F.col("loaded")).select(*_STATE, "wanted", no_control)
+        outcome = (
+            placed.where("loaded")
+            .repartition(2 * cells.metrics["blocks"] + 1, "block")
+            .sortWithinPartitions("block", "is_treated", *sequence)
+            .select(*dict.fromkeys(["block", *_STATE, *BLOCK_COLUMNS]))
+            .mapInArrow(partial(settle_blocks, order=self.order, state=_STATE), left_out.schema.toNullable())
+        )
+        return outcome.union(left_out.hint("rebalance")) if some_left_out else outcome
+
+    def _plan(self, waiting: DataFrame, row_count: int, shifted: bool) -> Lookup:
+        """Moving the borders by half a block in every other pass gives each row a pass far from them."""
+        block_rows = min(max(row_count // shuffle_partitions(waiting.sparkSession), self.smallest_block), self.budget)
+        all_rows = F.col("treated_rows") + F.col("control_rows")
+        # With a random order, a block's treated are limited by their turns instead.
+        load = F.col("control_rows") if self.order == "random" else all_rows
+        return Lookup(
+            plan_blocks(waiting, load, block_rows, block_rows // 2 if shifted else 0, self.budget),
+            rows_per_key=all_rows,
+            blocks=F.count_if("names_block"),
+            rationed=F.count("ration"),
         )
 
-    sides = F.array(stand_in(-1, "from_below", "treated_floor"), stand_in(1, "from_above", "treated_ceiling"))
-    return (
-        pressure.withColumns({"sides": sides, "earlier": F.lag("turns", 1, 0).over(by_slot)})
-        .where(F.col("earlier") <= budget)
-        .select("block", "slot", F.col("width").alias("caliper"), beyond.alias("last_loaded"), F.inline("sides"))
-        .where("wanted > 0 OR last_loaded")
-    )
-
-
-def _slot(turn: str, budget: int) -> Column:
-    """Spans of turns that grow with time. The first turn has slot 0 to itself, so it never waits."""
-    elapsed = (F.col(turn) - F.col("first_turn")) / _cell_rows(budget)
-    return F.ceil(F.log2(elapsed + 1) * _SLOTS_PER_DOUBLING)
-
-
-def _cells(side: int, *within: str, own: bool = False) -> WindowSpec:
-    """A stratum's cells below (-1) or above (+1) the current one."""
-    window = Window.partitionBy("stratum", *within).orderBy(F.asc("cell") if side < 0 else F.desc("cell"))
-    return window.rowsBetween(Window.unboundedPreceding, 0 if own else -1)
-
-
-def _one_score() -> Column:
-    return F.col("cell") % 2 == 0
+    def _with_pressure(self, placed: DataFrame, cells: Lookup) -> tuple[DataFrame, bool]:
+        """Add stand-ins, and load only the first turns of a block that has too many; say if any has."""
+        is_treated = F.col("is_treated")
+        placed = placed.withColumn("slot", slot_of("turn", self.cell_rows))
+        pressure, seen = materialize_with(
+            block_pressure(placed.where(is_treated), cells.table, self.cell_rows), turns=F.max("turns")
+        )
+        has_turn, too_many_turns = F.lit(True), seen["turns"] > self.budget
+        if too_many_turns:
+            horizons = pressure.where(F.col("turns") <= self.budget).groupBy("block").agg(F.max("slot").alias("last"))
+            placed, has_turn = Lookup(horizons).attach(placed, ["block"]), F.col("slot") <= F.col("last")
+        placed = placed.withColumns(
+            {
+                "loaded": F.when(is_treated, has_turn).otherwise(F.col("loaded")),
+                "last_loaded": F.col("last_loaded") & ~is_treated,
+            }
+        )
+        extra = stand_ins(pressure, self.budget).withColumn("loaded", F.lit(True))
+        return placed.unionByName(extra, allowMissingColumns=True), too_many_turns
 
 
-def _cell_rows(budget: int) -> int:
-    return max(budget // _CELLS_PER_BLOCK, 2)
+def _of_own_arm(name: str) -> Column:
+    return F.when(F.col("is_treated"), F.col(f"treated_{name}")).otherwise(F.col(f"control_{name}"))

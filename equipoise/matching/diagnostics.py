@@ -167,7 +167,7 @@ def match_agreement(matchings: Mapping[str, DataFrame], spec: CohortSpec = STUDY
             F.count("first").alias(f"{first}_count"),
             F.count("second").alias(f"{second}_count"),
             shared.alias("shared_count"),
-            (shared / F.count("*")).alias("jaccard"),
+            (shared / (F.count("first") + F.count("second") - shared)).alias("jaccard"),
         )
     )
 

@@ -9,90 +9,83 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from equipoise.functions.recode import any_null
 from equipoise.functions.scores import farthest_within, is_finite
 from equipoise.matching.caliper import CaliperMatch, list_pairs
-from equipoise.matching.days import distinct_subjects
+from equipoise.matching.days import stratum_sizes
 from equipoise.plans.joins import Lookup
 from equipoise.plans.ordered import Running, first_rows, running
 from equipoise.plans.staging import materialize, materialize_with
-from equipoise.study import STANDARD_RULE, STUDY, CohortSpec, MatchRule
+from equipoise.study import DAY, STANDARD_RULE, STUDY, CohortSpec, MatchRule
 
 # How entries with the same score sort: a range includes the controls on both of its edges.
 _LOW_EDGE, _CONTROL, _CENTRE, _HIGH_EDGE = range(4)
 _LEVELS_PER_PAGE = 16
 
 
-def candidate_counts(
-    rows: DataFrame, spec: CohortSpec = STUDY, rule: MatchRule = STANDARD_RULE
-) -> DataFrame:
+def candidate_counts(rows: DataFrame, spec: CohortSpec = STUDY, rule: MatchRule = STANDARD_RULE) -> DataFrame:
     """Per kept treated row: its stratum's controls, those within the caliper, and the nearest."""
-    match, score = CaliperMatch(rows, spec, rule), F.col(spec.score)
-    kept = Lookup(match.days()).attach(match.subjects.where(rule.keeps(spec.score)), spec.day_key)
-    who = [spec.subject, spec.index_time]
-    controls = kept.where(spec.is_control).dropna(subset=list(spec.stratum_key))
-    marks = F.array(_mark(score, _CENTRE), *_edge_marks(score, F.col("caliper")))
-    entries = (
-        kept.where(spec.is_treated)
-        .select(*spec.stratum_key, *who, F.inline(marks))
-        .where(F.isnotnull("at"))
-        .union(controls.select(*spec.stratum_key, *who, score, F.lit(_CONTROL)))
+    match, score, who = CaliperMatch(rows, spec, rule), F.col(spec.score), [spec.subject, spec.index_time]
+    # Treated rows with a null in their key have strata of their own, which no control joins.
+    kept = match.subjects.where(rule.keeps(spec.score) & (spec.is_treated | ~any_null(spec.exact)))
+    kept = kept.withColumn("key", F.struct(*spec.stratum_key))
+    strata = kept.groupBy("key", *spec.day_key).agg(
+        F.count_if(spec.is_control).alias("stratum_controls"), F.count("*").alias("size")
     )
-    control_score = F.when(F.col("kind") == _CONTROL, F.col("at"))
-    is_control = F.isnotnull(control_score).cast("int")
+    strata = strata.where("size > stratum_controls").join(match.days().hint("merge"), list(spec.day_key))
+    strata = Lookup(strata.withColumn("stratum", F.monotonically_increasing_id()), F.col("size"))
+
+    own_marks = F.array(_mark(score, _CENTRE), *_edge_marks(score, F.col("caliper")))
+    marks = F.when(spec.is_treated, own_marks).otherwise(F.array(_mark(score, _CONTROL)))
+    entries = strata.attach(kept, ["key"], columns=["stratum", "caliper"]).select("stratum", *who, F.inline(marks))
+    control_score, before = F.when(F.col("kind") == _CONTROL, F.col("at")), F.col("before")
     scanned = running(
-        entries,
-        spec.stratum_key,
+        entries.where(F.isnotnull("at")),
+        ["stratum"],
         ["at", "kind", *who],
-        before=Running("sum", is_control),
-        after=Running("sum", is_control, backward=True),
+        before=Running("sum", F.isnotnull(control_score).cast("int")),
         below=Running("max", control_score),
         above=Running("min", control_score, backward=True),
     )
     nearest = F.least(F.col("at") - F.col("below"), F.col("above") - F.col("at"))
-    before = F.col("before")
-    return (
-        scanned.where(F.col("kind") != _CONTROL)
-        .groupBy(*spec.identity)
-        .agg(
-            _at(_CENTRE, before + F.col("after")).alias("stratum_controls"),
-            (_at(_HIGH_EDGE, before) - _at(_LOW_EDGE, before)).alias("within_caliper"),
-            _at(_CENTRE, nearest).alias("nearest_distance"),
-        )
+    counts = scanned.where(F.col("kind") != _CONTROL).groupBy("stratum", *who).agg(
+        (_at(_HIGH_EDGE, before) - _at(_LOW_EDGE, before)).alias("within_caliper"),
+        _at(_CENTRE, nearest).alias("nearest_distance"),
     )
+    described = strata.attach(counts, ["stratum"], columns=[*spec.cohort, "stratum_controls"])
+    return described.select(*spec.identity, "stratum_controls", "within_caliper", "nearest_distance")
 
 
 def nearest_with_reuse(rows: DataFrame, spec: CohortSpec = STUDY, controls: int = 3) -> DataFrame:
     """Every treated row's nearest controls in its stratum, without trimming or caliper."""
-    key, who = list(spec.stratum_key), [spec.subject, spec.index_time]
-    subjects = distinct_subjects(rows.where(is_finite(spec.score)), spec.matching_columns, spec)
-    subjects = subjects.dropna(subset=key).withColumn("row", F.struct(*who, spec.score))
+    usable, who = rows.where(spec.has_arm & is_finite(spec.score)), [spec.subject, spec.index_time]
+    usable = usable.withColumn(DAY, spec.day)
+    strata = stratum_sizes(usable, spec).where("treated_rows > 0 AND control_rows > 0")
+    size = F.col("treated_rows") + F.col("control_rows")
+    strata = Lookup(strata.withColumn("stratum", F.monotonically_increasing_id()), size)
+    subjects = strata.attach(usable, spec.stratum_key, columns=["stratum"])
+    treated, others = (
+        subjects.where(arm).select("stratum", spec.score, *who).distinct() for arm in (spec.is_treated, spec.is_control)
+    )
 
     # A level is one control score, with the few controls that win its ties.
-    winners = first_rows(subjects.where(spec.is_control), [*key, spec.score], who, controls)
-    levels = winners.groupBy(*key, spec.score).agg(F.collect_list("row").alias("members"))
-    treated = subjects.where(spec.is_treated).select(*key, spec.score, F.col("row").alias("treated"))
-    is_level = F.isnull("treated")
-    sequence = materialize(
-        running(
-            levels.unionByName(treated, allowMissingColumns=True),
-            key,
-            [spec.score, "treated"],
-            level=Running("sum", is_level.cast("int")),
-        )
-    )
+    row, is_level = F.struct(*who, spec.score), F.isnull("treated")
+    winners = first_rows(others, ["stratum", spec.score], who, controls)
+    levels = winners.groupBy("stratum", spec.score).agg(F.collect_list(row).alias("members"))
+    entries = levels.unionByName(treated.select("stratum", spec.score, row.alias("treated")), allowMissingColumns=True)
+    count = Running("sum", is_level.cast("int"))
+    sequence = materialize(running(entries, ["stratum"], [spec.score, "treated"], level=count))
     levels, treated = sequence.where(is_level).drop("treated"), sequence.where(~is_level).drop("members")
 
-    found, seen = materialize_with(
-        _among_adjacent_levels(treated, levels, spec, controls), unsure=F.count_if("unsure")
-    )
+    found, seen = materialize_with(_among_adjacent_levels(treated, levels, spec, controls), unsure=F.count_if("unsure"))
     pairs = (
         found.where(~F.col("unsure"))
-        .select(*key, "treated", F.posexplode("best"))
-        .select(*key, "treated", "col.*", (F.col("pos") + 1).alias("pick_no"))
+        .select("stratum", "treated", F.posexplode("best"))
+        .select("stratum", "treated", "col.*", (F.col("pos") + 1).alias("pick_no"))
     )
     if seen["unsure"]:
         pairs = pairs.unionByName(_among_all_tied_levels(found.where("unsure"), levels, spec, controls))
-    return list_pairs(pairs, spec)
+    return list_pairs(strata.attach(pairs, ["stratum"], columns=spec.cohort), spec)
 
 
 def _among_adjacent_levels(
@@ -103,7 +96,7 @@ def _among_adjacent_levels(
     One level more than needed is read on each side. If even that one is as near as the last pick,
     which only rounding can bring about, the row is `unsure`.
     """
-    key, level, reach = list(spec.stratum_key), F.col("level"), controls + 1
+    level, reach = F.col("level"), controls + 1
 
     def page_of(number: Column) -> Column:
         return F.floor(F.greatest(number, F.lit(0)) / _LEVELS_PER_PAGE)
@@ -113,10 +106,10 @@ def _among_adjacent_levels(
 
     pages = (
         levels.withColumn("page", F.explode(F.sequence(page_of(level - reach), page_of(level + controls))))
-        .groupBy(*key, "page")
+        .groupBy("stratum", "page")
         .agg(F.collect_list(F.struct("level", spec.score, "members")).alias("levels"))
     )
-    paged = Lookup(pages).attach(treated.withColumn("page", page_of(level)), [*key, "page"])
+    paged = Lookup(pages).attach(treated.withColumn("page", page_of(level)), ["stratum", "page"])
     near = F.filter("levels", lambda other: (other["level"] - level).between(-controls, reach))
     ranked = F.transform(
         F.flatten(F.col("near.members")),
@@ -129,7 +122,7 @@ def _among_adjacent_levels(
     return (
         paged.withColumn("near", near)
         .withColumn("best", F.slice(F.sort_array(ranked), 1, controls))
-        .select(*key, "treated", "best", radius.alias("radius"), unsure.alias("unsure"))
+        .select("stratum", "treated", "best", radius.alias("radius"), unsure.alias("unsure"))
     )
 
 
@@ -141,21 +134,21 @@ def _among_all_tied_levels(
     The levels within that distance form a run. Aligned spans of 1, 2, 4, ... levels cover it, at
     most two of each length, and only the first controls of each span can win.
     """
-    key, score = list(spec.stratum_key), F.col("treated")[spec.score]
-    edges = unsure.select(*key, "treated", F.inline(F.array(*_edge_marks(score, F.col("radius")))))
-    entries = edges.union(levels.select(*key, F.lit(None), spec.score, F.lit(_CONTROL)))
+    score = F.col("treated")[spec.score]
+    edges = unsure.select("stratum", "treated", F.inline(F.array(*_edge_marks(score, F.col("radius")))))
+    entries = edges.union(levels.select("stratum", F.lit(None), spec.score, F.lit(_CONTROL)))
     is_level, before = F.col("kind") == _CONTROL, F.col("before")
-    scanned = running(entries, key, ["at", "kind", "treated"], before=Running("sum", is_level.cast("int")))
+    scanned = running(entries, ["stratum"], ["at", "kind", "treated"], before=Running("sum", is_level.cast("int")))
     runs, seen = materialize_with(
         scanned.where(~is_level)
-        .groupBy(*key, "treated")
+        .groupBy("stratum", "treated")
         .agg(_at(_LOW_EDGE, before).alias("skipped"), _at(_HIGH_EDGE, before).alias("last")),
         longest=F.max(F.col("last") - F.col("skipped")),
     )
     lengths = F.explode(F.lit([1 << power for power in range(seen["longest"].bit_length())]))
     members = levels.withColumn("length", lengths).withColumn("control", F.explode("members"))
     members = members.withColumn("span", F.expr("(level - 1) DIV length"))
-    span = [*key, "length", "span"]
+    span = ["stratum", "length", "span"]
     spans = first_rows(members, span, ["control"], controls).groupBy(*span)
     spans = Lookup(spans.agg(F.collect_list("control").alias("members")))
 
@@ -164,12 +157,12 @@ def _among_all_tied_levels(
     covering = covering.withColumn("span", F.explode(F.array(first, last)))
     candidates = (
         spans.attach(covering, span)
-        .select(*key, "treated", F.explode("members").alias("control"))
-        .union(unsure.select(*key, "treated", F.explode("best.control")))
+        .select("stratum", "treated", F.explode("members").alias("control"))
+        .union(unsure.select("stratum", "treated", F.explode("best.control")))
         .distinct()
         .withColumn("distance", F.abs(F.col("control")[spec.score] - score))
     )
-    picks = first_rows(candidates, [*key, "treated"], ["distance", "control"], controls)
+    picks = first_rows(candidates, ["stratum", "treated"], ["distance", "control"], controls)
     return picks.withColumnRenamed("place", "pick_no")
 
 

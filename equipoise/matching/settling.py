@@ -27,17 +27,12 @@ ship_with_tasks(__name__)
 
 # Scores closer than this share of the caliper can lie at the same rounded distance from a third.
 BLUR = 2.0**-51
-# What a block must be told about each row, besides its arm, block and caliper.
-BLOCK_COLUMNS = (
-    "score",
-    "wanted",
-    "stands_in_for",
-    "last_loaded",
-    "control_floor",
-    "control_ceiling",
-    "treated_floor",
-    "treated_ceiling",
-)
+# The nearest scores of each arm below and above a block, or infinities where there are none.
+BORDERS = ("control_floor", "control_ceiling", "treated_floor", "treated_ceiling")
+# What a block must be told about each row, besides its arm, block and caliper. `stands_in_for` is
+# the side of the blocks for which a stand-in picks, else 0. After a `last_loaded` row come others,
+# of the same score or with later turns, that did not fit the task.
+BLOCK_COLUMNS = ("score", "wanted", "stands_in_for", "last_loaded", *BORDERS)
 # Which picks are final, and which treated and which controls may still find a partner.
 Verdict = tuple[np.ndarray, np.ndarray, np.ndarray]
 

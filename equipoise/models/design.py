@@ -7,11 +7,11 @@ from typing import Literal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, TimestampNTZType, TimestampType
+from pyspark.sql.types import DateType, DoubleType, FloatType, TimestampNTZType, TimestampType
 
 from equipoise.functions.days import days_since_epoch
-from equipoise.functions.recode import any_null, any_of
-from equipoise.functions.scores import is_finite
+from equipoise.functions.recode import any_null
+from equipoise.functions.scores import finite_or_null
 from equipoise.study import COUNT_COVARIATES, STUDY, TEXT_COVARIATES, CohortSpec
 
 INTERCEPT = "intercept"
@@ -37,18 +37,19 @@ class ModelSpec:
     whole_days: bool = False
 
     def numbers(self, rows: DataFrame) -> dict[str, Column]:
-        """The numeric covariates as doubles."""
+        """The numeric covariates as doubles; null where one isn't finite."""
         numbers = {}
         for name, field in zip(self.numeric, rows.select(*self.numeric).schema):
             value = F.col(name)
             if isinstance(field.dataType, (DateType, TimestampNTZType, TimestampType)):
                 value = F.unix_date(value.cast("date")) if self.whole_days else days_since_epoch(value)
+            if isinstance(field.dataType, (DoubleType, FloatType)):
+                value = finite_or_null(value)
             numbers[name] = value.cast("double")
         return numbers
 
     def lacks_covariate(self, rows: DataFrame) -> Column:
-        unusable = [~is_finite(number).eqNullSafe(True) for number in self.numbers(rows).values()]
-        return any_null(self.categorical) | any_of(unusable)
+        return any_null([*self.categorical, *self.numbers(rows).values()])
 
 
 # The two models of the prepared cohort. They differ in link, penalty and the role of the counts.

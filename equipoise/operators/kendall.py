@@ -68,6 +68,11 @@ def with_statistics(counts: DataFrame) -> DataFrame:
     return tested.withColumn("p_value", F.when(F.isnotnull("z"), erfc.cast("double")))
 
 
+def testable_tau() -> Column:
+    """`tau` where it has a test, which takes three rows. With two it can only be -1 or 1."""
+    return F.when(F.isnotnull("z"), F.col("tau"))
+
+
 def tau_scale() -> Column:
     """The denominator of tau-b: the geometric mean of the couples that each score leaves untied."""
     untied_x, untied_y = (_couples(F.col("size")) - F.col(tied) for tied in ("tied_x", "tied_y"))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from equipoise.functions.scores import abs_difference, exact_product, is_finite
 from equipoise.operators.alignment import ModelScores
 from equipoise.operators.distributions import histogram, kernel_density
-from equipoise.operators.kendall import count_couples, count_ties, tau_scale, with_statistics
+from equipoise.operators.kendall import count_couples, count_ties, tau_scale, testable_tau, with_statistics
 from equipoise.operators.ranks import ScoreOrder
 from equipoise.plans.buckets import quantile_cuts, with_buckets
 from equipoise.plans.joins import Lookup, tiled_join
@@ -49,7 +49,8 @@ class ProfilePairs:
         )
         pairs = F.col("left_finite") * F.col("right_finite")
         self._profiles = Lookup(
-            counts.where("left_rows > 0").withColumn("profile", F.monotonically_increasing_id()),
+            counts.withColumn("profile", F.monotonically_increasing_id()),
+            rows_per_key=F.col("left_finite") + F.col("right_finite"),
             joined=F.sum(F.col("left_rows") * F.greatest("right_rows", F.lit(1))),
             pairs=F.sum(pairs),
             most_pairs=F.max(pairs),
@@ -74,7 +75,7 @@ class ProfilePairs:
     def agreement(self) -> DataFrame:
         """One row: Kendall's `tau` over the pairs with its `z` and `p_value`, or nulls if untestable."""
         tested = with_statistics(self._count_couples(self._scores))
-        return tested.select(F.when(F.isnotnull("z"), F.col("tau")).alias("tau"), "z", "p_value")
+        return tested.select(testable_tau().alias("tau"), "z", "p_value")
 
     def approx_agreement(self, tolerance: float = 0.01) -> DataFrame:
         """One row: `tau` to within the tolerance, from scores coarsened to a fixed grid.

@@ -35,7 +35,7 @@ def defective_rows(rows: DataFrame, spec: CohortSpec = STUDY, year: str = "yr")
         F.col("at_several_times"),
     )
     flags = [condition.eqNullSafe(True).alias(name) for name, condition in zip(DEFECTS, conditions)]
-    suspects = Lookup(entered_twice).attach(keyed, ["subject_day"], "left")
+    suspects = Lookup(entered_twice, F.col("entries")).attach(keyed, ["subject_day"], "left")
     suspects = suspects.where(F.isnotnull("entries") | any_of(conditions))
     return count_copies(suspects.select(*rows.columns, *flags))
 

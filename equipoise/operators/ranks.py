@@ -53,16 +53,16 @@ class ScoreOrder:
             *rows.columns,
             F.lit(list(self.cuts).index(score)).alias("_axis"),
             F.col(bucket_of(score)).alias("_bucket"),
-            salt.alias("_salt"),
+            salt.alias("_share"),
         )
-        up_to = Window.partitionBy(*self.by, "_bucket", "_salt").orderBy(score)
+        up_to = Window.partitionBy(*self.by, "_bucket", "_share").orderBy(score)
         equal = up_to.rangeBetween(Window.currentRow, Window.currentRow)
         below = {
             f"{name}_below": F.col(f"{name}_below") + F.sum(weight).over(up_to) - F.sum(weight).over(equal)
             for name, weight in self.weights.items()
         }
         offset = self.offsets.attach(placed, [*self.by, "_axis", "_bucket"])
-        return offset.withColumns(below).drop("_axis", "_bucket", "_salt")
+        return offset.withColumns(below).drop("_axis", "_bucket", "_share")
 
 
 def with_ranks(rows: DataFrame, ranks: Mapping[str, str]) -> DataFrame:

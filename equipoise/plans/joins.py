@@ -15,52 +15,48 @@ from equipoise.session import broadcast_bytes, shuffle_partitions, task_rows
 # this fraction of the work, and joins in one piece.
 _MAX_HOT_KEYS = 100_000
 _MAX_TILE_PARTITIONS = 200_000
+# Parts are hashed to tasks, and many small ones fill them more evenly than a few large ones.
+_PARTS_PER_TASK = 8
 _FIELD_BYTES = 8
 
 
 class Lookup:
-    """A table with at most one row per key, stored and measured so that it can be joined to many.
+    """A table with at most a few rows per key, stored and measured so that it can be joined to many.
 
-    It is broadcast if its measured size allows. Otherwise the join is shuffled, and the rows of
-    hot keys are salted. `metrics` are further aggregates to take while the table is stored.
+    It is broadcast if its measured size allows. Otherwise the join is shuffled, the rows of a hot
+    key are divided, and its table rows are copied. A table that knows its `rows_per_key` on the
+    other side saves the scan that finds hot keys. `metrics` are further aggregates to take while
+    the table is stored.
     """
 
-    def __init__(self, table: DataFrame, **metrics: Column) -> None:
-        self.table, self.metrics = materialize_with(
-            table, rows=F.count(F.lit(1)), size=F.sum(_row_bytes(table)), **metrics
-        )
+    def __init__(self, table: DataFrame, rows_per_key: Column | None = None, **metrics: Column) -> None:
+        self.table, self.metrics = materialize_with(table, rows=F.count("*"), size=F.sum(_row_bytes(table)), **metrics)
         self.row_count: int = self.metrics["rows"]
         self.is_small = self.metrics["size"] <= broadcast_bytes(table.sparkSession)
+        self._rows_per_key = rows_per_key
 
     def attach(
-        self,
-        rows: DataFrame,
-        on: Sequence[str],
-        how: str = "inner",
-        columns: Sequence[str] | None = None,
+        self, rows: DataFrame, on: Sequence[str], how: str = "inner", columns: Sequence[str] | None = None
     ) -> DataFrame:
         """Join the table, or some of its columns, to the rows: inner, left, semi or anti."""
         table = self.table if columns is None else self.table.select(*on, *columns)
         if self.is_small:
             return rows.join(F.broadcast(table), list(on), how)
-        if rows.isStreaming:
-            return rows.join(table.hint("merge"), list(on), how)
-        return salted_join(rows, table, on, how)
-
-
-def salted_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str) -> DataFrame:
-    """Shuffle join in which the rows of a hot key are divided and its table rows are copied."""
-    plan = (
-        rows.groupBy(F.xxhash64(*on).alias("_key"))
-        .agg(F.ceil(F.count("*") / task_rows(rows.sparkSession)).alias("_parts"))
-        .where(F.col("_parts") > 1)
-    )
-    hot, parts = _heaviest(plan, F.col("_parts"))
-    if not parts:
+        if not rows.isStreaming:
+            hot, parts = _heaviest(self._salt_plan(rows, on), F.col("_parts"))
+            if parts:
+                divided = _with_plan(rows, hot, on).select(*rows.columns, _part(rows, "_parts").alias("_salt"))
+                copied = _with_plan(table, hot, on).select(*table.columns, _each_part("_parts").alias("_salt"))
+                return divided.join(copied.hint("merge"), [*on, "_salt"], how).drop("_salt")
         return rows.join(table.hint("merge"), list(on), how)
-    divided = _with_plan(rows, hot, on).select(*rows.columns, _part(rows, "_parts").alias("_salt"))
-    copied = _with_plan(table, hot, on).select(*table.columns, _each_part("_parts").alias("_salt"))
-    return divided.join(copied.hint("merge"), [*on, "_salt"], how).drop("_salt")
+
+    def _salt_plan(self, rows: DataFrame, on: Sequence[str]) -> DataFrame:
+        """Into how many parts the rows of a key are divided, for the keys that exceed a task."""
+        counted, load = (rows, F.lit(1)) if self._rows_per_key is None else (self.table, self._rows_per_key)
+        budget = task_rows(rows.sparkSession)
+        keys = counted.groupBy(F.xxhash64(*on).alias("_key")).agg(F.sum(load).alias("load"))
+        parts = F.ceil(F.col("load") / budget * _PARTS_PER_TASK)
+        return keys.where(F.col("load") > budget).select("_key", parts.alias("_parts"))
 
 
 def tiled_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str) -> DataFrame:
@@ -132,9 +128,9 @@ def _with_plan(rows: DataFrame, hot: DataFrame, on: Sequence[str]) -> DataFrame:
 
 
 def _part(rows: DataFrame, parts: str) -> Column:
-    """A row's part, from its content, so that a retried task divides the rows in the same way."""
+    """A row's part, which is the same when a task is retried. The input partition separates copies."""
     content = [field.name for field in rows.schema if not isinstance(field.dataType, MapType)]
-    return F.coalesce(F.pmod(F.xxhash64(*content), F.col(parts)), F.lit(0))
+    return F.zeroifnull(F.pmod(F.xxhash64(F.spark_partition_id(), *content), F.col(parts)))
 
 
 def _each_part(parts: str) -> Column:

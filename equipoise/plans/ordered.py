@@ -14,7 +14,8 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from equipoise.plans.staging import materialize_with
+from equipoise.plans.joins import Lookup
+from equipoise.plans.staging import materialize, materialize_with
 
 _SLICE = "_slice"
 _AGGREGATES = {"sum": F.sum, "min": F.min, "max": F.max}
@@ -66,8 +67,15 @@ def running(rows: DataFrame, by: Sequence[str], order: Sequence[str], **runs: Ru
 
 
 def number_rows(rows: DataFrame, by: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
-    """`row_number` for groups that may be too large for one task."""
-    return running(rows, by, order, **{name: Running("sum", F.lit(1))})
+    """`row_number` for groups that may be too large for one task, at the cost of a single sort."""
+    in_order = rows.repartitionByRange(*by, *order).sortWithinPartitions(*by, *order)
+    sliced = materialize(in_order.withColumns({_SLICE: F.spark_partition_id(), name: F.monotonically_increasing_id()}))
+    pieces = sliced.groupBy(_SLICE, *by).agg(F.count("*").alias("rows"), F.max(name).alias("last"))
+    offset = F.sum("rows").over(Window.partitionBy(*by).orderBy(_SLICE)) - F.col("last")
+    piece = F.struct(_SLICE, *by).alias("_piece")
+    offsets = Lookup(pieces.select(piece, offset.alias("_offset"), "rows"), rows_per_key=F.col("rows"))
+    numbered = offsets.attach(sliced.select("*", piece), ["_piece"], columns=["_offset"])
+    return numbered.select(*rows.columns, (F.col(name) + F.col("_offset")).alias(name))
 
 
 def first_rows(rows: DataFrame, by: Sequence[str], order: Sequence[str], count: int) -> DataFrame:

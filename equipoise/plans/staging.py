@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import json
 import sys
 import tempfile
+import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
@@ -13,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from equipoise.session import is_local
+from equipoise.sources.files import Folder
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
@@ -36,15 +39,27 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialize_with(rows: DataFrame, /, **metrics: Column) -> tuple[DataFrame, dict[str, int]]:
-    """Like `materialize`, and also take whole-number aggregates in the same pass; null gives 0."""
-    named = [F.zeroifnull(metric).cast("bigint").alias(name) for name, metric in metrics.items()]
-    observed = rows.observe("stored", *named)
+def materialize_with(rows: DataFrame, /, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """Like `materialize`, and also take small aggregates in the same pass. Null comes back as 0."""
+    summary = F.to_json(F.struct(*(metric.alias(name) for name, metric in metrics.items())))
+    observed = rows.observe("stored", summary)
     stored = materialize(observed)
     # An `Observation` would wait for a listener event, which a busy application may drop, and in
     # Spark 4.1 it leaves the session unable to ship Spark ML models. So the query itself is asked.
-    values = observed._jdf.queryExecution().observedMetrics().apply("stored")
-    return stored, {name: values.getLong(position) for position, name in enumerate(metrics)}
+    values = observed._jdf.queryExecution().observedMetrics().apply("stored").getString(0)
+    return stored, dict.fromkeys(metrics, 0) | json.loads(values)
+
+
+def stage(rows: DataFrame) -> DataFrame:
+    """Like `materialize`, but as Parquet: for wide rows whose readers each need a few columns.
+
+    The rows go to a new folder, which is removed when the application ends.
+    """
+    spark = rows.sparkSession
+    folder = f"{shared_folder(spark)}/staged_{uuid.uuid4().hex}"
+    rows.write.parquet(folder)
+    Folder(spark, folder).remove_at_exit()
+    return spark.read.schema(rows.schema).parquet(folder)
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

@@ -3,3 +3,24 @@
 Runs that store tables do so in a fresh `Workspace`. Next to each module, `<module>_sql` states the
 same results in DuckDB's SQL wherever that is possible, and the tests compare the two.
 """
+
+from __future__ import annotations
+
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+from equipoise.queries import cohorts, matching, models, scores, storage, streams
+
+Query = Callable[[SparkSession, str], DataFrame]
+
+
+def available() -> dict[str, Query]:
+    """Every ready-made query by name."""
+    return {
+        name: function
+        for module in (cohorts, storage, models, matching, scores, streams)
+        for name, function in vars(module).items()
+        if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
+    }

@@ -77,7 +77,8 @@ def kendall_tau(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact rank correlation of the two models, each case counted once, and its test."""
     cases = alignment.paired_cases(*_models(spark, data_dir))
     names = {"size": "case_count", "tied_x": "tied_cloglog", "tied_y": "tied_logit"}
-    return kendall.kendall_tau(cases, "cloglog_score", "logit_score").withColumnsRenamed(names)
+    agreement = kendall.kendall_tau(cases, "cloglog_score", "logit_score")
+    return agreement.withColumn("tau", kendall.testable_tau()).withColumnsRenamed(names)
 
 
 def kendall_tau_by_stratum(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from equipoise.plans.staging import stage
+from equipoise.sources.files import Folder
 from equipoise.study import STUDY
 
 _DATASET = "cohort"
@@ -26,10 +28,18 @@ class CohortFolder:
     folder: str
     key: tuple[str, ...] = STUDY.cohort
 
-    def publish_all(self, rows: DataFrame) -> None:
-        """Make the folder hold exactly the cohorts of these rows, in one job."""
+    def publish_all(self, rows: DataFrame, source: DataFrame | None = None) -> None:
+        """Replace, in one job, the dataset of every cohort that has rows.
+
+        A cohort of `source`, from which the rows were derived, may have come out with none. Its
+        earlier dataset is emptied rather than left standing.
+        """
+        if source is not None and Folder(self.spark, self.folder).names():
+            rows = stage(rows)
+            for cohort in source.select(*self.key).distinct().subtract(rows.select(*self.key).distinct()).collect():
+                self.publish_one(rows.limit(0), cohort)
         named = rows.withColumn(_DATASET, _dataset_name([F.col(name) for name in self.key]))
-        writer = named.write.mode("overwrite").option("partitionOverwriteMode", "static")
+        writer = named.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         writer.partitionBy(_DATASET).parquet(self.folder)
 
     def publish_one(self, rows: DataFrame, cohort: Sequence[object]) -> None:

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import logging
-import math
 import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
@@ -26,6 +25,7 @@ _LISTINGS = {
 }
 # Text of up to this many bytes goes into a VARCHAR; longer text takes the database's large type.
 _LONGEST_VARCHAR = 4000
+_SHORTEST_VARCHAR = 255
 _WRITE_ATTEMPTS = 3
 
 
@@ -86,11 +86,13 @@ class Database:
         """
         floats = [f.name for f in rows.schema if isinstance(f.dataType, (DoubleType, FloatType))]
         texts = [f.name for f in rows.schema if isinstance(f.dataType, StringType)]
-        expected, *lengths = rows.agg(F.count("*"), *(F.max(F.octet_length(n)) for n in texts)).first()
+        # Spark sends a null as its default text type, which some databases refuse for a VARCHAR.
+        longest = [F.when(F.count(name) == F.count("*"), F.max(F.octet_length(name))) for name in texts]
+        expected, *lengths = rows.agg(F.count("*"), *longest).first()
         varchars = [
-            f"`{name}` VARCHAR({min(256 * math.ceil((length or 1) / 256), _LONGEST_VARCHAR)})"
+            f"`{name}` VARCHAR({max(length, _SHORTEST_VARCHAR)})"
             for name, length in zip(texts, lengths)
-            if (length or 0) <= _LONGEST_VARCHAR
+            if length is not None and length <= _LONGEST_VARCHAR
         ]
         writer = (
             rows.withColumns({name: finite_or_null(F.col(name)) for name in floats})

@@ -1,57 +1,67 @@
 """A Parquet table that is brought up to date by replacing whole index days.
 
-Each update writes its rows to a new `rows/batch=N` folder, and then a ledger that names, for every
-day, the batch with its current rows. Readers follow the last complete ledger. So an update costs
+Each update appends its rows as a new batch folder, and then writes a ledger that names, for every
+day, the batch with its current rows. Readers follow the last committed ledger. So an update costs
 only the days that it touches, a day can be replaced by no rows at all, and a stop at any point
-leaves the earlier table readable.
+leaves the earlier table readable. No file is ever changed or deleted.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from equipoise.plans.joins import salted_join
-from equipoise.session import broadcast_bytes
-from equipoise.study import STUDY
+from equipoise.plans.joins import Lookup
+from equipoise.sources.files import Folder
+from equipoise.study import DAY, STUDY
 
 _BATCH = "batch"
-# Parquet's encodings can shrink a list of days by about this much.
-_COMPRESSION = 32
+# A short list of dates lets the scan skip pages; a long one wouldn't skip many.
+_MOST_DATES_IN_FILTER = 60
 
 
 class DayTable:
     """The table in `folder`, whose days are told apart by `key`. It has one writer at a time."""
 
     def __init__(self, spark: SparkSession, folder: str, key: Sequence[str] = STUDY.day_key) -> None:
-        self.spark = spark
-        self.folder = folder
-        self.key = tuple(key)
+        self.spark, self.folder, self.key = spark, folder, tuple(key)
+        self._commits = Folder(spark, f"{folder}/committed")
         self._schemas: dict[str, StructType] = {}
+        # Inside a struct null equals null, so the rows without a date are a day like any other.
+        self._day = F.struct(*key)
 
     def exists(self) -> bool:
-        return self._last_batch() is not None
+        return bool(self._commits.names())
 
     def days(self) -> DataFrame:
         """The finished days, also those without rows, with whatever was recorded about them."""
         return self._ledger().drop(_BATCH)
 
-    def read(self, days: DataFrame | None = None) -> DataFrame:
-        """The current rows, of all days or of the given ones."""
-        last = self._require_batch()
-        rows = self._load("rows", range(last + 1))
-        if last > 0:
-            rows = self._listed_in_ledger(rows, last)
-        if days is not None:
-            rows = self._on_days(rows, days, "semi")
-        return rows.drop(_BATCH)
-
     def unfinished(self, days: DataFrame) -> DataFrame:
         """Those of the days that no update has covered yet."""
-        return self._on_days(days, self._ledger(), "anti") if self.exists() else days
+        return self._among(days, self._ledger(), "anti") if self.exists() else days
+
+    def read(self, days: DataFrame | None = None) -> DataFrame:
+        """The current rows, of all days or of the given ones."""
+        batches = self._batches()
+        if days is None and len(batches) == 1:
+            return self._rows(batches).drop(_BATCH)
+        ledger = self._ledger() if days is None else self._among(self._ledger(), days, "semi")
+        wanted = Lookup(
+            ledger.select(self._day.alias("_day"), _BATCH),
+            batches=F.collect_set(_BATCH),
+            dates=F.collect_set(F.col("_day")[DAY]),
+        )
+        rows = self._rows(wanted.metrics["batches"] or batches[-1:])
+        if len(dates := wanted.metrics["dates"]) <= _MOST_DATES_IN_FILTER:
+            rows = rows.where(F.isnull(DAY) | F.col(DAY).isin(*map(date.fromisoformat, dates)))
+        current = wanted.attach(rows.withColumn("_day", self._day), ["_day", _BATCH], "semi")
+        return current.drop("_day", _BATCH)
 
     def replace(self, rows: DataFrame, days: DataFrame | None = None) -> DataFrame:
         """Make `rows` the content of `days`, by default of the days that occur in them.
@@ -59,64 +69,46 @@ class DayTable:
         `days` has one row per day, among them all days of `rows`. Its other columns are recorded.
         Returns the rows as they were stored.
         """
-        last = self._last_batch()
-        batch = 0 if last is None else last + 1
-        self._save("rows", batch, rows)
-        stored = self._load("rows", [batch]).drop(_BATCH)
+        batch = f"{len(self._commits.names()):010d}_{uuid.uuid4().hex}"
+        self._write("rows", batch, rows.sortWithinPartitions(DAY))
+        stored = self._rows([batch]).drop(_BATCH)
         if days is None:
             days = stored.select(*self.key).distinct()
-        ledger = days.withColumn("current_batch", F.lit(batch))
-        if last is not None:
-            earlier = self._load("ledger", [last]).drop(_BATCH)
-            ledger = ledger.unionByName(self._on_days(earlier, days, "anti"))
-        self._save("ledger", batch, ledger.hint("rebalance"))
-        marker = self._path(f"committed/{batch}")
-        self._file_system().create(marker, False).close()
+        ledger = days.withColumn(_BATCH, F.lit(batch))
+        if self.exists():
+            ledger = ledger.unionByName(self._among(self._ledger(), days, "anti"))
+        self._write("ledgers", batch, ledger.hint("rebalance"))
+        self._commits.add_marker(batch)
         return stored
 
+    def obsolete_folders(self) -> list[str]:
+        """Superseded and abandoned folders, which the owner may delete while nothing runs."""
+        in_use = {self._path("ledgers", self._batches()[-1]), self._path("rows", self._batches()[-1])}
+        in_use |= {self._path("rows", batch) for (batch,) in self._ledger().select(_BATCH).distinct().collect()}
+        parts = [f"{self.folder}/{part}" for part in ("rows", "ledgers")]
+        return sorted({f"{part}/{name}" for part in parts for name in Folder(self.spark, part).names()} - in_use)
+
+    def _batches(self) -> list[str]:
+        if committed := self._commits.names():
+            return committed
+        raise FileNotFoundError(f"no table has been written to {self.folder}")
+
     def _ledger(self) -> DataFrame:
-        ledger = self._load("ledger", [self._require_batch()])
-        return ledger.drop(_BATCH).withColumnRenamed("current_batch", _BATCH)
-
-    def _listed_in_ledger(self, rows: DataFrame, last: int) -> DataFrame:
-        entry = F.struct(*self.key, _BATCH).alias("_entry")
-        entries, keyed = self._ledger().select(entry), rows.select("*", entry)
-        files = self._file_system().getContentSummary(self._path(f"ledger/{_BATCH}={last}"))
-        if files.getLength() * _COMPRESSION <= broadcast_bytes(self.spark):
-            return keyed.join(F.broadcast(entries), "_entry", "semi").drop("_entry")
-        return salted_join(keyed, entries, ["_entry"], "semi").drop("_entry")
-
-    def _on_days(self, rows: DataFrame, days: DataFrame, how: str) -> DataFrame:
-        """Inside a struct null equals null, so the rows without a date are a day like any other."""
-        day = F.struct(*self.key)
-        return rows.join(days.select(day.alias("_day")), day == F.col("_day"), how)
-
-    def _save(self, part: str, batch: int, rows: DataFrame) -> None:
-        # The folder exists only if an earlier attempt at this batch stopped before its commit.
-        rows.write.mode("overwrite").parquet(f"{self.folder}/{part}/{_BATCH}={batch}")
+        return self._read("ledgers", self._batches()[-1:])
+
+    def _rows(self, batches: Sequence[str]) -> DataFrame:
+        return self._read("rows", batches, basePath=f"{self.folder}/rows")
+
+    def _among(self, days: DataFrame, others: DataFrame, how: str) -> DataFrame:
+        return days.join(others.select(self._day.alias("_day")), self._day == F.col("_day"), how)
+
+    def _path(self, part: str, batch: str) -> str:
+        return f"{self.folder}/rows/{_BATCH}={batch}" if part == "rows" else f"{self.folder}/{part}/{batch}"
+
+    def _write(self, part: str, batch: str, rows: DataFrame) -> None:
+        rows.write.parquet(self._path(part, batch))
         self._schemas[part] = rows.schema
 
-    def _load(self, part: str, batches: Sequence[int]) -> DataFrame:
-        reader = self.spark.read.option("basePath", f"{self.folder}/{part}")
-        if part in self._schemas:
-            reader = reader.schema(self._schemas[part])
-        rows = reader.parquet(*(f"{self.folder}/{part}/{_BATCH}={batch}" for batch in batches))
-        return rows.withColumn(_BATCH, F.col(_BATCH).cast("int"))
-
-    def _last_batch(self) -> int | None:
-        files, markers = self._file_system(), self._path("committed")
-        if not files.exists(markers):
-            return None
-        return max((int(file.getPath().getName()) for file in files.listStatus(markers)), default=None)
-
-    def _require_batch(self) -> int:
-        last = self._last_batch()
-        if last is None:
-            raise FileNotFoundError(f"no table has been written to {self.folder}")
-        return last
-
-    def _path(self, name: str):
-        return self.spark._jvm.org.apache.hadoop.fs.Path(self.folder, name)
-
-    def _file_system(self):
-        return self._path("committed").getFileSystem(self.spark._jsc.hadoopConfiguration())
+    def _read(self, part: str, batches: Sequence[str], **options: str) -> DataFrame:
+        reader = self.spark.read.schema(self._schemas[part]) if part in self._schemas else self.spark.read
+        return reader.options(**options).parquet(*(self._path(part, batch) for batch in batches))

@@ -18,7 +18,6 @@ from equipoise.matching.days import branch, day_counts, distinct_subjects, treat
 from equipoise.matching.fallback import fallback_sets
 from equipoise.plans.joins import Lookup
 from equipoise.plans.ordered import first_rows
-from equipoise.plans.staging import materialize
 from equipoise.sources.day_table import DayTable
 from equipoise.streaming.running import start
 from equipoise.study import DAY, STANDARD_RULE, STUDY, CohortSpec, MatchRule
@@ -67,7 +66,7 @@ def match_arriving_singletons(
     waiting = DayTable(rows.sparkSession, f"{folder}/waiting", spec.day_key)
 
     def apply_batch(batch: DataFrame, _: int) -> None:
-        days = materialize(touched_days(batch, spec))
+        days = touched_days(batch, spec)
         known = waiting.read(days).unionByName(batch) if waiting.exists() else batch
         current = waiting.replace(_still_relevant(known, spec), days)
         matches.replace(fallback_sets(current, spec, rule), days)
