@@ -101,7 +101,7 @@ def _score_ridge(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 
 def _evaluate_ridge(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    """Judge the ridge logistic model on held-out rows."""
+    """Evaluate the ridge logistic model on held-out rows."""
     return scoring.evaluate_ridge(spark, _rows(spark, options.source), options.target, options.seed, options.key)
 
 

@@ -1,7 +1,7 @@
 """Random draws that depend only on a seed and a row's key.
 
-`rand` and `randomSplit` change with the partitioning, and so with every lost executor. These draws
-do not, and any SQL engine with MD5 can reproduce them.
+`rand` and `randomSplit` change with the partitioning, so two jobs that split the same table can
+train on different rows. These draws are the same in every job, run and retry.
 """
 
 from __future__ import annotations
@@ -11,15 +11,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_HEX_DIGITS = 12
+_DOUBLE_BITS = 53
 
 
-def keyed_hash(seed: int | str, key: Sequence[str]) -> Column:
-    """Hex MD5 of the seed and the key's non-null values, joined by colons."""
-    return F.md5(F.concat_ws(":", F.lit(str(seed)), *(F.col(name).cast("string") for name in key)))
+def keyed_lot(seed: int, key: str) -> Column:
+    """A random sort key that any tool can reproduce: the hex MD5 of '<seed>:<key>'."""
+    return F.md5(F.concat(F.lit(f"{seed}:"), F.col(key).cast("string")))
 
 
 def keyed_uniform(purpose: str, seed: int, key: Sequence[str]) -> Column:
     """A uniform draw from [0, 1). Draws for different purposes are independent."""
-    digits = F.substring(keyed_hash(f"{purpose}:{seed}", key), 1, _HEX_DIGITS)
-    return F.conv(digits, 16, 10).cast("bigint") / float(16**_HEX_DIGITS)
+    bits = F.shiftrightunsigned(F.xxhash64(F.lit(f"{purpose}:{seed}"), *key), 64 - _DOUBLE_BITS)
+    return bits / float(1 << _DOUBLE_BITS)

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from equipoise.functions.draws import keyed_hash
+from equipoise.functions.draws import keyed_lot
 from equipoise.matching.crowded import CrowdedStrata
 from equipoise.matching.days import (
     day_summary,
@@ -152,7 +152,7 @@ class CaliperMatch:
     def _contenders(self, strata: Lookup) -> DataFrame:
         """The rows of those strata in the form that tasks match. `lot` orders the treated's turns."""
         spec, rule = self.spec, self.rule
-        lot = F.when(spec.is_treated & (rule.order == "random"), keyed_hash(rule.seed, [spec.subject]))
+        lot = F.when(spec.is_treated & (rule.order == "random"), keyed_lot(rule.seed, spec.subject))
         return strata.attach(self._trimmed(), spec.stratum_key, columns=["stratum", "caliper", "size"]).select(
             *("stratum", "caliper", "size"),
             spec.is_treated.alias("is_treated"),

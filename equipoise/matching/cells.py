@@ -11,8 +11,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from equipoise.functions.draws import keyed_uniform
 from equipoise.matching.settling import BLUR, BORDERS
 from equipoise.plans.joins import Lookup
+from equipoise.study import DEFAULT_SEED
 
 # No cell counts for more than this part of a block, so a block's middle is cells away from its ends.
 FEWEST_CELLS_PER_BLOCK = 8
@@ -26,7 +28,7 @@ def with_cells(rows: DataFrame, identity: Sequence[str], cell_rows: int) -> Data
     """
     # Equal spans of score keep the list of cuts that a row has to search short.
     spanned = rows.withColumn("span", F.floor(F.col("score") * F.ceil(F.col("size") / (256 * cell_rows))))
-    drawn = spanned.where(F.pmod(F.xxhash64(*identity), F.lit(cell_rows)) == 0)
+    drawn = spanned.where(keyed_uniform("cut", DEFAULT_SEED, identity) < 1 / cell_rows)
     cuts = drawn.groupBy("stratum", "span").agg(F.sort_array(F.collect_set("score")).alias("cuts"))
     cuts = Lookup(cuts, longest=F.max(F.size("cuts")))
 
@@ -80,13 +82,15 @@ def plan_blocks(rows: DataFrame, load: Column, block_rows: int, shift: int, whol
     large = holds_one_score() & (load > largest) & F.isnotnull("block")
     ration = F.when(large, F.greatest(F.floor(whole_rows / F.count_if(large).over(block)), F.lit(1)))
     borders = [(F.min if name.endswith("floor") else F.max)(name).over(block).alias(name) for name in BORDERS]
+    # A stratum's cells have consecutive ids, which leaves room to number its blocks consecutively.
+    block_id = F.min("id").over(stratum) + F.dense_rank().over(stratum.orderBy("block"))
     return cells.withColumn("id", F.monotonically_increasing_id()).select(
         *("stratum", "cell", "width", "supply", "first_turn", "last_turn"),
         *("treated_rows", "treated_front", "control_rows", "control_front"),
         *borders,
         ration.alias("ration"),
-        (F.min("id").over(block) == F.col("id")).alias("names_block"),
-        F.min("id").over(block).alias("block"),
+        (F.min("cell").over(block) == F.col("cell")).alias("opens_block"),
+        block_id.alias("block"),
     )
 
 

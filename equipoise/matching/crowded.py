@@ -38,6 +38,7 @@ _STATE = ("stratum", "cell", "seat", "turn", "caliper", "is_treated", "score", "
 _CELLS_PER_TASK = 128
 # To give every core work, a block may be as small as this part of what a task could hold.
 _MOST_BLOCKS_PER_TASK = 4
+_MOST_TASKS = 200_000
 
 
 class CrowdedStrata:
@@ -114,9 +115,10 @@ class CrowdedStrata:
 
         no_control = F.lit(None).cast(waiting.schema["subject"].dataType).alias("control")
         left_out = placed.where(~F.col("loaded")).select(*_STATE, "wanted", no_control)
+        tasks = min(max(cells.metrics["blocks"], 1), _MOST_TASKS)
         outcome = (
             placed.where("loaded")
-            .repartition(2 * cells.metrics["blocks"] + 1, "block")
+            .repartitionById(tasks, F.pmod("block", F.lit(tasks)).cast("int"))
             .sortWithinPartitions("block", "is_treated", *sequence)
             .select(*dict.fromkeys(["block", *_STATE, *BLOCK_COLUMNS]))
             .mapInArrow(partial(settle_blocks, order=self.order, state=_STATE), left_out.schema.toNullable())
@@ -132,7 +134,7 @@ class CrowdedStrata:
         return Lookup(
             plan_blocks(waiting, load, block_rows, block_rows // 2 if shifted else 0, self.budget),
             rows_per_key=all_rows,
-            blocks=F.count_if("names_block"),
+            blocks=F.count_if("opens_block"),
             rationed=F.count("ration"),
         )
 

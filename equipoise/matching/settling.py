@@ -59,7 +59,7 @@ class Doubt:
         return np.minimum(scores - self.floor, self.ceiling - scores) <= distance
 
 
-def judge_turns(treated: Columns, controls: Columns, caliper: float, picks: Picks) -> Verdict:
+def check_turns(treated: Columns, controls: Columns, caliper: float, picks: Picks) -> Verdict:
     """Replay the turns. Stand-ins take controls on behalf of other blocks, so theirs are in doubt."""
     doubt = Doubt(treated["control_floor"][0], treated["control_ceiling"][0])
     blur = caliper * BLUR
@@ -81,7 +81,7 @@ def judge_turns(treated: Columns, controls: Columns, caliper: float, picks: Pick
     return np.array(final, dtype=bool), np.array(waiting), doubt.within(controls["score"], blur)
 
 
-def judge_closest(treated: Columns, controls: Columns, caliper: float, picks: Picks) -> Verdict:
+def check_closest(treated: Columns, controls: Columns, caliper: float, picks: Picks) -> Verdict:
     """Replay the pairs from the closest up. Either row could have preferred one that is in doubt."""
     treated_doubt = Doubt(treated["treated_floor"][0], treated["treated_ceiling"][0])
     control_doubt = Doubt(treated["control_floor"][0], treated["control_ceiling"][0])
@@ -104,7 +104,7 @@ def judge_closest(treated: Columns, controls: Columns, caliper: float, picks: Pi
     )
 
 
-_JUDGES = {"random": judge_turns, "closest": judge_closest}
+_CHECKS = {"random": check_turns, "closest": check_closest}
 
 
 def settle_blocks(
@@ -121,7 +121,7 @@ def settle_blocks(
         for treated, controls, caliper in split_blocks(table, BLOCK_COLUMNS):
             if len(treated["row"]):
                 picks = PICKERS[order](treated, controls, caliper)
-                verdict = _JUDGES[order](treated, controls, caliper, picks)
+                verdict = _CHECKS[order](treated, controls, caliper, picks)
                 final, in_play[treated["row"]], in_play[controls["row"]] = verdict
                 pickers.append(treated["row"][picks[0][final]])
                 picked.append(controls["row"][picks[1][final]])

@@ -37,8 +37,8 @@ def probability(model: ModelSpec, numbers: Mapping[str, Column]) -> Column:
 
 def features(model: ModelSpec, numbers: Mapping[str, Column]) -> Column:
     """A sparse vector, where `MODEL` holds each term's position in place of its coefficient."""
-    indicators = F.array(*map(_of_category, model.categorical)).cast("array<int>")
-    indicators = F.array_except(indicators, F.array(F.lit(-1), F.lit(None)))
+    positions = [F.coalesce(_of_category(name), F.lit(-1)) for name in model.categorical]
+    indicators = F.array_remove(F.array(*positions).cast("array<int>"), -1)
     return F.struct(
         F.col(MODEL)[INTERCEPT].cast("int").alias("size"),
         F.concat(indicators, F.array(*(F.col(MODEL)[n].cast("int") for n in numbers))).alias("indices"),

@@ -17,11 +17,14 @@ from pyspark.sql import functions as F
 from equipoise.session import shuffle_partitions, task_rows
 
 _MAX_BUCKETS = 200_000
+_BUCKETS_PER_PARTITION = 4
+_FEWEST_ROWS = 5_000
 
 
 def bucket_count(spark: SparkSession, rows: int) -> int:
-    """Enough buckets for each to fit a task, and for every shuffle partition to have work."""
-    return min(max(math.ceil(rows / task_rows(spark)), shuffle_partitions(spark), 2), _MAX_BUCKETS)
+    """Enough buckets for each to fit a task and, rows permitting, to fill all partitions evenly."""
+    for_balance = min(_BUCKETS_PER_PARTITION * shuffle_partitions(spark), rows // _FEWEST_ROWS)
+    return min(max(math.ceil(rows / task_rows(spark)), for_balance, 2), _MAX_BUCKETS)
 
 
 def quantile_cuts(rows: DataFrame, scores: Sequence[str], buckets: int) -> dict[str, list[float]]:

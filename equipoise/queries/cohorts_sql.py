@@ -11,10 +11,6 @@ CATEGORY_NAMES = [*TEXT_NAMES, "nb_inpat", "nb_outpt_er"]
 IS_COMPLETE = " AND ".join(f"{name} IS NOT NULL" for name in [*CATEGORY_NAMES, "index_dt"])
 
 
-def uniform(purpose: str, key: str) -> str:
-    return f"('0x' || md5(concat_ws(':', '{purpose}', 42, {key}))[:12])::BIGINT / 16 ** 12"
-
-
 def age_band(age: str) -> str:
     return f"""CASE WHEN {age} < 20 THEN 'Under 20' WHEN {age} < 40 THEN '20-39'
         WHEN {age} < 60 THEN '40-59' ELSE '60+' END"""
@@ -76,24 +72,12 @@ SELECT line_id, {age_band("age_years")} AS agegrp, * EXCLUDE (line_id, reason, a
     (label_text IS NOT DISTINCT FROM ' <=50K')::INT AS vax
 FROM typed WHERE reason IS NULL"""
 
-PREPARE_COHORT_SQL = f"""
-SELECT * REPLACE (if({uniform("noise", "line_id")} >= 0.9, 1 - vax, vax) AS vax)
-FROM ({NOISELESS_COHORT_SQL})"""
-
 SOURCE_LINE_REJECTS_SQL = f"""
 WITH {CHECKED_LINES}
 SELECT line_id, file_name, reason, if(len(f) = 15, coalesce(bad, missing), NULL)::INT AS field_no,
     len(f)::INT AS field_count
 FROM checked WHERE reason IS NOT NULL"""
 
-LABEL_NOISE_SQL = f"""
-SELECT row_id, vax, if({uniform("noise", "row_id")} >= 0.9, 1 - vax, vax) AS noisy_vax
-FROM model_cohort"""
-
-TRAIN_TEST_SPLIT_SQL = f"""
-SELECT row_id, vax, if({uniform("split", "row_id")} < 0.8, 'train', 'test') AS split
-FROM model_cohort"""
-
 VALIDATE_STUDY_COHORT_SQL = f"""
 WITH once AS (SELECT *, count(*) AS copies FROM study_cohort GROUP BY ALL),
 dated AS (

@@ -1,4 +1,4 @@
-"""Matching the study's cohorts, step by step and as a whole, and judging the result."""
+"""Matching the study's cohorts, step by step and as a whole, and assessing the result."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Judging scores: against the response, against each other, and by their distribution."""
+"""Evaluating scores: against the response, against each other, and by their distribution."""
 
 from __future__ import annotations
 

@@ -3,7 +3,7 @@
 These follow the definitions and compare all couples of rows, so they suit small tables.
 """
 
-from equipoise.queries.cohorts_sql import HAS_ARM, PROFILE_COLUMNS, uniform
+from equipoise.queries.cohorts_sql import HAS_ARM, PROFILE_COLUMNS
 
 _ALIGNED = f"""
 aligned AS (
@@ -73,9 +73,6 @@ FROM tested"""
 ALIGN_SCORES_BY_PROFILE_SQL = f"""
 WITH {_ALIGNED} SELECT cloglog_case_id, logit_case_id, cloglog_score, logit_score FROM aligned"""
 
-SAMPLE_SCORE_PAIRS_SQL = f"""
-{ALIGN_SCORES_BY_PROFILE_SQL} WHERE {uniform("sample", "cloglog_case_id, logit_case_id")} < 0.2"""
-
 SCORE_PAIR_PREVIEW_SQL = f"""
 {ALIGN_SCORES_BY_PROFILE_SQL} ORDER BY cloglog_case_id, logit_case_id LIMIT 100"""
 

@@ -68,20 +68,22 @@ def match_arriving_singletons(
     def apply_batch(batch: DataFrame, _: int) -> None:
         days = touched_days(batch, spec)
         known = waiting.read(days).unionByName(batch) if waiting.exists() else batch
-        current = waiting.replace(_still_relevant(known, spec), days)
-        matches.replace(fallback_sets(current, spec, rule), days)
+        matched = matches.replace(fallback_sets(known, spec, rule), days)
+        waiting.replace(_still_relevant(known, matched, spec), days)
 
     usable = F.isnotnull(spec.index_time) & (spec.is_treated | (spec.is_control & is_finite(spec.score)))
     arrivals = rows.where(usable).select(*spec.matching_columns, spec.day.alias(DAY))
     return start(arrivals.writeStream.foreachBatch(apply_batch), f"{folder}/progress", every)
 
 
-def _still_relevant(rows: DataFrame, spec: CohortSpec) -> DataFrame:
-    """Two treated rows close a day for good, and are all that has to be kept of it."""
-    closed = Lookup(treated_days(rows, spec).where(~F.col("alone")))
-    controls = closed.attach(rows.where(spec.is_control), spec.day_key, "anti").distinct()
-    treated = first_rows(rows.where(spec.is_treated).distinct(), spec.day_key, spec.identity, 2)
-    return controls.unionByName(treated.drop("place"))
+def _still_relevant(rows: DataFrame, matched: DataFrame, spec: CohortSpec) -> DataFrame:
+    """A day's controls while it has no treated row, and from then on only those that are matched.
+
+    Two treated rows close a day for good, and are all that has to be kept of it.
+    """
+    unclaimed = Lookup(treated_days(rows, spec)).attach(rows, spec.day_key, "anti").distinct()
+    treated = first_rows(rows.where(spec.is_treated).distinct(), spec.day_key, spec.identity, 2).drop("place")
+    return treated.unionByName(unclaimed).union(matched.where(spec.is_control).select(*treated.columns))
 
 
 @contextmanager

@@ -15,6 +15,8 @@ from equipoise.jobs.scoring import evaluate_ridge, score_ridge
 from equipoise.matching.caliper import CaliperMatch
 from equipoise.models.design import RIDGE
 from equipoise.models.scoring import StoredModels
+from equipoise.queries import cohorts, scores
+from equipoise.queries.cohorts_sql import NOISELESS_COHORT_SQL
 from equipoise.queries.matching import match_agreement_between_models
 from equipoise.queries.matching_sql import MATCH_BY_DAY_SQL, MATCHED_COHORT_WITHOUT_SET_IDS_SQL
 from equipoise.sources.catalog import list_tables
@@ -24,7 +26,7 @@ from equipoise.study import PROFILE, STUDY
 from tests import by_hand
 from tests.by_hand import subject
 from tests.made_up import cohort_of, deliveries_of
-from tests.support import assert_matches_sql, assert_same_rows, data_dir
+from tests.support import assert_matches_sql, assert_same_rows, data_dir, duck
 
 
 def smallest(spark, name):
@@ -38,6 +40,31 @@ def test_preparing_twice_leaves_one_copy_and_loses_no_line(spark):
     assert len(first) + spark.table("new_namespace.cohort_rejects").count() == lines.count()
 
 
+def test_preparation_changes_nothing_but_a_tenth_of_the_labels(spark):
+    noisy = cohorts.prepare_cohort(spark, data_dir("sf0.01")).toPandas().set_index("line_id").sort_index()
+    plain = duck(data_dir("sf0.01")).sql(NOISELESS_COHORT_SQL).df().set_index("line_id").sort_index()
+    pd.testing.assert_frame_equal(noisy.drop(columns="vax"), plain.drop(columns="vax"))
+    for _, swapped in (noisy.vax != plain.vax).groupby([plain.vax, plain.agegrp]):
+        assert abs(swapped.sum() - len(swapped) / 10) <= 2 + 1.5 * math.sqrt(len(swapped))
+
+
+def test_splits_noise_and_samples_draw_their_shares_of_all_rows(spark):
+    folder = data_dir("sf0.01")
+    rows = read_dataset(spark, folder, "model_cohort").select("row_id", "vax")
+    split, noise = cohorts.train_test_split(spark, folder), cohorts.label_noise(spark, folder)
+    assert_same_rows(split.drop("split"), rows)
+    assert_same_rows(noise.drop("noisy_vax"), rows)
+    sample, population = scores.sample_score_pairs(spark, folder), scores.align_scores_by_profile(spark, folder)
+    assert sample.exceptAll(population).isEmpty()
+    for part, whole, share in (
+        (split.where("split = 'train'"), rows, 0.8),
+        (noise.where("vax <> noisy_vax"), rows, 0.1),
+        (sample, population, 0.2),
+    ):
+        size = whole.count()
+        assert abs(part.count() - share * size) <= 4 * math.sqrt(size * share * (1 - share))
+
+
 def test_the_ridge_model_learns_from_training_rows_only(spark, workspace, caplog):
     own_region = F.when(F.col("row_id") % 50 == 0, F.col("row_id").cast("string")).otherwise(F.col("region"))
     source, target = smallest(spark, "model_cohort").withColumn("region", own_region), workspace.table("predictions")
