@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 TASK_ROWS = "spark.equipoise.taskRows"
@@ -22,6 +25,22 @@ def session_builder(name: str = "equipoise") -> SparkSession.Builder:
     return SparkSession.builder.appName(name).config(map=_DEFAULTS)
 
 
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None]:
+    """Change some of the session's settings for the length of a `with` block."""
+    before = {key: spark.conf.get(key, None) for key in values}
+    for key, value in values.items():
+        spark.conf.set(key, str(value))
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
 def task_rows(spark: SparkSession) -> int:
     """About how many rows of one group a task may hold. Larger groups are split."""
     return int(spark.conf.get(TASK_ROWS, "500000"))

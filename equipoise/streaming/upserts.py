@@ -5,10 +5,7 @@ Applying a batch twice leaves the same rows as applying it once, so a restart ma
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from contextlib import contextmanager
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -18,6 +15,7 @@ from equipoise.matching.days import branch, day_counts, distinct_subjects, treat
 from equipoise.matching.fallback import fallback_sets
 from equipoise.plans.joins import Lookup
 from equipoise.plans.ordered import first_rows
+from equipoise.session import settings
 from equipoise.sources.day_table import DayTable
 from equipoise.streaming.running import start
 from equipoise.study import DAY, STANDARD_RULE, STUDY, CohortSpec, MatchRule
@@ -31,13 +29,24 @@ _STATE_ON_DISK = {
 
 
 def count_arriving_days(
-    rows: DataFrame, folder: str, spec: CohortSpec = STUDY, every: str | None = None
+    rows: DataFrame,
+    folder: str,
+    spec: CohortSpec = STUDY,
+    every: str | None = None,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
-    """Keep each day's arm counts and `branch` current in the `DayTable` at `folder`."""
-    table = DayTable(rows.sparkSession, folder, spec.day_key)
+    """Keep each day's arm counts and `branch` current in the `DayTable` at `folder`.
+
+    To recognise copies, the stream remembers every row's identity, on disk unless the session says
+    otherwise. The first start fixes the number of `state_partitions`, by default one per core.
+    """
+    spark = rows.sparkSession
+    table = DayTable(spark, folder, spec.day_key)
     counts = day_counts(distinct_subjects(rows, [], spec), spec).withColumn("branch", branch())
     writer = counts.writeStream.outputMode("update").foreachBatch(lambda batch, _: table.replace(batch))
-    with _state_on_disk(rows.sparkSession):
+    state = {key: spark.conf.get(key, value) for key, value in _STATE_ON_DISK.items()}
+    state["spark.sql.shuffle.partitions"] = state_partitions or spark.sparkContext.defaultParallelism
+    with settings(spark, state):
         return start(writer, f"{folder}/progress", every)
 
 
@@ -84,16 +93,3 @@ def _still_relevant(rows: DataFrame, matched: DataFrame, spec: CohortSpec) -> Da
     unclaimed = Lookup(treated_days(rows, spec)).attach(rows, spec.day_key, "anti").distinct()
     treated = first_rows(rows.where(spec.is_treated).distinct(), spec.day_key, spec.identity, 2).drop("place")
     return treated.unionByName(unclaimed).union(matched.where(spec.is_control).select(*treated.columns))
-
-
-@contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """State that grows with the rows belongs off the heap, unless the session has chosen otherwise."""
-    added = [key for key in _STATE_ON_DISK if spark.conf.get(key, None) is None]
-    for key in added:
-        spark.conf.set(key, _STATE_ON_DISK[key])
-    try:
-        yield
-    finally:
-        for key in added:
-            spark.conf.unset(key)

@@ -6,9 +6,8 @@ import pytest
 from hypothesis import settings as hypothesis_settings
 from pyspark.sql import SparkSession
 
-from equipoise.session import BROADCAST_BYTES, TASK_ROWS, session_builder
+from equipoise.session import BROADCAST_BYTES, TASK_ROWS, session_builder, settings
 from equipoise.sources.workspace import Workspace
-from tests.support import settings
 
 hypothesis_settings.register_profile("repeatable", derandomize=True, deadline=None, database=None)
 hypothesis_settings.load_profile("repeatable")

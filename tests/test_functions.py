@@ -13,7 +13,8 @@ from equipoise.functions.scores import class_probability, farthest_within
 from equipoise.functions.tails import chi_square_tail
 from equipoise.operators.preparation import add_label_noise
 from equipoise.operators.selection import assign_split, stack_by_name, trim_scores
-from tests.support import assert_same_rows, settings
+from equipoise.session import settings
+from tests.support import assert_same_rows
 
 
 def evaluate(spark, values, kind, expression):

@@ -164,12 +164,15 @@ def test_the_latest_delivery_wins_in_any_order_and_any_number_of_times(spark, tm
     older = deliveries_of(spark, {(5, 10): subject(1, True, 0.9), (4, 20): undated, (1, 21): subject(4, True, 0.4)})
     for deliveries in (newer, older, newer):
         cohort.upsert(deliveries)
-    expected = [(1, None, 11, "updated"), (2, 0.2, None, "kept"), (3, math.nan, 12, "updated"), (4, 0.4, 21, "inserted")]
-    assert_same_rows(cohort.read().select("enrolid", "pscore", "delivery_id", "outcome"), expected)
+    assert_same_rows(
+        cohort.read().select("enrolid", "pscore", "delivery_id", "outcome"),
+        [(1, None, 11, "updated"), (2, 0.2, None, "kept"), (3, math.nan, 12, "updated"), (4, 0.4, 21, "inserted")],
+    )
 
 
 def test_rematching_lets_days_change_their_kind_and_renumbers_the_rest(spark, tmp_path):
-    rows = [subject(10 * day + n, n < treated, 0.5, day) for day, treated in ((1, 1), (2, 2), (3, 1), (4, 2)) for n in range(4)]
+    treated_on = {1: 1, 2: 2, 3: 1, 4: 2}
+    rows = [subject(10 * day + n, n < treated_on[day], 0.5, day) for day in treated_on for n in range(4)]
     changes = {
         (1, 1): subject(11, True, 0.5, day=1),
         (1, 2): subject(30, False, 0.5, day=3),

@@ -8,11 +8,11 @@ from equipoise.matching.days import caliper_widths, off_singleton_days, on_singl
 from equipoise.matching.diagnostics import match_agreement
 from equipoise.matching.fallback import FALLBACK_SET_ID, fallback_sets
 from equipoise.matching.neighbours import candidate_counts, nearest_with_reuse
-from equipoise.session import TASK_ROWS
+from equipoise.session import TASK_ROWS, settings
 from tests import by_hand
 from tests.by_hand import SUBJECT_SCHEMA, subject
 from tests.made_up import hard_strata
-from tests.support import assert_same_rows, settings
+from tests.support import assert_same_rows
 
 # A made-up cohort that can be matched by hand: day, then id, stratum and score in 256ths.
 _TREATED = {1: "1A128 2A130 3B64 4A224", 2: "21A128", 3: "31A100", 5: "51B64"}

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from equipoise.models import binomial
 from equipoise.models.binomial import ModelTooLarge, fit_models
 from equipoise.models.design import CLOGLOG, RIDGE, ModelSpec
-from equipoise.models.reports import coefficient_tests, fit_summary, penalised_coefficients
+from equipoise.models.reports import coefficient_tests, effect_tests, fit_summary, penalised_coefficients
 from equipoise.models.scoring import StoredModels
 from equipoise.queries import models as queries
 from equipoise.queries.scores import same_rows_model_agreement
@@ -49,7 +49,8 @@ def limit_scores(rows: pd.DataFrame, events: pd.Series) -> pd.Series:
 
 def made_up_rows(count: int = 400) -> list[tuple]:
     random = np.random.default_rng(5)
-    colours, visits, doses = random.choice(3, count, p=[0.5, 0.3, 0.2]), random.poisson(0.5, count), random.random(count)
+    colours = random.choice(3, count, p=[0.5, 0.3, 0.2])
+    visits, doses = random.poisson(0.5, count), random.random(count)
     events = random.random(count) < 0.15 + 0.1 * colours + 0.3 * doses
     return [
         (("red", "green", "blue")[colour], min(int(visit), 2), float(dose), int(event))
@@ -105,7 +106,8 @@ def test_estimates_standard_errors_and_effect_tests(spark):
     expected = []
     for name in (*CLOGLOG.categorical, "index_dt"):
         own = matrix.columns.str.startswith(f"{name}=")
-        expected.append((name, int(own.sum()), estimates[own] @ np.linalg.solve(covariance[own][:, own], estimates[own])))
+        wald = estimates[own] @ np.linalg.solve(covariance[own][:, own], estimates[own])
+        expected.append((name, int(own.sum()), wald))
     assert_same_rows(queries.cloglog_effect_tests(spark, data_dir("sf0.001")).drop("p_value"), expected, 1e-7)
 
 
@@ -205,6 +207,12 @@ def test_constant_and_collinear_covariates_give_the_group_means(spark):
     assert scores_of(spark, rows) == pytest.approx([0.25] * 4 + [0.5] * 2, abs=1e-8)
 
 
+def test_a_covariate_with_one_category_has_no_test(spark):
+    rows = spark.createDataFrame(made_up_rows(), SMALL_SCHEMA).withColumn("visits", F.lit(0))
+    tests = effect_tests(fit_models(rows, SMALL, F.col("event") == 1, with_covariance=True))
+    assert_same_rows(tests.where("covariate = 'visits'"), [("visits", 0, None, None)])
+
+
 @pytest.mark.parametrize("penalty", [0.0, 1.0])
 @pytest.mark.parametrize("event", [0, 1])
 def test_a_single_response_is_its_own_score(spark, event, penalty):
@@ -237,7 +245,8 @@ def test_stored_coefficients_score_like_the_fitted_model(spark, tmp_path):
     stored = StoredModels(spark.read.parquet(str(tmp_path / "model")), SMALL)
     assert_same_rows(stored.transform(rows).drop("status"), model.transform(rows))
     others = spark.createDataFrame([("Red", 0, 0.5, 1), ("red", None, 0.5, 1)], SMALL_SCHEMA)
-    assert [row[-2:] for row in stored.transform(others).collect()] == [(None, "unseen_category"), (None, "missing_value")]
+    verdicts = [(row.pscore, row.status) for row in stored.transform(others).collect()]
+    assert verdicts == [(None, "unseen_category"), (None, "missing_value")]
 
 
 def test_sums_too_large_to_collect_are_merged_on_the_executors(spark, monkeypatch):

@@ -13,9 +13,9 @@ from equipoise.operators.ranks import with_ranks
 from equipoise.operators.roc import ScoreLevels, approx_roc_curve, named_areas
 from equipoise.queries import cohorts
 from equipoise.queries import scores as queries
-from equipoise.session import TASK_ROWS
+from equipoise.session import TASK_ROWS, settings
 from tests import by_hand
-from tests.support import assert_same_rows, data_dir, duck, settings
+from tests.support import assert_same_rows, data_dir, duck
 
 SIX_PAIRS = [
     (1, 0.125, 0.125, 0),
@@ -168,7 +168,8 @@ def test_pooled_densities_are_close_to_the_exact_ones(spark):
     groups = duck(data_dir("sf0.01")).sql(ARM_SCORES).fetchall()
     assert curves.ngroups == len(groups)
     for *key, scores in groups:
-        curve, width = curves.get_group(tuple(key)).sort_values("point_no"), np.std(scores, ddof=1) * len(scores) ** -0.2
+        curve = curves.get_group(tuple(key)).sort_values("point_no")
+        width = np.std(scores, ddof=1) * len(scores) ** -0.2
         grid = np.linspace(scores[0] - 3 * width, scores[-1] + 3 * width, 200)
         exact = np.exp(-(((grid[:, None] - scores) / width) ** 2) / 2).mean(axis=1) / (width * math.sqrt(2 * math.pi))
         np.testing.assert_allclose(curve.grid_score, grid, atol=1e-12)

@@ -8,13 +8,14 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from equipoise.operators.preparation import prepared_rows, rejected_lines
+from equipoise.session import settings
 from equipoise.sources.catalog import append_to_table, describe_namespace, drop_table, list_tables, replace_table
 from equipoise.sources.cohort_folder import CohortFolder
 from equipoise.sources.database import Database
 from equipoise.sources.datasets import SchemaError, read_dataset, require_cohort
 from equipoise.sources.day_table import DayTable
 from equipoise.sources.extracts import LINE_SCHEMA, read_lines, scan_folder, write_lines
-from tests.support import assert_same_rows, data_dir, settings
+from tests.support import assert_same_rows, data_dir
 
 GOOD_LINE = "34, tier-4, 30244, mood, 7, never, oral-a, none, group-a, F, 0, 1, 16, North, <=50K"
 DAY_ROWS = "aid string, yr int, index_day date, value int"
