@@ -26,7 +26,7 @@ from equipoise.matching.days import (
 from equipoise.matching.fallback import fallback_sets
 from equipoise.matching.picking import pair_strata
 from equipoise.plans.joins import Lookup
-from equipoise.plans.staging import stage
+from equipoise.plans.staging import concurrently, stage
 from equipoise.session import task_rows
 from equipoise.study import DAY, STANDARD_RULE, STUDY, CohortSpec, MatchRule
 
@@ -130,8 +130,13 @@ class CaliperMatch:
 
     def cohort(self, max_days: int | None = None) -> DataFrame:
         """The matched cohort: the sets of caliper matching stacked on those of the fallback."""
-        by_caliper = self.sets(self.numbered_days(max_days)).drop("distance")
-        return fallback_sets(self.subjects, self.spec, self.rule, self.carry).unionByName(by_caliper)
+        days = self.numbered_days(max_days)
+        by_fallback, by_caliper = concurrently(
+            self.rows.sparkSession,
+            lambda: fallback_sets(self.subjects, self.spec, self.rule, self.carry),
+            lambda: self.sets(days).drop("distance"),
+        )
+        return by_fallback.unionByName(by_caliper)
 
     def _trimmed(self) -> DataFrame:
         return self.subjects.where(self.rule.keeps(self.spec.score))

@@ -40,7 +40,7 @@ MAX_TERMS_OF_ALL_MODELS = 1_000_000
 _COLLECTED_DOUBLES = 1 << 24
 _BLOCK_SCHEMA = """
     _terms array<struct<covariate: string, category: string, rows: bigint, events: bigint,
-                        total: double, lowest: double, highest: double>>,
+                        total: double, median: double>>,
     _events binary, _numbers binary, _codes binary
 """
 
@@ -147,8 +147,7 @@ class _Blocks:
         terms = self.rows.select(*by, F.inline("_terms")).groupBy(*by, "covariate", "category")
         terms = terms.agg(
             *(F.sum(name).alias(name) for name in ("rows", "events", "total")),
-            F.min("lowest").alias("lowest"),
-            F.max("highest").alias("highest"),
+            F.max_by("median", F.struct("rows", "median")).alias("centre"),
         ).take(MAX_TERMS_OF_ALL_MODELS + 1)
         if len(terms) > MAX_TERMS_OF_ALL_MODELS:
             raise ModelTooLarge(f"over {MAX_TERMS_OF_ALL_MODELS} terms; fit fewer groups at a time")

@@ -68,9 +68,7 @@ def pack_blocks(
 ) -> Iterator[pa.RecordBatch]:
     """One output row per block of rows of one model. `numeric` starts with the intercept's ones."""
     for table in _chunks(batches):
-        groups = table.select(list(by)).append_column("_row", pa.array(np.arange(table.num_rows)))
-        members = groups.group_by(list(by), use_threads=False).aggregate([("_row", "list")]) if by else None
-        for rows in [table.take(group.values) for group in members["_row_list"]] if by else [table]:
+        for rows in _groups(table, by):
             key = {name: rows[name][0].as_py() for name in by}
             yield pa.RecordBatch.from_pylist([key | _pack(rows, numeric, categorical)], schema)
 
@@ -112,6 +110,14 @@ def _chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(pending)
 
 
+def _groups(table: pa.Table, by: Sequence[str]) -> list[pa.Table]:
+    if not by:
+        return [table]
+    numbered = table.select(list(by)).append_column("_row", pa.array(np.arange(table.num_rows)))
+    members = numbered.group_by(list(by), use_threads=False).aggregate([("_row", "list")])
+    return [table.take(rows.values) for rows in members["_row_list"]]
+
+
 def _pack(rows: pa.Table, numeric: Sequence[str], categorical: Sequence[str]) -> dict[str, Any]:
     """The rows as arrays, with a list of the terms that occur. A code is a place in that list."""
     events = rows["_event"].to_numpy()
@@ -122,8 +128,7 @@ def _pack(rows: pa.Table, numeric: Sequence[str], categorical: Sequence[str]) ->
             "rows": len(values),
             "events": int(events.sum()),
             "total": values.sum(),
-            "lowest": values.min(),
-            "highest": values.max(),
+            "median": np.median(values),
         }
         for name, values in zip(numeric, numbers)
     ]

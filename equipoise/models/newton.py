@@ -13,9 +13,11 @@ from equipoise.models.likelihood import SET_ASIDE, Sums, Term, Trial
 
 # The fit has converged when a full step promises to lower the log loss by less than this.
 _TOLERANCE = 1e-8
+_STRICT_TOLERANCE = 1e-45
 # Directions with less than this share of the largest curvature are collinear, and stay put.
 _COLLINEAR = 1e-12
 _ROUNDING = 1e-11
+_SAFE_REACH = 0.1
 _LARGEST_EFFECT = 1e300
 
 
@@ -40,8 +42,10 @@ class Fit:
         self.covariance: np.ndarray | None = None
 
         self._dense = 1 + len(spec.numeric)
-        means = [min(max(t.total / t.rows, t.lowest), t.highest) for t in terms[1 : self._dense]]
-        self._centres = np.array([0.0, *means])
+        numbers = terms[1 : self._dense]
+        self._centres = np.array([0.0, *(number.centre for number in numbers)])
+        self._off_centre = np.array([number.total / self.rows - number.centre for number in numbers])
+        self._leverage = np.zeros(len(numbers))
         self._coefficients = np.zeros(len(terms))
         self._squares = self.term_rows
         self._next_effect = _LARGEST_EFFECT
@@ -76,8 +80,10 @@ class Fit:
         gradient = sums.gradient[free] + pull
         step = -_inverse(_symmetric(sums.curvature)[np.ix_(free, free)] + np.diag(stiffness)) @ gradient
         self._objective, self._step[free] = objective, step
-        self._coefficients += self._step
-        self.converged = bool(-gradient @ step / 2 < _TOLERANCE)
+        self.converged = bool(-gradient @ step / 2 < self._tolerance(sums))
+        # No pass checks the last step, so it is taken only if it moves no row far.
+        if not self.converged or self._reach_of_step() < _SAFE_REACH:
+            self._coefficients += self._step
         self.deviance = min(2 * float(sums.loss[0]), self.null_deviance)
 
     def take_covariance(self, sums: Sums) -> None:
@@ -115,7 +121,7 @@ class Fit:
     def feature_sds(self) -> np.ndarray:
         """The sample standard deviation of each feature; 0 for the intercept."""
         deviations = self.term_rows * (1 - self.term_rows / self.rows)
-        deviations[1 : self._dense] = self._squares[1 : self._dense]
+        deviations[1 : self._dense] = np.maximum(self._squares[1 : self._dense] - self.rows * self._off_centre**2, 0)
         return np.sqrt(deviations / max(self.rows - 1, 1))
 
     @property
@@ -139,6 +145,22 @@ class Fit:
         estimates = self.estimates[positions]
         return float(estimates @ _inverse(self.covariance[np.ix_(positions, positions)]) @ estimates)
 
+    def _reach_of_step(self) -> float:
+        """The most that the step can change any row's linear predictor."""
+        largest = np.ones(len(self.terms))
+        largest[1 : self._dense] = np.sqrt(self._squares[1 : self._dense])
+        return float(np.abs(self._step) @ largest)
+
+    def _tolerance(self, sums: Sums) -> float:
+        """Be strict while a number's share of the curvature is still melting away.
+
+        One wild value can pin a slope until its row is fitted all but perfectly. Only then do the
+        other rows get a say, so small gains up to that point don't mean that the optimum is near.
+        """
+        curvature = np.diag(sums.curvature)[: self._dense]
+        before, self._leverage = self._leverage, curvature[1:] / (curvature[0] or 1)
+        return _STRICT_TOLERANCE if np.any(self._leverage < 0.9 * before) else _TOLERANCE
+
     def _set_aside(self, rows: np.ndarray, events: np.ndarray) -> bool:
         """Push terms with one response to their limit. A penalty spares all but the intercept."""
         one_sided = (rows > 0) & ((events == 0) | (events == rows))

@@ -16,7 +16,7 @@ from equipoise.study import PROFILE
 
 @dataclass(frozen=True, eq=False)
 class ModelScores:
-    """One model's score table. `name` prefixes its columns wherever two models meet."""
+    """One model's score table, with one row per `key`. `name` prefixes its columns where two meet."""
 
     name: str
     rows: DataFrame

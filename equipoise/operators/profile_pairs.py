@@ -12,15 +12,16 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from equipoise.functions.recode import any_null
 from equipoise.functions.scores import abs_difference, exact_product, is_finite
 from equipoise.operators.alignment import ModelScores
 from equipoise.operators.distributions import histogram, kernel_density
 from equipoise.operators.kendall import count_couples, count_ties, tau_scale, testable_tau, with_statistics
 from equipoise.operators.ranks import ScoreOrder
 from equipoise.plans.buckets import quantile_cuts, with_buckets
-from equipoise.plans.joins import Lookup, tiled_join
+from equipoise.plans.joins import Lookup, tiled_join, with_group_aggregates
 from equipoise.plans.ordered import Running, running
-from equipoise.plans.staging import materialize
+from equipoise.plans.staging import concurrently, materialize, materialize_with
 from equipoise.session import task_rows
 
 
@@ -32,37 +33,29 @@ class ProfilePairs:
     """
 
     def __init__(self, left: ModelScores, right: ModelScores) -> None:
-        self.left, self.right = left, right
-        self._spark = left.rows.sparkSession
-        first, second = (
-            side.rows.select(
-                *left.profile, F.lit(axis).alias("axis"), F.col(side.key).alias("key"), side.score.alias("score")
-            )
-            for axis, side in (("x", left), ("y", right))
+        self.left, self.right, self._spark = left, right, left.rows.sparkSession
+        # As in a join, a null covariate equals nothing. A profile is named by its lowest left key.
+        sides = _on_axis(left, "x").union(_on_axis(right, "y").where(~any_null(left.profile)))
+        finite = is_finite("score")
+        counted = with_group_aggregates(
+            sides,
+            left.profile,
+            profile=F.min(F.when(_is_left(), F.col("key"))),
+            right_rows=F.count_if(~_is_left()),
+            left_finite=F.count_if(_is_left() & finite),
+            right_finite=F.count_if(~_is_left() & finite),
         )
-        sides = first.union(second)
-        counts = sides.groupBy(*left.profile).agg(
-            F.count_if(_is_left()).alias("left_rows"),
-            F.count_if(~_is_left()).alias("right_rows"),
-            F.count_if(_is_left() & is_finite("score")).alias("left_finite"),
-            F.count_if(~_is_left() & is_finite("score")).alias("right_finite"),
-        )
-        pairs = F.col("left_finite") * F.col("right_finite")
-        self._profiles = Lookup(
-            counts.withColumn("profile", F.monotonically_increasing_id()),
-            rows_per_key=F.col("left_finite") + F.col("right_finite"),
-            joined=F.sum(F.col("left_rows") * F.greatest("right_rows", F.lit(1))),
-            pairs=F.sum(pairs),
-            most_pairs=F.max(pairs),
-            scores=F.sum(F.when(pairs > 0, F.col("left_finite") + F.col("right_finite"))),
+        partners = F.when(_is_left(), F.col("right_finite")).otherwise(F.col("left_finite"))
+        weighted, totals = materialize_with(
+            counted.select("profile", "axis", "key", "score", F.when(finite, partners).alias("weight"), "right_rows"),
+            joined=F.sum(F.when(_is_left(), F.greatest("right_rows", F.lit(1)))),
+            pairs=F.sum(F.when(_is_left(), F.col("weight"))),
+            most_partners=F.max("weight"),
+            scores=F.count_if(F.col("weight") > 0),
         )
-        totals = self._profiles.metrics
         self.joined_rows, self.pair_count = totals["joined"], totals["pairs"]
-        self._score_rows, self._most_pairs = totals["scores"], totals["most_pairs"]
-
-        partners = F.when(_is_left(), F.col("right_finite")).otherwise(F.col("left_finite"))
-        weighted = self._profiles.attach(sides.where(is_finite("score")), left.profile).where(partners > 0)
-        self._scores = materialize(weighted.select("profile", "axis", "key", "score", partners.alias("weight")))
+        self._score_rows, self._most_partners = totals["scores"], totals["most_partners"]
+        self._scores = weighted.where("weight > 0").drop("right_rows")
 
     def histogram(self, bins: int = 20) -> DataFrame:
         """Each model's scores over the pairs, in equal bins over its own range."""
@@ -84,11 +77,14 @@ class ProfilePairs:
         a certain bound, and should that bound be too wide the exact figure is computed instead.
         """
         axes = {axis: F.when(F.col("axis") == axis, F.col("score")) for axis in ("x", "y")}
-        cuts = quantile_cuts(self._scores.withColumns(axes), list(axes), math.ceil(6 / tolerance))
+        cuts = quantile_cuts(self._scores.withColumns(axes), list(axes), math.ceil(4 / tolerance))
         placed = with_buckets(self._scores.withColumns(dict.fromkeys(axes, F.col("score"))), cuts)
         bucket = F.when(_is_left(), F.col("x_bucket")).otherwise(F.col("y_bucket")).cast("double")
-        coarse = self._count_couples(placed.withColumn("score", bucket)).first()
-        exact = count_ties(self._scores).select("*", tau_scale().alias("scale")).first()
+        coarse, exact = concurrently(
+            self._spark,
+            lambda: self._count_couples(placed.withColumn("score", bucket)).first(),
+            lambda: count_ties(self._scores).withColumn("scale", tau_scale()).first(),
+        )
 
         tau = None
         if self.pair_count >= 3 and exact.scale > 0:
@@ -119,7 +115,8 @@ class ProfilePairs:
             .limit(count)
             .withColumn("place", F.row_number().over(Window.orderBy(*order)))
         )
-        return self._profiles.table.join(F.broadcast(top), "profile").select(
+        covariates = left.rows.select(F.col(left.key).alias(left.key_name), *left.profile)
+        return covariates.join(F.broadcast(top), left.key_name).select(
             *("place", left.key_name, right.key_name, *left.profile),
             *(left.score_name, right.score_name, left.rank_name, right.rank_name, "rank_diff"),
         )
@@ -140,13 +137,16 @@ class ProfilePairs:
         cheaper to compare with all others in a scan of its own.
         """
         distinct = scores.groupBy("profile", "axis", "score").agg(F.count("*").alias("rows"))
-        if self._most_pairs <= task_rows(self._spark):
-            return count_couples(_points(*_sides(distinct), DataFrame.join))
+        budget = task_rows(self._spark)
+        if self._most_partners**2 <= budget:
+            return count_couples(_points(_side(distinct, "x").join(_side(distinct, "y"), "profile")))
 
         distinct = materialize(distinct)
-        sizes = distinct.groupBy("profile").agg((F.count_if(_is_left()) * F.count_if(~_is_left())).alias("points"))
-        wide = Lookup(sizes.where(F.col("points") > max(self._score_rows, task_rows(self._spark))))
-        narrow = count_couples(_points(*_sides(wide.attach(distinct, ["profile"], "anti")), tiled_join))
+        points = F.count_if(_is_left()) * F.count_if(~_is_left())
+        sizes = distinct.groupBy("profile").agg(points.alias("points"))
+        wide = Lookup(sizes.where(F.col("points") > max(self._score_rows, budget)))
+        others = wide.attach(distinct, ["profile"], "anti")
+        narrow = count_couples(_points(tiled_join(_side(others, "x"), _side(others, "y"), ["profile"], "inner")))
         if not wide.row_count:
             return narrow
         # Each wide profile has more than the square root of all rows, so there are fewer than that.
@@ -164,19 +164,20 @@ def _named(ranked: DataFrame, side: ModelScores) -> DataFrame:
     return ranked.select("profile", "key", "score", "rank").toDF(*names)
 
 
-def _sides(distinct: DataFrame) -> list[DataFrame]:
-    return [
-        distinct.where(F.col("axis") == axis).select("profile", "score", "rows").toDF("profile", axis, f"{axis}_rows")
-        for axis in ("x", "y")
-    ]
+def _on_axis(side: ModelScores, axis: str) -> DataFrame:
+    return side.select(*side.profile, F.lit(axis), side.key).toDF(*side.profile, "axis", "key", "score")
+
 
+def _side(distinct: DataFrame, axis: str) -> DataFrame:
+    scores = distinct.where(F.col("axis") == axis)
+    return scores.select("profile", F.col("score").alias(axis), F.col("rows").alias(f"{axis}_rows"))
 
-def _points(lefts: DataFrame, rights: DataFrame, join) -> DataFrame:
-    paired = join(lefts, rights, ["profile"], "inner")
+
+def _points(paired: DataFrame) -> DataFrame:
     return paired.select("x", "y", (F.col("x_rows") * F.col("y_rows")).alias("weight"))
 
 
-def _lead_of_wide_profiles(distinct: DataFrame, wide: list[int]) -> DataFrame:
+def _lead_of_wide_profiles(distinct: DataFrame, wide: list) -> DataFrame:
     """Concordant less discordant couples between each wide profile and every other profile.
 
     A profile's pairs are all combinations of its left and right scores. So the lead between two
@@ -184,9 +185,8 @@ def _lead_of_wide_profiles(distinct: DataFrame, wide: list[int]) -> DataFrame:
     Within one profile it is zero.
     """
     # A wide profile's own scores enter before and after equal scores, so ties count half.
-    counted = distinct.where(F.col("profile").isin(wide)).select(
-        F.col("profile").alias("wide"), "axis", "score", F.col("rows").alias("own"), F.explode(F.lit([0, 2])).alias("step")
-    )
+    counted = distinct.where(F.col("profile").isin(wide)).withColumnsRenamed({"profile": "wide", "rows": "own"})
+    counted = counted.withColumn("step", F.explode(F.lit([0, 2])))
     asking = distinct.select("*", F.explode(F.lit(wide)).alias("wide"), F.lit(1).alias("step"))
     asking = asking.where(~F.col("profile").isin(wide) | (F.col("profile") > F.col("wide")))
     scanned = running(

@@ -4,19 +4,23 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
 from equipoise.plans.staging import materialize_with
 from equipoise.session import broadcast_bytes, shuffle_partitions, task_rows
 
-# Only the heaviest keys are spread, which bounds their list. Every other key then holds less than
-# this fraction of the work, and joins in one piece.
+# The list of hot keys is broadcast, so only the heaviest are spread. Any other key then holds less
+# than one part in this many of the work, and is joined in one piece.
 _MAX_HOT_KEYS = 100_000
 _MAX_TILE_PARTITIONS = 200_000
 # Parts are hashed to tasks, and many small ones fill them more evenly than a few large ones.
-_PARTS_PER_TASK = 8
+_PARTS_PER_TASK = 16
+# Hot keys are spotted in a sample that holds about this many rows of every part.
+_SAMPLED_PER_PART = 30
+# A result row is streamed and never held, so a tile may emit this many times what a task may hold.
+_EMITTED_PER_HELD = 32
 _FIELD_BYTES = 8
 
 
@@ -30,7 +34,8 @@ class Lookup:
     """
 
     def __init__(self, table: DataFrame, rows_per_key: Column | None = None, **metrics: Column) -> None:
-        self.table, self.metrics = materialize_with(table, rows=F.count("*"), size=F.sum(_row_bytes(table)), **metrics)
+        size = F.sum(_row_bytes(table))
+        self.table, self.metrics = materialize_with(table, rows=F.count("*"), size=size, **metrics)
         self.row_count: int = self.metrics["rows"]
         self.is_small = self.metrics["size"] <= broadcast_bytes(table.sparkSession)
         self._rows_per_key = rows_per_key
@@ -43,20 +48,31 @@ class Lookup:
         if self.is_small:
             return rows.join(F.broadcast(table), list(on), how)
         if not rows.isStreaming:
-            hot, parts = _heaviest(self._salt_plan(rows, on), F.col("_parts"))
+            key = _key_hash(on, rows, table)
+            hot, parts = _hot_keys(rows if self._rows_per_key is None else self.table, key, self._rows_per_key)
             if parts:
-                divided = _with_plan(rows, hot, on).select(*rows.columns, _part(rows, "_parts").alias("_salt"))
-                copied = _with_plan(table, hot, on).select(*table.columns, _each_part("_parts").alias("_salt"))
+                divided = _with_plan(rows, hot, key).select(*rows.columns, _part(rows, "_parts").alias("_salt"))
+                copied = _with_plan(table, hot, key).select(*table.columns, _each_part("_parts").alias("_salt"))
                 return divided.join(copied.hint("merge"), [*on, "_salt"], how).drop("_salt")
         return rows.join(table.hint("merge"), list(on), how)
 
-    def _salt_plan(self, rows: DataFrame, on: Sequence[str]) -> DataFrame:
-        """Into how many parts the rows of a key are divided, for the keys that exceed a task."""
-        counted, load = (rows, F.lit(1)) if self._rows_per_key is None else (self.table, self._rows_per_key)
-        budget = task_rows(rows.sparkSession)
-        keys = counted.groupBy(F.xxhash64(*on).alias("_key")).agg(F.sum(load).alias("load"))
-        parts = F.ceil(F.col("load") / budget * _PARTS_PER_TASK)
-        return keys.where(F.col("load") > budget).select("_key", parts.alias("_parts"))
+
+def with_group_aggregates(rows: DataFrame, by: Sequence[str], **aggregates: Column) -> DataFrame:
+    """Give every row aggregates of its group.
+
+    Ordinary groups get them from a window, which costs one shuffle. A hot group is aggregated in
+    parts instead, and the result is joined to its rows where they are.
+    """
+    key = F.xxhash64(*by)
+    windowed = {name: aggregate.over(Window.partitionBy(key, *by)) for name, aggregate in aggregates.items()}
+    hot, parts = _hot_keys(rows, key)
+    if not parts:
+        return rows.withColumns(windowed)
+    marked = _with_plan(rows, hot, key)
+    ordinary = marked.where(F.isnull("_parts")).select(*rows.columns).withColumns(windowed)
+    crowded = marked.where(F.isnotnull("_parts")).select(*rows.columns, F.struct(*by).alias("_group"))
+    totals = Lookup(crowded.groupBy("_group").agg(*(value.alias(name) for name, value in aggregates.items())))
+    return ordinary.unionByName(totals.attach(crowded, ["_group"]).drop("_group"))
 
 
 def tiled_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str) -> DataFrame:
@@ -65,20 +81,17 @@ def tiled_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str) -
     Both sides of such a key are divided, and each part meets each part of the other side in a tile
     of its own, so that no task reads or writes much more than its share of rows.
     """
-    spark = left.sparkSession
-    hot, tiles = _heaviest(_tile_plan(left, right, on), F.col("_down") * F.col("_across"))
+    key = _key_hash(on, left, right)
+    hot, tiles = _heaviest(_tile_plan(left, right, key), F.col("_down") * F.col("_across"))
     if not tiles:
         return left.join(right, list(on), how)
 
     tile = [*on, "_row", "_column"]
-    partitions = min(max(tiles, shuffle_partitions(spark)), _MAX_TILE_PARTITIONS)
-    left_tiles = _with_plan(left, hot, on).select(
-        *left.columns,
-        "_paired",
-        _part(left, "_down").alias("_row"),
-        _each_part("_across").alias("_column"),
+    partitions = min(max(tiles, shuffle_partitions(left.sparkSession)), _MAX_TILE_PARTITIONS)
+    left_tiles = _with_plan(left, hot, key).select(
+        *left.columns, "_paired", _part(left, "_down").alias("_row"), _each_part("_across").alias("_column")
     )
-    right_tiles = _with_plan(right, hot, on).select(
+    right_tiles = _with_plan(right, hot, key).select(
         *right.columns,
         F.lit(True).alias("_found"),
         _each_part("_down").alias("_row"),
@@ -92,19 +105,27 @@ def tiled_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str) -
     return joined.where(genuine).drop("_row", "_column", "_paired", "_found")
 
 
-def _tile_plan(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
+def _hot_keys(rows: DataFrame, key: Column, load: Column | None = None) -> tuple[DataFrame, int]:
+    """The keys whose `load`, by default their number of rows, makes several `_parts`."""
+    part_rows = max(task_rows(rows.sparkSession) // _PARTS_PER_TASK, _SAMPLED_PER_PART)
+    if load is None:
+        fraction = _SAMPLED_PER_PART / part_rows
+        rows, load = rows.sample(fraction, seed=0), F.lit(1 / fraction)
+    plan = rows.groupBy(key.alias("_key")).agg(F.ceil(F.sum(load) / part_rows).alias("_parts"))
+    return _heaviest(plan.where("_parts > 1"), F.col("_parts"))
+
+
+def _tile_plan(left: DataFrame, right: DataFrame, key: Column) -> DataFrame:
     """Into how many parts each side of a key is divided, for the keys that need several tiles."""
     budget = task_rows(left.sparkSession)
-    key = F.xxhash64(*on).alias("_key")
-    sides = left.select(key, F.lit(True).alias("left")).union(right.select(key, F.lit(False)))
-    left_rows, right_rows = F.count_if("left"), F.count_if(~F.col("left"))
-    # A result row is streamed and never held, so a tile may emit many more rows than it reads.
-    edge = int((32 * budget) ** 0.5)
+    edge = (_EMITTED_PER_HELD * budget) ** 0.5
 
     def parts(own: Column, other: Column) -> Column:
         per_part = F.least(F.lit(budget), edge * edge / F.least(other + 1, F.lit(edge)))
         return F.greatest(F.ceil(own / per_part), F.lit(1))
 
+    sides = left.select(key.alias("_key"), F.lit(True).alias("left")).union(right.select(key, F.lit(False)))
+    left_rows, right_rows = F.count_if("left"), F.count_if(~F.col("left"))
     return (
         sides.groupBy("_key")
         .agg(
@@ -118,13 +139,20 @@ def _tile_plan(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFram
 
 def _heaviest(plan: DataFrame, pieces: Column) -> tuple[DataFrame, int]:
     """The plan of the heaviest keys, and the number of pieces that they make in all."""
-    heaviest = plan.orderBy(pieces.desc(), "_key").limit(_MAX_HOT_KEYS)
-    hot, totals = materialize_with(heaviest, pieces=F.sum(pieces))
-    return hot, totals["pieces"]
+    hot, seen = materialize_with(plan, keys=F.count("*"), pieces=F.sum(pieces))
+    if seen["keys"] > _MAX_HOT_KEYS:
+        return _heaviest(hot.orderBy(pieces.desc(), "_key").limit(_MAX_HOT_KEYS), pieces)
+    return hot, seen["pieces"]
+
+
+def _key_hash(on: Sequence[str], rows: DataFrame, others: DataFrame) -> Column:
+    """A hash of the key for both sides of a join. Equal keys hash alike only in a common type."""
+    common = rows.select(*on).union(others.select(*on)).schema
+    return F.xxhash64(*(F.col(field.name).cast(field.dataType) for field in common))
 
 
-def _with_plan(rows: DataFrame, hot: DataFrame, on: Sequence[str]) -> DataFrame:
-    return rows.withColumn("_key", F.xxhash64(*on)).join(F.broadcast(hot), "_key", "left")
+def _with_plan(rows: DataFrame, hot: DataFrame, key: Column) -> DataFrame:
+    return rows.withColumn("_key", key).join(F.broadcast(hot), "_key", "left")
 
 
 def _part(rows: DataFrame, parts: str) -> Column:
@@ -138,6 +166,7 @@ def _each_part(parts: str) -> Column:
 
 
 def _row_bytes(table: DataFrame) -> Column:
+    """About how much memory a row takes. A nested value counts by its length as JSON."""
     size = F.lit(_FIELD_BYTES * (len(table.columns) + 1)).cast("bigint")
     for field in table.schema:
         if isinstance(field.dataType, (StringType, BinaryType)):

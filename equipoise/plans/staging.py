@@ -5,7 +5,6 @@ from __future__ import annotations
 import json
 import sys
 import tempfile
-import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
@@ -58,9 +57,8 @@ def stage(rows: DataFrame) -> DataFrame:
     The rows go to a new folder, which is removed when the application ends.
     """
     spark = rows.sparkSession
-    folder = f"{shared_folder(spark)}/staged_{uuid.uuid4().hex}"
+    folder = f"{Folder(spark, shared_folder(spark)).new_scratch()}/rows"
     rows.write.parquet(folder)
-    Folder(spark, folder).remove_at_exit()
     return spark.read.schema(rows.schema).parquet(folder)
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from equipoise.jobs.deliveries import CurrentCohort
@@ -29,14 +31,14 @@ def stream_score_subjects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_day_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's arm counts and kind of matching, kept current under late and repeated rows."""
-    rows, folder = _backfill(spark, data_dir, "study_cohort")
+    rows, folder = _backfill(spark, data_dir, "study_cohort", [*STUDY.identity, STUDY.treatment])
     finish(upserts.count_arriving_days(rows, folder))
     return DayTable(spark, folder).read()
 
 
 def stream_singleton_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fallback's matches, revised as nearer controls and second treated rows arrive."""
-    rows, folder = _backfill(spark, data_dir, "scored_cohort")
+    rows, folder = _backfill(spark, data_dir, "scored_cohort", STUDY.matching_columns)
     finish(upserts.match_arriving_singletons(rows, folder))
     return DayTable(spark, folder).read().select(*STUDY.identity, "vax", "pscore", "match_weight")
 
@@ -48,7 +50,7 @@ def stream_latest_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     return CurrentCohort(spark, folder).read().drop("outcome")
 
 
-def _backfill(spark: SparkSession, data_dir: str, name: str) -> tuple[DataFrame, str]:
+def _backfill(spark: SparkSession, data_dir: str, name: str, columns: Sequence[str] = ("*",)) -> tuple[DataFrame, str]:
     """A table as a stream, and a new folder for what a job makes of it."""
-    workspace = Workspace(spark)
-    return replay(read_dataset(spark, data_dir, name), workspace.path("arrivals")), workspace.path("output")
+    workspace, rows = Workspace(spark), read_dataset(spark, data_dir, name).select(*columns)
+    return replay(rows, workspace.path("arrivals")), workspace.path("output")

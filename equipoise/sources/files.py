@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -21,6 +23,9 @@ class Folder:
         """Create an empty file, which readers see either whole or not at all."""
         self._files.create(self._to_path(self._path, name), False).close()
 
-    def remove_at_exit(self) -> None:
-        """Only for a scratch folder that this run has made."""
-        self._files.deleteOnExit(self._path)
+    def new_scratch(self) -> str:
+        """Make a subfolder with a fresh name, which is removed again when the application ends."""
+        scratch = self._to_path(self._path, f"scratch_{uuid.uuid4().hex}")
+        self._files.mkdirs(scratch)
+        self._files.deleteOnExit(scratch)
+        return scratch.toString()

@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+_FILES_PER_BATCH = 4
+
 
 def arriving_files(spark: SparkSession, folder: str, schema: StructType | str, files_per_batch: int) -> DataFrame:
     """The rows of the Parquet files that are in a folder or come to it, as a stream."""
@@ -17,7 +19,7 @@ def arriving_files(spark: SparkSession, folder: str, schema: StructType | str, f
 def replay(rows: DataFrame, folder: str, batches: int = 3) -> DataFrame:
     """Backfill a stream from a table, by way of a new folder, in about `batches` batches."""
     spark = rows.sparkSession
-    rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches)).parquet(folder)
+    rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / (batches * _FILES_PER_BATCH))).parquet(folder)
     files = len(spark.read.schema(rows.schema).parquet(folder).inputFiles())
     return arriving_files(spark, folder, rows.schema, max(math.ceil(files / batches), 1))
 

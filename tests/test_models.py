@@ -202,6 +202,11 @@ def test_a_number_that_separates_the_responses_gives_the_limit(spark):
     assert scores_of(spark, rows) == pytest.approx([0, 0, 0, 0, 0.5, 1, 1, 1, 1, 0.5], abs=1e-6)
 
 
+def test_one_wild_number_that_agrees_with_the_trend_leaves_the_fit_alone(spark):
+    scores = scores_of(spark, [("red", 0, 1e12, 1), *made_up_rows()])
+    assert scores == pytest.approx([1.0, *scores_of(spark, made_up_rows())], abs=1e-7)
+
+
 def test_constant_and_collinear_covariates_give_the_group_means(spark):
     rows = [("red", 0, 0.1, event) for event in (0, 0, 0, 1)] + [("blue", 1, 0.1, event) for event in (0, 1)]
     assert scores_of(spark, rows) == pytest.approx([0.25] * 4 + [0.5] * 2, abs=1e-8)

@@ -5,11 +5,13 @@ from types import SimpleNamespace
 import pytest
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.linalg import Vectors
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from equipoise.operators.selection import extract_day
+from equipoise.plans import joins
 from equipoise.plans.buckets import with_buckets
-from equipoise.plans.joins import Lookup, tiled_join
+from equipoise.plans.joins import Lookup, tiled_join, with_group_aggregates
 from equipoise.plans.ordered import Running, first_rows, running
 from equipoise.plans.staging import materialize_with, shared_folder
 from equipoise.queries import cohorts
@@ -62,6 +64,25 @@ def test_a_tiled_join_spreads_the_result_of_a_hot_key(skewed, tight_limits):
     assert largest_partition(joined) < joined.count() / 8
 
 
+def test_keys_of_different_integer_types_are_spread_alike(spark, skewed, tight_limits):
+    table = spark.range(20).select(F.col("id").cast("int").alias("key"))
+    expected = skewed.join(table, "key")
+    assert_same_rows(Lookup(table).attach(skewed, ["key"]), expected)
+    assert_same_rows(tiled_join(skewed, table, ["key"], "inner"), expected)
+
+
+def test_only_the_heaviest_keys_are_spread_and_the_rest_still_join(spark, tight_limits, monkeypatch):
+    monkeypatch.setattr(joins, "_MAX_HOT_KEYS", 2)
+    rows, table = spark.range(500).withColumn("key", F.col("id") % 5), spark.range(5).toDF("key")
+    assert_same_rows(Lookup(table).attach(rows, ["key"]), rows.join(table, "key"))
+
+
+def test_group_aggregates_do_not_gather_a_hot_group(skewed, tight_limits):
+    totalled = with_group_aggregates(skewed, ["key"], total=F.sum("id"))
+    assert_same_rows(totalled, skewed.withColumn("total", F.sum("id").over(Window.partitionBy("key"))))
+    assert largest_partition(totalled.where("total > 0")) < 300
+
+
 def test_running_aggregates_cross_slices_and_split_a_hot_group(skewed, tight_limits):
     value = F.when(F.col("id") % 7 == 0, F.col("id") * 31 % 101)
     scanned = running(
