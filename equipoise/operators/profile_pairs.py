@@ -7,7 +7,6 @@ it has partners, so ranks and distributions follow from the rows, weighted by th
 from __future__ import annotations
 
 import math
-from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -34,23 +33,11 @@ class ProfilePairs:
 
     def __init__(self, left: ModelScores, right: ModelScores) -> None:
         self.left, self.right, self._spark = left, right, left.rows.sparkSession
-        # As in a join, a null covariate equals nothing. A profile is named by its lowest left key.
-        sides = _on_axis(left, "x").union(_on_axis(right, "y").where(~any_null(left.profile)))
-        finite = is_finite("score")
-        counted = with_group_aggregates(
-            sides,
-            left.profile,
-            profile=F.min(F.when(_is_left(), F.col("key"))),
-            right_rows=F.count_if(~_is_left()),
-            left_finite=F.count_if(_is_left() & finite),
-            right_finite=F.count_if(~_is_left() & finite),
-        )
-        partners = F.when(_is_left(), F.col("right_finite")).otherwise(F.col("left_finite"))
         weighted, totals = materialize_with(
-            counted.select("profile", "axis", "key", "score", F.when(finite, partners).alias("weight"), "right_rows"),
+            _with_partners(left, right),
             joined=F.sum(F.when(_is_left(), F.greatest("right_rows", F.lit(1)))),
             pairs=F.sum(F.when(_is_left(), F.col("weight"))),
-            most_partners=F.max("weight"),
+            most_partners=F.max(F.when(F.isnull("only_y"), F.col("weight"))),
             scores=F.count_if(F.col("weight") > 0),
         )
         self.joined_rows, self.pair_count = totals["joined"], totals["pairs"]
@@ -71,25 +58,25 @@ class ProfilePairs:
         return tested.select(testable_tau().alias("tau"), "z", "p_value")
 
     def approx_agreement(self, tolerance: float = 0.01) -> DataFrame:
-        """One row: `tau` to within the tolerance, from scores coarsened to a fixed grid.
+        """One row: `tau` to within the tolerance, from scores coarsened to a grid of fixed size.
 
-        Only the couples that coarsening ties can be misjudged. They are counted, so the error has
-        a certain bound, and should that bound be too wide the exact figure is computed instead.
+        Only the couples that coarsening ties can be miscounted. Their number is known, so the error
+        has a certain bound, and should that bound be too wide the exact figure is computed instead.
         """
         axes = {axis: F.when(F.col("axis") == axis, F.col("score")) for axis in ("x", "y")}
         cuts = quantile_cuts(self._scores.withColumns(axes), list(axes), math.ceil(4 / tolerance))
-        placed = with_buckets(self._scores.withColumns(dict.fromkeys(axes, F.col("score"))), cuts)
-        bucket = F.when(_is_left(), F.col("x_bucket")).otherwise(F.col("y_bucket")).cast("double")
+        placed = with_buckets(self._scores.withColumns(axes), cuts | {"only_y": cuts["y"]})
+        coarsened = placed.withColumns({"score": F.coalesce("x_bucket", "y_bucket"), "only_y": F.col("only_y_bucket")})
         coarse, exact = concurrently(
             self._spark,
-            lambda: self._count_couples(placed.withColumn("score", bucket)).first(),
+            lambda: self._count_couples(coarsened).first(),
             lambda: count_ties(self._scores).withColumn("scale", tau_scale()).first(),
         )
 
         tau = None
         if self.pair_count >= 3 and exact.scale > 0:
-            misjudged = coarse.tied_x - exact.tied_x + coarse.tied_y - exact.tied_y
-            if misjudged > tolerance * exact.scale:
+            newly_tied = coarse.tied_x - exact.tied_x + coarse.tied_y - exact.tied_y
+            if newly_tied > tolerance * exact.scale:
                 return self.agreement().select("tau")
             tau = float(coarse.lead) / exact.scale
         return self._spark.range(1, numPartitions=1).select(F.lit(tau).cast("double").alias("tau"))
@@ -100,8 +87,8 @@ class ProfilePairs:
         A left row disagrees most with its profile's lowest or highest right rank. That names the
         few left rows that can be on the list, and only those are paired.
         """
-        left, right, rank = self.left, self.right, F.col("rank")
-        lefts, rights = self._ranked.where(_is_left()), self._ranked.where(~_is_left())
+        left, right, rank, ranked = self.left, self.right, F.col("rank"), self._ranked()
+        lefts, rights = ranked.where(_is_left()), ranked.where(~_is_left())
         extremes = rights.groupBy("profile").agg(F.min(rank).alias("lowest"), F.max(rank).alias("highest"))
         widest = F.greatest(rank - F.col("lowest"), F.col("highest") - rank)
         leaders = Lookup(extremes).attach(lefts, ["profile"]).orderBy(widest.desc(), "key").limit(count)
@@ -121,60 +108,69 @@ class ProfilePairs:
             *(left.score_name, right.score_name, left.rank_name, right.rank_name, "rank_diff"),
         )
 
-    @cached_property
     def _ranked(self) -> DataFrame:
-        order = ScoreOrder(self._scores, self._score_rows, ["score"], {"pairs": F.col("weight")}, ["axis"])
-        below = order.with_weight_below(self._scores, "score")
-        return materialize(below.select(*self._scores.columns, (F.col("pairs_below") + 1).alias("rank")))
+        scores = self._scores.drop("only_y")
+        order = ScoreOrder(scores, self._score_rows, ["score"], {"pairs": F.col("weight")}, by=["axis"])
+        below = order.with_weight_below(scores, "score")
+        return materialize(below.select(*scores.columns, (F.col("pairs_below") + 1).alias("rank")))
 
     def _by_model(self) -> DataFrame:
         return self._scores.withColumn("model", F.when(_is_left(), self.left.name).otherwise(self.right.name))
 
     def _count_couples(self, scores: DataFrame) -> DataFrame:
-        """The sums that tau needs. Equal scores of a profile are merged before they are paired.
+        """The sums that tau needs.
 
-        A profile whose distinct scores would still pair up to more points than there are rows is
-        cheaper to compare with all others in a scan of its own.
+        A model's score follows from the profile, so as a rule a left row is a single weighted point.
+        Other profiles pair their distinct scores. One that would make more points than there are
+        rows is *wide*: it is cheaper to compare it with all others in a scan of its own.
         """
-        distinct = scores.groupBy("profile", "axis", "score").agg(F.count("*").alias("rows"))
         budget = task_rows(self._spark)
+        single = scores.where(_is_left() & F.isnotnull("only_y")).select("score", "only_y", "weight")
+        varied = _distinct(scores.where(F.isnull("only_y")))
         if self._most_partners**2 <= budget:
-            return count_couples(_points(_side(distinct, "x").join(_side(distinct, "y"), "profile")))
+            return count_couples(_points(_side(varied, "x").join(_side(varied, "y"), "profile")).union(single))
 
-        distinct = materialize(distinct)
-        points = F.count_if(_is_left()) * F.count_if(~_is_left())
-        sizes = distinct.groupBy("profile").agg(points.alias("points"))
+        varied = materialize(varied)
+        sizes = varied.groupBy("profile").agg((F.count_if(_is_left()) * F.count_if(~_is_left())).alias("points"))
         wide = Lookup(sizes.where(F.col("points") > max(self._score_rows, budget)))
-        others = wide.attach(distinct, ["profile"], "anti")
-        narrow = count_couples(_points(tiled_join(_side(others, "x"), _side(others, "y"), ["profile"], "inner")))
+        narrow = wide.attach(varied, ["profile"], "anti")
+        paired = tiled_join(_side(narrow, "x"), _side(narrow, "y"), ["profile"], "inner")
+        counts = count_couples(_points(paired).union(single))
         if not wide.row_count:
-            return narrow
+            return counts
         # Each wide profile has more than the square root of all rows, so there are fewer than that.
         profiles = [profile for (profile,) in wide.table.select("profile").collect()]
-        lead = narrow.select("lead").union(_lead_of_wide_profiles(distinct, profiles)).agg(F.sum("lead"))
+        lead = counts.select("lead").union(_lead_of_wide_profiles(_distinct(scores), profiles)).agg(F.sum("lead"))
         return count_ties(scores).withColumn("lead", lead.scalar())
 
 
-def _is_left() -> Column:
-    return F.col("axis") == "x"
-
-
-def _named(ranked: DataFrame, side: ModelScores) -> DataFrame:
-    names = ["profile", side.key_name, side.score_name, side.rank_name]
-    return ranked.select("profile", "key", "score", "rank").toDF(*names)
-
-
-def _on_axis(side: ModelScores, axis: str) -> DataFrame:
-    return side.select(*side.profile, F.lit(axis), side.key).toDF(*side.profile, "axis", "key", "score")
-
+def _with_partners(left: ModelScores, right: ModelScores) -> DataFrame:
+    """The rows of both tables, the left on `axis` 'x' and the right on 'y'.
 
-def _side(distinct: DataFrame, axis: str) -> DataFrame:
-    scores = distinct.where(F.col("axis") == axis)
-    return scores.select("profile", F.col("score").alias(axis), F.col("rows").alias(f"{axis}_rows"))
-
-
-def _points(paired: DataFrame) -> DataFrame:
-    return paired.select("x", "y", (F.col("x_rows") * F.col("y_rows")).alias("weight"))
+    `profile` is the lowest left key of a row's profile, and `weight` the number of its pairs.
+    `only_y` is the profile's right score, if it has just one.
+    """
+    lefts, rights = (
+        side.select(*left.profile, F.lit(axis), side.key).toDF(*left.profile, "axis", "key", "score")
+        for side, axis in ((left, "x"), (right, "y"))
+    )
+    x, y = (F.when(is_finite("score") & (F.col("axis") == axis), F.col("score")) for axis in ("x", "y"))
+    # As in a join, a null covariate equals nothing.
+    counted = with_group_aggregates(
+        lefts.union(rights.where(~any_null(left.profile))),
+        left.profile,
+        profile=F.min(F.when(_is_left(), F.col("key"))),
+        right_rows=F.count_if(~_is_left()),
+        x_count=F.count(x),
+        y_count=F.count(y),
+        y_min=F.min(y),
+        y_max=F.max(y),
+    )
+    return counted.select(
+        *("profile", "axis", "key", "score", "right_rows"),
+        F.when(x.isNotNull(), F.col("y_count")).when(y.isNotNull(), F.col("x_count")).alias("weight"),
+        F.when(F.col("y_min") == F.col("y_max"), F.col("y_min")).alias("only_y"),
+    )
 
 
 def _lead_of_wide_profiles(distinct: DataFrame, wide: list) -> DataFrame:
@@ -184,7 +180,7 @@ def _lead_of_wide_profiles(distinct: DataFrame, wide: list) -> DataFrame:
     profiles is a product: on each axis, the couples of scores that rise less those that fall.
     Within one profile it is zero.
     """
-    # A wide profile's own scores enter before and after equal scores, so ties count half.
+    # A wide profile's own scores enter both before and after equal scores, so that ties cancel.
     counted = distinct.where(F.col("profile").isin(wide)).withColumnsRenamed({"profile": "wide", "rows": "own"})
     counted = counted.withColumn("step", F.explode(F.lit([0, 2])))
     asking = distinct.select("*", F.explode(F.lit(wide)).alias("wide"), F.lit(1).alias("step"))
@@ -199,3 +195,25 @@ def _lead_of_wide_profiles(distinct: DataFrame, wide: list) -> DataFrame:
     rising = exact_product("rows", F.shiftright(F.col("below") - F.col("above"), 1))
     lead = F.sum(F.when(_is_left(), rising)) * F.sum(F.when(~_is_left(), rising))
     return scanned.where("step = 1").groupBy("wide", "profile").agg(lead.alias("lead")).select("lead")
+
+
+def _is_left() -> Column:
+    return F.col("axis") == "x"
+
+
+def _distinct(scores: DataFrame) -> DataFrame:
+    return scores.groupBy("profile", "axis", "score").agg(F.count("*").alias("rows"))
+
+
+def _side(distinct: DataFrame, axis: str) -> DataFrame:
+    scores = distinct.where(F.col("axis") == axis)
+    return scores.select("profile", F.col("score").alias(axis), F.col("rows").alias(f"{axis}_rows"))
+
+
+def _points(paired: DataFrame) -> DataFrame:
+    return paired.select("x", "y", (F.col("x_rows") * F.col("y_rows")).alias("weight"))
+
+
+def _named(ranked: DataFrame, side: ModelScores) -> DataFrame:
+    names = ["profile", side.key_name, side.score_name, side.rank_name]
+    return ranked.select("profile", "key", "score", "rank").toDF(*names)

@@ -35,7 +35,7 @@ def quantile_cuts(rows: DataFrame, scores: Sequence[str], buckets: int) -> dict[
 
 
 def with_buckets(rows: DataFrame, cuts: Mapping[str, Sequence[float]]) -> DataFrame:
-    """Add `<score>_bucket` for each score column, whose values must be finite."""
+    """Add `<score>_bucket` for each score column, whose values must be finite or null."""
     for score, values in cuts.items():
         name = bucket_of(score)
         edges, numbers = _edges(values)

@@ -5,6 +5,9 @@ Applying a batch twice leaves the same rows as applying it once, so a restart ma
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -15,6 +18,7 @@ from equipoise.matching.days import branch, day_counts, distinct_subjects, treat
 from equipoise.matching.fallback import fallback_sets
 from equipoise.plans.joins import Lookup
 from equipoise.plans.ordered import first_rows
+from equipoise.plans.staging import materialize
 from equipoise.session import settings
 from equipoise.sources.day_table import DayTable
 from equipoise.streaming.running import start
@@ -42,7 +46,8 @@ def count_arriving_days(
     """
     spark = rows.sparkSession
     table = DayTable(spark, folder, spec.day_key)
-    counts = day_counts(distinct_subjects(rows, [], spec), spec).withColumn("branch", branch())
+    arrivals = _thin_copies(rows.select(*spec.identity, spec.treatment))
+    counts = day_counts(distinct_subjects(arrivals, [], spec), spec).withColumn("branch", branch())
     writer = counts.writeStream.outputMode("update").foreachBatch(lambda batch, _: table.replace(batch))
     state = {key: spark.conf.get(key, value) for key, value in _STATE_ON_DISK.items()}
     state["spark.sql.shuffle.partitions"] = state_partitions or spark.sparkContext.defaultParallelism
@@ -75,21 +80,34 @@ def match_arriving_singletons(
     waiting = DayTable(rows.sparkSession, f"{folder}/waiting", spec.day_key)
 
     def apply_batch(batch: DataFrame, _: int) -> None:
-        days = touched_days(batch, spec)
+        days = materialize(touched_days(batch, spec))
         known = waiting.read(days).unionByName(batch) if waiting.exists() else batch
-        matched = matches.replace(fallback_sets(known, spec, rule), days)
-        waiting.replace(_still_relevant(known, matched, spec), days)
+        relevant = materialize(_still_relevant(known, spec))
+        matched = matches.replace(fallback_sets(relevant, spec, rule), days)
+        # Once a day has its treated row, a control that is passed over can never be chosen later.
+        undecided = relevant.where(spec.is_treated | F.isnull("alone")).drop("alone")
+        waiting.replace(undecided.union(matched.where(spec.is_control).select(*undecided.columns)), days)
 
     usable = F.isnotnull(spec.index_time) & (spec.is_treated | (spec.is_control & is_finite(spec.score)))
     arrivals = rows.where(usable).select(*spec.matching_columns, spec.day.alias(DAY))
     return start(arrivals.writeStream.foreachBatch(apply_batch), f"{folder}/progress", every)
 
 
-def _still_relevant(rows: DataFrame, matched: DataFrame, spec: CohortSpec) -> DataFrame:
-    """A day's controls while it has no treated row, and from then on only those that are matched.
+def _still_relevant(rows: DataFrame, spec: CohortSpec) -> DataFrame:
+    """Two treated rows close a day for good, and are all that has to be kept of it.
 
-    Two treated rows close a day for good, and are all that has to be kept of it.
+    For a control, `alone` is true if its day has a treated row and null if it has none.
     """
-    unclaimed = Lookup(treated_days(rows, spec)).attach(rows, spec.day_key, "anti").distinct()
+    controls = Lookup(treated_days(rows, spec)).attach(rows.where(spec.is_control), spec.day_key, "left")
     treated = first_rows(rows.where(spec.is_treated).distinct(), spec.day_key, spec.identity, 2).drop("place")
-    return treated.unionByName(unclaimed).union(matched.where(spec.is_control).select(*treated.columns))
+    return treated.unionByName(controls.where("alone IS NOT FALSE").distinct(), allowMissingColumns=True)
+
+
+def _thin_copies(rows: DataFrame) -> DataFrame:
+    """Drop copies that lie close together. A stream's `distinct` sends all copies to one task."""
+
+    def thin(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
+
+    return rows.mapInArrow(thin, rows.schema.toNullable())
