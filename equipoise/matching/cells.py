@@ -56,9 +56,11 @@ def cells_on(side: int, *within: str, own: bool = False) -> WindowSpec:
 def plan_blocks(rows: DataFrame, load: Column, block_rows: int, shift: int, whole_rows: int) -> DataFrame:
     """One row per cell that can still yield a pair, with its `block` and that block's `BORDERS`.
 
-    A block takes cells until their `load` reaches `block_rows`; the first is `shift` rows short. A
-    stratum that is down to `whole_rows` becomes a single block. Equal scores are used in tie-break
-    order, so a large cell has to bring only a `ration` of its first rows.
+    A block takes cells until their `load` reaches `block_rows`. The earliest turn that is still
+    waiting marks where rows contend most, so blocks are counted off in both directions from there,
+    moved by `shift` rows, and the first on either side are joined into one. A stratum that is down
+    to `whole_rows` becomes a single block. Equal scores are used in tie-break order, so a large
+    cell has to bring only a `ration` of its first rows.
     """
     stratum, block = Window.partitionBy("stratum"), Window.partitionBy("stratum", "block")
     largest = block_rows // FEWEST_CELLS_PER_BLOCK
@@ -68,16 +70,18 @@ def plan_blocks(rows: DataFrame, load: Column, block_rows: int, shift: int, whol
     gap_below = F.least("treated_min", "control_min") - F.greatest("treated_floor", "control_floor")
     gap_above = F.least("treated_ceiling", "control_ceiling") - F.greatest("treated_max", "control_max")
     weight = F.when(gap_below > blur, F.least(load, F.lit(largest)))
+    cells = _live_cells(rows).withColumn("load_below", F.zeroifnull(F.sum(weight).over(cells_on(-1))))
+    start = F.col("load_below") - F.min_by("load_below", "first_turn").over(stratum) + shift
     must_split = F.sum(F.col("treated_rows") + F.col("control_rows")).over(stratum) > whole_rows
-    cells = _live_cells(rows).withColumns(
+    cells = cells.withColumns(
         {
-            "start": F.when(must_split & (gap_below > blur), F.zeroifnull(F.sum(weight).over(cells_on(-1))) + shift),
+            "opened": F.when(must_split & (gap_below > blur), (start / block_rows).cast("bigint")),
             "supply": F.when(F.least(gap_below, gap_above) > blur, F.col("control_rows")).otherwise(0),
             "first_turn": F.min("first_turn").over(stratum),
             "last_turn": F.max("last_turn").over(stratum),
         }
     )
-    cells = cells.withColumn("block", F.floor(F.max("start").over(cells_on(-1, own=True)) / block_rows))
+    cells = cells.withColumn("block", F.max("opened").over(cells_on(-1, own=True)))
 
     large = holds_one_score() & (load > largest) & F.isnotnull("block")
     ration = F.when(large, F.greatest(F.floor(whole_rows / F.count_if(large).over(block)), F.lit(1)))

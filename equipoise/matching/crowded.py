@@ -55,18 +55,16 @@ class CrowdedStrata:
         waiting, settled = self._with_seats(self._with_cells_and_turns(contenders)), []
         idle_passes = 0
         while row_count:
-            outcome, left = materialize_with(
-                self._run_pass(waiting, row_count, shifted=len(settled) % 2 == 1),
-                treated=F.count_if(F.isnull("control") & F.col("is_treated")),
-                controls=F.count_if(~F.col("is_treated")),
-            )
-            log.info("crowded strata: %(treated)d treated and %(controls)d controls still in play", left)
+            # A checkpoint would hand on size estimates that multiply, pass by pass, until planning stalls.
+            outcome = stage(self._run_pass(waiting, self._plan(waiting, row_count, passes_done=len(settled))))
             settled.append(outcome.where(F.isnotnull("control")))
             waiting = outcome.where(F.isnull("control")).drop("control")
-            idle_passes = idle_passes + 1 if sum(left.values()) == row_count else 0
+            treated, controls = waiting.agg(F.count_if("is_treated"), F.count_if(~F.col("is_treated"))).first()
+            log.info("crowded strata: %d treated and %d controls still in play", treated, controls)
+            idle_passes = idle_passes + 1 if treated + controls == row_count else 0
             if idle_passes == 2:
                 raise RuntimeError(f"matching makes no progress with {row_count} rows in play")
-            row_count = sum(left.values()) if all(left.values()) else 0
+            row_count = treated + controls if treated and controls else 0
 
         picks = Window.partitionBy("stratum", "turn").orderBy(F.desc("wanted"))
         whole_set = picks.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -98,9 +96,8 @@ class CrowdedStrata:
         )
         return seated.unionByName(others, allowMissingColumns=True)
 
-    def _run_pass(self, waiting: DataFrame, row_count: int, shifted: bool) -> DataFrame:
+    def _run_pass(self, waiting: DataFrame, cells: Lookup) -> DataFrame:
         """The final pairs of one pass, and the rows still in play, whose `control` is null."""
-        cells = self._plan(waiting, row_count, shifted)
         placed = cells.attach(waiting, ["stratum", "cell"]).where(_of_own_arm("rows") > 0)
         room = F.col("ration") - (F.col("seat") - _of_own_arm("front"))
         placed = placed.withColumns(
@@ -125,14 +122,19 @@ class CrowdedStrata:
         )
         return outcome.union(left_out.hint("rebalance")) if some_left_out else outcome
 
-    def _plan(self, waiting: DataFrame, row_count: int, shifted: bool) -> Lookup:
-        """Moving the borders by half a block in every other pass gives each row a pass far from them."""
-        block_rows = min(max(row_count // shuffle_partitions(waiting.sparkSession), self.smallest_block), self.budget)
+    def _plan(self, waiting: DataFrame, row_count: int, passes_done: int) -> Lookup:
+        """The first pass has the most rows and wants every core busy. Later ones get further with full blocks."""
+        per_core = max(row_count // shuffle_partitions(waiting.sparkSession), self.smallest_block)
+        block_rows = self.budget if passes_done else min(per_core, self.budget)
         all_rows = F.col("treated_rows") + F.col("control_rows")
-        # With a random order, a block's treated are limited by their turns instead.
-        load = F.col("control_rows") if self.order == "random" else all_rows
+        if self.order == "random":
+            # A block's treated are limited by their turns instead.
+            load, shift = F.col("control_rows"), 0
+        else:
+            # The closest pair may be anywhere, but it lies inside a block in every other pass.
+            load, shift = all_rows, passes_done % 2 * (block_rows // 2)
         return Lookup(
-            plan_blocks(waiting, load, block_rows, block_rows // 2 if shifted else 0, self.budget),
+            plan_blocks(waiting, load, block_rows, shift, self.budget),
             rows_per_key=all_rows,
             blocks=F.count_if("opens_block"),
             rationed=F.count("ration"),

@@ -1,3 +1,4 @@
+import logging
 from collections import defaultdict
 
 import pytest
@@ -104,6 +105,14 @@ def test_splitting_crowded_strata_changes_nothing(spark, rule):
     assert found == {(pair[2:4], pair[4:6], pair[6]) for pair in by_hand.caliper_pairs(rows, rule)}
 
 
+def test_rows_that_all_contend_for_one_score_are_worked_off_in_many_passes(spark, caplog):
+    rows = [subject(number, number < 140, 0.5) for number in range(540)]
+    with settings(spark, {TASK_ROWS: 32}), caplog.at_level(logging.INFO, "equipoise"):
+        pairs = CaliperMatch(spark.createDataFrame(rows, SUBJECT_SCHEMA)).pair_list()
+    assert caplog.text.count("still in play") > 12
+    assert_same_rows(pairs, by_hand.caliper_pairs(rows, MatchRule()))
+
+
 def test_every_set_has_one_treated_row_and_controls_that_weigh_one_in_all(spark):
     matched = CaliperMatch(spark.createDataFrame(hard_strata(150), SUBJECT_SCHEMA)).cohort().collect()
     assert len({(row.enrolid, row.index_dt) for row in matched}) == len(matched)
