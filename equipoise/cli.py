@@ -21,6 +21,10 @@ _SOURCE_HELP = "a table name, or the path of a Parquet dataset (anything with a
 
 def main(arguments: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(arguments)
+    if options.command == "list":
+        for name, query in available().items():
+            print(f"{name}: {query.__doc__}")
+        return
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("equipoise").setLevel(logging.INFO)
     builder = session_builder(f"equipoise {options.command}")
@@ -68,8 +72,9 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("--order", choices=("random", "closest"), default=STANDARD_RULE.order)
         command.add_argument("--max-days", type=int, help="match only each cohort's first days, for a trial")
 
+    commands.add_parser("list", help="Describe the ready-made queries.")
     query = add("query", _query)
-    query.add_argument("name", choices=sorted(available()), metavar="name", help="one of: %(choices)s")
+    query.add_argument("name", choices=sorted(available()), metavar="name", help="a name from `list`")
     query.add_argument("data_dir", help="the folder with the study's Parquet tables")
     query.add_argument("--output", help="a new folder for the whole result, as Parquet")
     return parser

@@ -93,7 +93,7 @@ def feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def class_design(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same for the roles of the complementary log-log model, where counts are categories."""
+    """The non-zero features of every model row with the counts as categories, as in the cloglog model."""
     cohort = read_dataset(spark, data_dir, "model_cohort")
     return categories.feature_entries(cohort, "row_id", CLOGLOG.categorical, CLOGLOG.numeric)
 

@@ -46,11 +46,17 @@ def singleton_days(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def singleton_day_subjects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The distinct treated and control rows of those days, among whom the fallback chooses."""
+    """The distinct treated and control rows of the days with one treated row, among whom the fallback chooses."""
     rows = _unscored(spark, data_dir).where(STUDY.has_arm).select(*STUDY.columns)
     return days.on_singleton_days(rows).distinct()
 
 
+def caliper_day_treated(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The distinct treated rows of the days with several, for whom caliper matching must find controls."""
+    rows = _unscored(spark, data_dir).where(STUDY.is_treated & STUDY.day.isNotNull()).select(*STUDY.columns)
+    return days.off_singleton_days(rows).distinct()
+
+
 def number_match_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each study cohort's days with two or more treated rows, numbered in order."""
     return days.match_day_list(_unscored(spark, data_dir))
@@ -93,7 +99,7 @@ def greedy_match_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def greedy_match_absolute_caliper(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same with a caliper of 0.1 in score units, under which controls are far more contested."""
+    """The pairs formed in random order within 0.1 score units, where controls are contested and run out."""
     return CaliperMatch(_scored(spark, data_dir), rule=MatchRule(scaled=False)).pair_list()
 
 

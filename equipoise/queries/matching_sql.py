@@ -107,6 +107,11 @@ SINGLETON_DAY_SUBJECTS_SQL = f"""
 WITH {STUDY_DAYS}
 SELECT {STUDY_COLUMNS} FROM subjects JOIN days USING (aid, yr, index_day) WHERE treated_rows = 1"""
 
+CALIPER_DAY_TREATED_SQL = f"""
+WITH {STUDY_DAYS}
+SELECT {STUDY_COLUMNS} FROM subjects JOIN days USING (aid, yr, index_day)
+WHERE treated_rows >= 2 AND vax = 'Vaccinated'"""
+
 NUMBER_MATCH_DAYS_SQL = f"""
 WITH {STUDY_DAYS}
 SELECT aid, yr, index_day, upper(strftime(index_day, '%d%b%Y')) AS day_text, treated_rows,

@@ -22,13 +22,13 @@ def cloglog_score_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cloglog_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
-    """That model's estimates with standard errors and Wald tests, or why a term has none."""
+    """The complementary log-log model's estimates with standard errors and Wald tests, or why a term has none."""
     model = scoring.fit_cloglog(_model_cohort(spark, data_dir), with_covariance=True)
     return reports.coefficient_tests(model)
 
 
 def cloglog_effect_tests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """That model's Wald test of each covariate, over all its categories."""
+    """The complementary log-log model's Wald test of each covariate, over all its categories."""
     return reports.effect_tests(scoring.fit_cloglog(_model_cohort(spark, data_dir), with_covariance=True))
 
 

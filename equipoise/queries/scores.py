@@ -43,18 +43,18 @@ def align_scores_by_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sample_score_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A repeatable fifth of those aligned rows."""
+    """A repeatable fifth of the scores aligned by covariates, for quicker comparisons."""
     left, right = _models(spark, data_dir)
     return sample_rows(alignment.align_by_profile(left, right), [left.key_name, right.key_name])
 
 
 def score_pair_preview(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The first hundred of those aligned rows in the order of their ids, for a look by eye."""
+    """The first hundred scores aligned by covariates, in the order of their ids, for a look by eye."""
     return alignment.preview_by_profile(*_models(spark, data_dir))
 
 
 def profile_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far repeated covariate profiles inflate that alignment."""
+    """How far repeated covariate profiles inflate the join of the two score tables, before running it."""
     return alignment.profile_fanout(*_models(spark, data_dir))
 
 
@@ -82,7 +82,7 @@ def kendall_tau(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def kendall_tau_by_stratum(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same within each age group and medication use, where matching compares scores."""
+    """The models' rank correlation within each age group and medication use, where matching compares scores."""
     cases = alignment.paired_cases(*_models(spark, data_dir), carry=STUDY.exact)
     strata = kendall.kendall_tau(cases, "cloglog_score", "logit_score", by=STUDY.exact)
     return strata.select(*STUDY.exact, F.col("size").alias("case_count"), "concordant", "discordant", "tau")
@@ -111,7 +111,7 @@ def roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
-    """At most a thousand points of that curve, enclosing nearly the same area."""
+    """At most a thousand points of the logistic scores' ROC curve, enclosing nearly the exact area."""
     rows = read_dataset(spark, data_dir, "logit_scores")
     return roc.approx_roc_curve(rows, class_probability(rows, 1), F.col("label") == 1)
 

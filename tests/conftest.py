@@ -8,6 +8,7 @@ from pyspark.sql import SparkSession
 
 from equipoise.session import BROADCAST_BYTES, TASK_ROWS, session_builder, settings
 from equipoise.sources.workspace import Workspace
+from tests.made_up import write_tables
 
 hypothesis_settings.register_profile("repeatable", derandomize=True, deadline=None, database=None)
 hypothesis_settings.load_profile("repeatable")
@@ -32,6 +33,13 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session.stop()
 
 
+@pytest.fixture(scope="session")
+def made_up_tables(tmp_path_factory: pytest.TempPathFactory) -> str:
+    folder = tmp_path_factory.mktemp("made_up")
+    write_tables(folder)
+    return str(folder)
+
+
 @pytest.fixture
 def workspace(spark: SparkSession) -> Workspace:
     return Workspace(spark)

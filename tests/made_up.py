@@ -5,12 +5,16 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterable, Mapping
 from datetime import datetime, timedelta
+from pathlib import Path
 
 import numpy as np
+import pandas as pd
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from equipoise.study import STUDY
+from equipoise.study import PROFILE, STUDY, TEXT_COVARIATES
 from tests.by_hand import SUBJECT_SCHEMA, Subject
 
 # A shape draws the scores of a stratum, and says which of its rows are treated.
@@ -105,3 +109,40 @@ def deliveries_of(spark: SparkSession, versions: Mapping[tuple[int, int], Subjec
     """Deliveries, each given by the day of June on which it was received and its id."""
     rows = [(datetime(2021, 6, day), delivery, *row) for (day, delivery), row in versions.items()]
     return cohort_of(spark, rows, f"received_at timestamp_ntz, delivery_id bigint, {SUBJECT_SCHEMA}")
+
+
+def write_tables(folder: Path) -> None:
+    """A small model cohort, study cohort and scored cohort, each with odd rows."""
+    random = np.random.default_rng(4)
+    _model_cohort(random).to_parquet(folder / "model_cohort.parquet")
+    _study_cohort(random).to_parquet(folder / "study_cohort.parquet", coerce_timestamps="us")
+    pq.write_table(pa.Table.from_pylist([row._asdict() for row in hard_strata(80)]), folder / "scored_cohort.parquet")
+
+
+def _covariates(random: np.random.Generator, size: int) -> pd.DataFrame:
+    """Odd text, a constant covariate and categories that occur once, with a 0/1 response `vax`."""
+    texts = ["a", "A", " a", "", 'é"\\']
+    rows = pd.DataFrame({name: random.choice(texts[: 2 + n % 4], size) for n, name in enumerate(TEXT_COVARIATES)})
+    rows = rows.assign(sex="F", nb_inpat=random.poisson(0.3, size), nb_outpt_er=random.poisson(1, size))
+    rows.loc[0, "region"], rows.loc[1, "region"], rows.loc[2, "nb_inpat"] = "\N{SYRINGE}", "\N{FULLWIDTH TILDE}", 40
+    chance = 0.15 + 0.25 * (rows.comor == "a") + 0.05 * rows.nb_outpt_er
+    return rows.assign(age=50, vax=(random.random(size) < chance).astype("int32"))
+
+
+def _model_cohort(random: np.random.Generator) -> pd.DataFrame:
+    rows = _covariates(random, 500).assign(index_dt=random.integers(1, 366, 500))
+    rows = pd.concat([rows, rows.tail(20).assign(vax=np.int32(1))], ignore_index=True)
+    return rows.assign(row_id=rows.index)[["row_id", *PROFILE, "vax", "age"]]
+
+
+def _study_cohort(random: np.random.Generator) -> pd.DataFrame:
+    rows = _covariates(random, 900)
+    rows = rows.assign(
+        enrolid=rows.index,
+        aid=random.choice(["RA", ""], 900),
+        yr=np.int32(2018),
+        index_dt=pd.Timestamp("2018-10-01") + pd.to_timedelta(random.integers(0, 72, 900), unit="h"),
+        vax=np.where(rows.vax == 1, "Vaccinated", "Unvaccinated"),
+    )
+    rows.loc[3:5, "vax"], rows.loc[6, "race"], rows.loc[7, "index_dt"] = ["vaccinated", "", None], None, pd.NaT
+    return pd.concat([rows, rows.head(30)], ignore_index=True)

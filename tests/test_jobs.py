@@ -15,7 +15,7 @@ from equipoise.jobs.scoring import evaluate_ridge, score_ridge
 from equipoise.matching.caliper import CaliperMatch
 from equipoise.models.design import RIDGE
 from equipoise.models.scoring import StoredModels
-from equipoise.queries import cohorts, scores
+from equipoise.queries import available, cohorts, scores
 from equipoise.queries.cohorts_sql import NOISELESS_COHORT_SQL
 from equipoise.queries.matching import match_agreement_between_models
 from equipoise.queries.matching_sql import MATCH_BY_DAY_SQL, MATCHED_COHORT_WITHOUT_SET_IDS_SQL
@@ -194,6 +194,12 @@ def test_two_models_agree_more_on_who_is_matched_than_on_the_pairs(spark):
     assert 0 < totals.shared_count["pair"] < totals.shared_count["control"]
 
 
+def test_the_command_line_describes_every_query(capsys):
+    cli.main(["list"])
+    described = dict(line.split(": ", 1) for line in capsys.readouterr().out.splitlines())
+    assert described.keys() == available().keys() and "None" not in described.values()
+
+
 def test_the_command_line_prepares_extracts_and_runs_queries(spark, workspace, tmp_path, capsys):
     (tmp_path / "extracts").mkdir()
     lines = pd.read_parquet(f"{data_dir('sf0.001')}/source_lines.parquet").line

@@ -12,23 +12,35 @@ from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import functions as F
 
+from equipoise import MatchRule
 from equipoise.models import binomial
 from equipoise.models.binomial import ModelTooLarge, fit_models
 from equipoise.models.design import CLOGLOG, RIDGE, ModelSpec
 from equipoise.models.reports import coefficient_tests, effect_tests, fit_summary, penalised_coefficients
 from equipoise.models.scoring import StoredModels
 from equipoise.queries import models as queries
+from equipoise.queries.matching import match_agreement_between_models
 from equipoise.queries.scores import same_rows_model_agreement
 from equipoise.study import STUDY
-from tests.by_hand import design, fit_dense, tau_b
+from tests.by_hand import Subject, caliper_pairs, design, fit_dense, tau_b
 from tests.support import assert_same_rows, data_dir
 
 SMALL = ModelSpec(("colour", "visits"), ("dose",))
 SMALL_SCHEMA = "colour string, visits bigint, dose double, event int"
 
 
-def table(name: str) -> pd.DataFrame:
-    return pd.read_parquet(f"{data_dir('sf0.001')}/{name}.parquet")
+@pytest.fixture(scope="module", params=["given", "made up"])
+def folder(request, made_up_tables) -> str:
+    return data_dir("sf0.001") if request.param == "given" else made_up_tables
+
+
+def table(folder: str, name: str) -> pd.DataFrame:
+    return pd.read_parquet(f"{folder}/{name}.parquet")
+
+
+def usable_rows(rows: pd.DataFrame) -> pd.DataFrame:
+    usable = rows[rows.vax.isin(["Vaccinated", "Unvaccinated"])].dropna(subset=list(STUDY.covariates))
+    return usable.assign(index_dt=(usable.index_dt - pd.Timestamp("2019-01-01")) / pd.Timedelta(days=100))
 
 
 def without_separated(rows: pd.DataFrame, events: pd.Series) -> pd.DataFrame:
@@ -74,29 +86,28 @@ def encoders() -> list:
 
 
 @pytest.fixture(scope="module")
-def study_scores() -> pd.DataFrame:
-    rows = table("study_cohort").drop_duplicates()
-    usable = rows[rows.vax.isin(["Vaccinated", "Unvaccinated"])].dropna(subset=list(STUDY.covariates))
-    usable = usable.assign(index_dt=(usable.index_dt - pd.Timestamp("2019-01-01")) / pd.Timedelta(days=100))
+def study_scores(folder) -> pd.DataFrame:
+    rows = table(folder, "study_cohort").drop_duplicates()
+    usable = usable_rows(rows)
     scores = [limit_scores(cohort, cohort.vax == "Vaccinated") for _, cohort in usable.groupby(["aid", "yr"])]
     return rows.assign(expected=pd.concat(scores))
 
 
-def test_cloglog_scores_are_those_of_the_optimum_or_its_limit(spark):
-    cohort = table("model_cohort").set_index("row_id")
-    scored = queries.cloglog_score_cohort(spark, data_dir("sf0.001")).toPandas().set_index("row_id").loc[cohort.index]
+def test_cloglog_scores_are_those_of_the_optimum_or_its_limit(spark, folder):
+    cohort = table(folder, "model_cohort").set_index("row_id")
+    scored = queries.cloglog_score_cohort(spark, folder).toPandas().set_index("row_id").loc[cohort.index]
     pd.testing.assert_frame_equal(scored.drop(columns="pscore"), cohort.drop(columns="age"))
     np.testing.assert_allclose(scored.pscore, limit_scores(cohort, cohort.vax == 0), atol=1e-6)
 
 
-def test_estimates_standard_errors_and_effect_tests(spark):
-    cohort = table("model_cohort")
+def test_estimates_standard_errors_and_effect_tests(spark, folder):
+    cohort = table(folder, "model_cohort")
     remaining = without_separated(cohort, cohort.vax == 0)
     matrix = design(remaining, CLOGLOG)
     estimates, _, information = fit_dense(matrix.to_numpy(), remaining.vax.to_numpy() == 0, "cloglog")
     covariance = np.linalg.inv(information)
 
-    listing = queries.cloglog_coefficients(spark, data_dir("sf0.001")).collect()
+    listing = queries.cloglog_coefficients(spark, folder).collect()
     fitted = [(f"{r.covariate}={r.category}", r.estimate, r.std_error) for r in listing if r.status == "fitted"]
     assert_same_rows(fitted, zip(matrix.columns, estimates, np.sqrt(np.diag(covariance))), tolerance=1e-7)
     separated = {(r.covariate, r.category) for r in listing if r.status == "separated"}
@@ -107,22 +118,22 @@ def test_estimates_standard_errors_and_effect_tests(spark):
     for name in (*CLOGLOG.categorical, "index_dt"):
         own = matrix.columns.str.startswith(f"{name}=")
         wald = estimates[own] @ np.linalg.solve(covariance[own][:, own], estimates[own])
-        expected.append((name, int(own.sum()), wald))
-    assert_same_rows(queries.cloglog_effect_tests(spark, data_dir("sf0.001")).drop("p_value"), expected, 1e-7)
+        expected.append((name, int(own.sum()), wald if own.any() else None))
+    assert_same_rows(queries.cloglog_effect_tests(spark, folder).drop("p_value"), expected, 1e-7)
 
 
-def test_each_study_cohort_gets_its_own_model(spark, study_scores):
-    scored = queries.propensity_scores(spark, data_dir("sf0.001")).toPandas()
+def test_each_study_cohort_gets_its_own_model(spark, folder, study_scores):
+    scored = queries.propensity_scores(spark, folder).toPandas()
     both = study_scores.merge(scored, on=list(STUDY.identity), validate="1:1")
     assert len(both) == len(study_scores) == len(scored)
     assert (both.used == both.expected.notna()).all()
     np.testing.assert_allclose(both.pscore, both.expected, atol=1e-6)
 
 
-def test_fit_statistics_and_tests_follow_from_the_likelihood(spark, study_scores):
-    statistics = queries.cloglog_fit_statistics(spark, data_dir("sf0.001")).collect()
-    tests = queries.propensity_global_tests(spark, data_dir("sf0.001")).toPandas().set_index(["aid", "yr", "test"])
-    terms = queries.propensity_coefficients(spark, data_dir("sf0.001")).toPandas().groupby(["aid", "yr"])
+def test_fit_statistics_and_tests_follow_from_the_likelihood(spark, folder, study_scores):
+    statistics = queries.cloglog_fit_statistics(spark, folder).collect()
+    tests = queries.propensity_global_tests(spark, folder).toPandas().set_index(["aid", "yr", "test"])
+    terms = queries.propensity_coefficients(spark, folder).toPandas().groupby(["aid", "yr"])
     cohorts = study_scores.groupby(["aid", "yr"])
     assert len(statistics) == cohorts.ngroups
     for row in statistics:
@@ -140,28 +151,45 @@ def test_fit_statistics_and_tests_follow_from_the_likelihood(spark, study_scores
         assert tests.degrees[row.aid, row.yr, "wald"] == sum(terms.get_group((row.aid, row.yr)).status == "fitted") - 1
 
 
-def test_ridge_coefficients_minimise_the_standardised_objective(spark):
-    cohort = table("model_cohort")
+def test_the_overlap_of_two_models_matchings_equals_that_found_by_hand(spark, made_up_tables):
+    rows = table(made_up_tables, "study_cohort").drop_duplicates().dropna(subset="index_dt")
+    expected = []
+    for key, cohort in rows.groupby(["aid", "yr"]):
+        usable = usable_rows(cohort)
+        treated = usable.vax == "Vaccinated"
+        ridge = pd.Series(fit_dense(design(usable, RIDGE).to_numpy(), treated, "logit", 1)[1], usable.index)
+        matchings = []
+        for scores in (limit_scores(usable, treated), ridge):
+            scored = cohort.assign(pscore=scores)[list(Subject._fields)].itertuples(index=False)
+            matchings.append([(pair[2], pair[4]) for pair in caliper_pairs(map(Subject._make, scored), MatchRule())])
+        for unit, part in (("treated", slice(1)), ("control", slice(1, 2)), ("pair", slice(2))):
+            a, b = ({pair[part] for pair in pairs} for pairs in matchings)
+            expected.append((key[0], int(key[1]), unit, len(a), len(b), len(a & b), len(a & b) / len(a | b)))
+    assert_same_rows(match_agreement_between_models(spark, made_up_tables), expected)
+
+
+def test_ridge_coefficients_minimise_the_standardised_objective(spark, folder):
+    cohort = table(folder, "model_cohort")
     matrix = design(cohort, RIDGE)
     estimates = fit_dense(matrix.to_numpy(), cohort.vax.to_numpy() == 1, "logit", penalty=1)[0]
-    listing = queries.ridge_coefficients(spark, data_dir("sf0.001")).collect()
+    listing = queries.ridge_coefficients(spark, folder).collect()
     found = [(f"{row.covariate}={row.category}", row.feature_sd, row.estimate) for row in listing]
     assert_same_rows(found, zip(matrix.columns, [None, *matrix.std().iloc[1:]], estimates), tolerance=1e-8)
 
 
-def test_the_penalty_works_with_the_cloglog_link(spark):
-    cohort = table("model_cohort")
+def test_the_penalty_works_with_the_cloglog_link(spark, folder):
+    cohort = table(folder, "model_cohort")
     expected = fit_dense(design(cohort, RIDGE).to_numpy(), cohort.vax.to_numpy() == 1, "cloglog", penalty=1)[1]
-    scored = queries.ridge_cloglog_scores(spark, data_dir("sf0.001"))
+    scored = queries.ridge_cloglog_scores(spark, folder)
     assert_same_rows(scored, zip(cohort.row_id, cohort.vax, expected), tolerance=1e-8)
 
 
-def test_agreement_of_both_models_on_the_same_rows(spark):
-    cohort = table("model_cohort")
+def test_agreement_of_both_models_on_the_same_rows(spark, folder):
+    cohort = table(folder, "model_cohort")
     cloglog = limit_scores(cohort, cohort.vax == 0).round(13)
     ridge = pd.Series(1 - fit_dense(design(cohort, RIDGE).to_numpy(), cohort.vax == 1, "logit", 1)[1]).round(13)
     expected = len(cohort), tau_b(cloglog, ridge), (cloglog - ridge).abs().mean(), cloglog.std(), ridge.std()
-    assert_same_rows(same_rows_model_agreement(spark, data_dir("sf0.001")), [expected], tolerance=1e-4)
+    assert_same_rows(same_rows_model_agreement(spark, folder), [expected], tolerance=1e-4)
 
 
 def test_the_ridge_model_and_its_features_equal_spark_ml(spark):

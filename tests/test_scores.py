@@ -36,6 +36,11 @@ def six(spark):
     return spark.createDataFrame(SIX_PAIRS, "id int, x double, y double, label int")
 
 
+@pytest.fixture(params=["given", "made up"])
+def folder(request, made_up_tables) -> str:
+    return data_dir("sf0.01") if request.param == "given" else made_up_tables
+
+
 def values_of(spark, scores):
     return spark.createDataFrame([("all", score, 1) for score in scores], "name string, score double, weight int")
 
@@ -152,9 +157,9 @@ def test_the_small_roc_curve_of_the_stored_scores_lies_on_the_exact_one(spark):
     assert set(small) <= set(queries.roc_curve(spark, data_dir("sf0.01")).collect())
 
 
-def test_approximate_quantiles_are_scores_near_their_rank(spark):
-    groups = {tuple(key): scores for *key, scores in duck(data_dir("sf0.01")).sql(ARM_SCORES).fetchall()}
-    quantiles = queries.approx_score_quantiles(spark, data_dir("sf0.01")).collect()
+def test_approximate_quantiles_are_scores_near_their_rank(spark, folder):
+    groups = {tuple(key): scores for *key, scores in duck(folder).sql(ARM_SCORES).fetchall()}
+    quantiles = queries.approx_score_quantiles(spark, folder).collect()
     assert len(quantiles) == 7 * len(groups)
     for row in quantiles:
         scores = groups[row[:3]]
@@ -163,9 +168,9 @@ def test_approximate_quantiles_are_scores_near_their_rank(spark):
         assert min(abs(positions - len(scores) * row.percentile_no / 100)) <= 1 + 0.001 * len(scores)
 
 
-def test_pooled_densities_are_close_to_the_exact_ones(spark):
-    curves = queries.approx_density_by_arm(spark, data_dir("sf0.01")).toPandas().groupby(["aid", "yr", "arm"])
-    groups = duck(data_dir("sf0.01")).sql(ARM_SCORES).fetchall()
+def test_pooled_densities_are_close_to_the_exact_ones(spark, folder):
+    curves = queries.approx_density_by_arm(spark, folder).toPandas().groupby(["aid", "yr", "arm"])
+    groups = duck(folder).sql(ARM_SCORES).fetchall()
     assert curves.ngroups == len(groups)
     for *key, scores in groups:
         curve = curves.get_group(tuple(key)).sort_values("point_no")
