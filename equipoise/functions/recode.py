@@ -14,9 +14,7 @@ AGE_EDGES = (20, 40, 60)
 AGE_GROUPS = ("Under 20", "20-39", "40-59", "60+")
 
 
-def band_numeric(
-    value: Column, edges: Sequence[float] = AGE_EDGES, labels: Sequence[str] = AGE_GROUPS
-) -> Column:
+def band_numeric(value: Column, edges: Sequence[float] = AGE_EDGES, labels: Sequence[str] = AGE_GROUPS) -> Column:
     """The label of the first edge above the value. All else, null included, gets the last label."""
     if len(labels) != len(edges) + 1:
         raise ValueError("bands need one label more than edges")

@@ -52,9 +52,7 @@ def compare_scores(
     return replace_table(summary, target)
 
 
-def compare_on_same_rows(
-    spark: SparkSession, source: DataFrame | str, target: str, key: str = "row_id"
-) -> DataFrame:
+def compare_on_same_rows(spark: SparkSession, source: DataFrame | str, target: str, key: str = "row_id") -> DataFrame:
     """Fit both models on all rows, store both probabilities of response 0, and compare them."""
     cohort = as_rows(spark, source)
     cloglog, ridge = concurrently(spark, lambda: fit_cloglog(cohort), lambda: fit_ridge(cohort))

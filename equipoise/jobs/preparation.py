@@ -6,12 +6,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from equipoise.operators.preparation import (
-    NOISE_RATE,
-    add_label_noise,
-    prepared_rows,
-    rejected_lines,
-)
+from equipoise.operators.preparation import NOISE_RATE, add_label_noise, prepared_rows, rejected_lines
 from equipoise.operators.quality import defect_counts, defective_rows
 from equipoise.operators.selection import assign_split, split_counts
 from equipoise.plans.staging import concurrently
@@ -63,9 +58,7 @@ def store_split(
     return stored
 
 
-def validate_cohort(
-    spark: SparkSession, source: DataFrame | str, target: str, spec: CohortSpec = STUDY
-) -> DataFrame:
+def validate_cohort(spark: SparkSession, source: DataFrame | str, target: str, spec: CohortSpec = STUDY) -> DataFrame:
     """Store a study table's offending rows with their defects, and count them per cohort."""
     rows = require_cohort(as_rows(spark, source), spec)
     return defect_counts(rows, replace_table(defective_rows(rows, spec), target), spec)

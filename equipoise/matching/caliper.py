@@ -16,13 +16,7 @@ from pyspark.sql.types import StructType
 
 from equipoise.functions.draws import keyed_lot
 from equipoise.matching.crowded import CrowdedStrata
-from equipoise.matching.days import (
-    day_summary,
-    distinct_subjects,
-    is_caliper_day,
-    number_days,
-    stratum_sizes,
-)
+from equipoise.matching.days import day_summary, distinct_subjects, is_caliper_day, number_days, stratum_sizes
 from equipoise.matching.fallback import fallback_sets
 from equipoise.matching.picking import pair_strata
 from equipoise.plans.joins import Lookup

@@ -27,9 +27,7 @@ def day_counts(subjects: DataFrame, spec: CohortSpec = STUDY) -> DataFrame:
     return subjects.where(F.isnotnull(DAY)).groupBy(*spec.day_key).agg(*_arm_counts(spec))
 
 
-def day_summary(
-    subjects: DataFrame, spec: CohortSpec = STUDY, rule: MatchRule = STANDARD_RULE
-) -> DataFrame:
+def day_summary(subjects: DataFrame, spec: CohortSpec = STUDY, rule: MatchRule = STANDARD_RULE) -> DataFrame:
     """Per day, undated rows being one: the treated, and the counts and spread of the kept scores."""
     kept_treated = F.when(spec.is_treated & rule.keeps(spec.score), F.col(spec.score))
     kept_control = F.when(spec.is_control & rule.keeps(spec.score), F.col(spec.score))
@@ -113,9 +111,7 @@ def days_per_branch(rows: DataFrame, spec: CohortSpec = STUDY) -> DataFrame:
     )
 
 
-def route_subjects(
-    rows: DataFrame, spec: CohortSpec = STUDY, rule: MatchRule = STANDARD_RULE
-) -> DataFrame:
+def route_subjects(rows: DataFrame, spec: CohortSpec = STUDY, rule: MatchRule = STANDARD_RULE) -> DataFrame:
     """For every distinct row, the matching that it enters or the reason why it enters none."""
     dated = rows.withColumn(DAY, spec.day)
     route = (
@@ -130,9 +126,7 @@ def route_subjects(
     return classed.select(*spec.identity, spec.treatment, route.alias("route")).distinct()
 
 
-def caliper_widths(
-    rows: DataFrame, spec: CohortSpec = STUDY, rule: MatchRule = STANDARD_RULE
-) -> DataFrame:
+def caliper_widths(rows: DataFrame, spec: CohortSpec = STUDY, rule: MatchRule = STANDARD_RULE) -> DataFrame:
     """The caliper of each day that goes to caliper matching, with the kept rows behind it."""
     days = day_summary(distinct_subjects(rows, [spec.score], spec), spec, rule)
     return days.where(is_caliper_day()).select(
@@ -151,9 +145,7 @@ def stratum_sizes(subjects: DataFrame, spec: CohortSpec = STUDY) -> DataFrame:
     return keyed.groupBy(*spec.stratum_key).agg(*_arm_counts(spec))
 
 
-def stratum_supply(
-    rows: DataFrame, spec: CohortSpec = STUDY, rule: MatchRule = STANDARD_RULE
-) -> DataFrame:
+def stratum_supply(rows: DataFrame, spec: CohortSpec = STUDY, rule: MatchRule = STANDARD_RULE) -> DataFrame:
     """For each stratum with treated rows, how many controls it lacks for full sets."""
     treated, controls = F.col("treated_rows"), F.col("control_rows")
     strata = stratum_sizes(distinct_subjects(rows, spec.exact, spec), spec)

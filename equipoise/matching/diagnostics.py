@@ -38,9 +38,7 @@ def attrition(rows: DataFrame, spec: CohortSpec = STUDY, rule: MatchRule = STAND
     return entries.groupBy(*spec.cohort).agg(*counts)
 
 
-def score_summary(
-    rows: DataFrame, spec: CohortSpec = STUDY, rule: MatchRule = STANDARD_RULE
-) -> DataFrame:
+def score_summary(rows: DataFrame, spec: CohortSpec = STUDY, rule: MatchRule = STANDARD_RULE) -> DataFrame:
     """The scores of each cohort and arm among the kept rows and among the matched rows."""
     stages = _before_and_after(CaliperMatch(rows, spec, rule), [spec.score])
     score, weight = F.col(spec.score), F.col("match_weight")
@@ -54,9 +52,7 @@ def score_summary(
     )
 
 
-def covariate_balance(
-    rows: DataFrame, spec: CohortSpec = STUDY, rule: MatchRule = STANDARD_RULE
-) -> DataFrame:
+def covariate_balance(rows: DataFrame, spec: CohortSpec = STUDY, rule: MatchRule = STANDARD_RULE) -> DataFrame:
     """Each category's share of both arms, and their standardised difference, before and after.
 
     Both differences use the spread before matching, so that they can be compared.
@@ -86,9 +82,7 @@ def covariate_balance(
     )
 
 
-def control_reuse(
-    rows: DataFrame, spec: CohortSpec = STUDY, rule: MatchRule = STANDARD_RULE
-) -> DataFrame:
+def control_reuse(rows: DataFrame, spec: CohortSpec = STUDY, rule: MatchRule = STANDARD_RULE) -> DataFrame:
     """How often, and with what weight, each subject serves as a control over a cohort's days."""
     by_day = (
         CaliperMatch(rows, spec, rule)

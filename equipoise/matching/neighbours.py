@@ -88,9 +88,7 @@ def nearest_with_reuse(rows: DataFrame, spec: CohortSpec = STUDY, controls: int
     return list_pairs(strata.attach(pairs, ["stratum"], columns=spec.cohort), spec)
 
 
-def _among_adjacent_levels(
-    treated: DataFrame, levels: DataFrame, spec: CohortSpec, controls: int
-) -> DataFrame:
+def _among_adjacent_levels(treated: DataFrame, levels: DataFrame, spec: CohortSpec, controls: int) -> DataFrame:
     """The `best` controls among the levels next to each treated row, fetched as one page.
 
     One level more than needed is read on each side. If even that one is as near as the last pick,
@@ -126,9 +124,7 @@ def _among_adjacent_levels(
     )
 
 
-def _among_all_tied_levels(
-    unsure: DataFrame, levels: DataFrame, spec: CohortSpec, controls: int
-) -> DataFrame:
+def _among_all_tied_levels(unsure: DataFrame, levels: DataFrame, spec: CohortSpec, controls: int) -> DataFrame:
     """The picks of rows whose last distance is shared by any number of levels.
 
     The levels within that distance form a run. Aligned spans of 1, 2, 4, ... levels cover it, at

@@ -13,14 +13,7 @@ from collections.abc import Iterable, Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 
-from equipoise.matching.picking import (
-    PICKERS,
-    Columns,
-    Picks,
-    occurrence,
-    split_blocks,
-    whole_blocks,
-)
+from equipoise.matching.picking import PICKERS, Columns, Picks, occurrence, split_blocks, whole_blocks
 from equipoise.plans.staging import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -107,9 +100,7 @@ def check_closest(treated: Columns, controls: Columns, caliper: float, picks: Pi
 _CHECKS = {"random": check_turns, "closest": check_closest}
 
 
-def settle_blocks(
-    batches: Iterable[pa.RecordBatch], order: str, state: Sequence[str]
-) -> Iterator[pa.RecordBatch]:
+def settle_blocks(batches: Iterable[pa.RecordBatch], order: str, state: Sequence[str]) -> Iterator[pa.RecordBatch]:
     """Emit the `state` columns of a treated row for each final pick, and of all rows still in play.
 
     `control` is the control picked, or null for a row still in play. `wanted` is the number of

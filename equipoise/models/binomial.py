@@ -93,9 +93,7 @@ class FittedModels:
         return models.attach(rows, self.spec.by, "left")
 
 
-def fit_models(
-    rows: DataFrame, spec: ModelSpec, event: Column, with_covariance: bool = False
-) -> FittedModels:
+def fit_models(rows: DataFrame, spec: ModelSpec, event: Column, with_covariance: bool = False) -> FittedModels:
     """Model the probability of `event` on the rows where it and all covariates are known."""
     key_schema = rows.select(*spec.by).schema.toNullable()
     blocks = _Blocks(rows, spec, event, key_schema)

@@ -27,9 +27,7 @@ def category_index(rows: DataFrame, covariates: Sequence[str]) -> DataFrame:
     return indexed.withColumn("dropped", F.col("category_index") == last)
 
 
-def feature_entries(
-    rows: DataFrame, key: str, categorical: Sequence[str], numeric: Sequence[str]
-) -> DataFrame:
+def feature_entries(rows: DataFrame, key: str, categorical: Sequence[str], numeric: Sequence[str]) -> DataFrame:
     """The non-zero entries of each row's feature vector: indicator blocks, and then the numbers."""
     widths = {f"width_{n}": F.count_if(F.col("covariate") == n) for n in categorical}
     indicators = Lookup(category_index(rows, categorical).where(~F.col("dropped")), **widths)

@@ -58,9 +58,7 @@ def histogram(values: DataFrame, by: Sequence[str], bins: int = 20) -> DataFrame
     )
 
 
-def kernel_density(
-    values: DataFrame, by: Sequence[str], points: int = 200, exact: bool = True
-) -> DataFrame:
+def kernel_density(values: DataFrame, by: Sequence[str], points: int = 200, exact: bool = True) -> DataFrame:
     """A Gaussian density with Scott's bandwidth, from three bandwidths below to three above.
 
     Unless `exact`, close scores are pooled first, so that the kernel's cost no longer grows with
@@ -98,9 +96,7 @@ def kernel_density(
     )
 
 
-def approx_quantiles(
-    values: DataFrame, by: Sequence[str], percentiles: Sequence[int] = PERCENTILES
-) -> DataFrame:
+def approx_quantiles(values: DataFrame, by: Sequence[str], percentiles: Sequence[int] = PERCENTILES) -> DataFrame:
     """Scores that occur within about 0.01% of the rows from each percentile; weights play no role."""
     shares = [percentile / 100 for percentile in percentiles]
     sketches = values.groupBy(*by).agg(

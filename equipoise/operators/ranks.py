@@ -7,13 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from equipoise.plans.buckets import (
-    bucket_count,
-    bucket_of,
-    holds_one_value,
-    quantile_cuts,
-    with_buckets,
-)
+from equipoise.plans.buckets import bucket_count, bucket_of, holds_one_value, quantile_cuts, with_buckets
 from equipoise.plans.joins import Lookup
 from equipoise.plans.staging import materialize_with
 

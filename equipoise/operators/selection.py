@@ -16,9 +16,7 @@ from equipoise.study import DEFAULT_SEED, STANDARD_RULE, STUDY, CohortSpec, Matc
 TRAIN_SHARE = 0.8
 
 
-def assign_split(
-    rows: DataFrame, key: str, seed: int = DEFAULT_SEED, train_share: float = TRAIN_SHARE
-) -> DataFrame:
+def assign_split(rows: DataFrame, key: str, seed: int = DEFAULT_SEED, train_share: float = TRAIN_SHARE) -> DataFrame:
     """Add `split`, 'train' or 'test'. A key and seed get the same split in every job and run."""
     in_train = keyed_uniform("split", seed, [key]) < train_share
     return rows.withColumn("split", F.when(in_train, "train").otherwise("test"))
@@ -30,9 +28,7 @@ def split_counts(rows: DataFrame, *more: Column) -> DataFrame:
     return rows.agg(*sizes, *more)
 
 
-def sample_rows(
-    rows: DataFrame, key: Sequence[str], fraction: float = 0.2, seed: int = DEFAULT_SEED
-) -> DataFrame:
+def sample_rows(rows: DataFrame, key: Sequence[str], fraction: float = 0.2, seed: int = DEFAULT_SEED) -> DataFrame:
     """A Bernoulli sample that is the same however the rows are ordered or partitioned."""
     return rows.where(keyed_uniform("sample", seed, key) < fraction)
 

@@ -58,9 +58,7 @@ class Database:
         names = self._reader(spark).option("query", listing).load().collect()
         return sorted(name.lower() for (name,) in names)
 
-    def read(
-        self, spark: SparkSession, table: str, key: str, columns: Sequence[str] | None = None
-    ) -> DataFrame:
+    def read(self, spark: SparkSession, table: str, key: str, columns: Sequence[str] | None = None) -> DataFrame:
         """Read a table over several connections at once, in ranges of a whole-number column.
 
         The outer ranges are open and the first takes the nulls, so every row is read once. Only

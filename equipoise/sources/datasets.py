@@ -5,15 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import (
-    AtomicType,
-    DataType,
-    DateType,
-    DoubleType,
-    StringType,
-    TimestampNTZType,
-    TimestampType,
-)
+from pyspark.sql.types import AtomicType, DataType, DateType, DoubleType, StringType, TimestampNTZType, TimestampType
 
 from equipoise.study import STUDY, CohortSpec
 
