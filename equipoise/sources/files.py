@@ -13,6 +13,10 @@ class Folder:
         self._path = self._to_path(path)
         self._files = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
+    def uri(self) -> str:
+        """Its full address, with the scheme that the session assumes for a bare path."""
+        return self._files.makeQualified(self._path).toUri().toASCIIString()
+
     def names(self) -> list[str]:
         """The names of its entries, in order; none if the folder doesn't exist."""
         if not self._files.exists(self._path):
