@@ -38,7 +38,12 @@ def _looks_random(value: Column) -> Column:
 
 
 CERTAIN = (
-    Pattern("assign", rf"(?i:password|passwd|secret|token|api_?key){_IS}[A-Za-z0-9+/_.=-]{{6,}}", _assigns),
+    Pattern(
+        "assign",
+        f"(?i:password|passwd|secret|token|api_?key){_IS}[A-Za-z0-9+/_.=-]+",
+        _assigns,
+        lambda value: F.length(F.regexp_replace(value, f"^[A-Za-z_]+{_IS}", "")) >= 6,
+    ),
     Pattern("access", "AKIA[A-Z0-9]{16,}", holds_any("AKIA")),
     Pattern("hex", "[0-9a-f]{24,}"),
 )
