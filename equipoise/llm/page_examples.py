@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 _SYLLABLES = "an be co di el fa go hi in jo ka lu me no or pa ri su ta ve".split()
 _NEUTRAL_NAMES = ("", "", "row", "col", "box", "wrap", "c1", "x7f", "container", "inner")
 
-# Each part of a page: its semantic tag and its usual class names.
+# Each part of a page: its semantic tags and its usual class names.
 _PARTS = {
     "header": ("header", ("header", "site-header", "masthead", "topbar")),
     "menu": ("nav", ("menu", "navbar", "main-nav", "breadcrumbs")),
@@ -26,14 +26,14 @@ _PARTS = {
     "notice": ("div", ("cookie-notice", "consent", "alert")),
     "share": ("div", ("share", "social", "tags")),
     "byline": ("div", ("byline", "post-meta")),
-    "comments": ("section", ("comments", "discussion", "replies")),
-    "comment": ("article", ("comment", "comment-body", "reply")),
+    "comments": ("section div", ("comments", "discussion", "replies")),
+    "comment": ("article div div", ("comment", "comment-body", "reply")),
     "main": ("main", ("main", "content", "page-content")),
     "article": ("article", ("post", "article", "story", "entry")),
     "title": ("header", ("entry-header", "post-title")),
     "body": ("div", ("entry-content", "article-body", "text")),
 }
-_ONLY_NAMES_TELL = ("advert", "notice", "share", "byline", "comments", "comment")
+_ONLY_NAMES_TELL = ("advert", "notice", "share", "byline", "comments")
 
 
 def example_pages(spark: SparkSession, count: int = 500, seed: int = 0) -> DataFrame:
@@ -75,10 +75,11 @@ class _Page:
             html = f'<div class="{self._draw.choice(_NEUTRAL_NAMES)}">{html}</div>'
         return html
 
-    def _part(self, part: str, html: str) -> str:
+    def _part(self, part: str, html: str, unnamed: bool = False) -> str:
         tag, names = _PARTS[part]
-        is_named = self._style == "named" or (self._style != "bare" and (part in _ONLY_NAMES_TELL or self._chance(0.3)))
-        tag = tag if self._style == "semantic" or part == "form" else "div"
+        needs_name = part in _ONLY_NAMES_TELL or (self._style == "named" and part != "comment")
+        is_named = self._style != "bare" and not unnamed and (needs_name or self._chance(0.3))
+        tag = self._draw.choice(tag.split()) if self._style == "semantic" or part == "form" else "div"
         return f'<{tag} class="{self._draw.choice(names if is_named else _NEUTRAL_NAMES)}">{html}</{tag}>'
 
     def _filler(self, most: int, phrase: str = "") -> str:
@@ -122,7 +123,7 @@ class _Page:
             return self._part("comment", self._some(0.7, lambda: author) + self._filler(70))
 
         thread = "".join(comment() for _ in range(self._draw.randint(1, 6)))
-        return self._part("comments", self._some(0.6, lambda: "<h3>Comments</h3>") + thread)
+        return self._part("comments", self._some(0.6, lambda: "<h3>Comments</h3>") + thread, self._chance(0.2))
 
     def _main_block(self, tag: str, fewest: int, most: int) -> str:
         text = self._words(fewest, most) + self._draw.choice([".", ".", ".", ""])

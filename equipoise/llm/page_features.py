@@ -44,6 +44,8 @@ _FURNITURE_NAMES = frozenset(
 )
 _CONTENT_NAMES = frozenset("article body content entry main post prose story text".split())
 _NAME = re.compile("[A-Z]?[a-z]+|[A-Z]+")
+# Names such as `has-sidebar` describe the layout or the topic, and not the element.
+_MODIFIER = re.compile(r"\b(?:has|with|without|no|tag|category)[-_]\S*")
 # Phrases of notices, forms and reader comments.
 _STOCK_PHRASES = re.compile(
     "©|all rights reserved|use[sd]? cookies|privacy policy|subscribe|sign (?:in|up)|log ?in|advertisement|sponsored|"
@@ -69,7 +71,7 @@ class PageForest:
     def features(self) -> np.ndarray:
         """A row per node. A leaf shows only itself, and leaves the rest to the edge from its element."""
         trees, is_element = self.trees, ~self._is_text
-        words = {names: {word.lower() for word in _NAME.findall(names)} for names in set(self._names)}
+        words = {names: set(map(str.lower, _NAME.findall(_MODIFIER.sub("", names)))) for names in set(self._names)}
         furniture_name = np.array([not _FURNITURE_NAMES.isdisjoint(words[names]) for names in self._names], dtype=bool)
         content_name = np.array([not _CONTENT_NAMES.isdisjoint(words[names]) for names in self._names], dtype=bool)
         header_name = np.array(["header" in words[names] for names in self._names], dtype=bool)
@@ -91,6 +93,7 @@ class PageForest:
         of_elements = [
             furniture_name,
             furniture_name * (share > 0.9),
+            ~in_open,
             content_name & ~furniture_name,
             header_name,
             chars == 0,
