@@ -21,9 +21,9 @@ from pyspark.sql.types import BinaryType
 from equipoise.llm.arrays import binary_array, bounds_of, flat_bytes, list_array, row_blocks, stretches
 from equipoise.llm.frames import WorkerState, ids_and_texts
 from equipoise.llm.pair_index import MergeTable, PairIndex
-from equipoise.llm.pieces import TOKEN_ID, PieceCache, Pieces, TokenizerFile
+from equipoise.llm.pieces import TOKEN_ID, Encoded, IdCache, Pieces, TokenizerFile
 
-_INDEXED_BYTES = 8 << 20
+_INDEXED_BYTES = 4 << 20
 _EMITTED_TOKENS = 500_000
 
 # Byte-level vocabularies write these bytes as themselves, and the others as U+0100 and onwards.
@@ -94,7 +94,7 @@ class BytePairCodec:
         self._file, self._merges = file, MergeTable(vocabulary, merges)
         self._normalise = library.normalizer.normalize_str if library.normalizer is not None else str
         self._pre_tokenise = library.pre_tokenizer.pre_tokenize_str
-        self._cache = PieceCache(self._encode_pieces)
+        self._cache = IdCache(self._encode_pieces)
 
         # An added token is spelled as one extra letter after the alphabet, so it needs no merges.
         added = {token["content"]: token["id"] for token in config["added_tokens"]}
@@ -112,8 +112,8 @@ class BytePairCodec:
         self._spellings = pa.array(map(spellings.get, range(max(spellings) + 2)), pa.binary())
         self._is_known = self._spellings.is_valid().to_numpy(zero_copy_only=False)
 
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        return Pieces(texts, self._file).token_ids(self._cache)
+    def encode(self, texts: pa.Array) -> Encoded:
+        return self._cache.token_ids(Pieces(texts, self._file))
 
     def decode(self, ids: np.ndarray, bounds: np.ndarray) -> pa.Array:
         """Without a decoder in the file, the tokens joined by spaces; otherwise the text of their bytes."""
@@ -126,7 +126,7 @@ class BytePairCodec:
         except pa.ArrowInvalid:
             return pa.array([text.decode(errors="replace") for text in joined.to_pylist()], pa.string())
 
-    def _encode_pieces(self, pieces: list[str]) -> list[bytes]:
+    def _encode_pieces(self, pieces: list[str]) -> Encoded:
         words, word_counts = [], []
         for piece in pieces:
             for place, part in enumerate(self._added.split(piece)):
@@ -140,8 +140,7 @@ class BytePairCodec:
         symbols = self._inner_symbols[letters]
         symbols[bounds[1:] - 1] = self._final_symbols[letters[bounds[1:] - 1]]
         tokens, bounds = PairIndex(symbols, bounds, self._merges).merge_all()
-        data, edges = tokens.astype(TOKEN_ID).tobytes(), (TOKEN_ID.itemsize * bounds[[0, *word_counts]]).tolist()
-        return [data[start:end] for start, end in zip(edges, edges[1:])]
+        return tokens, bounds[[0, *word_counts]]
 
 
 def _shared_codec(rows: DataFrame, file: TokenizerFile) -> WorkerState[BytePairCodec]:
@@ -169,7 +168,7 @@ def _bytes_of(token: str) -> bytes:
     return bytes(map(_BYTE_OF.get, token)) if set(token) <= _BYTE_OF.keys() else token.encode()
 
 
-def _flat_ids(ids: pa.Array, packed: bool) -> tuple[np.ndarray, np.ndarray]:
+def _flat_ids(ids: pa.Array, packed: bool) -> Encoded:
     if not packed:
         return ids.flatten().fill_null(-1).to_numpy(), bounds_of(ids.value_lengths().to_numpy())
     data, bounds = flat_bytes(ids)

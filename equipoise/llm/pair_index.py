@@ -48,6 +48,7 @@ class PairIndex:
         self._symbols = np.append(symbols.astype(np.int64), _NONE)
         self._after, self._before = np.arange(1, len(symbols) + 2), np.arange(-1, len(symbols))
         self._after[bounds - 1] = self._before[bounds] = _NONE
+        self._merged_by = np.full(len(self._symbols), _NONE, dtype=np.int32)
         self._positions: dict[int, list[np.ndarray]] = {}
         self._active: list[int] = []
         self._enter(np.arange(len(symbols)))
@@ -73,7 +74,8 @@ class PairIndex:
         after[at] = after[absorbed]
         before[after[at]] = at
         # Where two merges are neighbours, the second one's left pair is the first one's right pair.
-        self._enter(np.unique(np.concatenate([before[at], at])))
+        self._merged_by[at] = rank
+        self._enter(np.concatenate([before[at][self._merged_by[before[at]] != rank], at]))
 
     def _without_overlaps(self, at: np.ndarray) -> np.ndarray:
         """In a run of one symbol, only every other pair from the left can merge."""

@@ -2,29 +2,33 @@
 
 A tokenizer never merges across its pre-tokens. Two of their boundaries can be seen in the bytes
 alone: where white space begins, and where sentence punctuation follows a letter. Most pieces between
-them are a single pre-token, and a corpus repeats them endlessly.
+them are a single pre-token, and a corpus repeats them endlessly. Caches know a piece by its 64-bit
+hash, so a new piece is mistaken for a cached one with a chance of about 1e-13.
 """
 
 from __future__ import annotations
 
+import itertools
 import os
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
 from pathlib import Path
-from typing import Generic, TypeVar
 
 import numpy as np
 import pyarrow as pa
 from tokenizers import Encoding, Tokenizer
 
-from equipoise.llm.arrays import flat_bytes, is_space
+from equipoise.llm.arrays import bounds_of, flat_bytes, is_space, ranges, span_hashes
+from equipoise.llm.hash_table import MISSING, HashTable
 
-Value = TypeVar("Value")
+# Token ids, and the bounds of each text in them.
+Encoded = tuple[np.ndarray, np.ndarray]
 
 TOKEN_ID = np.dtype("<u4")
 
-_CACHED_PIECES = 400_000
-_LONGEST_CACHED = 40
+# Together these keep a worker's cache near 100 MB.
+_CACHED_PIECES = 1_700_000
+_CACHED_IDS = 10_000_000
 _LIBRARY_BATCH = 2_000
 # The last byte but one of every white space character beyond ASCII.
 _IN_WIDE_SPACE = np.isin(np.arange(256), [0xC2, 0x9A, 0xA0, 0x80, 0x81])
@@ -65,49 +69,79 @@ def library_encodings(tokenizer: Tokenizer, texts: list[str]) -> Iterator[Encodi
         yield from tokenizer.encode_batch_fast(texts[start : start + _LIBRARY_BATCH], add_special_tokens=False)
 
 
+def library_ids(tokenizer: Tokenizer, texts: list[str]) -> Encoded:
+    encoded = [tuple(encoding.ids) for encoding in library_encodings(tokenizer, texts)]
+    ids = np.fromiter(itertools.chain.from_iterable(encoded), TOKEN_ID)
+    return ids, bounds_of(np.fromiter(map(len, encoded), np.int64))
+
+
 class Pieces:
-    """The pieces of a block of texts: piece `p` is `data[cuts[p]:cuts[p + 1]]`, and `bounds` divides them."""
+    """The `texts` and `hashes` of the pieces of a block of documents, and each document's `bounds` in them."""
 
-    def __init__(self, texts: pa.Array, file: TokenizerFile) -> None:
-        self.data, byte_bounds = flat_bytes(texts)
-        is_cut = np.zeros(len(self.data) + 1, dtype=bool)
+    def __init__(self, documents: pa.Array, file: TokenizerFile) -> None:
+        data, byte_bounds = flat_bytes(documents)
+        is_cut = np.zeros(len(data) + 1, dtype=bool)
         if file.can_be_cut:
-            is_cut[_safe_cuts(self.data)] = True
+            is_cut[_safe_cuts(data)] = True
         is_cut[byte_bounds] = True
-        self.cuts = np.flatnonzero(is_cut)
-        self.bounds = np.searchsorted(self.cuts, byte_bounds)
-        buffers = [None, pa.py_buffer(self.cuts), pa.py_buffer(self.data)]
-        self.texts = pa.Array.from_buffers(pa.large_string(), len(self.cuts) - 1, buffers)
-
-    def token_ids(self, cache: PieceCache[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts and their bounds, from a cache of each piece's ids as `TOKEN_ID` bytes."""
-        coded = self.texts.dictionary_encode()
-        ids_by_piece = pa.array(cache.lookup(coded.dictionary), pa.large_binary())
-        data, piece_bounds = flat_bytes(ids_by_piece.take(coded.indices))
-        return data.view(TOKEN_ID), piece_bounds[self.bounds] // TOKEN_ID.itemsize
+        cuts = np.flatnonzero(is_cut)
+        buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data)]
+        self.texts = pa.Array.from_buffers(pa.large_string(), len(cuts) - 1, buffers)
+        self.hashes = span_hashes(data, cuts[:-1], cuts[1:])
+        self.bounds = np.searchsorted(cuts, byte_bounds)
 
 
-class PieceCache(Generic[Value]):
-    """Remembers values for short pieces in two generations: what one generation doesn't use is forgotten."""
+class PieceCache:
+    """Remembers the number that `compute` gives each piece, and starts afresh when it has grown too large."""
 
-    def __init__(self, compute: Callable[[list[str]], list[Value]], capacity: int = _CACHED_PIECES) -> None:
+    def __init__(self, compute: Callable[[list[str]], np.ndarray], capacity: int = _CACHED_PIECES) -> None:
         self._compute, self._capacity = compute, capacity
-        self._young: dict[str, Value] = {}
-        self._old: dict[str, Value] = {}
-
-    def lookup(self, distinct_pieces: pa.Array) -> list[Value]:
-        pieces = distinct_pieces.to_numpy(zero_copy_only=False).tolist()
-        values = list(map(self._young.get, pieces))
-        absent = [index for index, value in enumerate(values) if value is None]
-        for index in absent:
-            values[index] = self._old.pop(pieces[index], None)
-        unknown = [index for index in absent if values[index] is None]
-        for index, value in zip(unknown, self._compute([pieces[index] for index in unknown])):
-            values[index] = value
-        self._young.update((pieces[index], values[index]) for index in absent if len(pieces[index]) <= _LONGEST_CACHED)
-        if len(self._young) > self._capacity:
-            self._old, self._young = self._young, {}
-        return values
+        self._clear()
+
+    def lookup(self, pieces: Pieces, chosen: np.ndarray | None = None) -> np.ndarray:
+        """The numbers of all pieces, or of the chosen ones. Each distinct new piece is computed once."""
+        if self._is_full():
+            self._clear()
+        hashes = pieces.hashes if chosen is None else pieces.hashes[chosen]
+        numbers = self._table.lookup(hashes)
+        missed = np.flatnonzero(numbers == MISSING)
+        new, firsts, which = np.unique(hashes[missed], return_index=True, return_inverse=True)
+        examples = pieces.texts.take(missed[firsts] if chosen is None else chosen[missed[firsts]])
+        computed = self._compute(examples.to_numpy(zero_copy_only=False).tolist())
+        self._table.insert(new, computed)
+        numbers[missed] = computed[which]
+        return numbers
+
+    def _is_full(self) -> bool:
+        return self._table.size > self._capacity
+
+    def _clear(self) -> None:
+        self._table = HashTable.empty()
+
+
+class IdCache(PieceCache):
+    """Keeps the token ids of all known pieces in one array. A piece's number holds its start and count."""
+
+    def __init__(self, encode: Callable[[list[str]], Encoded], capacity: int = _CACHED_PIECES) -> None:
+        super().__init__(self._store, capacity)
+        self._encode = encode
+
+    def token_ids(self, pieces: Pieces) -> Encoded:
+        numbers = self.lookup(pieces)
+        counts = numbers & 0xFFFFFFFF
+        return self._ids[ranges(numbers >> 32, counts)], bounds_of(counts)[pieces.bounds]
+
+    def _store(self, texts: list[str]) -> np.ndarray:
+        ids, bounds = self._encode(texts)
+        starts, self._ids = len(self._ids) + bounds[:-1], np.append(self._ids, ids.astype(TOKEN_ID))
+        return starts << 32 | np.diff(bounds)
+
+    def _is_full(self) -> bool:
+        return super()._is_full() or len(self._ids) > _CACHED_IDS
+
+    def _clear(self) -> None:
+        super()._clear()
+        self._ids = np.zeros(0, dtype=TOKEN_ID)
 
 
 def _safe_cuts(data: np.ndarray) -> np.ndarray:

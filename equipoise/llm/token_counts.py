@@ -8,87 +8,57 @@ to the second tier, each worker's own cache, and only what that misses is encode
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from equipoise.llm.arrays import row_blocks, span_hashes, sums
+from equipoise.llm.arrays import row_blocks, sums
 from equipoise.llm.frames import WorkerState, ids_and_texts
+from equipoise.llm.hash_table import MISSING, HashTable
 from equipoise.llm.pieces import PieceCache, Pieces, TokenizerFile, library_encodings
 
-_BLOCK_BYTES = 2 << 20
 _LONGEST_LISTED = 40
+_LISTED_LENGTH = np.int8
 
 
-class LengthTable(NamedTuple):
-    """Token counts by the 64-bit hash of a piece, with linear probing. It takes nine bytes a slot."""
-
-    keys: np.ndarray
-    lengths: np.ndarray
-
-    @classmethod
-    def of(cls, hashes: np.ndarray, lengths: np.ndarray) -> LengthTable:
-        slots = 2 << len(hashes).bit_length()
-        table = cls(np.zeros(slots, dtype=np.uint64), np.full(slots, -1, dtype=np.int8))
-        waiting = np.flatnonzero(lengths <= np.iinfo(np.int8).max)
-        at = table._home(hashes[waiting])
-        while waiting.size:
-            free = table.lengths[at] < 0
-            table.keys[at[free]] = hashes[waiting[free]]
-            placed = table.keys[at] == hashes[waiting]
-            table.lengths[at[placed]] = lengths[waiting[placed]]
-            waiting, at = waiting[~placed], (at[~placed] + 1) % slots
-        return table
-
-    def lookup(self, hashes: np.ndarray) -> np.ndarray:
-        """The length for each hash, or -1."""
-        at = self._home(hashes)
-        waiting = np.flatnonzero(self.keys[at] != hashes)
-        while waiting.size:
-            waiting = waiting[self.lengths[at[waiting]] >= 0]
-            at[waiting] = (at[waiting] + 1) % len(self.keys)
-            waiting = waiting[self.keys[at[waiting]] != hashes[waiting]]
-        return self.lengths[at].astype(np.int64)
-
-    def _home(self, hashes: np.ndarray) -> np.ndarray:
-        return (hashes & np.uint64(len(self.keys) - 1)).astype(np.int64)
-
-
-def frequent_lengths(docs: DataFrame, file: TokenizerFile, capacity: int = 250_000) -> LengthTable:
-    """A table of at most `capacity` frequent pieces. It only saves time; counts don't depend on it.
+def frequent_lengths(docs: DataFrame, file: TokenizerFile, capacity: int = 250_000) -> HashTable:
+    """The lengths of at most `capacity` frequent pieces. This only saves time; counts don't depend on it.
 
     The partitions divide the hash values among themselves, and each reports the most frequent of
     its pieces in its own share. So no counts have to meet, and the reports are bounded together.
     """
     texts = ids_and_texts(docs).select("text")
     partitions = max(texts.rdd.getNumPartitions(), 1)
-    counter = _shared_counter(docs, file, LengthTable.of(np.zeros(0, np.uint64), np.zeros(0, np.int64)))
+    table = HashTable.empty(_LISTED_LENGTH)
+    counter = _shared_counter(docs, file, table)
 
     def report(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         share = TaskContext.get().partitionId() % partitions
         quota = len(range(share, capacity, partitions))
         tally = pa.table({"piece": pa.array([], pa.large_string()), "count": pa.array([], pa.int64())})
-        for block in row_blocks(batches, block_bytes=_BLOCK_BYTES):
-            pieces, hashes = counter.get().cut(block["text"])
-            own = (hashes >> np.uint64(32)) * np.uint64(partitions) >> np.uint64(32) == share
-            seen = pieces.texts.filter(own & (np.diff(pieces.cuts) <= _LONGEST_LISTED)).value_counts().flatten()
+        for block in row_blocks(batches):
+            pieces = counter.get().cut(block["text"])
+            own = pieces.texts.filter((pieces.hashes >> np.uint64(32)) * np.uint64(partitions) >> np.uint64(32) == share)
+            seen = own.filter(pc.less_equal(pc.binary_length(own), _LONGEST_LISTED)).value_counts().flatten()
             both = pa.concat_tables([tally, pa.table(seen, names=tally.column_names)])
             totals = both.group_by("piece", use_threads=False).aggregate([("count", "sum")])
             tally = pa.table({"piece": totals["piece"], "count": totals["count_sum"]})
-            tally = tally.sort_by([("count", "descending")])[: 4 * quota]
-        pieces, hashes = counter.get().cut(tally["piece"][:quota].combine_chunks())
-        yield pa.record_batch({"hash": hashes.view(np.int64), "length": counter.get().second_tier(pieces.texts)})
+            tally = tally.sort_by([("count", "descending")])[: 2 * quota]
+        best = counter.get().cut(tally["piece"][:quota].combine_chunks())
+        yield pa.record_batch({"hash": best.hashes.view(np.int64), "length": counter.get().second_tier.lookup(best)})
 
-    listed = texts.mapInArrow(report, "hash long, length long").toArrow()
-    return LengthTable.of(listed["hash"].to_numpy().view(np.uint64), listed["length"].to_numpy())
+    reports = texts.mapInArrow(report, "hash long, length long")
+    listed = reports.where(F.col("length") <= np.iinfo(_LISTED_LENGTH).max).toArrow()
+    table.insert(listed["hash"].to_numpy().view(np.uint64), listed["length"].to_numpy())
+    return table
 
 
 def count_tokens(
-    docs: DataFrame, file: TokenizerFile, limit: int = 2048, table: LengthTable | None = None
+    docs: DataFrame, file: TokenizerFile, limit: int = 2048, table: HashTable | None = None
 ) -> DataFrame:
     """Per row: `doc_id`, `n_bytes` in UTF-8, `n_tokens` without added special tokens, and `over_limit`.
 
@@ -108,27 +78,22 @@ def count_tokens(
 
 
 class _Counter:
-    def __init__(self, file: TokenizerFile, table: LengthTable) -> None:
+    def __init__(self, file: TokenizerFile, table: HashTable) -> None:
         library = file.load()
-        self._file, self._table = file, table
-        self._cache = PieceCache(lambda pieces: list(map(len, library_encodings(library, pieces))))
+        self._file, self.first_tier = file, table
+        self.second_tier = PieceCache(lambda texts: np.fromiter(map(len, library_encodings(library, texts)), np.int64))
 
-    def cut(self, texts: pa.Array) -> tuple[Pieces, np.ndarray]:
-        pieces = Pieces(texts, self._file)
-        return pieces, span_hashes(pieces.data, pieces.cuts[:-1], pieces.cuts[1:])
+    def cut(self, texts: pa.Array) -> Pieces:
+        return Pieces(texts, self._file)
 
     def count(self, texts: pa.Array) -> np.ndarray:
-        pieces, hashes = self.cut(texts)
-        lengths = self._table.lookup(hashes)
-        missed = np.flatnonzero(lengths < 0)
-        lengths[missed] = self.second_tier(pieces.texts.take(missed))
+        pieces = self.cut(texts)
+        lengths = self.first_tier.lookup(pieces.hashes)
+        missed = np.flatnonzero(lengths == MISSING)
+        lengths[missed] = self.second_tier.lookup(pieces, missed)
         return sums(lengths, pieces.bounds)
 
-    def second_tier(self, pieces: pa.Array) -> np.ndarray:
-        coded = pieces.dictionary_encode()
-        return np.array(self._cache.lookup(coded.dictionary), dtype=np.int64)[coded.indices.to_numpy()]
-
 
-def _shared_counter(docs: DataFrame, file: TokenizerFile, table: LengthTable) -> WorkerState[_Counter]:
-    plain = (vars(file), tuple(table))
-    return WorkerState(docs.sparkSession, plain, lambda data: _Counter(TokenizerFile(**data[0]), LengthTable(*data[1])))
+def _shared_counter(docs: DataFrame, file: TokenizerFile, table: HashTable) -> WorkerState[_Counter]:
+    plain = (vars(file), table.keys, table.values)
+    return WorkerState(docs.sparkSession, plain, lambda data: _Counter(TokenizerFile(**data[0]), HashTable(*data[1:])))

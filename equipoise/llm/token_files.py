@@ -10,6 +10,7 @@ from __future__ import annotations
 import itertools
 import uuid
 from collections.abc import Iterable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -18,17 +19,16 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from equipoise.llm.arrays import bounds_of, row_blocks, stretches
+from equipoise.llm.arrays import BLOCK_BYTES, row_blocks, stretches
 from equipoise.llm.bpe import ids_array, ids_type
 from equipoise.llm.frames import WorkerState, ids_and_texts
-from equipoise.llm.pieces import TOKEN_ID, PieceCache, Pieces, TokenizerFile, library_encodings
+from equipoise.llm.pieces import Encoded, IdCache, Pieces, TokenizerFile, library_ids
 from equipoise.llm.token_shards import ShardReader, ShardWriter
 from equipoise.plans.ordered import Running, running
 from equipoise.plans.staging import materialize
 from equipoise.session import shuffle_partitions
 from equipoise.sources.files import Folder
 
-_BLOCK_BYTES = 4 << 20
 _READ_DOCS = 10_000
 _READ_TOKENS = 1_000_000
 
@@ -53,7 +53,7 @@ def write_token_files(
 
     def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files, path = FileSystem.from_uri(uri)
-        blocks = row_blocks(batches, block_bytes=min(_BLOCK_BYTES, shard_tokens))
+        blocks = row_blocks(batches, block_bytes=min(BLOCK_BYTES, shard_tokens))
         for number, first in enumerate(blocks):
             name = f"shard-{TaskContext.get().partitionId():08}-{number:06}-{uuid.uuid4().hex}.bin"
             files.create_dir(path)
@@ -98,19 +98,13 @@ class _LibraryEncoder:
     """Encodes with the `tokenizers` library, once per piece that its worker doesn't remember."""
 
     def __init__(self, file: TokenizerFile, end_id: int) -> None:
-        self._file, self._library, self._end_id = file, file.load(), end_id
-        self._cache = PieceCache(self._encode_pieces)
+        self._file, self._end_id = file, end_id
+        self._cache = IdCache(partial(library_ids, file.load()))
 
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        ids, bounds = Pieces(texts, self._file).token_ids(self._cache)
+    def encode(self, texts: pa.Array) -> Encoded:
+        ids, bounds = self._cache.token_ids(Pieces(texts, self._file))
         return np.insert(ids, bounds[1:], self._end_id), bounds + np.arange(len(bounds))
 
-    def _encode_pieces(self, pieces: list[str]) -> list[bytes]:
-        encoded = [encoding.ids for encoding in library_encodings(self._library, pieces)]
-        data = np.fromiter(itertools.chain.from_iterable(encoded), TOKEN_ID).tobytes()
-        edges = (TOKEN_ID.itemsize * bounds_of(np.fromiter(map(len, encoded), np.int64))).tolist()
-        return [data[start:end] for start, end in zip(edges, edges[1:])]
-
 
 def _documents(shard: ShardReader, start: int, packed: bool) -> Iterator[pa.RecordBatch]:
     for first in range(0, len(shard), _READ_DOCS):

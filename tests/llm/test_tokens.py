@@ -8,12 +8,14 @@ import pytest
 from hypothesis import example, given
 from hypothesis import strategies as st
 
+from equipoise.llm.arrays import flat_bytes
 from equipoise.llm.bpe import BytePairCodec, decode_documents, encode_documents
 from equipoise.llm.elias_fano import EliasFano
+from equipoise.llm.hash_table import HashTable
 from equipoise.llm.pair_index import MergeTable, PairIndex
-from equipoise.llm.pieces import PieceCache, TokenizerFile
+from equipoise.llm.pieces import IdCache, Pieces, TokenizerFile
 from equipoise.llm.queries import BYTE_TOKENIZER, WORD_TOKENIZER
-from equipoise.llm.token_counts import LengthTable, count_tokens, frequent_lengths
+from equipoise.llm.token_counts import count_tokens, frequent_lengths
 from equipoise.llm.token_files import read_token_files, write_token_files
 from equipoise.llm.token_shards import ShardReader
 from tests.llm.made_up import ODD_ROWS, documents, prose
@@ -87,17 +89,20 @@ def test_a_tokenizer_that_looks_across_cuts_gets_whole_texts(tmp_path):
         BytePairCodec(TokenizerFile(json.dumps(config | {"pre_tokenizer": None})))
 
 
-def test_the_cache_forgets_only_what_a_generation_did_not_use():
+def test_the_cache_encodes_a_piece_once_until_it_is_full():
     computed = []
-    cached = PieceCache(lambda pieces: computed.extend(pieces) or list(map(len, pieces)), capacity=1)
-    for pieces in (["a", "bb"], ["a", "ccc"], ["a", "bb"]):
-        assert cached.lookup(pa.array(pieces)) == list(map(len, pieces))
-    assert computed == ["a", "bb", "ccc", "bb"]
+    cached = IdCache(lambda texts: computed.append(sorted(texts)) or flat_bytes(pa.array(texts, "string")), capacity=2)
+    for text in (" a bb a", " bb", " a ccc", " a"):
+        ids, _ = cached.token_ids(Pieces(pa.array([text]), tokenizer(BYTE_TOKENIZER)))
+        assert bytes(ids.tolist()) == text.encode()
+    assert computed == [[" a", " bb"], [], [" ccc"], [" a"]]
 
 
 @given(st.dictionaries(st.integers(0, 63).map(lambda key: key << 58 | key % 3), st.integers(0, 127)))
-def test_the_length_table_is_a_map_despite_collisions(lengths):
-    table = LengthTable.of(np.array(list(lengths), np.uint64), np.array(list(lengths.values()), np.int64))
+def test_the_hash_table_is_a_map_despite_collisions(lengths):
+    table = HashTable.empty(np.int8)
+    for half in (slice(0, None, 2), slice(1, None, 2)):
+        table.insert(np.array(list(lengths), np.uint64)[half], np.array(list(lengths.values()), np.int64)[half])
     keys = [key << 58 | key % 3 for key in range(64)]
     assert table.lookup(np.array(keys, np.uint64)).tolist() == [lengths.get(key, -1) for key in keys]
 
@@ -106,7 +111,7 @@ def test_the_length_table_is_a_map_despite_collisions(lengths):
 def test_counts_equal_the_library_whichever_tier_answers(spark, name, capacity):
     docs = documents(spark, rows())
     table = frequent_lengths(docs, tokenizer(name), capacity)
-    assert 0 < (table.lengths >= 0).sum() <= capacity
+    assert 0 < table.size <= capacity
     counts = [(doc_id, len((text or "").encode()), len(library_ids(name, text))) for doc_id, text in rows()]
     assert_same_rows(count_tokens(docs, tokenizer(name), 3, table), [(*row, row[2] > 3) for row in counts])
 
