@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import copy
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -22,6 +23,7 @@ _SAMPLED_PER_PART = 30
 # A result row is streamed and never held, so a tile may emit this many times what a task may hold.
 _EMITTED_PER_HELD = 32
 _FIELD_BYTES = 8
+_MOST_STREAM_PARTS = 32
 
 
 class Lookup:
@@ -40,6 +42,18 @@ class Lookup:
         self.is_small = self.metrics["size"] <= broadcast_bytes(table.sparkSession)
         self._rows_per_key = rows_per_key
 
+    def where(self, condition: Column) -> Lookup:
+        """Some of the stored rows, under the measurements of all."""
+        part = copy.copy(self)
+        part.table = self.table.where(condition)
+        return part
+
+    def select(self, *columns: Column | str) -> Lookup:
+        """Some of the stored values, under the measurements of all."""
+        part = copy.copy(self)
+        part.table, part._rows_per_key = self.table.select(*columns), None
+        return part
+
     def attach(
         self, rows: DataFrame, on: Sequence[str], how: str = "inner", columns: Sequence[str] | None = None
     ) -> DataFrame:
@@ -47,14 +61,19 @@ class Lookup:
         table = self.table if columns is None else self.table.select(*on, *columns)
         if self.is_small:
             return rows.join(F.broadcast(table), list(on), how)
-        if not rows.isStreaming:
+        if rows.isStreaming:
+            # A stream's hot keys can't be known beforehand, so every key is divided.
+            parts = F.lit(min(shuffle_partitions(rows.sparkSession), _MOST_STREAM_PARTS))
+            planned = [side.withColumn("_parts", parts) for side in (rows, table)]
+        else:
             key = _key_hash(on, rows, table)
-            hot, parts = _hot_keys(rows if self._rows_per_key is None else self.table, key, self._rows_per_key)
-            if parts:
-                divided = _with_plan(rows, hot, key).select(*rows.columns, _part(rows, "_parts").alias("_salt"))
-                copied = _with_plan(table, hot, key).select(*table.columns, _each_part("_parts").alias("_salt"))
-                return divided.join(copied.hint("merge"), [*on, "_salt"], how).drop("_salt")
-        return rows.join(table.hint("merge"), list(on), how)
+            hot, pieces = _hot_keys(rows if self._rows_per_key is None else self.table, key, self._rows_per_key)
+            if not pieces:
+                return rows.join(table.hint("merge"), list(on), how)
+            planned = [_with_plan(side, hot, key) for side in (rows, table)]
+        divided = planned[0].select(*rows.columns, _part(rows, "_parts").alias("_salt"))
+        copied = planned[1].select(*table.columns, _each_part("_parts").alias("_salt"))
+        return divided.join(copied.hint("merge"), [*on, "_salt"], how).drop("_salt")
 
 
 def with_group_aggregates(rows: DataFrame, by: Sequence[str], **aggregates: Column) -> DataFrame:

@@ -19,7 +19,7 @@ from equipoise.matching.fallback import fallback_sets
 from equipoise.plans.joins import Lookup
 from equipoise.plans.ordered import first_rows
 from equipoise.plans.staging import materialize
-from equipoise.session import settings
+from equipoise.session import settings, shuffle_partitions
 from equipoise.sources.day_table import DayTable
 from equipoise.streaming.running import start
 from equipoise.study import DAY, STANDARD_RULE, STUDY, CohortSpec, MatchRule
@@ -42,7 +42,8 @@ def count_arriving_days(
     """Keep each day's arm counts and `branch` current in the `DayTable` at `folder`.
 
     To recognise copies, the stream remembers every row's identity, on disk unless the session says
-    otherwise. The first start fixes the number of `state_partitions`, by default one per core.
+    otherwise. The first start fixes the number of `state_partitions`, by default that of the
+    session's shuffle partitions.
     """
     spark = rows.sparkSession
     table = DayTable(spark, folder, spec.day_key)
@@ -50,7 +51,7 @@ def count_arriving_days(
     counts = day_counts(distinct_subjects(arrivals, [], spec), spec).withColumn("branch", branch())
     writer = counts.writeStream.outputMode("update").foreachBatch(lambda batch, _: table.replace(batch))
     state = {key: spark.conf.get(key, value) for key, value in _STATE_ON_DISK.items()}
-    state["spark.sql.shuffle.partitions"] = state_partitions or spark.sparkContext.defaultParallelism
+    state["spark.sql.shuffle.partitions"] = state_partitions or shuffle_partitions(spark)
     with settings(spark, state):
         return start(writer, f"{folder}/progress", every)
 
