@@ -52,9 +52,10 @@ def prepare_cohort(
 def store_split(
     spark: SparkSession, source: DataFrame | str, target: str, seed: int = DEFAULT_SEED, key: str = "row_id"
 ) -> DataFrame:
-    """Store which rows are for training and which for testing, and log both counts."""
+    """Store which rows are for training and which for testing. Side output: their `_counts`."""
     stored = replace_table(assign_split(as_rows(spark, source).select(key, "vax"), key, seed), target)
-    log.info("%s: %d training and %d test rows", target, *split_counts(stored).first())
+    counts = replace_table(split_counts(stored), f"{target}_counts")
+    log.info("%s: %d training and %d test rows", target, *counts.first())
     return stored
 
 

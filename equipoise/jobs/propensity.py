@@ -12,6 +12,7 @@ from equipoise.models.binomial import FittedModels, fit_models
 from equipoise.models.design import RIDGE, ModelSpec, propensity_model
 from equipoise.models.reports import fit_summary
 from equipoise.plans.staging import stage
+from equipoise.sources.catalog import replace_table
 from equipoise.study import STUDY, CohortSpec
 
 RIDGE_PROPENSITY = replace(RIDGE, by=STUDY.cohort)
@@ -23,19 +24,27 @@ def stage_subjects(rows: DataFrame, spec: CohortSpec = STUDY) -> DataFrame:
 
 
 def fit_propensity(
-    subjects: DataFrame, spec: CohortSpec = STUDY, model: ModelSpec | None = None, with_covariance: bool = False
+    subjects: DataFrame, spec: CohortSpec = STUDY, model: ModelSpec | None = None, **tests: bool
 ) -> FittedModels:
-    """Fit the probability of treatment on distinct rows. Each fit's convergence is logged."""
+    """Fit the probability of treatment on distinct rows, with the `tests` that `fit_models` offers."""
     treated = F.when(spec.has_arm, spec.is_treated)
-    return fit_models(subjects, model or propensity_model(spec), treated, with_covariance)
+    return fit_models(subjects, model or propensity_model(spec), treated, **tests)
 
 
 def with_propensity(subjects: DataFrame, models: FittedModels, spec: CohortSpec = STUDY) -> DataFrame:
-    """Add the score, which is null for rows that have no arm or lack a covariate."""
+    """Add the score, which is null without an arm, a covariate or a converged fit."""
     scored = models.transform(subjects, spec.score)
     return scored.withColumn(spec.score, F.when(spec.has_arm, F.col(spec.score)))
 
 
+def score_cohorts(rows: DataFrame, report: str, spec: CohortSpec = STUDY) -> DataFrame:
+    """The distinct rows with their scores. The table `report` gets each cohort's fit and convergence."""
+    subjects = stage_subjects(rows, spec)
+    models = fit_propensity(subjects, spec)
+    replace_table(fit_summary(models), report)
+    return with_propensity(subjects, models, spec)
+
+
 def fit_statistics(rows: DataFrame, spec: CohortSpec = STUDY) -> DataFrame:
     """For each cohort with usable rows in both arms, how its model fits and converged."""
     rows = rows.select(*spec.columns)

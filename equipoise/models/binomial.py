@@ -8,36 +8,36 @@ those sums, whose size is checked, are collected. The rows are never shuffled.
 
 from __future__ import annotations
 
+import itertools
 import json
 import logging
 import math
 from collections import defaultdict
-from collections.abc import Callable, Iterable, Iterator, Sequence
-from dataclasses import dataclass
-from functools import partial
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from dataclasses import dataclass, replace
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from equipoise.models.design import INTERCEPT, ModelSpec
-from equipoise.models.likelihood import Sums, add_sums, pack_blocks, sum_blocks
-from equipoise.models.newton import Fit
-from equipoise.models.scoring import MODEL, coefficient_type, features, probability
-from equipoise.plans.joins import Lookup
+from equipoise.models.likelihood import Sums, Trial, add_sums, pack_blocks, sum_blocks
+from equipoise.models.newton import Fit, Passes
+from equipoise.models.scoring import MODEL, MOST_MAPPED_CATEGORIES, TERM_FIELDS, Modelled, StoredModels, model_type
+from equipoise.models.separation import set_aside
 from equipoise.plans.staging import materialize_with
 
 log = logging.getLogger(__name__)
 
-MAX_PASSES = 200
-# A model's information matrix has the square of its terms as entries. Spark ML stops here as well.
-MAX_TERMS = 4096
-MAX_TERMS_OF_ALL_MODELS = 1_000_000
-# How many doubles may be collected from one pass.
+# These sizes choose between plans with the same result.
 _COLLECTED_DOUBLES = 1 << 24
+_COLLECTED_TERMS = 200_000
+_LISTED_SEPARATED_TERMS = 1000
+_LITERAL_MODELS = 16
 _BLOCK_SCHEMA = """
     _terms array<struct<covariate: string, category: string, rows: bigint, events: bigint,
                         total: double, median: double>>,
@@ -45,36 +45,56 @@ _BLOCK_SCHEMA = """
 """
 
 
-class ModelTooLarge(ValueError):
-    """There are too many categories to estimate a coefficient for each."""
+class NotConverged(ArithmeticError):
+    """A fit stalled short of its optimum, for instance on numbers whose squares overflow."""
 
 
 @dataclass(frozen=True)
 class FittedModels:
-    """The fits of all groups: categories and coefficients as one unit that can score any rows."""
+    """The fits of all groups: categories and coefficients as one unit that can score any rows.
+
+    A fit that did not converge scores nothing. `separated` holds the categories that were set
+    aside without being listed in a fit, if there are any.
+    """
 
     spark: SparkSession
     spec: ModelSpec
     key_schema: StructType
     fits: Sequence[Fit]
+    separated: DataFrame | None = None
+
+    def require_convergence(self) -> FittedModels:
+        if stalled := [fit.key for fit in self.fits if not fit.converged]:
+            raise NotConverged(f"the {self.spec.link} fit did not converge for {stalled}")
+        return self
+
+    def attach(self, rows: DataFrame) -> Modelled:
+        """Give each row the terms of its group's model. A few small models become part of the plan."""
+        is_small = len(self.fits) <= _LITERAL_MODELS and all(len(f.terms) <= MOST_MAPPED_CATEGORIES for f in self.fits)
+        if self.separated is not None or not is_small:
+            return StoredModels(self.coefficients(), self.spec).attach(rows)
+        kind, converged = model_type(self.spec), [fit for fit in self.fits if fit.converged]
+        choices = (F.when(self.is_group_of(fit), F.from_json(F.lit(_as_json(fit)), kind)) for fit in converged)
+        return Modelled(rows.withColumn(MODEL, F.coalesce(*choices, F.lit(None).cast(kind))), self.spec)
+
+    def is_group_of(self, fit: Fit) -> Column:
+        equal = (F.col(name).eqNullSafe(value) for name, value in zip(self.spec.by, fit.key))
+        return reduce(lambda both, one: both & one, equal, F.lit(True))
 
     def transform(self, rows: DataFrame, score: str = "pscore") -> DataFrame:
         """Add the event's probability; null for an unknown group or category or a missing value."""
-        modelled = self._with_term_values(rows, lambda fit: fit.estimates)
-        scored = modelled.withColumn(score, probability(self.spec, self.spec.numbers(rows)))
-        return scored.select(*dict.fromkeys([*rows.columns, score]))
+        modelled = self.attach(rows)
+        return modelled.rows.withColumn(score, modelled.probability()).select(*dict.fromkeys([*rows.columns, score]))
 
     def with_features(self, rows: DataFrame) -> DataFrame:
-        """Add `features`, a sparse vector of the indicator blocks followed by the numbers."""
-        modelled = self._with_term_values(rows, _feature_positions)
-        return modelled.select(*rows.columns, features(self.spec, self.spec.numbers(rows)).alias("features"))
+        """Add `features`, a Spark ML vector of the indicator blocks followed by the numbers."""
+        modelled = self.attach(rows)
+        return modelled.rows.select(*rows.columns, modelled.features().alias("features"))
 
     def coefficients(self) -> DataFrame:
-        """The models as a table, from which `StoredModels` scores rows just as `transform` does."""
-        return self.table(
-            "covariate string, category string, estimate double",
-            lambda fit: [(*term, estimate) for term, estimate in zip(fit.terms, fit.estimates.tolist())],
-        )
+        """The models as a table, from which `StoredModels` scores and encodes rows just as this does."""
+        columns = "covariate string, category string, " + ", ".join(map(" ".join, TERM_FIELDS.items()))
+        return self.with_separated(self.table(columns, _term_rows), estimate=0.0)
 
     def table(self, columns: str, rows_of: Callable[[Fit], Iterable[tuple]]) -> DataFrame:
         """A report with the group's key and then `columns`, for the rows that each fit gives."""
@@ -82,45 +102,31 @@ class FittedModels:
         records = [dict(zip(schema.names, fit.key + row)) for fit in self.fits for row in rows_of(fit)]
         return self.spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
-    def _with_term_values(self, rows: DataFrame, values: Callable[[Fit], np.ndarray]) -> DataFrame:
-        """Give each row one value per term of its group's model."""
-        model_type = coefficient_type(self.spec)
-        if not self.spec.by:
-            text = "".join(_as_json(fit, values(fit)) for fit in self.fits)
-            return rows.withColumn(MODEL, F.from_json(F.lit(text), model_type))
-        models = self.table(f"{MODEL} string", lambda fit: [(_as_json(fit, values(fit)),)])
-        models = Lookup(models.withColumn(MODEL, F.from_json(MODEL, model_type)))
-        return models.attach(rows, self.spec.by, "left")
-
-
-def fit_models(rows: DataFrame, spec: ModelSpec, event: Column, with_covariance: bool = False) -> FittedModels:
-    """Model the probability of `event` on the rows where it and all covariates are known."""
-    key_schema = rows.select(*spec.by).schema.toNullable()
-    blocks = _Blocks(rows, spec, event, key_schema)
-    fits = blocks.new_fits()
-    for _ in range(MAX_PASSES):
-        unfinished = [fit for fit in fits if not fit.converged]
-        if not unfinished:
-            break
-        for fit, sums in blocks.evaluate(unfinished):
-            fit.advance(sums)
-    if with_covariance:
-        for fit, sums in blocks.evaluate(fits, expected=True):
-            fit.take_covariance(sums)
-    for fit in fits:
-        log.log(
-            logging.INFO if fit.converged else logging.WARNING,
-            "%s fit %s: converged=%s after %d iterations, %d rows of which %d set aside",
-            *(spec.link, fit.key, fit.converged, fit.iterations, fit.rows, fit.rows_set_aside),
-        )
-    return FittedModels(rows.sparkSession, spec, key_schema, fits)
+    def with_separated(self, report: DataFrame, **values: object) -> DataFrame:
+        """Complete a report on the terms by the `separated` ones, which get these values."""
+        if self.separated is None:
+            return report
+        unlisted = self.separated.withColumns({name: F.lit(value) for name, value in values.items()})
+        return report.unionByName(unlisted, allowMissingColumns=True).select(*report.columns)
+
+
+def fit_models(
+    rows: DataFrame, spec: ModelSpec, event: Column, with_covariance: bool = False, with_global_tests: bool = False
+) -> FittedModels:
+    """Model the probability of `event` on the rows where it and all covariates are known.
 
+    The tests of terms need `with_covariance`, which takes one more pass. Those of the whole model
+    take two, and list even the separated categories in their fit.
+    """
+    training = TrainingRows(rows, spec, event, list_separated=with_global_tests)
+    return training.fit(spec.penalty, [Fit.test_terms] * with_covariance + [Fit.test_whole_model] * with_global_tests)
 
-class _Blocks:
-    """The training rows, packed and stored once so that each pass reads a few bytes per row."""
 
-    def __init__(self, rows: DataFrame, spec: ModelSpec, event: Column, key_schema: StructType) -> None:
-        self.spec = spec
+class TrainingRows:
+    """Rows that are packed and stored once, so that each pass of any fit reads a few bytes per row."""
+
+    def __init__(self, rows: DataFrame, spec: ModelSpec, event: Column, list_separated: bool = False) -> None:
+        self.spec, self._key_schema = spec, rows.select(*spec.by).schema.toNullable()
         usable = rows.where(event.isNotNull() & ~spec.lacks_covariate(rows)).select(
             *spec.by,
             event.alias("_event"),
@@ -128,7 +134,43 @@ class _Blocks:
             *(number.alias(name) for name, number in spec.numbers(rows).items()),
             *(F.col(name).cast("string").alias(name) for name in spec.categorical),
         )
-        schema = StructType([*key_schema, *StructType.fromDDL(_BLOCK_SCHEMA)])
+        terms = self._pack(usable)
+        listed = terms.take(_COLLECTED_TERMS + 1)
+        one_sided = sum(term.events in (0, term.rows) for term in listed)
+        self._separated, self._unlisted = None, {}
+        if not (spec.penalty or list_separated) and spec.categorical:
+            if one_sided > _LISTED_SEPARATED_TERMS or len(listed) > _COLLECTED_TERMS:
+                remaining, self._separated = set_aside(usable, spec, "_event")
+                counts = self._separated.groupBy(*spec.by).count().toLocalIterator()
+                self._unlisted = {tuple(key): count for *key, count in counts}
+                terms = terms.where(F.isnull("category")).union(self._pack(remaining).where(F.isnotnull("category")))
+                listed = terms.take(_COLLECTED_TERMS + 1)
+        self._groups: dict[tuple, list[Row]] = defaultdict(list)
+        for term in listed if len(listed) <= _COLLECTED_TERMS else terms.toLocalIterator():
+            self._groups[tuple(term[: len(spec.by)])].append(term)
+
+    def fit(self, penalty: float, tests: Sequence[Callable[[Fit], Passes[None]]] = ()) -> FittedModels:
+        """Fit every group. Rows that were packed for a penalised model serve for any penalty."""
+
+        def passes(fit: Fit) -> Passes[None]:
+            yield from fit.search()
+            for test in tests if fit.converged else ():
+                yield from test(fit)
+
+        spec = replace(self.spec, penalty=penalty)
+        fits = [Fit(spec, key, terms, self._unlisted.get(key, 0)) for key, terms in self._groups.items()]
+        self._run({fit.key: passes(fit) for fit in fits})
+        for fit in fits:
+            log.log(
+                logging.INFO if fit.converged else logging.WARNING,
+                "%s fit %s: converged=%s after %d iterations, %d rows of which %d set aside",
+                *(spec.link, fit.key, fit.converged, fit.iterations, fit.rows, fit.rows_set_aside),
+            )
+        return FittedModels(self._blocks.sparkSession, spec, self._key_schema, fits, self._separated)
+
+    def _pack(self, usable: DataFrame) -> DataFrame:
+        """Store these rows as the blocks, and return the terms that occur in each group."""
+        spec, schema = self.spec, StructType([*self._key_schema, *StructType.fromDDL(_BLOCK_SCHEMA)])
         pack = partial(
             pack_blocks,
             by=spec.by,
@@ -136,75 +178,65 @@ class _Blocks:
             categorical=spec.categorical,
             schema=to_arrow_schema(schema),
         )
-        self.rows, seen = materialize_with(usable.mapInArrow(pack, schema), blocks=F.count("*"))
-        self.block_count = seen["blocks"]
-
-    def new_fits(self) -> list[Fit]:
-        """A fit for each group, set up with the terms that occur in its rows."""
-        by = self.spec.by
-        terms = self.rows.select(*by, F.inline("_terms")).groupBy(*by, "covariate", "category")
-        terms = terms.agg(
-            *(F.sum(name).alias(name) for name in ("rows", "events", "total")),
-            F.max_by("median", F.struct("rows", "median")).alias("centre"),
-        ).take(MAX_TERMS_OF_ALL_MODELS + 1)
-        if len(terms) > MAX_TERMS_OF_ALL_MODELS:
-            raise ModelTooLarge(f"over {MAX_TERMS_OF_ALL_MODELS} terms; fit fewer groups at a time")
-        groups = defaultdict(list)
-        for term in terms:
-            groups[tuple(term[: len(by)])].append(term)
-        for key, group in groups.items():
-            if len(group) > MAX_TERMS:
-                raise ModelTooLarge(f"model {key} has {len(group)} terms; merge its rare categories")
-        return [Fit(self.spec, key, group) for key, group in groups.items()]
-
-    def evaluate(self, fits: Sequence[Fit], expected: bool = False) -> Iterator[tuple[Fit, Sums]]:
-        """The sums of each fit, taking as many fits in one pass as can be collected."""
-        batch: list[Fit] = []
-        doubles = 0
-        for fit in fits:
-            if batch and doubles + Sums.length(len(fit.terms)) > _COLLECTED_DOUBLES:
-                yield from self._one_pass(batch, doubles, expected)
-                batch, doubles = [], 0
-            batch.append(fit)
-            doubles += Sums.length(len(fit.terms))
-        if batch:
-            yield from self._one_pass(batch, doubles, expected)
-
-    def _one_pass(self, fits: Sequence[Fit], doubles: int, expected: bool) -> Iterator[tuple[Fit, Sums]]:
-        trials = {fit.key: fit.trial(expected) for fit in fits}
+        self._blocks, seen = materialize_with(usable.mapInArrow(pack, schema), blocks=F.count("*"))
+        self._block_count = seen["blocks"]
+        return (
+            self._blocks.select(*spec.by, F.inline("_terms"))
+            .groupBy(*spec.by, "covariate", "category")
+            .agg(
+                *(F.sum(name).alias(name) for name in ("rows", "events", "total")),
+                F.max_by("median", F.struct("rows", "median")).alias("centre"),
+            )
+        )
+
+    def _run(self, work: Mapping[tuple, Passes[None]]) -> None:
+        """Serve as many groups in each pass as can be collected. A finished one makes room for the next."""
+        unstarted, waiting = ((key, next(passes)) for key, passes in work.items()), {}
+        while True:
+            batch, doubles = {}, 0
+            for key, trial in itertools.chain(list(waiting.items()), unstarted):
+                waiting[key], doubles = trial, doubles + Sums.length(trial)
+                if batch and doubles > _COLLECTED_DOUBLES:
+                    break
+                batch[key] = trial
+            if not batch:
+                return
+            for key, sums in zip(batch, self._one_pass(batch)):
+                try:
+                    waiting[key] = work[key].send(sums)
+                except StopIteration:
+                    del waiting[key]
+
+    def _one_pass(self, trials: Mapping[tuple, Trial]) -> list[Sums]:
         summing = partial(sum_blocks, by=self.spec.by, trials=trials)
-        partials = self.rows.mapInArrow(summing, "model bigint, sums binary")
+        partials = self._blocks.mapInArrow(summing, "model bigint, sums binary")
+        totals = [np.zeros(Sums.length(trial)) for trial in trials.values()]
         # Too many partial sums are first merged on the executors, in a tree.
-        pieces, room = self.block_count, max(_COLLECTED_DOUBLES // doubles, 1)
+        pieces, room = self._block_count, max(_COLLECTED_DOUBLES // sum(map(len, totals)), 1)
         while pieces > room:
             pieces = math.ceil(pieces / max(room, 4))
             branches = partials.groupBy("model", F.pmod(F.xxhash64("sums"), F.lit(pieces)))
             partials = branches.applyInArrow(add_sums, partials.schema)
-        totals = [np.zeros(Sums.length(len(fit.terms))) for fit in fits]
         for model, sums in partials.collect():
             totals[model] += np.frombuffer(sums)
-        for fit, total in zip(fits, totals):
-            yield fit, Sums.of(total, len(fit.terms))
+        return list(map(Sums.of, totals, trials.values()))
 
 
-def _feature_positions(fit: Fit) -> np.ndarray:
-    """Each term's place in a feature vector: -1 for a baseline, and the size for the intercept."""
-    baseline, ordered = fit.is_baseline, []
+def _term_rows(fit: Fit) -> Iterator[tuple]:
+    """Each term with its `TERM_FIELDS`. Frequent categories come first, to be found first."""
+    if not fit.converged:
+        return
+    estimates, baseline, places = fit.estimates.tolist(), fit.is_baseline, itertools.count()
     for covariate in (*fit.spec.categorical, *fit.spec.numeric, INTERCEPT):
-        terms = sorted(fit.positions_of(covariate), key=lambda term: -fit.term_rows[term])
-        ordered += [term for term in terms if not baseline[term]]
-    positions = np.full(len(fit.terms), -1)
-    positions[ordered] = range(len(ordered))
-    return positions
+        for term in fit.positions_of(covariate):
+            limit = (int(fit.limit_rounds[term]), bool(fit.limit_events[term])) if fit.limit_rounds[term] else (None, None)
+            yield *fit.terms[term], estimates[term], None if baseline[term] else next(places), *limit
 
 
-def _as_json(fit: Fit, values: np.ndarray) -> str:
-    """One value per term as `coefficient_type`. Frequent categories come first, to be found first."""
+def _as_json(fit: Fit) -> str:
+    """The fit as a value of `model_type`."""
     model: dict = {name: {} for name in fit.spec.categorical}
-    for position in np.argsort(-fit.term_rows, kind="stable"):
-        covariate, category = fit.terms[position]
-        if category is None:
-            model[covariate] = float(values[position])
-        else:
-            model[covariate][category] = float(values[position])
+    for covariate, category, *values in _term_rows(fit):
+        holder, name = (model, covariate) if category is None else (model[covariate], category)
+        holder[name] = dict(zip(TERM_FIELDS, values))
     return json.dumps(model)

@@ -16,8 +16,6 @@ from equipoise.plans.staging import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-# A linear predictor beyond this belongs to a row that is set aside: its probability is 0 or 1.
-SET_ASIDE = 1e30
 # With no more rows than this in a block, its category codes fit 16 bits.
 _BLOCK_ROWS = 1 << 16
 _LARGEST_EXPONENT = 300.0
@@ -27,36 +25,48 @@ Term = tuple[str, str | None]
 
 
 class Trial(NamedTuple):
-    """The coefficients at which one model's likelihood is to be summed."""
+    """The coefficients at which one model's likelihood is to be summed.
+
+    Rows with a term that is `set_aside` don't count. The other terms have `width` `columns` in the
+    curvature, and the first `core` of these a row as well. Given a `direction`, the curvature's
+    product with it is summed in place of the gradient.
+    """
 
     positions: Mapping[Term, int]
     coefficients: np.ndarray
+    set_aside: np.ndarray
     centres: np.ndarray
     link: str
     expected: bool
+    columns: np.ndarray
+    core: int
+    width: int
+    direction: np.ndarray | None = None
 
 
 class Sums(NamedTuple):
     """Views into one flat vector of sums over the rows that are not set aside.
 
     `squares` is the number of such rows for a category or the intercept, and for a numeric
-    covariate the squared deviations of all rows. `curvature` holds the upper triangle.
+    covariate the squared deviations of all rows. `crossed` holds the curvature off its `diagonal`,
+    each couple of terms once. Its last row and column take whatever has no place of its own.
     """
 
     loss: np.ndarray
     gradient: np.ndarray
     squares: np.ndarray
     events: np.ndarray
-    curvature: np.ndarray
+    diagonal: np.ndarray
+    crossed: np.ndarray
 
     @staticmethod
-    def length(terms: int) -> int:
-        return 1 + 3 * terms + terms * terms
+    def length(trial: Trial) -> int:
+        return 1 + 4 * len(trial.coefficients) + (trial.core + 1) * (trial.width + 1)
 
     @classmethod
-    def of(cls, flat: np.ndarray, terms: int) -> Sums:
-        table = flat[1:].reshape(3 + terms, terms)
-        return cls(flat[:1], table[0], table[1], table[2], table[3:])
+    def of(cls, flat: np.ndarray, trial: Trial) -> Sums:
+        loss, per_term, crossed = np.split(flat, [1, 1 + 4 * len(trial.coefficients)])
+        return cls(loss, *per_term.reshape(4, -1), crossed.reshape(trial.core + 1, -1))
 
 
 def pack_blocks(
@@ -81,13 +91,11 @@ def sum_blocks(
     totals: dict[tuple, np.ndarray] = {}
     for batch in batches:
         for row in range(batch.num_rows):
-            block = batch.slice(row, 1).to_pylist()[0]
-            key = tuple(block[name] for name in by)
+            key = tuple(batch[name][row].as_py() for name in by)
             if key in trials:
-                terms = len(trials[key].coefficients)
                 if key not in totals:
-                    totals[key] = np.zeros(Sums.length(terms))
-                _add_block(block, trials[key], Sums.of(totals[key], terms))
+                    totals[key] = np.zeros(Sums.length(trials[key]))
+                _add_block(batch.slice(row, 1).to_pylist()[0], trials[key], Sums.of(totals[key], trials[key]))
     for key, total in totals.items():
         yield pa.record_batch({"model": [numbers[key]], "sums": [total.tobytes()]})
 
@@ -154,32 +162,56 @@ def _add_block(block: Mapping[str, Any], trial: Trial, sums: Sums) -> None:
     for term in block["_terms"][len(numbers) :]:
         position = trial.positions[term["covariate"], term["category"]]
         by_covariate.setdefault(term["covariate"], []).append(position)
-    factors = list(zip(codes, by_covariate.values()))
-
+    factors = list(zip(codes, map(np.array, by_covariate.values())))
     dense = slice(len(numbers))
-    eta = np.einsum("i,ij->j", trial.coefficients[dense], numbers)
-    for code, positions in factors:
-        eta += trial.coefficients[positions][code]
-    used = (np.abs(eta) < SET_ASIDE).astype(float)
-    eta = np.clip(eta, -_LARGEST_EXPONENT, _LARGEST_EXPONENT)
+
+    def predictor(values: np.ndarray) -> np.ndarray:
+        total = np.einsum("i,ij->j", values[dense], numbers)
+        for code, positions in factors:
+            if values[positions].any():
+                total += values[positions][code]
+        return total
+
+    used = (predictor(trial.set_aside.astype(float)) == 0).astype(float)
+    eta = np.clip(predictor(trial.coefficients), -_LARGEST_EXPONENT, _LARGEST_EXPONENT)
     loss, slope, weight = (part * used for part in _LOSSES[trial.link](eta, events, trial.expected))
+    if trial.direction is not None:
+        slope = weight * predictor(trial.direction)
+    sums.gradient[dense] += (numbers * slope).sum(axis=1)
+    for code, positions in factors:
+        sums.gradient[positions] += np.bincount(code, slope)
+    if trial.direction is not None:
+        return
 
-    weighted, used_events = numbers * weight, used * events
+    used_events = used * events
     sums.loss[0] += loss.sum()
     sums.events[0] += used_events.sum()
-    sums.gradient[dense] += (numbers * slope).sum(axis=1)
     sums.squares[dense] += [used.sum(), *(numbers[1:] ** 2).sum(axis=1)]
-    sums.curvature[dense, dense] += np.triu(np.einsum("ik,jk->ij", weighted, numbers))
-    for place, (code, positions) in enumerate(factors):
-        sums.gradient[positions] += np.bincount(code, slope)
+    for code, positions in factors:
         sums.squares[positions] += np.bincount(code, used)
         sums.events[positions] += np.bincount(code, used_events)
-        with_numbers = np.stack([np.bincount(code, values) for values in weighted])
-        sums.curvature[dense, positions] += with_numbers
-        sums.curvature[positions, positions] += with_numbers[0]
-        for other_code, others in factors[place + 1 :]:
-            cells = np.bincount(code * len(others) + other_code, weight, len(positions) * len(others))
-            sums.curvature[np.ix_(positions, others)] += cells.reshape(len(positions), -1)
+    _add_curvature(numbers, factors, weight, trial, sums)
+
+
+def _add_curvature(
+    numbers: np.ndarray, factors: Sequence[tuple[np.ndarray, np.ndarray]], weight: np.ndarray, trial: Trial, sums: Sums
+) -> None:
+    dense, weighted = slice(len(numbers)), numbers * weight
+    among_numbers = np.einsum("ik,jk->ij", weighted, numbers)
+    sums.diagonal[dense] += np.diag(among_numbers)
+    sums.crossed[dense, dense] += np.triu(among_numbers, 1)
+    core_rows = [np.minimum(trial.columns[positions], trial.core)[code] for code, positions in factors]
+    for place, (code, positions) in enumerate(factors):
+        columns = trial.columns[positions]
+        in_tail = (trial.core <= columns) & (columns < trial.width)
+        cells = np.zeros((trial.core + 1, len(columns)))
+        cells[dense] = [np.bincount(code, values) for values in weighted]
+        for other, rows in enumerate(core_rows):
+            if other < place or (other > place and in_tail.any()):
+                table = np.bincount(rows * len(columns) + code, weight, cells.size).reshape(cells.shape)
+                cells += table if other < place else table * in_tail
+        sums.diagonal[positions] += cells[0]
+        sums.crossed[:, columns] += cells
 
 
 def _cloglog(eta: np.ndarray, events: np.ndarray, expected: bool) -> tuple[np.ndarray, ...]:

@@ -3,99 +3,142 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Generator, Sequence
+from typing import NamedTuple, TypeVar
 
 import numpy as np
 from pyspark.sql import Row
 
+from equipoise.models.curvature import Curvature, Inverse, lay_out
 from equipoise.models.design import INTERCEPT, ModelSpec
-from equipoise.models.likelihood import SET_ASIDE, Sums, Term, Trial
+from equipoise.models.likelihood import Sums, Term, Trial
 
 # The fit has converged when a full step promises to lower the log loss by less than this.
 _TOLERANCE = 1e-8
 _STRICT_TOLERANCE = 1e-45
-# Directions with less than this share of the largest curvature are collinear, and stay put.
-_COLLINEAR = 1e-12
 _ROUNDING = 1e-11
 _SAFE_REACH = 0.1
-_LARGEST_EFFECT = 1e300
+# A fit has stalled after this many steps in a row that gained nothing.
+_IDLE_STEPS = 200
+# The share of the squared residual that conjugate gradients may leave.
+_RESIDUAL = 1e-8
+
+Result = TypeVar("Result")
+# Work that hands out a trial for each pass it needs, and is sent the sums over the rows.
+Passes = Generator[Trial, Sums, Result]
+
+
+class ChiSquare(NamedTuple):
+    statistic: float
+    degrees: int
 
 
 class Fit:
     """Newton's method for one group, fed with the sums that Spark takes over its rows.
 
-    A category whose rows all share one response has an infinite coefficient. It gets a huge one,
-    which gives those rows a probability of exactly 0 or 1 and takes them out of the sums. That can
-    leave further categories with one response. These get smaller huge coefficients, so that the
-    earlier ones prevail on the rows that they share.
+    A category whose rows all share one response has an infinite coefficient. Those rows are set
+    aside with that response as their probability, which can leave further categories with one
+    response. `limit_rounds` tells in which round a term was found so, or is 0, and `limit_events`
+    its response. On a row with several such terms the earliest decides.
+
+    `unlisted` counts the categories that were set aside before the terms were listed.
     """
 
-    def __init__(self, spec: ModelSpec, key: tuple, terms: Sequence[Row]) -> None:
+    def __init__(self, spec: ModelSpec, key: tuple, terms: Sequence[Row], unlisted: int = 0) -> None:
         self.spec, self.key = spec, key
-        covariates = [INTERCEPT, *spec.numeric, *spec.categorical]
-        terms = sorted(terms, key=lambda term: (covariates.index(term.covariate), term.category or ""))
+        places = {name: place for place, name in enumerate([INTERCEPT, *spec.numeric, *spec.categorical])}
+        terms = sorted(terms, key=lambda term: (places[term.covariate], term.category or ""))
         self.terms: list[Term] = [(term.covariate, term.category) for term in terms]
         self.rows, self.events = terms[0].rows, terms[0].events
         self.term_rows = np.array([term.rows for term in terms], dtype=float)
-        self.iterations, self.converged = 0, False
-        self.deviance = math.nan
-        self.covariance: np.ndarray | None = None
-
+        self.parameter_count = len(terms) + unlisted - len(spec.categorical)
+        self.limit_rounds, self.limit_events = np.zeros(len(terms), dtype=int), np.zeros(len(terms), dtype=bool)
+        self.iterations, self.converged, self.deviance = 0, False, math.nan
+        self.variances = np.full(len(terms), math.nan)
+        self.effect_walds: dict[str, float] = {}
+        self.global_tests: dict[str, ChiSquare] = {}
+
+        self._places, self._covariate_of = places, np.array([places[term.covariate] for term in terms])
         self._dense = 1 + len(spec.numeric)
         numbers = terms[1 : self._dense]
         self._centres = np.array([0.0, *(number.centre for number in numbers)])
         self._off_centre = np.array([number.total / self.rows - number.centre for number in numbers])
         self._leverage = np.zeros(len(numbers))
-        self._coefficients = np.zeros(len(terms))
-        self._squares = self.term_rows
-        self._next_effect = _LARGEST_EFFECT
-        self._step, self._objective = np.zeros(len(terms)), math.inf
+        self._coefficients, self._squares = self._null_coefficients(), self.term_rows
         self._set_aside(self.term_rows, np.array([term.events for term in terms]))
-        if 0 < self.events < self.rows:
-            share = self.events / self.rows
-            odds = share / (1 - share) if spec.link == "logit" else -math.log1p(-share)
-            self._coefficients[0] = math.log(odds)
-
-    def trial(self, expected: bool = False) -> Trial:
-        """What to evaluate next. The first step uses the expected curvature, which is steadier."""
-        positions = {term: position for position, term in enumerate(self.terms)}
-        expected = expected or self.iterations == 0
-        return Trial(positions, self._coefficients, self._centres, self.spec.link, expected)
-
-    def advance(self, sums: Sums) -> None:
-        """Set separated rows aside, or shorten a step that overshot, or take a new step."""
-        self._squares = sums.squares.copy()
-        if self._set_aside(sums.squares, sums.events):
-            return
-        self.iterations += 1
-        free = self.is_fitted
-        stiffness = (self.spec.penalty * self.rows * self.feature_sds**2)[free]
-        pull = stiffness * self._coefficients[free]
-        objective = sums.loss[0] + pull @ self._coefficients[free] / 2
-        if not objective <= self._objective * (1 + _ROUNDING):
-            self._step /= 2
-            self._coefficients -= self._step
-            return
-
-        gradient = sums.gradient[free] + pull
-        step = -_inverse(_symmetric(sums.curvature)[np.ix_(free, free)] + np.diag(stiffness)) @ gradient
-        self._objective, self._step[free] = objective, step
-        self.converged = bool(-gradient @ step / 2 < self._tolerance(sums))
-        # No pass checks the last step, so it is taken only if it moves no row far.
-        if not self.converged or self._reach_of_step() < _SAFE_REACH:
-            self._coefficients += self._step
-        self.deviance = min(2 * float(sums.loss[0]), self.null_deviance)
-
-    def take_covariance(self, sums: Sums) -> None:
-        """Invert the expected information at the final coefficients."""
-        free, covariance = np.ix_(self.is_fitted, self.is_fitted), np.zeros_like(sums.curvature)
-        covariance[free] = _inverse(_symmetric(sums.curvature)[free])
-        self.covariance = self._uncentre(self._uncentre(covariance).T)
+
+    def search(self) -> Passes[None]:
+        """Set separated rows aside and step to the optimum. Only a fit that stalls stays unconverged."""
+        step, lowest, idle_steps = np.zeros(len(self.terms)), math.inf, 0
+        while not self.converged and idle_steps < _IDLE_STEPS:
+            # The first step uses the expected curvature, which is steadier.
+            trial = self._trial(expected=self.iterations == 0)
+            sums = yield trial
+            self._squares = sums.squares.copy()
+            if not np.isfinite(sums.squares).all():
+                return
+            if self._set_aside(sums.squares, sums.events):
+                continue
+            stiffness = self.spec.penalty * self.rows * self.feature_sds**2
+            objective = sums.loss[0] + stiffness @ self._coefficients**2 / 2
+            self.iterations += 1
+            idle_steps = 0 if objective < lowest * (1 - _ROUNDING) else idle_steps + 1
+            if not objective <= lowest * (1 + _ROUNDING):
+                step /= 2
+                self._coefficients = self._coefficients - step
+                continue
+
+            gradient, lowest = sums.gradient + stiffness * self._coefficients, objective
+            step = yield from _solve(self._curvature(trial, sums, stiffness), self.is_fitted, -gradient)
+            self.converged = bool(-gradient @ step / 2 < self._tolerance(sums))
+            # No pass checks the last step, so it is taken only if it moves no row far.
+            if not self.converged or self._reach(step) < _SAFE_REACH:
+                self._coefficients = self._coefficients + step
+            self.deviance = min(2 * float(sums.loss[0]), self.null_deviance)
+
+    def test_terms(self) -> Passes[None]:
+        """Find the `variances` and `effect_walds` from the expected information.
+
+        The variances stay NaN if several covariates are wide, as each would take passes of its own.
+        """
+        trial, free = self._trial(expected=True), self.is_fitted
+        information = self._curvature(trial, (yield trial))
+        if information.is_whole:
+            inverse, uncentring = Inverse(information, free), np.zeros(len(self.terms))
+            uncentring[: self._dense] = [1, *-self._centres[1:]]
+            self.variances = inverse.diagonal()
+            self.variances[0] = uncentring @ inverse.times(uncentring)
+        for name in (*self.spec.numeric, *self.spec.categorical):
+            self.effect_walds[name] = yield from self._wald(information, self._covariate_of == self._places[name])
+
+    def test_whole_model(self) -> Passes[None]:
+        """Find the `global_tests`, whose degrees are the rank of the design less one.
+
+        The Wald test covers only what was not set aside. If several covariates are wide,
+        collinearity between those goes unnoticed.
+        """
+        trial, slopes = self._trial(expected=True), self._covariate_of > 0
+        information = self._curvature(trial, (yield trial))
+        wald = yield from self._wald(information, slopes)
+
+        every_row = self._trial(expected=True, set_aside=np.zeros(len(self.terms), dtype=bool))
+        trial, free = every_row._replace(coefficients=self._null_coefficients()), ~self._baselines(self.term_rows)
+        sums = yield trial
+        at_null = self._curvature(trial, sums)
+        score = float(sums.gradient @ (yield from _solve(at_null, free, sums.gradient)))
+        degrees = Inverse(at_null, free).rank - 1
+        self.global_tests = {
+            "likelihood_ratio": ChiSquare(self.null_deviance - self.deviance, degrees),
+            "score": ChiSquare(score if 0 < self.events < self.rows else 0.0, degrees),
+            "wald": ChiSquare(wald, max(Inverse(information, self.is_fitted).rank - 1, 0)),
+        }
 
     @property
     def estimates(self) -> np.ndarray:
-        """The coefficients on the unscaled, uncentred features."""
-        return self._uncentre(self._coefficients)
+        """The coefficients on the unscaled, uncentred features; 0 for a separated term."""
+        estimates = np.where(self.is_separated, 0.0, self._coefficients)
+        estimates[0] -= self._centres[1:] @ estimates[1 : self._dense]
+        return estimates
 
     @property
     def is_separated(self) -> np.ndarray:
@@ -107,11 +150,7 @@ class Fit:
     @property
     def is_baseline(self) -> np.ndarray:
         """For each covariate, the category whose coefficient is held at zero."""
-        rows, end = (self.term_rows, -1) if self.spec.penalty else (self._squares, 0)
-        baseline = np.zeros(len(self.terms), dtype=bool)
-        for covariate in self.spec.categorical:
-            baseline[sorted(self.positions_of(covariate), key=lambda term: -rows[term])[end]] = True
-        return baseline & (rows > 0)
+        return self._baselines(self.term_rows, end=-1) if self.spec.penalty else self._baselines(self._squares)
 
     @property
     def is_fitted(self) -> np.ndarray:
@@ -128,28 +167,60 @@ class Fit:
     def rows_set_aside(self) -> int:
         return self.rows - int(self._squares[0])
 
-    @property
-    def parameter_count(self) -> int:
-        return len(self.terms) - len(self.spec.categorical)
-
     @property
     def null_deviance(self) -> float:
         counts = (self.events, self.rows - self.events)
         return sum(2 * count * math.log(self.rows / count) for count in counts if count)
 
-    def positions_of(self, covariate: str) -> list[int]:
-        return [position for position, (name, _) in enumerate(self.terms) if name == covariate]
+    def positions_of(self, covariate: str, rows: np.ndarray | None = None) -> np.ndarray:
+        """A covariate's terms from the most frequent down, ties in byte order."""
+        positions = np.flatnonzero(self._covariate_of == self._places[covariate])
+        return positions[np.argsort(-(self.term_rows if rows is None else rows)[positions], kind="stable")]
+
+    def _baselines(self, rows: np.ndarray, end: int = 0) -> np.ndarray:
+        baseline = np.zeros(len(self.terms), dtype=bool)
+        for covariate in self.spec.categorical:
+            if len(positions := self.positions_of(covariate, rows)):
+                baseline[positions[end]] = True
+        return baseline & (rows > 0)
 
-    def wald(self, positions: Sequence[int]) -> float:
-        """The Wald statistic for all of these coefficients being zero."""
-        estimates = self.estimates[positions]
-        return float(estimates @ _inverse(self.covariance[np.ix_(positions, positions)]) @ estimates)
+    def _null_coefficients(self) -> np.ndarray:
+        coefficients, share = np.zeros(len(self.terms)), self.events / self.rows
+        if 0 < share < 1:
+            coefficients[0] = math.log(share / (1 - share) if self.spec.link == "logit" else -math.log1p(-share))
+        return coefficients
+
+    def _trial(self, expected: bool, set_aside: np.ndarray | None = None) -> Trial:
+        set_aside = self.limit_rounds > 0 if set_aside is None else set_aside
+        categories = [own[~set_aside[own]] for own in map(self.positions_of, self.spec.categorical)]
+        columns, core = lay_out(self._dense, categories, len(self.terms))
+        return Trial(
+            positions={term: position for position, term in enumerate(self.terms)},
+            coefficients=self._coefficients,
+            set_aside=set_aside,
+            centres=self._centres,
+            link=self.spec.link,
+            expected=expected,
+            columns=columns,
+            core=core,
+            width=self._dense + sum(map(len, categories)),
+        )
+
+    def _curvature(self, trial: Trial, sums: Sums, stiffness: np.ndarray | None = None) -> Curvature:
+        return Curvature(trial, sums, np.zeros(len(self.terms)) if stiffness is None else stiffness, self._covariate_of)
+
+    def _wald(self, information: Curvature, tested: np.ndarray) -> Passes[float]:
+        """The statistic for these coefficients being zero, with all others free to adapt."""
+        free = self.is_fitted
+        estimates = self._coefficients * (tested & free)
+        pull = yield from _times(information, estimates)
+        adapted = yield from _solve(information, free & ~tested, pull)
+        return max(float(pull @ (estimates - adapted)), 0.0)
 
-    def _reach_of_step(self) -> float:
+    def _reach(self, step: np.ndarray) -> float:
         """The most that the step can change any row's linear predictor."""
-        largest = np.ones(len(self.terms))
-        largest[1 : self._dense] = np.sqrt(self._squares[1 : self._dense])
-        return float(np.abs(self._step) @ largest)
+        largest = [np.abs(step[self.positions_of(name)]).max(initial=0) for name in self.spec.categorical]
+        return float(np.abs(step[: self._dense]) @ [1, *np.sqrt(self._squares[1 : self._dense])] + sum(largest))
 
     def _tolerance(self, sums: Sums) -> float:
         """Be strict while a number's share of the curvature is still melting away.
@@ -157,33 +228,43 @@ class Fit:
         One wild value can pin a slope until its row is fitted all but perfectly. Only then do the
         other rows get a say, so small gains up to that point don't mean that the optimum is near.
         """
-        curvature = np.diag(sums.curvature)[: self._dense]
+        curvature = sums.diagonal[: self._dense]
         before, self._leverage = self._leverage, curvature[1:] / (curvature[0] or 1)
         return _STRICT_TOLERANCE if np.any(self._leverage < 0.9 * before) else _TOLERANCE
 
     def _set_aside(self, rows: np.ndarray, events: np.ndarray) -> bool:
-        """Push terms with one response to their limit. A penalty spares all but the intercept."""
+        """Open a new round for the terms with one response. A penalty spares all but the intercept."""
         one_sided = (rows > 0) & ((events == 0) | (events == rows))
         one_sided[1 : None if self.spec.penalty else self._dense] = False
-        if not one_sided.any() or self._next_effect < 2 * SET_ASIDE:
-            return False
-        self._coefficients[one_sided] = np.where(events[one_sided] > 0, 1, -1) * self._next_effect
-        self._next_effect /= 2 * (len(self.spec.categorical) + 2)
-        return True
-
-    def _uncentre(self, values: np.ndarray) -> np.ndarray:
-        moved = values.copy()
-        moved[0] -= self._centres[1:] @ values[1 : self._dense]
-        return moved
-
-
-def _symmetric(upper: np.ndarray) -> np.ndarray:
-    return upper + np.triu(upper, 1).T
-
-
-def _inverse(matrix: np.ndarray) -> np.ndarray:
-    """A generalised inverse, taken on unit diagonals so that the features' scales don't matter."""
-    diagonal = np.diag(matrix)
-    scale = np.divide(1, np.sqrt(np.abs(diagonal)), out=np.zeros_like(diagonal), where=diagonal > 0)
-    unit = matrix * scale[:, None] * scale
-    return np.linalg.pinv(unit, _COLLINEAR, hermitian=True) * scale[:, None] * scale
+        self.limit_rounds[one_sided] = self.limit_rounds.max() + 1
+        self.limit_events[one_sided] = events[one_sided] > 0
+        return bool(one_sided.any())
+
+
+def _times(curvature: Curvature, vector: np.ndarray) -> Passes[np.ndarray]:
+    if curvature.is_whole:
+        return curvature.times(vector)
+    sums = yield curvature.trial._replace(direction=vector, core=0, width=0)
+    return sums.gradient + curvature.stiffness * vector
+
+
+def _solve(curvature: Curvature, free: np.ndarray, target: np.ndarray) -> Passes[np.ndarray]:
+    """The vector among the free terms that the curvature turns into the target."""
+    inverse = Inverse(curvature, free)
+    direction = inverse.times(target)
+    if curvature.is_whole:
+        return direction
+    solution, residual, remaining = np.zeros(len(target)), target, target @ direction
+    goal = _RESIDUAL * remaining
+    # Conjugate gradients need at most a step per unknown, and as a rule about a dozen.
+    for _ in range(inverse.rank):
+        if remaining <= goal:
+            break
+        bent = yield from _times(curvature, direction)
+        if direction @ bent <= 0:
+            break
+        length = remaining / (direction @ bent)
+        solution, residual = solution + length * direction, residual - length * bent
+        guided = inverse.times(residual)
+        direction, remaining = guided + residual @ guided / remaining * direction, residual @ guided
+    return solution

@@ -2,85 +2,129 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Collection
 from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, MapType, StringType, StructField, StructType
+from pyspark.sql.types import MapType, StringType, StructField, StructType
 
 from equipoise.functions.recode import any_null
+from equipoise.functions.vectors import sparse_vector
 from equipoise.models.design import INTERCEPT, ModelSpec, propensity_model
 from equipoise.plans.joins import Lookup
 from equipoise.study import STUDY, CohortSpec
 
-# The column that brings each row its model's coefficients, typed by `coefficient_type`.
+# The column that brings each row its model's terms, typed by `model_type`.
 MODEL = "_model"
+# What a model knows about a term. `position` is its place in a feature vector, null for a baseline,
+# and the vector's size for the intercept. A term that separates the responses decides a row's
+# probability, `limit_event` as 0 or 1, unless another term of that row has an earlier `limit_round`.
+TERM_FIELDS = {"estimate": "double", "position": "int", "limit_round": "int", "limit_event": "boolean"}
+# Spark searches a map from its first entry, so a covariate with more categories is joined instead.
+MOST_MAPPED_CATEGORIES = 256
 
 
-def coefficient_type(model: ModelSpec) -> StructType:
-    """A number for the intercept and each numeric covariate, and a map for each categorical one."""
-    numbers = [StructField(name, DoubleType()) for name in (INTERCEPT, *model.numeric)]
-    maps = [StructField(name, MapType(StringType(), DoubleType())) for name in model.categorical]
-    return StructType(numbers + maps)
+def model_type(model: ModelSpec) -> StructType:
+    """A term for the intercept and each numeric covariate, and a map of terms for each categorical one."""
+    term = StructType.fromDDL(", ".join(map(" ".join, TERM_FIELDS.items())))
+    numbers = [StructField(name, term) for name in (INTERCEPT, *model.numeric)]
+    return StructType(numbers + [StructField(name, MapType(StringType(), term)) for name in model.categorical])
 
 
-def probability(model: ModelSpec, numbers: Mapping[str, Column]) -> Column:
-    """The probability of the event; null if the model, a covariate or a category is missing."""
-    eta = F.col(MODEL)[INTERCEPT]
-    for name, number in numbers.items():
-        eta += F.col(MODEL)[name] * number
-    for name in model.categorical:
-        eta += _of_category(name)
-    return -F.expm1(-F.exp(eta)) if model.link == "cloglog" else 1 / (1 + F.exp(-eta))
+class Modelled:
+    """`rows` that have their model's terms attached, and the expressions that follow from those.
 
+    Each is null if the model, a covariate or a category is missing.
+    """
 
-def features(model: ModelSpec, numbers: Mapping[str, Column]) -> Column:
-    """A sparse vector, where `MODEL` holds each term's position in place of its coefficient."""
-    positions = [F.coalesce(_of_category(name), F.lit(-1)) for name in model.categorical]
-    indicators = F.array_remove(F.array(*positions).cast("array<int>"), -1)
-    return F.struct(
-        F.col(MODEL)[INTERCEPT].cast("int").alias("size"),
-        F.concat(indicators, F.array(*(F.col(MODEL)[n].cast("int") for n in numbers))).alias("indices"),
-        F.concat(F.array_repeat(F.lit(1.0), F.size(indicators)), F.array(*numbers.values())).alias("values"),
-    )
+    def __init__(self, rows: DataFrame, spec: ModelSpec, joined: Collection[str] = ()) -> None:
+        mapped = {
+            _term_of(name): F.try_element_at(F.col(MODEL)[name], F.col(name).cast("string"))
+            for name in spec.categorical
+            if name not in joined
+        }
+        self.rows, self._link, self._numbers = rows.withColumns(mapped), spec.link, spec.numbers(rows)
+        self._intercept = F.col(MODEL)[INTERCEPT]
+        self._categories = [F.col(_term_of(name)) for name in spec.categorical]
+
+    def linear_predictor(self) -> Column:
+        """Infinite for a row that a separating term decides."""
+        eta = self._intercept["estimate"]
+        for name, number in self._numbers.items():
+            eta += F.col(MODEL)[name]["estimate"] * number
+        for term in self._categories:
+            eta += term["estimate"]
+        terms = [self._intercept, *self._categories]
+        earliest = F.least(F.lit(None), *(2 * term["limit_round"] + term["limit_event"].cast("int") for term in terms))
+        return eta + F.coalesce((earliest % 2 - 0.5) * float("inf"), F.lit(0.0))
+
+    def probability(self, eta: Column | None = None) -> Column:
+        """The probability of the event, from the row's linear predictor or a given one."""
+        eta = self.linear_predictor() if eta is None else eta
+        return -F.expm1(-F.exp(eta)) if self._link == "cloglog" else 1 / (1 + F.exp(-eta))
+
+    def features(self) -> Column:
+        """A Spark ML vector of the indicator blocks followed by the numbers. An unknown category sets none."""
+        indicators = F.array_compact(F.array(*(term["position"] for term in self._categories))).cast("array<int>")
+        positions = F.array(*(F.col(MODEL)[name]["position"] for name in self._numbers))
+        values = F.concat(F.array_repeat(F.lit(1.0), F.size(indicators)), F.array(*self._numbers.values()))
+        vector = sparse_vector(self._intercept["position"], F.concat(indicators, positions), values)
+        return F.when(~any_null([MODEL, *self._numbers.values()]), vector)
 
 
 class StoredModels:
-    """Models kept as a table of group, `covariate`, `category` and `estimate`.
+    """Models kept as a table of group, `covariate`, `category`, `estimate` and any other `TERM_FIELDS`.
 
     A group that lacks the intercept or a numeric covariate has no model.
     """
 
     def __init__(self, coefficients: DataFrame, spec: ModelSpec) -> None:
         self.spec = spec
-        covariate, category = F.col("covariate"), F.col("category")
+        covariate, category, term = F.col("covariate"), F.col("category"), F.col("term")
+        fields = (
+            (F.col(name) if name in coefficients.columns else F.lit(None)).cast(kind).alias(name)
+            for name, kind in TERM_FIELDS.items()
+        )
+        terms = coefficients.select(_group(spec), covariate, category, F.struct(*fields).alias("term"))
+        terms = terms.where(term["estimate"].isNotNull())
+
+        sizes = terms.where(covariate.isin(*spec.categorical)).groupBy("_group", covariate).count()
+        (wide,) = sizes.where(F.col("count") > MOST_MAPPED_CATEGORIES).agg(F.collect_set(covariate)).first()
+        self._joined = {
+            name: Lookup(terms.where(covariate == name).drop("covariate").toDF("_group", "_category", _term_of(name)))
+            for name in wide
+        }
         numbers = {
-            name: F.max(F.when((covariate == name) & category.isNull(), F.col("estimate")))
-            for name in (INTERCEPT, *spec.numeric)
+            name: F.max(F.when((covariate == name) & category.isNull(), term)) for name in (INTERCEPT, *spec.numeric)
         }
-        entry = F.when(category.isNotNull(), F.struct("category", "estimate"))
+        entry = F.when(category.isNotNull(), F.struct(category, term))
         maps = {
             name: F.map_from_entries(F.collect_list(F.when(covariate == name, entry)))
             for name in spec.categorical
+            if name not in wide
         }
         model = F.struct(*(value.alias(name) for name, value in (numbers | maps).items()))
-        models = coefficients.groupBy(*spec.by).agg(model.alias(MODEL))
+        models = terms.groupBy("_group").agg(model.alias(MODEL))
         self._models = Lookup(models.where(~any_null(f"{MODEL}.{name}" for name in numbers)))
 
+    def attach(self, rows: DataFrame) -> Modelled:
+        modelled = self._models.attach(rows.select("*", _group(self.spec)), ["_group"], "left")
+        for name, terms in self._joined.items():
+            keyed = modelled.withColumn("_category", F.col(name).cast("string"))
+            modelled = terms.attach(keyed, ["_group", "_category"], "left")
+        return Modelled(modelled, self.spec, self._joined)
+
     def transform(self, rows: DataFrame, score: str = "pscore") -> DataFrame:
         """Add the event's probability, and a `status` that says why if a row gets none."""
-        if self.spec.by:
-            modelled = self._models.attach(rows, self.spec.by, "left")
-        else:
-            modelled = rows.withColumn(MODEL, self._models.table.scalar())
+        modelled = self.attach(rows)
         status = (
             F.when(F.isnull(MODEL), "no_model")
             .when(F.isnotnull(score), "scored")
             .when(self.spec.lacks_covariate(rows), "missing_value")
             .otherwise("unseen_category")
         )
-        scored = modelled.withColumn(score, probability(self.spec, self.spec.numbers(rows)))
+        scored = modelled.rows.withColumn(score, modelled.probability())
         return scored.select(*dict.fromkeys([*rows.columns, score]), status.alias("status"))
 
 
@@ -90,5 +134,10 @@ def score_subjects(rows: DataFrame, coefficients: DataFrame, spec: CohortSpec =
     return models.transform(rows, spec.score).select(*spec.identity, "status", spec.score)
 
 
-def _of_category(covariate: str) -> Column:
-    return F.try_element_at(F.col(MODEL)[covariate], F.col(covariate).cast("string"))
+def _group(spec: ModelSpec) -> Column:
+    """A join key that also exists where there is just one model."""
+    return (F.struct(*spec.by) if spec.by else F.lit(0)).alias("_group")
+
+
+def _term_of(covariate: str) -> str:
+    return f"_term_{covariate}"

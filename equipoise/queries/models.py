@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,7 +25,7 @@ def cloglog_score_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
 def cloglog_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     """The complementary log-log model's estimates with standard errors and Wald tests, or why a term has none."""
     model = scoring.fit_cloglog(_model_cohort(spark, data_dir), with_covariance=True)
-    return reports.coefficient_tests(model)
+    return scoring.store_listing(model, Workspace(spark).table("cloglog"))
 
 
 def cloglog_effect_tests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,6 +50,30 @@ def ridge_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.penalised_coefficients(scoring.fit_ridge(_model_cohort(spark, data_dir)))
 
 
+def ridge_penalty_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Four ridge penalties under five-fold cross-validation; the model with the best one is stored."""
+    return scoring.search_penalty(spark, _model_cohort(spark, data_dir), Workspace(spark).table("ridge_model"))
+
+
+def saved_model_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The vectors that a saved and reloaded ridge model stores for another population, taken apart."""
+    workspace = Workspace(spark)
+    scoring.save_model(scoring.fit_ridge(_model_cohort(spark, data_dir)), workspace.table("ridge_model"))
+    cases = read_dataset(spark, data_dir, "cloglog_scores")
+    stored = scoring.predict(spark, workspace.table("ridge_model"), cases, workspace.table("predictions"))
+    features = F.col("features")
+    positions = F.transform(features, lambda value, position: F.when(value != 0, position.cast("string")))
+    return stored.withColumn("features", vector_to_array(features)).select(
+        "case_id",
+        "label",
+        F.size(features).alias("vector_size"),
+        F.array_join(positions, ",").alias("feature_positions"),
+        *(class_probability(stored, label, "rawPrediction").alias(f"raw_{label}") for label in (0, 1)),
+        *(class_probability(stored, label).alias(f"probability_{label}") for label in (0, 1)),
+        "prediction",
+    )
+
+
 def ridge_cloglog_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The probability of response 1 with the ridge model's features and penalty but the other link."""
     cohort = _model_cohort(spark, data_dir)
@@ -58,8 +83,7 @@ def ridge_cloglog_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def propensity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct study row's probability of treatment under its own cohort's model."""
-    subjects = propensity.stage_subjects(read_dataset(spark, data_dir, "study_cohort"))
-    scored = propensity.with_propensity(subjects, propensity.fit_propensity(subjects))
+    scored = propensity.score_cohorts(read_dataset(spark, data_dir, "study_cohort"), Workspace(spark).table("fits"))
     return scored.select(*STUDY.identity, STUDY.treatment, F.isnotnull(STUDY.score).alias("used"), STUDY.score)
 
 
@@ -77,7 +101,7 @@ def propensity_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
 def propensity_global_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the covariates, taken together, predict treatment in each study cohort at all."""
     subjects = read_dataset(spark, data_dir, "study_cohort").select(*STUDY.columns).distinct()
-    return reports.global_tests(propensity.fit_propensity(subjects, with_covariance=True))
+    return reports.global_tests(propensity.fit_propensity(subjects, with_global_tests=True))
 
 
 def score_with_stored_model(spark: SparkSession, data_dir: str) -> DataFrame:

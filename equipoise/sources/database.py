@@ -76,6 +76,12 @@ class Database:
         rows = reader.load()
         return rows.select(*(F.col(name).alias(name, metadata={}) for name in columns or rows.columns))
 
+    def load(self, rows: DataFrame, prefix: str) -> str:
+        """Write the rows to a table with a new name, so that none is replaced; return that name."""
+        table = f"{prefix}_{uuid.uuid4().hex[:16]}"
+        self.replace(rows, table)
+        return table
+
     def replace(self, rows: DataFrame, table: str) -> None:
         """Write the rows in place of any table of that name. Numbers that aren't finite become null.
 

@@ -13,8 +13,10 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import functions as F
 
 from equipoise import MatchRule
+from equipoise.functions.tails import chi_square_tail
+from equipoise.jobs.scoring import predict, search_penalty
 from equipoise.models import binomial
-from equipoise.models.binomial import ModelTooLarge, fit_models
+from equipoise.models.binomial import fit_models
 from equipoise.models.design import CLOGLOG, RIDGE, ModelSpec
 from equipoise.models.reports import coefficient_tests, effect_tests, fit_summary, penalised_coefficients
 from equipoise.models.scoring import StoredModels
@@ -22,7 +24,7 @@ from equipoise.queries import models as queries
 from equipoise.queries.matching import match_agreement_between_models
 from equipoise.queries.scores import same_rows_model_agreement
 from equipoise.study import STUDY
-from tests.by_hand import Subject, caliper_pairs, design, fit_dense, tau_b
+from tests.by_hand import Subject, area_under_curve, caliper_pairs, design, fit_dense, tau_b
 from tests.support import assert_same_rows, data_dir
 
 SMALL = ModelSpec(("colour", "visits"), ("dose",))
@@ -148,7 +150,73 @@ def test_fit_statistics_and_tests_follow_from_the_likelihood(spark, folder, stud
         assert row[6:9] == pytest.approx((null_deviance, deviance, deviance + 2 * parameters), rel=1e-8)
         assert row.converged
         assert tests.chi2[row.aid, row.yr, "likelihood_ratio"] == pytest.approx(null_deviance - deviance)
-        assert tests.degrees[row.aid, row.yr, "wald"] == sum(terms.get_group((row.aid, row.yr)).status == "fitted") - 1
+        assert len(terms.get_group((row.aid, row.yr))) == parameters + len(STUDY.categories)
+
+
+@pytest.mark.parametrize("race", ["race", "region"], ids=["as given", "collinear"])
+def test_global_tests_equal_a_dense_computation(spark, tmp_path, race):
+    rows = table(data_dir("sf0.001"), "study_cohort").drop_duplicates().assign(race=lambda rows: rows[race])
+    rows.to_parquet(tmp_path / "study_cohort.parquet")
+    expected = []
+    for (aid, yr), cohort in usable_rows(rows).groupby(["aid", "yr"]):
+        treated, matrix = cohort.vax == "Vaccinated", design(cohort, CLOGLOG).to_numpy()
+        fitted, null = (np.where(treated, p, 1 - p) for p in (limit_scores(cohort, treated), treated.mean()))
+        # Under the null model all rows weigh the same, so the score statistic is n times R squared.
+        explained = matrix @ np.linalg.lstsq(matrix, treated - treated.mean())[0]
+        remaining = without_separated(cohort, treated)
+        rest = design(remaining, CLOGLOG).to_numpy()
+        estimates, _, information = fit_dense(rest, treated[remaining.index].to_numpy(), "cloglog")
+        adjusted = information - np.outer(information[0], information[0]) / information[0, 0]
+        for test, statistic, spanned in (
+            ("likelihood_ratio", 2 * np.log(fitted / null).sum(), matrix),
+            ("score", explained @ explained / treated.var(ddof=0), matrix),
+            ("wald", estimates @ adjusted @ estimates, rest),
+        ):
+            degrees = int(np.linalg.matrix_rank(spanned)) - 1
+            expected.append((aid, int(yr), test, degrees, statistic, chi_square_tail(statistic, degrees)))
+    assert_same_rows(queries.propensity_global_tests(spark, str(tmp_path)), expected, tolerance=1e-5)
+
+
+def test_the_penalty_search_equals_twenty_dense_fits(spark, workspace):
+    cohort, expected = table(data_dir("sf0.001"), "model_cohort"), []
+    for exponent in range(-3, 1):
+        folds = []
+        for fold in range(5):
+            train, test = cohort[cohort.row_id % 5 != fold], cohort[cohort.row_id % 5 == fold]
+            test = test[np.all([test[name].isin(train[name]) for name in RIDGE.categorical], axis=0)]
+            estimates = fit_dense(design(train, RIDGE).to_numpy(), train.vax == 1, "logit", 10.0**exponent)[0]
+            odds = (design(test, RIDGE, learned_on=train).to_numpy() @ estimates).round(12)
+            loss = np.logaddexp(0, np.where(test.vax == 1, -odds, odds)).mean()
+            folds.append((len(test), area_under_curve(odds, test.vax), loss))
+        sizes, areas, losses = zip(*folds)
+        expected.append((exponent, 5, sum(sizes), np.mean(areas), np.mean(losses)))
+    best = max(expected, key=lambda row: row[3])
+    found = search_penalty(spark, spark.createDataFrame(cohort), workspace.table("model"))
+    assert_same_rows(found, [(*row, row is best) for row in expected], tolerance=1e-6)
+    intercept = fit_dense(design(cohort, RIDGE).to_numpy(), cohort.vax == 1, "logit", 10.0 ** best[0])[0][0]
+    stored = spark.table(workspace.table("model")).where("covariate = 'intercept'")
+    assert stored.first().estimate == pytest.approx(intercept, abs=1e-6)
+
+
+def test_a_saved_model_predicts_for_another_population(spark, folder):
+    cohort, cases = table(folder, "model_cohort"), table(folder, "cloglog_scores")
+    cases = cases[np.all([cases[name].isin(cohort[name]) for name in RIDGE.categorical], axis=0)]
+    matrix = design(cases, RIDGE, learned_on=cohort).to_numpy()
+    odds = matrix @ fit_dense(design(cohort, RIDGE).to_numpy(), cohort.vax == 1, "logit", 1)[0]
+    vectors, chances = np.roll(matrix[:, 1:], -3, axis=1), 1 / (1 + np.exp(-odds))
+    expected = [
+        (case, label, len(vector), ",".join(map(str, np.flatnonzero(vector))), -raw, raw, 1 - p, p, float(p > 0.5))
+        for case, label, vector, raw, p in zip(cases.case_id, cases.vax, vectors, odds, chances)
+    ]
+    assert_same_rows(queries.saved_model_predictions(spark, folder), expected, tolerance=1e-7)
+
+
+def test_training_on_one_response_leaves_no_folds_and_no_predictions(spark, workspace):
+    cohort = spark.createDataFrame(table(data_dir("sf0.001"), "model_cohort").assign(vax=1))
+    found = search_penalty(spark, cohort, workspace.table("model"), exponents=[-1, 0])
+    assert_same_rows(found, [(-1, 0, 0, None, None, False), (0, 0, 0, None, None, True)])
+    assert predict(spark, workspace.table("model"), cohort, workspace.table("cases"), "row_id").isEmpty()
+    assert spark.table(workspace.table("cases_set_aside")).count() == cohort.count()
 
 
 def test_the_overlap_of_two_models_matchings_equals_that_found_by_hand(spark, made_up_tables):
@@ -199,9 +267,7 @@ def test_the_ridge_model_and_its_features_equal_spark_ml(spark):
     model = fit_models(rows, replace(SMALL, link="logit", penalty=1.0), F.col("event") == 1)
     for row in model.with_features(model.transform(theirs)).collect():
         assert row.pscore == pytest.approx(row.probability[1], abs=1e-7)
-        dense = np.zeros(row.features["size"])
-        dense[row.features["indices"]] = row.features["values"]
-        assert list(dense) == list(row.vector.toArray())
+        assert row.features == row.vector
 
 
 def test_the_cloglog_model_equals_spark_ml(spark):
@@ -290,7 +356,7 @@ def test_sums_too_large_to_collect_are_merged_on_the_executors(spark, monkeypatc
     assert_same_rows(fit_models(rows, spec, F.col("event") == 1).coefficients(), direct)
 
 
-def test_a_covariate_with_too_many_categories_is_refused(spark):
-    rows = spark.range(binomial.MAX_TERMS + 1)
-    with pytest.raises(ModelTooLarge, match="rare categories"):
-        fit_models(rows, ModelSpec(("id",), ()), F.col("id") % 2 == 0)
+def test_a_covariate_with_a_category_for_every_row_gives_each_its_own_response(spark):
+    rows = spark.range(5000)
+    scored = fit_models(rows, ModelSpec(("id",), ()), F.col("id") % 2 == 1).transform(rows)
+    assert_same_rows(scored, [(number, float(number % 2)) for number in range(5000)], tolerance=0)
