@@ -10,17 +10,17 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import cached_property, partial
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from equipoise.functions.draws import keyed_lot
 from equipoise.matching.crowded import CrowdedStrata
-from equipoise.matching.days import day_summary, distinct_subjects, is_caliper_day, number_days, stratum_sizes
-from equipoise.matching.fallback import fallback_sets
+from equipoise.matching.days import day_summary, distinct_subjects, is_caliper_day, number_days, stratum_summary
+from equipoise.matching.fallback import sets_around
 from equipoise.matching.picking import pair_strata
 from equipoise.plans.joins import Lookup
-from equipoise.plans.staging import concurrently, stage
+from equipoise.plans.staging import stage
 from equipoise.session import task_rows
 from equipoise.study import DAY, STANDARD_RULE, STUDY, CohortSpec, MatchRule
 
@@ -76,18 +76,38 @@ class CaliperMatch:
         rows, `distance`, `pick_no`, `set_size`, `matched_id` and those of `days`. A day that is
         listed several times, say with different calipers, is matched afresh each time.
         """
-        days = self.days() if days is None else days
+        if days is None:
+            return self._pairs(self._measured(self._summary()), [*self.spec.day_key, "caliper"])
+        return self._pairs(self._measured(self._strata(days)), days.columns)
+
+    def pair_list(self) -> DataFrame:
+        """The pairs as a flat table of who took whom, and at what distance."""
+        return list_pairs(self.pairs(), self.spec)
+
+    def sets(self, days: DataFrame | None = None) -> DataFrame:
+        """One row per matched row. A treated row weighs 1, and its controls share a weight of 1.
+
+        `distance` is that of a control from its treated row, and null for the treated row itself.
+        """
+        return self._sets(self.pairs(days))
+
+    def cohort(self, max_days: int | None = None) -> DataFrame:
+        """The matched cohort: the sets of caliper matching stacked on those of the fallback."""
+        spec, strata = self.spec, self._measured(self._summary(max_days))
+        by_fallback = sets_around(strata.where(F.isnotnull("lone_row")), self.subjects, spec, self.rule)
+        by_caliper = self._sets(self._pairs(strata, [*spec.day_key, "caliper", "iteration"]))
+        return by_fallback.unionByName(by_caliper.drop("distance"))
+
+    def _pairs(self, strata: Lookup, day_columns: Sequence[str]) -> DataFrame:
         spec, budget = self.spec, task_rows(self.rows.sparkSession)
         size, tie_break = F.col("size"), [f"subject.{spec.subject}", f"subject.{spec.index_time}"]
-        strata = Lookup(self._strata(days), size, crowded_rows=F.sum(F.when(size > budget, size)))
-
-        contenders = self._contenders(strata)
+        contenders = self._contenders(strata.where(_is_matched()))
         pairs = _match_whole_strata(contenders.where(size <= budget), self.rule.order, tie_break)
-        if crowded_rows := strata.metrics["crowded_rows"]:
+        if strata.metrics["largest"] > budget:
             crowded = CrowdedStrata(self.rule.order, tie_break, budget)
-            pairs = pairs.union(crowded.pairs(contenders.where(size > budget), crowded_rows))
+            pairs = pairs.union(crowded.pairs(contenders.where(size > budget)))
 
-        described = [*days.columns, *spec.exact]
+        described = [*day_columns, *spec.exact]
         return strata.attach(pairs, ["stratum"], columns=[*described, "earlier_sets"]).select(
             *described,
             *("treated", "control", "pick_no", "set_size"),
@@ -95,16 +115,8 @@ class CaliperMatch:
             (F.col("earlier_sets") + F.col("turn")).alias("matched_id"),
         )
 
-    def pair_list(self) -> DataFrame:
-        """The pairs as a flat table of who took whom, and at what distance."""
-        return list_pairs(self.pairs(), self.spec)
-
-    def sets(self, days: DataFrame | None = None) -> DataFrame:
-        """One row per matched row. A treated row weighs 1, and its controls share a weight of 1.
-
-        `distance` is that of a control from its treated row, and null for the treated row itself.
-        """
-        spec, pairs = self.spec, self.pairs(days)
+    def _sets(self, pairs: DataFrame) -> DataFrame:
+        spec = self.spec
         members = F.when(F.col("pick_no") == 1, F.lit([True, False])).otherwise(F.lit([False]))
         is_treated = F.col("is_treated")
         member = F.when(is_treated, F.col("treated")).otherwise(F.col("control"))
@@ -122,31 +134,24 @@ class CaliperMatch:
             .drop("treated", "control", "is_treated", "pick_no", "set_size", "caliper")
         )
 
-    def cohort(self, max_days: int | None = None) -> DataFrame:
-        """The matched cohort: the sets of caliper matching stacked on those of the fallback."""
-        days = self.numbered_days(max_days)
-        by_fallback, by_caliper = concurrently(
-            self.rows.sparkSession,
-            lambda: fallback_sets(self.subjects, self.spec, self.rule, self.carry),
-            lambda: self.sets(days).drop("distance"),
-        )
-        return by_fallback.unionByName(by_caliper)
-
     def _trimmed(self) -> DataFrame:
         return self.subjects.where(self.rule.keeps(self.spec.score))
 
+    def _summary(self, max_days: int | None = None) -> DataFrame:
+        """The strata that either kind of matching works in."""
+        strata = stratum_summary(self.subjects, self.spec, self.rule)
+        is_wanted = _is_matched() if max_days is None else _is_matched() & (F.col("iteration") <= max_days)
+        return strata.where(is_wanted | F.isnotnull("lone_row"))
+
     def _strata(self, days: DataFrame) -> DataFrame:
-        """The strata in which a pair is possible, each with a short id and a range of set ids."""
-        spec, treated = self.spec, F.col("treated_rows")
-        sizes = stratum_sizes(self._trimmed(), spec).where("treated_rows > 0 AND control_rows > 0")
-        within_day = Window.partitionBy(*spec.day_key).orderBy(*spec.stratum_key)
-        sizes = sizes.select(
-            *spec.stratum_key,
-            (treated + F.col("control_rows")).alias("size"),
-            (F.sum(treated).over(within_day) - treated).alias("earlier_sets"),
-        )
-        strata = sizes.join(days.where(F.isnotnull("caliper")).hint("merge"), list(spec.day_key))
-        return strata.withColumn("stratum", F.monotonically_increasing_id())
+        """The strata of these days in which a pair is possible."""
+        sizes = stratum_summary(self.subjects, self.spec, self.rule).select(*self.spec.stratum_key, "size", "earlier_sets")
+        return sizes.join(days.hint("merge"), list(self.spec.day_key)).where(_is_matched())
+
+    def _measured(self, strata: DataFrame) -> Lookup:
+        """The strata, stored with a short id each."""
+        numbered = strata.withColumn("stratum", F.monotonically_increasing_id())
+        return Lookup(numbered, F.col("size"), largest=F.max(F.when(_is_matched(), F.col("size"))))
 
     def _contenders(self, strata: Lookup) -> DataFrame:
         """The rows of those strata in the form that tasks match. `lot` orders the treated's turns."""
@@ -162,6 +167,10 @@ class CaliperMatch:
         )
 
 
+def _is_matched() -> Column:
+    return F.isnotnull("size") & F.isnotnull("caliper")
+
+
 def list_pairs(pairs: DataFrame, spec: CohortSpec) -> DataFrame:
     """Flatten the structs `treated` and `control` to the columns that identify both rows."""
     identities = [

@@ -11,12 +11,14 @@ other pair. So a crowded stratum is worked off in passes:
 4. The rows in doubt, near borders and where controls run out, make up the next pass.
 
 Most rows are settled in the first pass. The number of passes grows only with the rows that contend
-for the same controls, since those have to wait for each other.
+for the same controls, since those have to wait for each other. Where that is because very many
+controls share a score, passes of another kind settle them all at once (`ties`).
 """
 
 from __future__ import annotations
 
 import logging
+import math
 from collections.abc import Sequence
 from functools import partial, reduce
 
@@ -26,6 +28,7 @@ from pyspark.sql import functions as F
 from equipoise.matching.cells import FEWEST_CELLS_PER_BLOCK, holds_one_score, plan_blocks, with_cells
 from equipoise.matching.pressure import block_pressure, slot_of, stand_ins
 from equipoise.matching.settling import BLOCK_COLUMNS, settle_blocks
+from equipoise.matching.ties import PICK, TiedScores
 from equipoise.plans.joins import Lookup
 from equipoise.plans.ordered import number_rows
 from equipoise.plans.staging import concurrently, materialize, materialize_with, stage
@@ -34,7 +37,8 @@ from equipoise.session import shuffle_partitions
 log = logging.getLogger(__name__)
 
 # What a row keeps from pass to pass, besides the number of controls that it still wants.
-_STATE = ("stratum", "cell", "seat", "turn", "caliper", "is_treated", "score", "subject")
+_STATE = ("stratum", "size", "cell", "seat", "turn", "caliper", "is_treated", "score", "subject")
+_WAITING = ("stratum", "size", "turn", "caliper", "is_treated", "score", "subject", "wanted")
 _CELLS_PER_TASK = 128
 # To give every core work, a block may be as small as this part of what a task could hold.
 _MOST_BLOCKS_PER_TASK = 4
@@ -50,21 +54,26 @@ class CrowdedStrata:
         self.smallest_block = self.budget // _MOST_BLOCKS_PER_TASK
         self.cell_rows = max(self.budget // _CELLS_PER_TASK, 2)
 
-    def pairs(self, contenders: DataFrame, row_count: int) -> DataFrame:
+    def pairs(self, contenders: DataFrame) -> DataFrame:
         """The pairs that `pair_strata` would give if a task could hold these strata."""
-        waiting, settled = self._with_seats(self._with_cells_and_turns(contenders)), []
-        idle_passes = 0
-        while row_count:
-            # A checkpoint would hand on size estimates that multiply, pass by pass, until planning stalls.
-            outcome = stage(self._run_pass(waiting, self._plan(waiting, row_count, passes_done=len(settled))))
-            settled.append(outcome.where(F.isnotnull("control")))
-            waiting = outcome.where(F.isnull("control")).drop("control")
-            treated, controls = waiting.agg(F.count_if("is_treated"), F.count_if(~F.col("is_treated"))).first()
-            log.info("crowded strata: %d treated and %d controls still in play", treated, controls)
-            idle_passes = idle_passes + 1 if treated + controls == row_count else 0
-            if idle_passes == 2:
-                raise RuntimeError(f"matching makes no progress with {row_count} rows in play")
-            row_count = treated + controls if treated and controls else 0
+        rows = stage(contenders)
+        waiting, ties = concurrently(
+            rows.sparkSession,
+            lambda: self._with_turns(rows),
+            lambda: TiedScores(rows, self.order, self.tie_break, self.budget, self._match_to_the_end),
+        )
+        settled, passes_between = [_no_picks(waiting)], 1
+        while ties.exist and _rows_in_play(waiting):
+            if outcome := ties.settle(waiting):
+                log.info("crowded strata: a pass over tied scores is done")
+                settled.append(outcome.picks)
+                waiting = outcome.waiting
+                if outcome.worthwhile:
+                    continue
+            # Blocks get past whatever holds the levels up. Ever longer runs bound the cost of trying again.
+            picks, waiting = self._in_blocks(waiting, passes_between if outcome else 4 * passes_between)
+            settled, passes_between = [*settled, *picks], 2 * passes_between
+        settled += self._in_blocks(waiting)[0]
 
         picks = Window.partitionBy("stratum", "turn").orderBy(F.desc("wanted"))
         whole_set = picks.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -77,10 +86,30 @@ class CrowdedStrata:
             F.count("*").over(whole_set).cast("int").alias("set_size"),
         )
 
-    def _with_cells_and_turns(self, contenders: DataFrame) -> DataFrame:
-        rows = stage(with_cells(contenders, self.tie_break, self.cell_rows).drop("size"))
+    def _with_turns(self, rows: DataFrame) -> DataFrame:
         treated = number_rows(rows.where("is_treated"), ["stratum"], ["lot", *self.tie_break], "turn")
-        return treated.unionByName(rows.where(~F.col("is_treated")), allowMissingColumns=True).drop("lot")
+        return treated.unionByName(rows.where(~F.col("is_treated")), allowMissingColumns=True).select(*_WAITING)
+
+    def _match_to_the_end(self, rows: DataFrame, tie_break: Sequence[str]) -> DataFrame:
+        picks, _ = CrowdedStrata(self.order, tie_break, self.budget)._in_blocks(rows)
+        return reduce(DataFrame.union, picks, _no_picks(rows))
+
+    def _in_blocks(self, waiting: DataFrame, most_passes: float = math.inf) -> tuple[list[DataFrame], DataFrame]:
+        """The final picks of each pass, and the rows that are still in play after the last."""
+        settled, idle_passes = [], 0
+        if row_count := _rows_in_play(waiting):
+            waiting = self._with_seats(stage(with_cells(waiting, self.tie_break, self.cell_rows)))
+        while row_count and len(settled) < most_passes:
+            # A checkpoint would hand on size estimates that multiply, pass by pass, until planning stalls.
+            outcome = stage(self._run_pass(waiting, self._plan(waiting, row_count, passes_done=len(settled))))
+            settled.append(outcome.where(F.isnotnull("control")).select(*PICK))
+            waiting = outcome.where(F.isnull("control")).drop("control")
+            before, row_count = row_count, _rows_in_play(waiting)
+            log.info("crowded strata: a pass over blocks leaves %d rows in play", row_count)
+            idle_passes = idle_passes + 1 if row_count == before else 0
+            if idle_passes == 2:
+                raise RuntimeError(f"matching makes no progress with {row_count} rows in play")
+        return settled, waiting.select(*_WAITING)
 
     def _with_seats(self, rows: DataFrame) -> DataFrame:
         """In cells so large that they may be rationed, number each arm's rows in tie-break order."""
@@ -161,5 +190,15 @@ class CrowdedStrata:
         return placed.unionByName(extra, allowMissingColumns=True), too_many_turns
 
 
+def _rows_in_play(waiting: DataFrame) -> int:
+    """Their number, or 0 if one arm has run out."""
+    treated, controls = waiting.agg(F.count_if("is_treated"), F.count_if(~F.col("is_treated"))).first()
+    return treated + controls if treated and controls else 0
+
+
+def _no_picks(waiting: DataFrame) -> DataFrame:
+    return waiting.withColumn("control", F.col("subject")).select(*PICK).limit(0)
+
+
 def _of_own_arm(name: str) -> Column:
     return F.when(F.col("is_treated"), F.col(f"treated_{name}")).otherwise(F.col(f"control_{name}"))

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from equipoise.functions.days import day_text
+from equipoise.functions.recode import any_null
 from equipoise.plans.joins import Lookup
 from equipoise.study import DAY, STANDARD_RULE, STUDY, CohortSpec, MatchRule
 
@@ -43,6 +44,47 @@ def day_summary(subjects: DataFrame, spec: CohortSpec = STUDY, rule: MatchRule =
     )
 
 
+def stratum_summary(subjects: DataFrame, spec: CohortSpec = STUDY, rule: MatchRule = STANDARD_RULE) -> DataFrame:
+    """All that matching has to know beforehand, from one aggregate over the subjects.
+
+    There is a row per dated value of the stratum key, even with nulls in it. `size` counts the kept
+    rows if a pair is possible among them, and `earlier_sets` the kept treated in the day's earlier
+    such strata. `caliper` and `iteration` are the day's, if it goes to caliper matching. `lone_row`
+    is the treated row of a day that has just one.
+    """
+    kept = {"treated": spec.is_treated & rule.keeps(spec.score), "control": spec.is_control & rule.keeps(spec.score)}
+    moments = [
+        aggregate(F.when(is_kept, F.col(spec.score))).alias(f"{arm}_{name}")
+        for arm, is_kept in kept.items()
+        for name, aggregate in (("kept", F.count), ("mean", F.avg), ("variance", F.var_pop))
+    ]
+    # Fixed-width fields keep the aggregate in a hash table. Of a single row they are that row's.
+    lone = (F.min(F.when(spec.is_treated, F.col(name))).alias(name) for name in (spec.subject, spec.index_time, spec.score))
+    strata = subjects.where(F.isnotnull(DAY)).groupBy(*spec.stratum_key)
+    strata = strata.agg(F.count_if(spec.is_treated).alias("own_treated"), F.struct(*lone).alias("lone_row"), *moments)
+
+    day, variances = Window.partitionBy(*spec.day_key), []
+    strata = strata.repartition(*spec.cohort).withColumn("treated_rows", F.sum("own_treated").over(day))
+    for arm in kept:
+        rows, mean = F.col(f"{arm}_kept"), F.col(f"{arm}_mean")
+        strata = strata.withColumn(f"{arm}_mean", mean - F.try_divide(F.sum(rows * mean).over(day), F.sum(rows).over(day)))
+        squares = F.sum(rows * (F.col(f"{arm}_variance") + mean * mean)).over(day)
+        variances.append(F.try_divide(squares, F.sum(rows).over(day) - 1))
+
+    can_pair = ~any_null(spec.stratum_key) & (F.least("treated_kept", "control_kept") > 0)
+    sets = F.when(can_pair, F.col("treated_kept")).otherwise(0)
+    caliper = (F.sqrt((variances[0] + variances[1]) / 2) if rule.scaled else F.lit(1.0)) * rule.caliper
+    calendar = Window.partitionBy(*spec.cohort, is_caliper_day()).orderBy(DAY)
+    return strata.select(
+        *spec.stratum_key,
+        F.when(can_pair, F.col("treated_kept") + F.col("control_kept")).alias("size"),
+        (F.sum(sets).over(day.orderBy(*spec.stratum_key)) - sets).alias("earlier_sets"),
+        F.when(is_caliper_day(), caliper).alias("caliper"),
+        F.when(is_caliper_day(), F.dense_rank().over(calendar)).alias("iteration"),
+        F.when((F.col("treated_rows") == 1) & (F.col("own_treated") == 1), F.col("lone_row")).alias("lone_row"),
+    )
+
+
 def is_caliper_day() -> Column:
     return F.isnotnull(DAY) & (F.col("treated_rows") >= 2)
 

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from equipoise.functions.recode import any_null
 from equipoise.functions.scores import abs_difference, is_finite
 from equipoise.matching.days import treated_days
 from equipoise.plans.joins import Lookup
@@ -31,18 +32,19 @@ def fallback_sets(
     columns = list(dict.fromkeys([*spec.matching_columns, *carry]))
     treated_subject = f"treated_{spec.subject}"
     lone = _lone_treated(rows, columns, spec)
-    taken = first_rows(
-        _candidates(rows, lone, columns, spec), spec.day_key, _preference(spec), rule.controls
-    )
-    if rule.fallback_weight is None:
-        weight = 1 / F.count("*").over(Window.partitionBy(*spec.day_key))
-    else:
-        weight = F.lit(float(rule.fallback_weight))
-    controls = taken.select(*columns, DAY, treated_subject, weight.alias("match_weight"))
-    treated = lone.table.select(*columns, DAY, treated_subject, F.lit(1.0))
-    return controls.union(treated).withColumns(
-        {"matched_id": F.lit(FALLBACK_SET_ID), "iteration": F.lit(FALLBACK_ITERATION)}
-    )
+    treated = lone.table.select(*columns, DAY, treated_subject)
+    return _sets(treated, _candidates(rows, lone, columns, spec), spec, rule)
+
+
+def sets_around(strata: Lookup, subjects: DataFrame, spec: CohortSpec, rule: MatchRule) -> DataFrame:
+    """Like `fallback_sets`, for distinct subjects and those strata of their summary that have a `lone_row`."""
+    # Inside a struct null equals null, so a treated row that lacks an exact key stays as well.
+    stratum, lone = F.struct(*spec.stratum_key).alias("_stratum"), F.col("lone_row")
+    known = strata.select(stratum, lone[spec.subject].alias(f"treated_{spec.subject}"), lone[spec.score].alias("_score"))
+    members = known.attach(subjects.select("*", stratum), ["_stratum"]).drop("_stratum")
+    comparable = spec.is_control & ~any_null(spec.stratum_key) & is_finite(spec.score) & is_finite("_score")
+    candidates = members.where(comparable).withColumn("distance", abs_difference(spec.score, "_score"))
+    return _sets(members.where(spec.is_treated).drop("_score"), candidates, spec, rule)
 
 
 def fallback_candidates(rows: DataFrame, spec: CohortSpec = STUDY) -> DataFrame:
@@ -64,6 +66,16 @@ def fallback_candidates(rows: DataFrame, spec: CohortSpec = STUDY) -> DataFrame:
     )
 
 
+def _sets(treated: DataFrame, candidates: DataFrame, spec: CohortSpec, rule: MatchRule) -> DataFrame:
+    taken = first_rows(candidates, spec.day_key, _preference(spec), rule.controls)
+    if rule.fallback_weight is None:
+        weight = 1 / F.count("*").over(Window.partitionBy(*spec.day_key))
+    else:
+        weight = F.lit(float(rule.fallback_weight))
+    members = taken.select(*treated.columns, weight.alias("match_weight")).union(treated.select("*", F.lit(1.0)))
+    return members.withColumns({"matched_id": F.lit(FALLBACK_SET_ID), "iteration": F.lit(FALLBACK_ITERATION)})
+
+
 def _lone_treated(rows: DataFrame, columns: Sequence[str], spec: CohortSpec) -> Lookup:
     """The treated row of each singleton day; `treated_*` repeat what its controls must know."""
     days = treated_days(rows, spec, row=F.any_value(F.struct(*columns))).where("alone")

@@ -105,12 +105,35 @@ def test_splitting_crowded_strata_changes_nothing(spark, rule):
     assert found == {(pair[2:4], pair[4:6], pair[6]) for pair in by_hand.caliper_pairs(rows, rule)}
 
 
-def test_rows_that_all_contend_for_one_score_are_worked_off_in_many_passes(spark, caplog):
-    rows = [subject(number, number < 140, 0.5) for number in range(540)]
+def passes_over(spark, caplog, rows, rule: MatchRule) -> int:
+    """How many passes the rows take in tasks of 32, after checking their pairs."""
+    caplog.clear()
     with settings(spark, {TASK_ROWS: 32}), caplog.at_level(logging.INFO, "equipoise"):
-        pairs = CaliperMatch(spark.createDataFrame(rows, SUBJECT_SCHEMA)).pair_list()
-    assert caplog.text.count("still in play") > 12
-    assert_same_rows(pairs, by_hand.caliper_pairs(rows, MatchRule()))
+        pairs = CaliperMatch(spark.createDataFrame(rows, SUBJECT_SCHEMA), rule=rule).pair_list()
+    assert_same_rows(pairs, by_hand.caliper_pairs(rows, rule))
+    return caplog.text.count("a pass over")
+
+
+@pytest.mark.parametrize("order", ["random", "closest"])
+def test_fifty_task_loads_of_one_score_are_settled_at_once(spark, caplog, order):
+    rows = [subject(number, number % 7 < 2, 0.5) for number in range(1600)]
+    assert passes_over(spark, caplog, rows, MatchRule(order=order)) == 1
+
+
+def test_a_few_heavy_scores_take_no_more_passes_when_they_double(spark, caplog):
+    def stratum(size: int) -> list:
+        # The treated at the highest score use up its controls, and then compete for those of the next.
+        kinds = [(False, 0.2)] * 5 + [(False, 0.46)] * 9 + [(False, 0.5)] * 2 + [(True, 0.2), (True, 0.45), (True, 0.5)]
+        return [subject(number, *kinds[number % len(kinds)]) for number in range(size)]
+
+    smaller, larger = (passes_over(spark, caplog, stratum(size), MatchRule(scaled=False)) for size in (900, 1800))
+    assert larger <= smaller <= 3
+
+
+def test_a_heavy_score_among_light_ones_is_shared_with_their_treated(spark, caplog):
+    heavy = [subject(number, number % 6 == 0, 0.5) for number in range(1200)]
+    light = [subject(2000 + number, number % 3 == 0, 0.47 + number**1.1 / 700) for number in range(24)]
+    assert passes_over(spark, caplog, heavy + light, MatchRule(scaled=False)) <= 6
 
 
 def test_every_set_has_one_treated_row_and_controls_that_weigh_one_in_all(spark):
