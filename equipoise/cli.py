@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from equipoise.jobs import comparison, matching, preparation, scoring
 from equipoise.queries import available
 from equipoise.session import session_builder
+from equipoise.sources.database import Database
 from equipoise.sources.extracts import read_lines
 from equipoise.study import DEFAULT_SEED, STANDARD_RULE, MatchRule
 
@@ -56,6 +57,9 @@ def _parser() -> argparse.ArgumentParser:
     add("validate", _validate, "source", target="the table for the offending rows")
     add("score-cloglog", _score_cloglog, "source", target=table)
     for command, key in (
+        (add("score-in-database", _score_in_database, source="the cohort's table", target=table), "row_id"),
+        (add("search-penalty", _search_penalty, "source", target="the table for the best model"), "row_id"),
+        (add("predict", _predict, "source", model="the table of a saved ridge model", target=table), "case_id"),
         (add("score-ridge", _score_ridge, "source", seeded=True, target=table), "row_id"),
         (add("evaluate-ridge", _evaluate_ridge, "source", seeded=True, target=table), "row_id"),
         (add("compare", _compare, "cloglog", "logit", target=table), "case_id"),
@@ -63,9 +67,11 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("--key", default=key, help="the column that identifies a row")
 
     match = add("match", _match, "source", seeded=True, folder=folder)
-    match.add_argument("--cohort", nargs=2, metavar=("CODE", "YEAR"), help="only this cohort")
+    match.add_argument("--cohort", nargs=2, metavar=("CODE", "YEAR"), help="only this cohort, or whose table it is")
     match.add_argument("--scored", action="store_true", help="use the source's scores instead of fitting")
-    for command in (match, add("match-by-day", _match_by_day, "source", seeded=True, folder=folder)):
+    by_day = add("match-by-day", _match_by_day, "source", seeded=True, folder=folder)
+    by_day.add_argument("--rows-per-commit", type=int, help="the most that a stop loses; by default a quarter")
+    for command in (match, by_day):
         command.add_argument("--controls", type=int, default=STANDARD_RULE.controls)
         command.add_argument("--caliper", type=float, default=STANDARD_RULE.caliper)
         command.add_argument("--absolute", action="store_true", help="the caliper is in score units")
@@ -100,6 +106,21 @@ def _score_cloglog(spark: SparkSession, options: argparse.Namespace) -> DataFram
     return scoring.score_cloglog(spark, _rows(spark, options.source), options.target)
 
 
+def _score_in_database(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Score a cohort in the database that the Spark settings name, and store the scores there."""
+    return scoring.score_in_database(spark, Database.of_session(spark), options.source, options.target, key=options.key)
+
+
+def _search_penalty(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Choose the ridge penalty by cross-validation and save that model."""
+    return scoring.search_penalty(spark, _rows(spark, options.source), options.target, key=options.key)
+
+
+def _predict(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Store the predictions of a saved ridge model."""
+    return scoring.predict(spark, options.model, _rows(spark, options.source), options.target, options.key)
+
+
 def _score_ridge(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Train the ridge logistic model and store its predictions."""
     return scoring.score_ridge(spark, _rows(spark, options.source), options.target, options.seed, options.key)
@@ -126,8 +147,8 @@ def _match(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 def _match_by_day(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Match a scored cohort's unfinished days; resumes after a stop."""
-    source = _rows(spark, options.source)
-    return matching.match_by_day(spark, source, options.folder, rule=_rule(options), max_days=options.max_days)
+    limits = {"max_days": options.max_days, "rows_per_commit": options.rows_per_commit}
+    return matching.match_by_day(spark, _rows(spark, options.source), options.folder, rule=_rule(options), **limits)
 
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> DataFrame:

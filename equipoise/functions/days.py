@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime
 import re
+from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 MONTHS = ("JAN", "FEB", "MAR", "APR", "MAY", "JUN", "JUL", "AUG", "SEP", "OCT", "NOV", "DEC")
 _NOTATION = re.compile(rf"([0-9]{{2}})({'|'.join(MONTHS)})([0-9]{{4}})")
 _SECONDS_PER_DAY = 86400
+_MOST_RANGES = 128
 
 
 def parse_day(text: str) -> datetime.date:
@@ -42,6 +44,25 @@ def falls_on(time: Column, day: datetime.date) -> Column:
     return (time >= _midnight(day)) & (time < _midnight(day + datetime.timedelta(days=1)))
 
 
+def within_days(time: Column, days: Iterable[datetime.date]) -> Column:
+    """A filter for the file scan that passes every date or time on these days.
+
+    Neighbouring days form one range. If that leaves very many, the narrowest gaps pass as well.
+    """
+    ordered = sorted(set(days))
+    gaps = [at for at in range(1, len(ordered)) if (ordered[at] - ordered[at - 1]).days > 1]
+    widest = sorted(gaps, key=lambda at: ordered[at - 1] - ordered[at])[: _MOST_RANGES - 1]
+    edges = [0, *sorted(widest), len(ordered)]
+
+    def in_ranges(first: int, stop: int) -> Column:
+        if stop - first > 1:
+            return in_ranges(first, (first + stop) // 2) | in_ranges((first + stop) // 2, stop)
+        # Text takes on the column's own type, so no cast stands between the filter and the scan.
+        return time.between(f"{ordered[edges[first]]}", f"{ordered[edges[stop] - 1]} 23:59:59.999999")
+
+    return in_ranges(0, len(edges) - 1) if ordered else F.lit(False)
+
+
 def has_time_of_day(time: Column) -> Column:
     return time != time.cast("date").cast("timestamp_ntz")
 

@@ -5,9 +5,12 @@ A delivery is a full new version of a row, with a `delivery_id` and the time it
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from equipoise.functions.days import within_days
 from equipoise.matching.caliper import CaliperMatch
 from equipoise.matching.days import is_caliper_day
 from equipoise.matching.fallback import FALLBACK_ITERATION
@@ -57,7 +60,7 @@ class CurrentMatches:
         self.table = DayTable(spark, folder, spec.day_key)
 
     def publish(self, scored: DataFrame) -> None:
-        """Match and store every day of the scored cohort."""
+        """Match every day of the scored cohort, and store that in place of all earlier days."""
         match = CaliperMatch(scored, self.spec, self.rule, self.spec.categories)
         self._store(match, match.all_days().where(F.isnotnull(DAY)), rematched=False)
 
@@ -67,8 +70,9 @@ class CurrentMatches:
         `scored` may be the first cut or, after earlier deliveries, the rows of a `CurrentCohort`.
         """
         spec = self.spec
-        days = Lookup(touched_days(deliveries, spec).where(F.isnotnull(DAY)))
-        versions = _as_versions(scored, spec).union(_as_versions(deliveries, spec))
+        days = Lookup(touched_days(deliveries, spec).where(F.isnotnull(DAY)), dates=F.collect_set(DAY))
+        touched = scored.where(within_days(F.col(spec.index_time), map(date.fromisoformat, days.metrics["dates"])))
+        versions = _as_versions(touched, spec).union(_as_versions(deliveries, spec))
         current = stage(_latest(days.attach(versions, spec.day_key, "semi"), spec))
         match = CaliperMatch(current, spec, self.rule, spec.categories, already_distinct=True)
         treated_rows = F.count_if(spec.is_treated).alias("treated_rows")
@@ -91,7 +95,7 @@ class CurrentMatches:
 
     def _store(self, match: CaliperMatch, days: DataFrame, rematched: bool) -> None:
         ledger = days.select(*self.spec.day_key, "treated_rows", F.lit(rematched).alias("rematched"))
-        self.table.replace(match.cohort().drop("iteration"), ledger)
+        self.table.replace(match.cohort().drop("iteration"), ledger, keep_others=rematched)
 
 
 def touched_days(deliveries: DataFrame, spec: CohortSpec = STUDY) -> DataFrame:

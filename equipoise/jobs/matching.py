@@ -3,20 +3,24 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
-from functools import partial
+import math
+from collections.abc import Iterator, Sequence
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from equipoise.functions.recode import any_of
 from equipoise.jobs.propensity import RIDGE_PROPENSITY, fit_propensity, stage_subjects, with_propensity
 from equipoise.matching.caliper import CaliperMatch, published_columns
+from equipoise.matching.days import number_days
 from equipoise.matching.diagnostics import match_agreement
+from equipoise.matching.fallback import FALLBACK_ITERATION
 from equipoise.models.design import ModelSpec, propensity_model
 from equipoise.models.reports import fit_summary
-from equipoise.plans.staging import concurrently, materialize_with, stage
-from equipoise.sources.catalog import as_rows
-from equipoise.sources.cohort_folder import CohortFolder, select_cohort
+from equipoise.plans.staging import concurrently, materialize, stage
+from equipoise.sources.catalog import as_rows, replace_table
+from equipoise.sources.cohort_folder import CohortFolder, name_of_cohort, select_cohort
 from equipoise.sources.datasets import require_cohort
 from equipoise.sources.day_table import DayTable
 from equipoise.study import STANDARD_RULE, STUDY, CohortSpec, MatchRule
@@ -26,6 +30,8 @@ log = logging.getLogger(__name__)
 # The values of the cohort columns, such as ("RA", 2018). None stands for every cohort at once.
 Cohort = Sequence[object] | None
 
+_COMMITS = 4
+
 
 def build_matched_cohort(
     spark: SparkSession,
@@ -39,18 +45,71 @@ def build_matched_cohort(
     """Fit propensity scores, match on them, and return the published matched cohorts.
 
     `folder` gets the subfolders `fits`, `scored` and `matched`, each with one dataset per cohort.
-    A run for one cohort replaces only that cohort's datasets.
+    A run for one cohort replaces only that cohort's datasets, and its source may lack the cohort
+    columns. A cohort whose fit stalls gets only its `fits`, and `NotConverged` is raised once the
+    others are published.
     """
-    subjects = stage_subjects(_chosen(require_cohort(as_rows(spark, source), spec), cohort, spec), spec)
-    publish = partial(_publish, folder=folder, source=subjects, cohort=cohort, spec=spec)
+    subjects = stage_subjects(_chosen(as_rows(spark, source), cohort, spec), spec)
     models = fit_propensity(subjects, spec)
+    stalled = any_of(models.is_group_of(fit) for fit in models.fits if not fit.converged)
+    fitted = subjects.where(~stalled)
+    publish = partial(_publish, folder=folder, source=fitted, cohort=cohort, spec=spec)
+    if cohort is not None and not all(fit.converged for fit in models.fits):
+        publish("fits", fit_summary(models))
+        models.require_convergence()
     scored, _ = concurrently(
         spark,
-        lambda: publish("scored", with_propensity(subjects, models, spec)),
+        lambda: publish("scored", with_propensity(fitted, models, spec)),
         lambda: publish("fits", fit_summary(models)),
     )
-    match = CaliperMatch(scored, spec, rule, spec.categories, already_distinct=True)
-    return publish("matched", published_columns(match.cohort(max_days), spec))
+    match = CaliperMatch(scored.where(~stalled), spec, rule, spec.categories, already_distinct=True)
+    matched = publish("matched", published_columns(match.cohort(max_days), spec))
+    models.require_convergence()
+    return matched
+
+
+def cohort_table(spark: SparkSession, namespace: str, cohort: Sequence[object]) -> str:
+    """The source table of one cohort, where each has its own and only the name tells which it is."""
+    return f"{namespace}.cohort_{name_of_cohort(spark, cohort).lower()}"
+
+
+def store_cohort_tables(rows: DataFrame, namespace: str, spec: CohortSpec = STUDY) -> list[tuple]:
+    """Store each cohort's rows, without the cohort columns, in its `cohort_table`; return the cohorts."""
+    spark, cohorts = rows.sparkSession, list(map(tuple, rows.select(*spec.cohort).distinct().collect()))
+
+    def store(cohort: tuple) -> None:
+        replace_table(select_cohort(rows, spec.cohort, cohort).drop(*spec.cohort), cohort_table(spark, namespace, cohort))
+
+    concurrently(spark, *(partial(store, cohort) for cohort in cohorts))
+    return cohorts
+
+
+def match_cohort_table(
+    spark: SparkSession,
+    namespace: str,
+    folder: str,
+    cohort: Sequence[object],
+    spec: CohortSpec = STUDY,
+    rule: MatchRule = STANDARD_RULE,
+) -> DataFrame:
+    """Run `build_matched_cohort` on one `cohort_table`, and count in one row what it published."""
+    source = cohort_table(spark, namespace, cohort)
+    matched = build_matched_cohort(spark, source, folder, cohort, spec, rule)
+    scored = CohortFolder(spark, f"{folder}/scored", spec.cohort).read(cohort)
+    by_fallback = F.col("iteration") == FALLBACK_ITERATION
+    counted = {
+        "source_rows": spark.table(source),
+        "scored_rows": scored.where(F.isnotnull(spec.score)),
+        "fallback_treated": matched.where(by_fallback & spec.is_treated),
+        "fallback_controls": matched.where(by_fallback & spec.is_control),
+        "caliper_treated": matched.where(~by_fallback & spec.is_treated),
+        "caliper_controls": matched.where(~by_fallback & spec.is_control),
+    }
+    kinds = reduce(DataFrame.union, (rows.select(F.lit(name).alias("kind")) for name, rows in counted.items()))
+    return kinds.agg(
+        *(F.lit(value).alias(name) for name, value in zip(spec.cohort, cohort)),
+        *(F.count_if(F.col("kind") == name).alias(name) for name in counted),
+    )
 
 
 def match_scored_cohort(
@@ -63,7 +122,7 @@ def match_scored_cohort(
     max_days: int | None = None,
 ) -> DataFrame:
     """Like `build_matched_cohort`, for rows that have their scores already."""
-    scored = _chosen(require_cohort(as_rows(spark, source), spec, scored=True), cohort, spec)
+    scored = _chosen(as_rows(spark, source), cohort, spec, scored=True)
     matched = CaliperMatch(scored, spec, rule, spec.categories).cohort(max_days)
     return _publish("matched", published_columns(matched, spec), folder, scored, cohort, spec)
 
@@ -75,24 +134,28 @@ def match_by_day(
     spec: CohortSpec = STUDY,
     rule: MatchRule = STANDARD_RULE,
     max_days: int | None = None,
-    days_per_commit: int = 366,
+    rows_per_commit: int | None = None,
 ) -> DataFrame:
     """Add the sets of all unfinished caliper days to a `DayTable`, and report every finished day.
 
-    Each commit covers the next `days_per_commit` days of all cohorts, and a stop loses no more
-    than the commit under way. `max_days` ends the run after each cohort's first days.
+    Each commit covers the next days of all cohorts until they hold `rows_per_commit` rows, by
+    default a quarter of the whole study. A stop loses no more than the commit under way. `max_days`
+    ends the run after each cohort's first days.
     """
     scored = require_cohort(as_rows(spark, source), spec, scored=True)
     match, table = CaliperMatch(scored, spec, rule, spec.categories), DayTable(spark, folder, spec.day_key)
-    pending, span = materialize_with(
-        table.unfinished(match.numbered_days(max_days)), first=F.min("iteration"), last=F.max("iteration")
-    )
-    if span["last"] or not table.exists():
-        for first in range(span["first"], span["last"] + 1, days_per_commit):
-            last = min(first + days_per_commit - 1, span["last"])
-            days = pending.where(F.col("iteration").between(first, last))
-            table.replace(match.sets(days), days)
-            log.info("days %d to %d are finished", first, last)
+    numbered = number_days(match.all_days(), spec).withColumn("rows", F.expr("kept_treated + kept_controls"))
+    numbered = materialize(numbered.select(*spec.day_key, "caliper", "iteration", "rows"))
+    if rows_per_commit is None:
+        rows_per_commit = math.ceil((numbered.agg(F.sum("rows")).first()[0] or 0) / _COMMITS)
+    pending = numbered if max_days is None else numbered.where(F.col("iteration") <= max_days)
+    pending = materialize(table.unfinished(pending))
+    commits = list(_commits(pending, rows_per_commit))
+    # A first run without any day still makes the table.
+    for first, last in commits if commits or table.exists() else [(0, 0)]:
+        days = pending.where(F.col("iteration").between(first, last)).drop("rows")
+        table.replace(match.sets(days), days)
+        log.info("days %d to %d are finished", first, last)
 
     entries = table.read().unionByName(table.days(), allowMissingColumns=True)
     return entries.groupBy(*spec.day_key, "iteration").agg(
@@ -117,8 +180,24 @@ def compare_matchings(spark: SparkSession, source: DataFrame | str, rule: MatchR
     return match_agreement({"cloglog": cloglog, "ridge": ridge})
 
 
-def _chosen(rows: DataFrame, cohort: Cohort, spec: CohortSpec) -> DataFrame:
-    return rows if cohort is None else select_cohort(rows, spec.cohort, cohort)
+def _commits(days: DataFrame, rows_per_commit: int) -> Iterator[tuple[int, int]]:
+    """The first and last iteration of each commit. There is one iteration per calendar day at most."""
+    iterations = sorted(days.groupBy("iteration").agg(F.sum("rows")).collect())
+    first, rows = None, 0
+    for iteration, own_rows in iterations:
+        first, rows = first or iteration, rows + own_rows
+        if rows >= rows_per_commit or iteration == iterations[-1][0]:
+            yield first, iteration
+            first, rows = None, 0
+
+
+def _chosen(rows: DataFrame, cohort: Cohort, spec: CohortSpec, scored: bool = False) -> DataFrame:
+    """The checked rows of the cohort. A table that lacks a cohort column holds only the given value."""
+    if cohort is None:
+        return require_cohort(rows, spec, scored)
+    present = {name.lower() for name in rows.columns}
+    implied = {name: F.lit(value) for name, value in zip(spec.cohort, cohort) if name.lower() not in present}
+    return select_cohort(require_cohort(rows.withColumns(implied), spec, scored), spec.cohort, cohort)
 
 
 def _publish(name: str, rows: DataFrame, folder: str, source: DataFrame, cohort: Cohort, spec: CohortSpec) -> DataFrame:

@@ -2,17 +2,25 @@
 
 from __future__ import annotations
 
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame, SparkSession
 
 from equipoise.jobs import matching as jobs
 from equipoise.jobs.deliveries import CurrentMatches
 from equipoise.matching import days, diagnostics, fallback, neighbours
 from equipoise.matching.caliper import CaliperMatch, published_columns
+from equipoise.plans.staging import concurrently
 from equipoise.sources.catalog import replace_table
 from equipoise.sources.datasets import read_dataset
 from equipoise.sources.workspace import Workspace
 from equipoise.study import STUDY, MatchRule
 
+_RUN_COUNTS = """
+    aid string, yr int, source_rows bigint, scored_rows bigint,
+    fallback_treated bigint, fallback_controls bigint, caliper_treated bigint, caliper_controls bigint
+"""
+
 
 def matched_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main job: every study cohort scored, matched one to three, weighted and published."""
@@ -24,6 +32,15 @@ def matched_cohort_from_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.match_scored_cohort(spark, _scored(spark, data_dir), Workspace(spark).folder)
 
 
+def match_cohort_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the main job publishes when every cohort comes in a table of its own and is run alone."""
+    workspace = Workspace(spark)
+    cohorts = jobs.store_cohort_tables(_unscored(spark, data_dir), workspace.namespace)
+    run = partial(jobs.match_cohort_table, spark, workspace.namespace, workspace.path("study"))
+    counts = concurrently(spark, *(partial(run, cohort) for cohort in cohorts))
+    return reduce(DataFrame.union, counts) if counts else spark.createDataFrame([], _RUN_COUNTS)
+
+
 def match_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outcome of each caliper day in a run that can be stopped and resumed."""
     return jobs.match_by_day(spark, _scored(spark, data_dir), Workspace(spark).path("matched"))

@@ -29,35 +29,52 @@ class CohortFolder:
     key: tuple[str, ...] = STUDY.cohort
 
     def publish_all(self, rows: DataFrame, source: DataFrame | None = None) -> None:
-        """Replace, in one job, the dataset of every cohort that has rows.
+        """Replace, in one job, the dataset of every cohort that has rows. If it fails, none is replaced.
 
         A cohort of `source`, from which the rows were derived, may have come out with none. Its
-        earlier dataset is emptied rather than left standing.
+        earlier dataset is then emptied rather than left standing.
         """
+        emptied = []
         if source is not None and Folder(self.spark, self.folder).names():
             rows = stage(rows)
-            for cohort in source.select(*self.key).distinct().subtract(rows.select(*self.key).distinct()).collect():
-                self.publish_one(rows.limit(0), cohort)
-        named = rows.withColumn(_DATASET, _dataset_name([F.col(name) for name in self.key]))
-        writer = named.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy(_DATASET).parquet(self.folder)
+            emptied = source.select(*self.key).distinct().subtract(rows.select(*self.key).distinct()).collect()
+        self._swap_in(rows, _dataset_name([F.col(name) for name in self.key]))
+        for cohort in emptied:
+            self._empty(rows, cohort)
 
     def publish_one(self, rows: DataFrame, cohort: Sequence[object]) -> None:
-        """Replace one cohort's dataset with its rows among `rows`, even if there are none."""
-        writer = select_cohort(rows, self.key, cohort).write.mode("overwrite")
-        writer.parquet(self.dataset(cohort))
+        """Replace one cohort's dataset with its rows among `rows`, even if there are none.
+
+        The earlier dataset stays if computing or writing the rows fails.
+        """
+        dataset = Folder(self.spark, self.dataset(cohort))
+        files_before = dataset.names()
+        self._swap_in(select_cohort(rows, self.key, cohort), _dataset_name([F.lit(value) for value in cohort]))
+        if dataset.names() == files_before:
+            self._empty(rows, cohort)
 
     def dataset(self, cohort: Sequence[object]) -> str:
         """The path of one cohort's dataset."""
-        naming = _dataset_name([F.lit(value) for value in cohort])
-        name = self.spark.sql("VALUES (0)").select(naming).first()[0]
-        return f"{self.folder}/{_DATASET}={name}"
+        return f"{self.folder}/{_DATASET}={name_of_cohort(self.spark, cohort)}"
 
     def read(self, cohort: Sequence[object] | None = None, schema: StructType | None = None) -> DataFrame:
         """The rows of one dataset, or of all. A folder without datasets needs the schema."""
         reader = self.spark.read if schema is None else self.spark.read.schema(schema)
         return reader.parquet(self.folder if cohort is None else self.dataset(cohort)).drop(_DATASET)
 
+    def _swap_in(self, rows: DataFrame, name: Column) -> None:
+        """Spark writes aside, and replaces the datasets that got rows only when the job commits."""
+        writer = rows.withColumn(_DATASET, name).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy(_DATASET).parquet(self.folder)
+
+    def _empty(self, rows: DataFrame, cohort: Sequence[object]) -> None:
+        rows.limit(0).write.mode("overwrite").parquet(self.dataset(cohort))
+
+
+def name_of_cohort(spark: SparkSession, cohort: Sequence[object]) -> str:
+    """A name such as `RA_2018` for a folder or table. Those of two cohorts differ by more than case."""
+    return spark.sql("VALUES (0)").select(_dataset_name([F.lit(value) for value in cohort])).first()[0]
+
 
 def select_cohort(rows: DataFrame, key: Sequence[str], cohort: Sequence[object]) -> DataFrame:
     """The rows whose `key` columns hold the values `cohort`."""

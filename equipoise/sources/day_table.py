@@ -3,7 +3,8 @@
 Each update appends its rows as a new batch folder, and then writes a ledger that names, for every
 day, the batch with its current rows. Readers follow the last committed ledger. So an update costs
 only the days that it touches, a day can be replaced by no rows at all, and a stop at any point
-leaves the earlier table readable. No file is ever changed or deleted.
+leaves the earlier table readable. No file is ever changed or deleted. Each batch is laid out by date,
+so a scan for some days skips the files and pages of the others.
 """
 
 from __future__ import annotations
@@ -16,13 +17,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from equipoise.functions.days import within_days
 from equipoise.plans.joins import Lookup
+from equipoise.plans.staging import materialize
 from equipoise.sources.files import Folder
 from equipoise.study import DAY, STUDY
 
 _BATCH = "batch"
-# A short list of dates lets the scan skip pages; a long one wouldn't skip many.
-_MOST_DATES_IN_FILTER = 60
+# Short pages let a scan skip the neighbours of a thin day, too.
+_PAGE_ROWS = {"parquet.page.row.count.limit": "2000"}
 
 
 class DayTable:
@@ -56,26 +59,31 @@ class DayTable:
             ledger.select(self._day.alias("_day"), _BATCH),
             batches=F.collect_set(_BATCH),
             dates=F.collect_set(F.col("_day")[DAY]),
+            undated=F.count_if(F.col("_day")[DAY].isNull()),
         )
         rows = self._rows(wanted.metrics["batches"] or batches[-1:])
-        if len(dates := wanted.metrics["dates"]) <= _MOST_DATES_IN_FILTER:
-            rows = rows.where(F.isnull(DAY) | F.col(DAY).isin(*map(date.fromisoformat, dates)))
+        if days is not None:
+            dated = within_days(F.col(DAY), map(date.fromisoformat, wanted.metrics["dates"]))
+            rows = rows.where(dated | F.isnull(DAY) if wanted.metrics["undated"] else dated)
         current = wanted.attach(rows.withColumn("_day", self._day), ["_day", _BATCH], "semi")
         return current.drop("_day", _BATCH)
 
-    def replace(self, rows: DataFrame, days: DataFrame | None = None) -> DataFrame:
+    def replace(self, rows: DataFrame, days: DataFrame | None = None, keep_others: bool = True) -> DataFrame:
         """Make `rows` the content of `days`, by default of the days that occur in them.
 
         `days` has one row per day, among them all days of `rows`. Its other columns are recorded.
-        Returns the rows as they were stored.
+        Unless `keep_others`, the table then has no other day. Returns the rows as they were stored.
         """
         batch = f"{len(self._commits.names()):010d}_{uuid.uuid4().hex}"
-        self._write("rows", batch, rows.sortWithinPartitions(DAY))
+        # Ranges are found from a sample, which would compute the rows a second time. The hash spreads a hot day.
+        order = list(dict.fromkeys([DAY, *self.key]))
+        by_date = materialize(rows).repartitionByRange(*order, F.xxhash64(*rows.columns)).sortWithinPartitions(*order)
+        self._write("rows", batch, by_date)
         stored = self._rows([batch]).drop(_BATCH)
         if days is None:
             days = stored.select(*self.key).distinct()
         ledger = days.withColumn(_BATCH, F.lit(batch))
-        if self.exists():
+        if keep_others and self.exists():
             ledger = ledger.unionByName(self._among(self._ledger(), days, "anti"))
         self._write("ledgers", batch, ledger.hint("rebalance"))
         self._commits.add_marker(batch)
@@ -106,7 +114,7 @@ class DayTable:
         return f"{self.folder}/rows/{_BATCH}={batch}" if part == "rows" else f"{self.folder}/{part}/{batch}"
 
     def _write(self, part: str, batch: str, rows: DataFrame) -> None:
-        rows.write.parquet(self._path(part, batch))
+        rows.write.options(**_PAGE_ROWS).parquet(self._path(part, batch))
         self._schemas[part] = rows.schema
 
     def _read(self, part: str, batches: Sequence[str], **options: str) -> DataFrame:

@@ -4,11 +4,14 @@ from __future__ import annotations
 
 import math
 import os
-from collections.abc import Iterable, Sequence
+import uuid
+from collections import Counter
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 TABLES = (
     "source_lines",
@@ -52,6 +55,23 @@ def assert_matches_sql(result: DataFrame, sql: str, folder: str) -> None:
     assert_same_rows(result, expected.fetchall())
 
 
+@contextmanager
+def rows_moved(spark: SparkSession) -> Iterator[Counter]:
+    """Counts the `jobs` of a block, and the rows that they `read` from files and `shuffled`."""
+    context, group, totals = spark.sparkContext, uuid.uuid4().hex, Counter()
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield totals
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    jobs = context.statusTracker().getJobIdsForGroup(group)
+    totals["jobs"] = len(jobs)
+    for stage in {stage for job in jobs for stage in context.statusTracker().getJobInfo(job).stageIds}:
+        metrics = context._jsc.sc().statusStore().lastStageAttempt(stage)
+        totals.update(read=metrics.inputRecords(), shuffled=metrics.shuffleWriteRecords())
+
+
 def _sorted_rows(rows: DataFrame | Iterable[Sequence]) -> list[tuple]:
     """Exact values decide the order before floats do, so that rounding can't mispair rows."""
 

@@ -4,22 +4,32 @@ import math
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
 from equipoise import cli
+from equipoise.functions.scores import class_probability
 from equipoise.jobs import comparison
 from equipoise.jobs.deliveries import CurrentCohort, CurrentMatches
-from equipoise.jobs.matching import build_matched_cohort, match_by_day, match_scored_cohort
+from equipoise.jobs.matching import (
+    build_matched_cohort,
+    match_by_day,
+    match_cohort_table,
+    match_scored_cohort,
+    store_cohort_tables,
+)
 from equipoise.jobs.preparation import prepare_cohort
-from equipoise.jobs.scoring import evaluate_ridge, score_ridge
+from equipoise.jobs.scoring import evaluate_ridge, score_in_database, score_ridge
 from equipoise.matching.caliper import CaliperMatch
 from equipoise.models.design import RIDGE
 from equipoise.models.scoring import StoredModels
-from equipoise.queries import available, cohorts, scores
+from equipoise.queries import available, cohorts, scores, storage
 from equipoise.queries.cohorts_sql import NOISELESS_COHORT_SQL
 from equipoise.queries.matching import match_agreement_between_models
 from equipoise.queries.matching_sql import MATCH_BY_DAY_SQL, MATCHED_COHORT_WITHOUT_SET_IDS_SQL
 from equipoise.sources.catalog import list_tables
+from equipoise.sources.database import Database
 from equipoise.sources.datasets import read_dataset
 from equipoise.sources.day_table import DayTable
 from equipoise.study import PROFILE, STUDY
@@ -28,6 +38,8 @@ from tests.by_hand import subject
 from tests.made_up import cohort_of, deliveries_of
 from tests.support import assert_matches_sql, assert_same_rows, data_dir, duck
 
+ARMS = (STUDY.treated_level, STUDY.control_level)
+
 
 def smallest(spark, name):
     return read_dataset(spark, data_dir("sf0.001"), name)
@@ -80,9 +92,31 @@ def test_the_ridge_model_learns_from_training_rows_only(spark, workspace, caplog
     assert (rows.prediction[known] == (expected > 0.5)).all()
     assert (~known).any() and rows[~known][["probability", "prediction"]].isna().all(axis=None)
     assert f"{(~known).sum()} with unseen categories" in caplog.text
+    assert_same_rows(spark.table(f"{target}_counts"), [(len(train), len(rows) - len(train), int((~known).sum()))])
 
     reused = StoredModels(spark.table(f"{target}_model"), RIDGE).transform(spark.table(target))
-    assert_same_rows(reused.select("row_id", "pscore"), reused.selectExpr("row_id", "probability[1]"))
+    assert_same_rows(reused.select("row_id", "pscore"), reused.select("row_id", class_probability(reused, 1)))
+
+
+def test_the_prediction_table_feeds_spark_ml_unchanged(spark, workspace):
+    stored = score_ridge(spark, smallest(spark, "model_cohort"), workspace.table("predictions")).where("split = 'train'")
+    regression = LogisticRegression(regParam=1.0, tol=1e-10, rawPredictionCol="raw", probabilityCol="p", predictionCol="y")
+    for row in regression.fit(stored).transform(stored).collect():
+        assert [*row.rawPrediction, *row.probability] == pytest.approx([*row.raw, *row.p], abs=1e-6)
+    assert BinaryClassificationEvaluator().evaluate(stored) > 0.6
+
+
+def test_a_cohort_is_scored_inside_its_database_and_other_tables_stay(spark, workspace):
+    database, folder = Database.of_session(spark), data_dir("sf0.001")
+    database.replace(spark.range(3), "model_cohort")
+    assert storage.database_cohort_read(spark, folder, database).count() == smallest(spark, "model_cohort").count()
+    (source,) = set(database.list_tables(spark)) - {"model_cohort"}
+    database.replace(spark.range(5), "scores")
+    stored = score_in_database(spark, database, source, "scores", workspace.table("listing"))
+    assert_same_rows(stored, available()["cloglog_score_cohort"](spark, folder))
+    assert spark.table(workspace.table("listing_fit")).first().converged
+    assert database.list_tables(spark) == ["model_cohort", source, "scores"]
+    assert_same_rows(database.read(spark, "model_cohort", "id"), [(0,), (1,), (2,)])
 
 
 def test_held_out_areas_follow_from_the_stored_test_rows(spark, workspace):
@@ -130,6 +164,19 @@ def test_the_main_job_matches_on_the_scores_that_it_wrote(spark, tmp_path):
     assert_matches_sql(matched.drop("matched_id"), MATCHED_COHORT_WITHOUT_SET_IDS_SQL, str(tmp_path))
 
 
+def test_a_table_without_cohort_columns_is_matched_under_the_given_cohort(spark, workspace):
+    rows = smallest(spark, "study_cohort").where("aid = 'RA' AND yr = 2018")
+    stored = store_cohort_tables(rows.union(rows.withColumn("aid", F.lit(" ra")).limit(5)), workspace.namespace)
+    assert sorted(stored) == [(" ra", 2018), ("RA", 2018)]
+    assert not {"aid", "yr"} & set(spark.table(workspace.table("cohort_ra_2018")).columns)
+
+    counts = match_cohort_table(spark, workspace.namespace, workspace.path("study"), ("RA", 2018)).first()
+    scored, matched = (pd.read_parquet(workspace.path(f"study/{name}/cohort=RA_2018")) for name in ("scored", "matched"))
+    arms = [sum((matched.iteration > 0).eq(later) & matched.vax.eq(arm)) for later in (False, True) for arm in ARMS]
+    assert tuple(counts) == ("RA", 2018, rows.count(), scored.pscore.count(), *arms) and min(arms) > 0
+    assert set(zip(matched.aid, matched.yr)) == {("RA", 2018)}
+
+
 def test_a_rerun_of_one_cohort_replaces_only_its_dataset(spark, tmp_path):
     source = smallest(spark, "scored_cohort")
     matched = match_scored_cohort(spark, source, str(tmp_path))
@@ -147,7 +194,7 @@ def test_matching_by_day_resumes_without_losing_or_doubling_a_day(spark, tmp_pat
     assert {row.iteration for row in started.collect()} == {1}
     first_files = set(tmp_path.rglob("*.parquet"))
 
-    report = match_by_day(spark, source, str(tmp_path), days_per_commit=3)
+    report = match_by_day(spark, source, str(tmp_path), rows_per_commit=400)
     assert_matches_sql(report, MATCH_BY_DAY_SQL, data_dir("sf0.001"))
     all_files = set(tmp_path.rglob("*.parquet"))
     match_by_day(spark, source, str(tmp_path))
@@ -156,6 +203,19 @@ def test_matching_by_day_resumes_without_losing_or_doubling_a_day(spark, tmp_pat
     assert_same_rows(DayTable(spark, str(tmp_path)).read(), match.sets(match.numbered_days()))
 
 
+def test_a_default_run_that_is_stopped_keeps_its_finished_commits(spark, tmp_path, monkeypatch):
+    def first_commit_only(table, *update):
+        if table.exists():
+            raise RuntimeError("stopped on purpose")
+        return commit(table, *update)
+
+    commit, source = DayTable.replace, smallest(spark, "scored_cohort")
+    monkeypatch.setattr(DayTable, "replace", first_commit_only)
+    with pytest.raises(RuntimeError, match="stopped on purpose"):
+        match_by_day(spark, source, str(tmp_path))
+    assert 0 < DayTable(spark, str(tmp_path)).days().count() < CaliperMatch(source).days().count()
+
+
 def test_the_latest_delivery_wins_in_any_order_and_any_number_of_times(spark, tmp_path):
     undated = subject(3, False, 0.3)._replace(index_dt=None)
     cohort = CurrentCohort(spark, str(tmp_path))
@@ -185,6 +245,9 @@ def test_rematching_lets_days_change_their_kind_and_renumbers_the_rest(spark, tm
         days = matches.read().groupBy(F.day("index_day"), "iteration", "fallback", "rematched").count()
         assert_same_rows(days, [(1, 1, False, True, 3), (2, 2, False, False, 3), (4, 0, True, True, 3)])
 
+    matches.publish(cohort_of(spark, rows[:8]))
+    assert {row.index_day.day for row in matches.read().collect()} == {1, 2}
+
 
 def test_two_models_agree_more_on_who_is_matched_than_on_the_pairs(spark):
     overlap = match_agreement_between_models(spark, data_dir("sf0.001")).toPandas()

@@ -1,12 +1,13 @@
 import logging
 import math
 import shutil
-from datetime import date
+from datetime import date, timedelta
 
 import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
+from equipoise.functions.days import within_days
 from equipoise.operators.preparation import prepared_rows, rejected_lines
 from equipoise.session import settings
 from equipoise.sources.catalog import append_to_table, describe_namespace, drop_table, list_tables, replace_table
@@ -15,7 +16,7 @@ from equipoise.sources.database import Database
 from equipoise.sources.datasets import SchemaError, read_dataset, require_cohort
 from equipoise.sources.day_table import DayTable
 from equipoise.sources.extracts import LINE_SCHEMA, read_lines, scan_folder, write_lines
-from tests.support import assert_same_rows, data_dir
+from tests.support import assert_same_rows, data_dir, rows_moved
 
 GOOD_LINE = "34, tier-4, 30244, mood, 7, never, oral-a, none, group-a, F, 0, 1, 16, North, <=50K"
 DAY_ROWS = "aid string, yr int, index_day date, value int"
@@ -164,6 +165,37 @@ def test_a_cohort_that_comes_out_empty_loses_its_earlier_rows(spark, tmp_path):
     assert_same_rows(datasets.read(), [("RA", 2018), ("PSO", 2019)])
 
 
+def test_a_failed_rerun_leaves_the_published_cohort(spark, tmp_path):
+    rows = spark.range(100).selectExpr("'RA' AS aid", "2018 AS yr", "id")
+    datasets = CohortFolder(spark, str(tmp_path))
+    datasets.publish_one(rows, ("RA", 2018))
+    with pytest.raises(Exception, match="stopped on purpose"):
+        datasets.publish_one(failing(rows), ("RA", 2018))
+    assert_same_rows(datasets.read(("RA", 2018)), rows)
+
+
+def test_rows_read_follow_the_touched_days(spark, tmp_path):
+    rows = spark.range(400_000).selectExpr("'RA' AS aid", "2021 AS yr", "date_add('2021-01-01', int(id % 800)) AS index_day")
+    table = DayTable(spark, str(tmp_path))
+    with settings(spark, {"spark.sql.files.maxRecordsPerFile": 20_000}):
+        table.replace(rows)
+    touched = table.days().where("day(index_day) <= 7 AND year(index_day) = 2021")
+    with rows_moved(spark) as moved:
+        assert table.read(touched).count() == 84 * 500
+    assert len(list(tmp_path.glob("rows/*/*.parquet"))) >= 20 and moved["read"] < 2 * 84 * 500
+
+
+@pytest.mark.parametrize("kind", ["date", "timestamp", "timestamp_ntz"])
+def test_a_filter_on_days_reaches_the_scan_and_misses_none(spark, tmp_path, kind):
+    times = spark.range(2000).selectExpr("TIMESTAMP_NTZ '2020-12-31 23:59:59.999999' + make_dt_interval(0, 12 * id) AS t")
+    times.select(F.col("t").cast(kind)).write.parquet(str(tmp_path / "times"))
+    times, days = spark.read.parquet(str(tmp_path / "times")), [date(2021, 1, 1) + timedelta(3 * n) for n in range(300)]
+    assert times.where(within_days(F.col("t"), days[:100])).count() == 200
+    passed = times.where(within_days(F.col("t"), days))
+    assert passed.where(F.col("t").cast("date").isin(days)).count() == 600
+    assert "PushedFilters: [Or(" in passed._jdf.queryExecution().executedPlan().toString()
+
+
 def test_days_are_replaced_emptied_and_recorded(spark, tmp_path):
     table = DayTable(spark, str(tmp_path))
     first = spark.createDataFrame([(*MONDAY, 1), (*TUESDAY, 1), (*UNDATED, 1)], DAY_ROWS)
