@@ -47,7 +47,7 @@ def compare_scores(
         F.lit(pairs.joined_rows).cast("bigint").alias("joined_rows"),
         F.lit(pairs.pair_count).cast("bigint").alias("pair_count"),
         "*",
-        disagreements.agg(F.max("rank_diff")).scalar().alias("max_rank_diff"),
+        disagreements.where("place = 1").select("rank_diff").scalar().alias("max_rank_diff"),
     )
     return replace_table(summary, target)
 

@@ -6,10 +6,11 @@ Each function takes rows with a finite `score` and describes every group `by`. W
 
 from __future__ import annotations
 
+import json
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from equipoise.functions.scores import is_finite
@@ -33,17 +34,40 @@ def arm_scores(rows: DataFrame, spec: CohortSpec = STUDY) -> DataFrame:
     return subjects.select(*spec.cohort, spec.arm.alias("arm"), score, weight)
 
 
-def histogram(values: DataFrame, by: Sequence[str], bins: int = 20) -> DataFrame:
+def spread_of(chosen: Column | None = None) -> Column:
+    """An aggregate of the chosen rows: their `low` and `high` score, weighted `size`, and summed `squares`.
+
+    Spark has no weighted variance, but the squared deviations follow from two plain covariances.
+    """
+    score, weight = (F.col(name) if chosen is None else F.when(chosen, F.col(name)) for name in ("score", "weight"))
+    size = F.sum(weight.cast("double"))
+    mean = F.try_divide(F.sum(weight * score), size)
+    squares = F.count(score) * (F.covar_pop(weight * score, score) - mean * F.covar_pop(weight, score))
+    return F.struct(F.min(score).alias("low"), F.max(score).alias("high"), size.alias("size"), squares.alias("squares"))
+
+
+class KnownSpreads:
+    """The `spread_of` a few groups that an earlier pass has measured. It joins like a `Lookup`, at no cost."""
+
+    def __init__(self, spark: SparkSession, key: str, spreads: Mapping[str, Mapping[str, float]]) -> None:
+        known = {name: spread for name, spread in spreads.items() if spread}
+        kind = "map<string, struct<low: double, high: double, size: double, squares: double>>"
+        self._spreads = F.from_json(F.lit(json.dumps(known)), kind)
+        self.table = spark.range(1, numPartitions=1).select(F.explode(self._spreads).alias(key, "spread"))
+
+    def attach(self, rows: DataFrame, on: Sequence[str]) -> DataFrame:
+        return rows.withColumn("spread", F.try_element_at(self._spreads, F.col(*on)))
+
+
+def histogram(values: DataFrame, by: Sequence[str], bins: int = 20, spreads: KnownSpreads | None = None) -> DataFrame:
     """The `weight` in equal bins over each group's own range. The last bin includes its top."""
-    margin = F.when(F.min("score") == F.max("score"), 0.5).otherwise(0.0)
-    ranges = values.groupBy(*by).agg(
-        (F.min("score") - margin).alias("low"), (F.max("score") + margin).alias("high")
-    )
-    ranges = Lookup(ranges)
+    spreads = spreads or _measure(values, by)
+    margin = F.when(F.col("spread.low") == F.col("spread.high"), 0.5).otherwise(0.0)
+    edges = {"low": F.col("spread.low") - margin, "high": F.col("spread.high") + margin}
     low, span, number = F.col("low"), F.col("high") - F.col("low"), F.col("bin_no")
     own_bin = F.least(F.floor(F.try_divide(F.col("score") - low, span) * bins) + 1, F.lit(bins))
-    counted = ranges.attach(values, by).withColumn("bin_no", own_bin.cast("int"))
-    every_bin = ranges.table.withColumn("bin_no", F.explode(F.sequence(F.lit(1), F.lit(bins))))
+    counted = spreads.attach(values, by).withColumns(edges).withColumn("bin_no", own_bin.cast("int"))
+    every_bin = spreads.table.withColumns(edges).withColumn("bin_no", F.explode(F.sequence(F.lit(1), F.lit(bins))))
     return (
         counted.unionByName(every_bin, allowMissingColumns=True)
         .groupBy(*by, "bin_no", "low", "high")
@@ -58,25 +82,27 @@ def histogram(values: DataFrame, by: Sequence[str], bins: int = 20) -> DataFrame
     )
 
 
-def kernel_density(values: DataFrame, by: Sequence[str], points: int = 200, exact: bool = True) -> DataFrame:
+def kernel_density(
+    values: DataFrame, by: Sequence[str], points: int = 200, exact: bool = True, spreads: KnownSpreads | None = None
+) -> DataFrame:
     """A Gaussian density with Scott's bandwidth, from three bandwidths below to three above.
 
     Unless `exact`, close scores are pooled first, so that the kernel's cost no longer grows with
     the rows. Groups with fewer than two distinct scores have no density.
     """
-    grids = Lookup(_grids(values, by, points))
+    spreads = spreads or _measure(values, by)
     score, weight, bandwidth = F.col("score"), F.col("weight"), F.col("bandwidth")
-    grid = ["grid", "start", "step", "bandwidth"]
+    grid = [*by, "start", "step", "bandwidth"]
     pool = score if exact else F.floor((score - F.col("start")) / bandwidth * _POOLS_PER_BANDWIDTH)
     centre = F.min(score) if exact else F.sum(score * weight) / F.sum(weight)
     masses = (
-        grids.attach(values, by, columns=grid)
+        _with_grid(spreads.attach(values, by), points)
         .groupBy(*grid, pool.alias("pool"))
         .agg(centre.alias("score"), F.sum(weight).alias("weight"))
     )
     if exact:
         # Each row is about to fan out, which adaptive execution can't know when it merges tasks.
-        masses = masses.repartition(shuffle_partitions(values.sparkSession), "grid", "pool")
+        masses = masses.repartition(shuffle_partitions(values.sparkSession), *by, "pool")
 
     steps, reach = (score - F.col("start")) / F.col("step"), bandwidth * _KERNEL_REACH / F.col("step")
     first = F.greatest(F.floor(steps - reach), F.lit(0)).cast("int")
@@ -84,10 +110,10 @@ def kernel_density(values: DataFrame, by: Sequence[str], points: int = 200, exac
     grid_score = F.col("start") + F.col("step") * F.col("point")
     z = (grid_score - score) / bandwidth
     kernels = masses.withColumn("point", F.explode(F.sequence(first, last)))
-    kernels = kernels.select("grid", "point", (weight * F.exp(z * z * -0.5)).alias("kernel"))
-    every_point = grids.table.select("grid", F.explode(F.sequence(F.lit(0), F.lit(points - 1))), F.lit(0.0))
-    sums = kernels.union(every_point).groupBy("grid", "point").agg(F.sum("kernel").alias("kernel"))
-    return grids.attach(sums, ["grid"]).select(
+    kernels = kernels.select(*by, "point", (weight * F.exp(z * z * -0.5)).alias("kernel"))
+    every_point = spreads.table.select(*by, F.explode(F.sequence(F.lit(0), F.lit(points - 1))), F.lit(0.0))
+    sums = kernels.union(every_point).groupBy(*by, "point").agg(F.sum("kernel").alias("kernel"))
+    return _with_grid(spreads.attach(sums, by), points).select(
         *by,
         (F.col("point") + 1).alias("point_no"),
         "bandwidth",
@@ -108,33 +134,16 @@ def approx_quantiles(values: DataFrame, by: Sequence[str], percentiles: Sequence
     return quantiles.select(*by, "percentile_no", "row_count", "score")
 
 
-def _grids(values: DataFrame, by: Sequence[str], points: int) -> DataFrame:
-    """Each group's size, bandwidth and grid.
+def _measure(values: DataFrame, by: Sequence[str]) -> Lookup:
+    return Lookup(values.groupBy(*by).agg(spread_of().alias("spread")))
 
-    Spark has no weighted variance, so it is pooled from the plain variances of equal weights.
-    """
-    layers = values.groupBy(*by, "weight").agg(
-        (F.count("*").cast("double") * F.col("weight")).alias("size"),
-        F.avg("score").alias("mean"),
-        F.var_pop("score").alias("variance"),
-        F.min("score").alias("low"),
-        F.max("score").alias("high"),
-    )
-    group, size = Window.partitionBy(*by), F.col("size")
-    offset = F.col("mean") - F.sum(size * F.col("mean")).over(group) / F.sum(size).over(group)
-    squares = F.sum(size * (F.col("variance") + F.col("offset") ** 2))
-    bandwidth = F.sqrt(F.try_divide(squares, F.sum(size) - 1)) * F.sum(size) ** -0.2
-    start, stop = F.min("low") - 3 * bandwidth, F.max("high") + 3 * bandwidth
+
+def _with_grid(rows: DataFrame, points: int) -> DataFrame:
+    """Keep the rows whose `spread` allows a density, and add its size, bandwidth and grid."""
+    low, high, size, squares = (F.col("spread")[name] for name in ("low", "high", "size", "squares"))
+    start, stop = low - 3 * F.col("bandwidth"), high + 3 * F.col("bandwidth")
     return (
-        layers.withColumn("offset", offset)
-        .groupBy(*by)
-        .agg(
-            F.sum(size).alias("size"),
-            bandwidth.alias("bandwidth"),
-            start.alias("start"),
-            ((stop - start) / (points - 1)).alias("step"),
-            (F.min("low") < F.max("high")).alias("varies"),
-        )
-        .where("varies AND bandwidth > 0")
-        .withColumn("grid", F.monotonically_increasing_id())
+        rows.where((low < high) & (squares > 0))
+        .withColumn("bandwidth", F.sqrt(F.try_divide(squares, size - 1)) * size**-0.2)
+        .withColumns({"size": size, "start": start, "step": (stop - start) / (points - 1)})
     )

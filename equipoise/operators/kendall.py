@@ -11,11 +11,12 @@ import math
 from collections.abc import Sequence
 from functools import reduce
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from equipoise.functions.scores import exact_product, is_finite
-from equipoise.operators.inversions import count_strip
+from equipoise.operators.inversions import count_discordant, count_strip
 from equipoise.plans.buckets import bucket_count, holds_one_value, quantile_cuts, with_buckets
 from equipoise.plans.staging import materialize_with
 from equipoise.session import task_rows
@@ -68,6 +69,29 @@ def with_statistics(counts: DataFrame) -> DataFrame:
     return tested.withColumn("p_value", F.when(F.isnotnull("z"), erfc.cast("double")))
 
 
+def tau_of_grid(x: np.ndarray, y: np.ndarray, weights: np.ndarray) -> tuple[float | None, float]:
+    """Tau-b from the weights of the cells of two bucketed scores, and the most by which it can be off.
+
+    Couples within an odd bucket are tied. Those within an even one may be anything.
+    """
+
+    def couples(counts: np.ndarray) -> float:
+        return float(counts @ (counts - 1.0) / 2)
+
+    if weights.sum() < 3:
+        return None, 0.0
+    total = couples(weights.sum(keepdims=True))
+    margins = [np.bincount(buckets, weights) for buckets in (x, y)]
+    apart = [float(margin @ (margin.sum() - margin) / 2) for margin in margins]
+    unknown = [couples(margin[::2]) for margin in margins]
+    least_scale, most_scale = math.sqrt(apart[0] * apart[1]), math.sqrt((apart[0] + unknown[0]) * (apart[1] + unknown[1]))
+    if not least_scale:
+        return None, math.inf if most_scale else 0.0
+    lead = sum(apart) - total + couples(weights) - 2 * count_discordant(x, y, weights)
+    tau = min(max(lead / most_scale, -1.0), 1.0)
+    return tau, (abs(lead) + sum(unknown)) / least_scale - abs(tau)
+
+
 def testable_tau() -> Column:
     """`tau` where it has a test, which takes three rows. With two it can only be -1 or 1."""
     return F.when(F.isnotnull("z"), F.col("tau"))

@@ -12,17 +12,24 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from equipoise.functions.recode import any_null
-from equipoise.functions.scores import abs_difference, exact_product, is_finite
+from equipoise.functions.scores import abs_difference, is_finite
 from equipoise.operators.alignment import ModelScores
-from equipoise.operators.distributions import histogram, kernel_density
-from equipoise.operators.kendall import count_couples, count_ties, tau_scale, testable_tau, with_statistics
+from equipoise.operators.distributions import KnownSpreads, histogram, kernel_density, spread_of
+from equipoise.operators.kendall import count_couples, count_ties, tau_of_grid, testable_tau, with_statistics
 from equipoise.operators.ranks import ScoreOrder
+from equipoise.operators.wide_profiles import lead_of_wide_profiles
 from equipoise.plans.buckets import quantile_cuts, with_buckets
 from equipoise.plans.joins import Lookup, tiled_join, with_group_aggregates
-from equipoise.plans.ordered import Running, running
-from equipoise.plans.staging import concurrently, materialize, materialize_with
+from equipoise.plans.ordered import number_rows
+from equipoise.plans.staging import materialize, materialize_with
 from equipoise.session import task_rows
 
+# All profiles together may list this many points per row before any is handled as wide.
+_POINTS_PER_ROW = 8
+# Listing, shuffling and sorting a point costs about as much as this many entries of the running counts.
+_ENTRIES_PER_POINT = 16
+_BUCKETS_PER_TOLERANCE = 5
+
 
 class ProfilePairs:
     """The pairs of a left and a right row with equal covariates and two finite scores.
@@ -38,47 +45,45 @@ class ProfilePairs:
             joined=F.sum(F.when(_is_left(), F.greatest("right_rows", F.lit(1)))),
             pairs=F.sum(F.when(_is_left(), F.col("weight"))),
             most_partners=F.max(F.when(F.isnull("only_y"), F.col("weight"))),
+            varied_pairs=F.sum(F.when(_is_left() & F.isnull("only_y"), F.col("weight"))),
             scores=F.count_if(F.col("weight") > 0),
+            **{axis: spread_of((F.col("axis") == axis) & (F.col("weight") > 0)) for axis in ("x", "y")},
         )
         self.joined_rows, self.pair_count = totals["joined"], totals["pairs"]
         self._score_rows, self._most_partners = totals["scores"], totals["most_partners"]
+        self._varied_pairs = totals["varied_pairs"]
+        self._spreads = KnownSpreads(self._spark, "model", {left.name: totals["x"], right.name: totals["y"]})
         self._scores = weighted.where("weight > 0").drop("right_rows")
 
     def histogram(self, bins: int = 20) -> DataFrame:
         """Each model's scores over the pairs, in equal bins over its own range."""
-        return histogram(self._by_model(), ["model"], bins).withColumnRenamed("weight", "pair_count")
+        return histogram(self._by_model(), ["model"], bins, self._spreads).withColumnRenamed("weight", "pair_count")
 
     def density(self, points: int = 200) -> DataFrame:
         """The kernel density of each model's scores over the pairs."""
-        return kernel_density(self._by_model(), ["model"], points)
+        return kernel_density(self._by_model(), ["model"], points, spreads=self._spreads)
 
     def agreement(self) -> DataFrame:
         """One row: Kendall's `tau` over the pairs with its `z` and `p_value`, or nulls if untestable."""
-        tested = with_statistics(self._count_couples(self._scores))
+        tested = with_statistics(self._count_couples())
         return tested.select(testable_tau().alias("tau"), "z", "p_value")
 
     def approx_agreement(self, tolerance: float = 0.01) -> DataFrame:
         """One row: `tau` to within the tolerance, from scores coarsened to a grid of fixed size.
 
-        Only the couples that coarsening ties can be miscounted. Their number is known, so the error
-        has a certain bound, and should that bound be too wide the exact figure is computed instead.
+        Only the couples that coarsening ties can be miscounted. The grid's margins bound the error,
+        and should that bound be too wide the exact figure is computed instead.
         """
         axes = {axis: F.when(F.col("axis") == axis, F.col("score")) for axis in ("x", "y")}
-        cuts = quantile_cuts(self._scores.withColumns(axes), list(axes), math.ceil(4 / tolerance))
+        cuts = quantile_cuts(self._scores.withColumns(axes), list(axes), math.ceil(_BUCKETS_PER_TOLERANCE / tolerance))
         placed = with_buckets(self._scores.withColumns(axes), cuts | {"only_y": cuts["y"]})
         coarsened = placed.withColumns({"score": F.coalesce("x_bucket", "y_bucket"), "only_y": F.col("only_y_bucket")})
-        coarse, exact = concurrently(
-            self._spark,
-            lambda: self._count_couples(coarsened).first(),
-            lambda: count_ties(self._scores).withColumn("scale", tau_scale()).first(),
-        )
-
-        tau = None
-        if self.pair_count >= 3 and exact.scale > 0:
-            newly_tied = coarse.tied_x - exact.tied_x + coarse.tied_y - exact.tied_y
-            if newly_tied > tolerance * exact.scale:
-                return self.agreement().select("tau")
-            tau = float(coarse.lead) / exact.scale
+        # Coarsened, a profile has no more distinct scores than there are buckets.
+        points = _single_points(coarsened).union(_combinations(_distinct(coarsened.where(F.isnull("only_y")))))
+        cells = points.groupBy("x", "y").agg(F.sum("weight").alias("weight")).toArrow()
+        tau, error = tau_of_grid(*(column.to_numpy() for column in cells.columns))
+        if error > tolerance:
+            return self.agreement().select("tau")
         return self._spark.range(1, numPartitions=1).select(F.lit(tau).cast("double").alias("tau"))
 
     def top_disagreements(self, count: int = 10) -> DataFrame:
@@ -117,30 +122,30 @@ class ProfilePairs:
     def _by_model(self) -> DataFrame:
         return self._scores.withColumn("model", F.when(_is_left(), self.left.name).otherwise(self.right.name))
 
-    def _count_couples(self, scores: DataFrame) -> DataFrame:
+    def _count_couples(self) -> DataFrame:
         """The sums that tau needs.
 
         A model's score follows from the profile, so as a rule a left row is a single weighted point.
-        Other profiles pair their distinct scores. One that would make more points than there are
-        rows is *wide*: it is cheaper to compare it with all others in a scan of its own.
+        Other profiles pair their distinct scores. If that would make too many points in all, those
+        profiles are *wide* whose points cost more than comparing them with every row.
         """
-        budget = task_rows(self._spark)
-        single = scores.where(_is_left() & F.isnotnull("only_y")).select("score", "only_y", "weight")
-        varied = _distinct(scores.where(F.isnull("only_y")))
-        if self._most_partners**2 <= budget:
-            return count_couples(_points(_side(varied, "x").join(_side(varied, "y"), "profile")).union(single))
+        scores, budget = self._scores, task_rows(self._spark)
+        single, varied = _single_points(scores), scores.where(F.isnull("only_y"))
+        most_points = max(_POINTS_PER_ROW * self._score_rows, budget)
+        if self._varied_pairs <= most_points and self._most_partners**2 <= budget:
+            return count_couples(single.union(_combinations(varied.withColumn("rows", F.lit(1)))))
 
-        varied = materialize(varied)
+        varied, points = materialize(_distinct(varied)), F.col("points")
         sizes = varied.groupBy("profile").agg((F.count_if(_is_left()) * F.count_if(~_is_left())).alias("points"))
-        wide = Lookup(sizes.where(F.col("points") > max(self._score_rows, budget)))
-        narrow = wide.attach(varied, ["profile"], "anti")
-        paired = tiled_join(_side(narrow, "x"), _side(narrow, "y"), ["profile"], "inner")
-        counts = count_couples(_points(paired).union(single))
-        if not wide.row_count:
-            return counts
-        # Each wide profile has more than the square root of all rows, so there are fewer than that.
-        profiles = [profile for (profile,) in wide.table.select("profile").collect()]
-        lead = counts.select("lead").union(_lead_of_wide_profiles(_distinct(scores), profiles)).agg(F.sum("lead"))
+        is_costly = points * _ENTRIES_PER_POINT > self._score_rows
+        sizes, seen = materialize_with(sizes, points=F.sum(points), costly=F.count_if(is_costly))
+        if seen["points"] <= most_points or not seen["costly"]:
+            return count_couples(single.union(_points(varied)))
+
+        numbered = number_rows(sizes.where(is_costly), [], ["profile"], "entry")
+        wide = Lookup(numbered.select("profile", (F.col("entry") - 1).alias("entry")))
+        counts = count_couples(single.union(_points(wide.attach(varied, ["profile"], "anti"))))
+        lead = counts.select("lead").union(lead_of_wide_profiles(_distinct(scores), wide)).agg(F.sum("lead"))
         return count_ties(scores).withColumn("lead", lead.scalar())
 
 
@@ -173,30 +178,6 @@ def _with_partners(left: ModelScores, right: ModelScores) -> DataFrame:
     )
 
 
-def _lead_of_wide_profiles(distinct: DataFrame, wide: list) -> DataFrame:
-    """Concordant less discordant couples between each wide profile and every other profile.
-
-    A profile's pairs are all combinations of its left and right scores. So the lead between two
-    profiles is a product: on each axis, the couples of scores that rise less those that fall.
-    Within one profile it is zero.
-    """
-    # A wide profile's own scores enter both before and after equal scores, so that ties cancel.
-    counted = distinct.where(F.col("profile").isin(wide)).withColumnsRenamed({"profile": "wide", "rows": "own"})
-    counted = counted.withColumn("step", F.explode(F.lit([0, 2])))
-    asking = distinct.select("*", F.explode(F.lit(wide)).alias("wide"), F.lit(1).alias("step"))
-    asking = asking.where(~F.col("profile").isin(wide) | (F.col("profile") > F.col("wide")))
-    scanned = running(
-        asking.unionByName(counted, allowMissingColumns=True),
-        ["wide", "axis"],
-        ["score", "step", "profile"],
-        below=Running("sum", F.col("own")),
-        above=Running("sum", F.col("own"), backward=True),
-    )
-    rising = exact_product("rows", F.shiftright(F.col("below") - F.col("above"), 1))
-    lead = F.sum(F.when(_is_left(), rising)) * F.sum(F.when(~_is_left(), rising))
-    return scanned.where("step = 1").groupBy("wide", "profile").agg(lead.alias("lead")).select("lead")
-
-
 def _is_left() -> Column:
     return F.col("axis") == "x"
 
@@ -210,10 +191,23 @@ def _side(distinct: DataFrame, axis: str) -> DataFrame:
     return scores.select("profile", F.col("score").alias(axis), F.col("rows").alias(f"{axis}_rows"))
 
 
-def _points(paired: DataFrame) -> DataFrame:
+def _single_points(scores: DataFrame) -> DataFrame:
+    return scores.where(_is_left() & F.isnotnull("only_y")).selectExpr("score AS x", "only_y AS y", "weight")
+
+
+def _points(distinct: DataFrame) -> DataFrame:
+    """Every left score beside every right score of its profile."""
+    paired = tiled_join(_side(distinct, "x"), _side(distinct, "y"), ["profile"], "inner")
     return paired.select("x", "y", (F.col("x_rows") * F.col("y_rows")).alias("weight"))
 
 
+def _combinations(scores: DataFrame) -> DataFrame:
+    """Like `_points` in a single shuffle, for profiles that are known to have few scores each."""
+    lists = (F.collect_list(F.when(F.col("axis") == axis, F.struct("score", "rows"))).alias(axis) for axis in "xy")
+    paired = scores.groupBy("profile").agg(*lists).withColumn("x", F.explode("x")).withColumn("y", F.explode("y"))
+    return paired.selectExpr("x.score AS x", "y.score AS y", "x.rows * y.rows AS weight")
+
+
 def _named(ranked: DataFrame, side: ModelScores) -> DataFrame:
     names = ["profile", side.key_name, side.score_name, side.rank_name]
     return ranked.select("profile", "key", "score", "rank").toDF(*names)

@@ -57,12 +57,15 @@ class ScoreLevels:
         )
 
 
+def stack_scores(scores: Mapping[str, tuple[DataFrame, Column, Column]]) -> DataFrame:
+    """Several scores, each given as its rows, value and positive class, as `score_name`, `score` and `positive`."""
+    named = (rows.select(F.lit(name), score, positive) for name, (rows, score, positive) in scores.items())
+    return reduce(DataFrame.union, named).toDF("score_name", "score", "positive")
+
+
 def named_areas(scores: Mapping[str, tuple[DataFrame, Column, Column]]) -> DataFrame:
-    """The class sizes and `auc` of several scores, each given as its rows, value and positive class."""
-    stacked = reduce(
-        DataFrame.union,
-        (rows.select(F.lit(name), score, positive) for name, (rows, score, positive) in scores.items()),
-    ).toDF("score_name", "score", "positive")
+    """The class sizes and `auc` of several scores, given as for `stack_scores`."""
+    stacked = stack_scores(scores)
     areas = ScoreLevels(stacked, F.col("score"), F.col("positive"), ["score_name"]).concordance()
     names = stacked.sparkSession.tvf.explode(F.lit(list(scores))).toDF("score_name")
     counts = [F.zeroifnull(F.max(name)).alias(name) for name in _CLASSES]

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from equipoise.functions.scores import class_probability
 from equipoise.jobs import comparison
-from equipoise.operators import alignment, distributions, kendall, roc
+from equipoise.operators import alignment, calibration, distributions, kendall, roc
 from equipoise.operators.alignment import ModelScores
 from equipoise.operators.profile_pairs import ProfilePairs
 from equipoise.operators.selection import sample_rows
@@ -128,6 +128,18 @@ def model_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def score_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each stored model's probabilities of response 0 beside the observed rates, by score decile."""
+    cloglog, logit = (read_dataset(spark, data_dir, name) for name in ("cloglog_scores", "logit_scores"))
+    scores = roc.stack_scores(
+        {
+            "cloglog_score": (cloglog, F.col("pscore"), F.col("vax") == 0),
+            "logit_score": (logit, class_probability(logit, 0), F.col("label") == 0),
+        }
+    )
+    return calibration.calibration_by_decile(scores, F.col("score"), F.col("positive"), ["score_name"])
+
+
 def score_association(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well the propensity score separates treated from controls in each scored cohort."""
     scores = _arm_scores(spark, data_dir)

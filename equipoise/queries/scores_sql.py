@@ -178,3 +178,17 @@ SELECT *, (concordant + tied / 2) / nullif(treated_rows * control_rows, 0) AS c_
     (concordant - discordant) / nullif(treated_rows * control_rows, 0) AS somers_d,
     (concordant - discordant) / nullif(concordant + discordant, 0) AS gamma
 FROM counted"""
+
+SCORE_CALIBRATION_SQL = """
+WITH scores AS (
+    SELECT 'cloglog_score' AS score_name, pscore AS score, (vax = 0)::INT AS event FROM cloglog_scores
+    UNION ALL SELECT 'logit_score', probability[1], (label = 0)::INT FROM logit_scores
+), placed AS (
+    SELECT *, 1 + 10 * (rank() OVER (PARTITION BY score_name ORDER BY score) - 1)
+        // count(*) OVER (PARTITION BY score_name) AS tenth
+    FROM scores WHERE score BETWEEN 0 AND 1
+)
+SELECT score_name, tenth::INT AS decile, count(*) AS row_count, sum(event)::BIGINT AS event_rows,
+    min(score) AS min_score, max(score) AS max_score, avg(score) AS mean_score, avg(event) AS event_rate,
+    avg((score - event) ** 2) AS brier
+FROM placed GROUP BY ALL"""

@@ -14,8 +14,9 @@ from equipoise.operators.roc import ScoreLevels, approx_roc_curve, named_areas
 from equipoise.queries import cohorts
 from equipoise.queries import scores as queries
 from equipoise.session import TASK_ROWS, settings
+from equipoise.sources.datasets import read_dataset
 from tests import by_hand
-from tests.support import assert_same_rows, data_dir, duck
+from tests.support import assert_same_rows, data_dir, duck, rows_moved
 
 SIX_PAIRS = [
     (1, 0.125, 0.125, 0),
@@ -99,6 +100,29 @@ def test_profiles_with_many_scores_are_compared_without_listing_their_pairs(spar
         assert pairs.agreement().first().tau == pytest.approx(by_hand.tau_b(x, y), abs=1e-12)
 
 
+def test_a_dozen_profiles_of_varied_scores_shuffle_no_pairs(spark):
+    random = np.random.default_rng(12)
+    x, y = (random.random((12, 500)) + np.arange(12)[:, None] / 20 for _ in range(2))
+    rising = [[[np.sign(a[:, None] - b).sum() for a in axis] for b in axis] for axis in (x, y)]
+    untied = math.comb(3_000_000, 2) - 6000 * math.comb(500, 2)
+    sides = ([(kind, score) for kind, scores in enumerate(axis.tolist()) for score in scores] for axis in (x, y))
+    with rows_moved(spark) as moved:
+        pairs = profile_pairs(spark, *sides)
+        tau = pairs.agreement().first().tau
+    assert tau == pytest.approx(np.multiply(*rising).sum() / 2 / untied, abs=1e-12) and moved["shuffled"] < 200_000
+    assert pairs.approx_agreement().first().tau == pytest.approx(tau, abs=0.01)
+
+
+def test_the_estimate_takes_fewer_jobs_than_the_exact_figure(spark):
+    tables = (read_dataset(spark, data_dir("sf0.01"), name) for name in ("cloglog_scores", "logit_scores"))
+    pairs = ProfilePairs(ModelScores.cloglog(next(tables)), ModelScores.logit(next(tables)))
+    with rows_moved(spark) as exact:
+        tau = pairs.agreement().first().tau
+    with rows_moved(spark) as estimated:
+        assert pairs.approx_agreement().first().tau == pytest.approx(tau, abs=0.01)
+    assert estimated["jobs"] < exact["jobs"]
+
+
 def test_tables_without_a_shared_profile_have_no_pairs(spark):
     pairs = profile_pairs(spark, [(1, 0.5), (1, 0.6)], [(2, 0.5)])
     assert (pairs.joined_rows, pairs.pair_count) == (2, 0)
