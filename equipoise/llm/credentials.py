@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from equipoise.llm.frames import boxed, ids_and_texts
-from equipoise.llm.spans import Pattern, bare_span, holds_any, in_order, let, outermost, redact, scan
+from equipoise.llm.spans import Pattern, bare_span, find_spans, holds_any, in_order, let, outermost, redact, scan
 from equipoise.plans.joins import Lookup
 from equipoise.plans.staging import materialize
 
@@ -95,7 +95,7 @@ def redact_credentials(docs: DataFrame, reach: int = 256) -> DataFrame:
 
 def _with_spans(docs: DataFrame, reach: int) -> DataFrame:
     text, certain = F.col("text"), F.col("certain")
-    certain_spans = F.concat(*(pattern.spans(text) for pattern in CERTAIN))
+    certain_spans = find_spans(text, CERTAIN)
     plain = docs.where(~_may_link(text)).withColumn("certain", certain_spans).withColumn("spans", certain)
 
     suspects = docs.where(_may_link(text)).withColumn("certain", certain_spans)
@@ -131,7 +131,7 @@ def _parts(text: Column, certain: Column) -> Column:
         scoped = F.zip_with(marks, scopes, lambda mark, scope: F.struct(mark.alias("part"), scope.alias("scope")))
         return F.filter(scoped, lambda one: one["part"]["kind"] != _SCOPE_BREAK.kind)
 
-    return let(F.sort_array(F.concat(certain, *(pattern.spans(text) for pattern in (*WEAK, _SCOPE_BREAK)))), number)
+    return let(F.sort_array(F.concat(certain, find_spans(text, (*WEAK, _SCOPE_BREAK)))), number)
 
 
 def _link(parts: DataFrame, reach: int) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from equipoise.llm.boosting import Boosting, Forest, fit_calibration, fit_forest
 from equipoise.llm.frames import boxed, ids_and_texts, or_empty
 from equipoise.llm.personal_patterns import CERTAIN, GENERATORS, KINDS, features, may_hold_personal_data
-from equipoise.llm.spans import bare_span, in_order, outermost, redact
+from equipoise.llm.spans import bare_span, find_matches, find_spans, in_order, outermost, redact
 
 
 @dataclass(frozen=True)
@@ -41,7 +41,7 @@ def fit_span_model(
     """
     texts = labelled.select(or_empty("text").alias("text"), "spans")
     candidate = F.col("candidate")
-    examples = texts.select("*", F.explode(_candidates(F.col("text"))).alias("candidate")).select(
+    examples = texts.select("*", F.explode(find_matches(F.col("text"), GENERATORS)).alias("candidate")).select(
         F.xxhash64("text", candidate).alias("draw"),
         (F.pmod(F.xxhash64("text"), F.lit(3)) == 0).alias("held_out"),
         candidate["kind"].alias("kind"),
@@ -49,7 +49,7 @@ def fit_span_model(
         F.exists("spans", lambda span: bare_span(span) == bare_span(candidate)).eqNullSafe(True).alias("right"),
     )
     sample = examples.orderBy("draw").limit(sample_rows).collect()
-    x = np.array([row.x for row in sample]).reshape(-1, len(features(candidate)))
+    x = np.array([row.x for row in sample]) if sample else np.zeros((0, 1))
     right, held_out = (np.array([row[name] for row in sample], dtype=bool) for name in ("right", "held_out"))
     forest = fit_forest(x[~held_out], right[~held_out], rule=boosting)
 
@@ -96,17 +96,13 @@ def _with_spans(docs: DataFrame, model: SpanModel) -> DataFrame:
     selected = F.filter(best_first, lambda judged: judged["shortfall"] <= 0)["span"]
     return (
         docs.withColumn("promising", may_hold_personal_data(text))
-        .withColumn("certain", if_promising(F.concat(*(pattern.spans(text) for pattern in CERTAIN))))
-        .withColumn("candidates", if_promising(_candidates(text)))
+        .withColumn("certain", if_promising(find_spans(text, CERTAIN)))
+        .withColumn("candidates", if_promising(find_matches(text, GENERATORS)))
         .withColumn("features", F.transform("candidates", _feature_array))
         .withColumn("margins", F.expr(f"transform(features, x -> {trees})"))
         .withColumn("spans", F.concat("certain", outermost(selected, beside=F.col("certain"))))
     )
 
 
-def _candidates(text: Column) -> Column:
-    return F.concat(*(generator.matches(text) for generator in GENERATORS))
-
-
 def _feature_array(candidate: Column) -> Column:
     return F.array(*(feature.cast("double") for feature in features(candidate).values()))

@@ -29,36 +29,47 @@ class Pattern:
     trigger: Callable[[Column], Column] | None = None
     check: Callable[[Column], Column] | None = None
 
-    def matches(self, text: Column) -> Column:
-        """Spans that also hold the matched `value`, and what stands `before` and `after` it up to the next match."""
-
-        def locate(values: Column, gaps: Column, ends: Column) -> Column:
-            return F.transform(
-                values,
-                lambda value, place: F.struct(
-                    (ends[place] - F.length(value)).alias("start"),
-                    ends[place].alias("end"),
-                    F.lit(self.kind).alias("kind"),
-                    value.alias("value"),
-                    F.right(gaps[place], F.lit(CONTEXT_CHARS)).alias("before"),
-                    F.left(gaps[place + 1], F.lit(CONTEXT_CHARS)).alias("after"),
-                ),
+
+def find_matches(text: Column, patterns: Sequence[Pattern]) -> Column:
+    """The spans of each pattern in turn, with the matched `value` and what stands `before` and `after` it.
+
+    That context ends at the pattern's neighbouring match.
+    """
+
+    def split(number: int, pattern: Pattern) -> Column:
+        def with_gaps(values: Column) -> Column:
+            gaps = F.split(text, pattern.regex).alias("gaps")
+            return F.when(F.size(values) > 0, F.struct(F.lit(number).alias("pattern"), values.alias("values"), gaps))
+
+        parts = let(F.regexp_extract_all(text, F.lit(pattern.regex), 0), with_gaps)
+        return parts if pattern.trigger is None else F.when(pattern.trigger(text), parts)
+
+    def locate(parts: Column) -> Column:
+        number, values, gaps = parts["pattern"], parts["values"], parts["gaps"]
+
+        def match(end: Column, place: Column) -> Column:
+            return F.struct(
+                (end - F.length(values[place])).alias("start"),
+                end.alias("end"),
+                F.lit([pattern.kind for pattern in patterns])[number].alias("kind"),
+                values[place].alias("value"),
+                F.right(gaps[place], F.lit(CONTEXT_CHARS)).alias("before"),
+                F.left(gaps[place + 1], F.lit(CONTEXT_CHARS)).alias("after"),
             )
 
-        def measure(values: Column, gaps: Column) -> Column:
-            steps = F.transform(values, lambda value, place: F.length(gaps[place]) + F.length(value))
-            return let(scan(steps, F.try_add), lambda ends: locate(values, gaps, ends))
+        def passes(found: Column) -> Column:
+            checks = (F.when(number == at, one.check(found["value"])) for at, one in enumerate(patterns) if one.check)
+            return F.coalesce(*checks, F.lit(True))
+
+        steps = F.transform(values, lambda value, place: F.length(gaps[place]) + F.length(value))
+        return F.filter(F.transform(scan(steps, F.try_add), match), passes)
 
-        def split(values: Column) -> Column:
-            return F.when(F.size(values) > 0, let(F.split(text, self.regex), lambda gaps: measure(values, gaps)))
+    every_split = F.array(*(split(*numbered) for numbered in enumerate(patterns)))
+    return F.flatten(F.transform(F.array_compact(every_split), locate))
 
-        found = let(F.regexp_extract_all(text, F.lit(self.regex), 0), split)
-        if self.check is not None:
-            found = F.filter(found, lambda match: self.check(match["value"]))
-        return F.coalesce(found if self.trigger is None else F.when(self.trigger(text), found), F.array())
 
-    def spans(self, text: Column) -> Column:
-        return F.transform(self.matches(text), bare_span)
+def find_spans(text: Column, patterns: Sequence[Pattern]) -> Column:
+    return F.transform(find_matches(text, patterns), bare_span)
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
