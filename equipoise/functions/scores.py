@@ -27,10 +27,10 @@ def abs_difference(first: str, second: str) -> Column:
 
 
 def class_probability(rows: DataFrame, label: int, column: str = "probability") -> Column:
-    """The probability of one label, from a Spark ML vector or a plain array."""
+    """The probability of one label, from a Spark ML vector or a plain array; null if that is."""
     probabilities = F.col(column)
     if not isinstance(rows.select(column).schema[0].dataType, ArrayType):
-        probabilities = vector_to_array(probabilities)
+        probabilities = F.when(probabilities.isNotNull(), vector_to_array(probabilities))
     return F.get(probabilities, label)
 
 

@@ -12,5 +12,6 @@ _SPARSE = 0
 
 def sparse_vector(size: Column, indices: Column, values: Column) -> Column:
     """A vector from its ascending indices. Spark casts no struct to a vector, but it reads one from JSON."""
-    fields = F.struct(F.lit(_SPARSE).alias("type"), size.alias("size"), indices.alias("indices"), values.alias("values"))
-    return F.from_json(F.to_json(F.struct(fields.alias("v"))), StructType().add("v", VectorUDT()))["v"]
+    fields = {"type": F.lit(_SPARSE), "size": size, "indices": indices, "values": values}
+    vector = F.struct(*(value.alias(name) for name, value in fields.items()))
+    return F.from_json(F.to_json(F.struct(vector.alias("v"))), StructType().add("v", VectorUDT()))["v"]

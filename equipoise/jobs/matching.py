@@ -78,7 +78,8 @@ def store_cohort_tables(rows: DataFrame, namespace: str, spec: CohortSpec = STUD
     spark, cohorts = rows.sparkSession, list(map(tuple, rows.select(*spec.cohort).distinct().collect()))
 
     def store(cohort: tuple) -> None:
-        replace_table(select_cohort(rows, spec.cohort, cohort).drop(*spec.cohort), cohort_table(spark, namespace, cohort))
+        own_rows = select_cohort(rows, spec.cohort, cohort)
+        replace_table(own_rows.drop(*spec.cohort), cohort_table(spark, namespace, cohort))
 
     concurrently(spark, *(partial(store, cohort) for cohort in cohorts))
     return cohorts

@@ -145,8 +145,9 @@ class CaliperMatch:
 
     def _strata(self, days: DataFrame) -> DataFrame:
         """The strata of these days in which a pair is possible."""
-        sizes = stratum_summary(self.subjects, self.spec, self.rule).select(*self.spec.stratum_key, "size", "earlier_sets")
-        return sizes.join(days.hint("merge"), list(self.spec.day_key)).where(_is_matched())
+        spec = self.spec
+        sizes = stratum_summary(self.subjects, spec, self.rule).select(*spec.stratum_key, "size", "earlier_sets")
+        return sizes.join(days.hint("merge"), list(spec.day_key)).where(_is_matched())
 
     def _measured(self, strata: DataFrame) -> Lookup:
         """The strata, stored with a short id each."""

@@ -50,7 +50,7 @@ def stratum_summary(subjects: DataFrame, spec: CohortSpec = STUDY, rule: MatchRu
     There is a row per dated value of the stratum key, even with nulls in it. `size` counts the kept
     rows if a pair is possible among them, and `earlier_sets` the kept treated in the day's earlier
     such strata. `caliper` and `iteration` are the day's, if it goes to caliper matching. `lone_row`
-    is the treated row of a day that has just one.
+    has the subject and score of a day's treated row, if there is just one.
     """
     kept = {"treated": spec.is_treated & rule.keeps(spec.score), "control": spec.is_control & rule.keeps(spec.score)}
     moments = [
@@ -58,8 +58,8 @@ def stratum_summary(subjects: DataFrame, spec: CohortSpec = STUDY, rule: MatchRu
         for arm, is_kept in kept.items()
         for name, aggregate in (("kept", F.count), ("mean", F.avg), ("variance", F.var_pop))
     ]
-    # Fixed-width fields keep the aggregate in a hash table. Of a single row they are that row's.
-    lone = (F.min(F.when(spec.is_treated, F.col(name))).alias(name) for name in (spec.subject, spec.index_time, spec.score))
+    # Minima of single fields keep the aggregate in a hash table, which a whole struct would not.
+    lone = (F.min(F.when(spec.is_treated, F.col(name))).alias(name) for name in (spec.subject, spec.score))
     strata = subjects.where(F.isnotnull(DAY)).groupBy(*spec.stratum_key)
     strata = strata.agg(F.count_if(spec.is_treated).alias("own_treated"), F.struct(*lone).alias("lone_row"), *moments)
 
@@ -67,8 +67,9 @@ def stratum_summary(subjects: DataFrame, spec: CohortSpec = STUDY, rule: MatchRu
     strata = strata.repartition(*spec.cohort).withColumn("treated_rows", F.sum("own_treated").over(day))
     for arm in kept:
         rows, mean = F.col(f"{arm}_kept"), F.col(f"{arm}_mean")
-        strata = strata.withColumn(f"{arm}_mean", mean - F.try_divide(F.sum(rows * mean).over(day), F.sum(rows).over(day)))
-        squares = F.sum(rows * (F.col(f"{arm}_variance") + mean * mean)).over(day)
+        days_mean = F.try_divide(F.sum(rows * mean).over(day), F.sum(rows).over(day))
+        strata = strata.withColumn(f"{arm}_offset", mean - days_mean)
+        squares = F.sum(rows * (F.col(f"{arm}_variance") + F.col(f"{arm}_offset") ** 2)).over(day)
         variances.append(F.try_divide(squares, F.sum(rows).over(day) - 1))
 
     can_pair = ~any_null(spec.stratum_key) & (F.least("treated_kept", "control_kept") > 0)

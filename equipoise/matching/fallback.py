@@ -40,8 +40,8 @@ def sets_around(strata: Lookup, subjects: DataFrame, spec: CohortSpec, rule: Mat
     """Like `fallback_sets`, for distinct subjects and those strata of their summary that have a `lone_row`."""
     # Inside a struct null equals null, so a treated row that lacks an exact key stays as well.
     stratum, lone = F.struct(*spec.stratum_key).alias("_stratum"), F.col("lone_row")
-    known = strata.select(stratum, lone[spec.subject].alias(f"treated_{spec.subject}"), lone[spec.score].alias("_score"))
-    members = known.attach(subjects.select("*", stratum), ["_stratum"]).drop("_stratum")
+    shared = lone[spec.subject].alias(f"treated_{spec.subject}"), lone[spec.score].alias("_score")
+    members = strata.select(stratum, *shared).attach(subjects.select("*", stratum), ["_stratum"]).drop("_stratum")
     comparable = spec.is_control & ~any_null(spec.stratum_key) & is_finite(spec.score) & is_finite("_score")
     candidates = members.where(comparable).withColumn("distance", abs_difference(spec.score, "_score"))
     return _sets(members.where(spec.is_treated).drop("_score"), candidates, spec, rule)

@@ -43,9 +43,10 @@ class TiedScores:
 
     def __init__(self, rows: DataFrame, order: str, tie_break: Sequence[str], budget: int, match: Matcher) -> None:
         self._order, self._tie_break, self._budget, self._match = order, list(tie_break), budget, match
-        scores = rows.where(~F.col("is_treated")).groupBy("stratum", "score").agg((-F.count("*")).alias("lightness"))
-        heavy = first_rows(scores.where(-F.col("lightness") > budget), ["stratum"], ["lightness", "score"], _MOST_LEVELS)
-        self._scores = Lookup(heavy.groupBy("stratum").agg(F.collect_list("score").alias("level_scores")))
+        scores = rows.where(~F.col("is_treated")).groupBy("stratum", "score").count()
+        heavy = scores.where(F.col("count") > budget).withColumn("heaviest_first", -F.col("count"))
+        levels = first_rows(heavy, ["stratum"], ["heaviest_first", "score"], _MOST_LEVELS)
+        self._scores = Lookup(levels.groupBy("stratum").agg(F.collect_list("score").alias("level_scores")))
         self.exist = self._scores.row_count > 0
 
     def settle(self, waiting: DataFrame) -> Settled | None:
@@ -109,15 +110,17 @@ class TiedScores:
         subject, score = F.col("subject"), F.col("score")
         rows = others.unionByName(seats.where(F.col("seat") <= self._budget // 2), allowMissingColumns=True)
         marked = subject.withField("_seat", F.zeroifnull("seat")).withField("_score", score)
-        picks = self._match(rows.withColumn("subject", marked).drop("level", "seat"), ["subject._seat", *self._tie_break])
+        stand_ins_last = ["subject._seat", *self._tie_break]
+        picks = self._match(rows.withColumn("subject", marked).drop("level", "seat"), stand_ins_last)
 
         own, taken, seat = subject["_score"], F.col("control._score"), F.col("control._seat")
-        is_tied = F.exists("levels", lambda at: (at["score"] != taken) & (F.abs(own - at["score"]) == F.abs(own - taken)))
-        chosen = levels.attach(picks, ["stratum"]).select(
-            *("stratum", "turn", "wanted", _moment()),
-            *(F.col(name).dropFields("_seat", "_score").alias(name) for name in ("subject", "control")),
+        distance = F.abs(own - taken)
+        is_tied = F.exists("levels.score", lambda level: (level != taken) & (F.abs(own - level) == distance))
+        judged = levels.attach(picks, ["stratum"]).withColumn("torn", is_tied | (seat == self._budget // 2))
+        chosen = judged.select(
+            *("stratum", "turn", "wanted", "torn", _moment()),
             F.when(seat > 0, taken).alias("level"),
-            (is_tied | (seat == self._budget // 2)).alias("torn"),
+            *(F.col(name).dropFields("_seat", "_score").alias(name) for name in ("subject", "control")),
         )
         return claims.unionByName(chosen)
 

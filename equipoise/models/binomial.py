@@ -227,9 +227,10 @@ def _term_rows(fit: Fit) -> Iterator[tuple]:
     if not fit.converged:
         return
     estimates, baseline, places = fit.estimates.tolist(), fit.is_baseline, itertools.count()
+    rounds, events = fit.limit_rounds.tolist(), fit.limit_events.tolist()
     for covariate in (*fit.spec.categorical, *fit.spec.numeric, INTERCEPT):
         for term in fit.positions_of(covariate):
-            limit = (int(fit.limit_rounds[term]), bool(fit.limit_events[term])) if fit.limit_rounds[term] else (None, None)
+            limit = (rounds[term], events[term]) if rounds[term] else (None, None)
             yield *fit.terms[term], estimates[term], None if baseline[term] else next(places), *limit
 
 

@@ -42,5 +42,5 @@ def set_aside(rows: DataFrame, spec: ModelSpec, event: str) -> tuple[DataFrame,
 
     parts = [*found, every_term.select(*term), terms.select(*term, F.lit(True).alias("remains"))]
     history = reduce(lambda stack, part: stack.unionByName(part, allowMissingColumns=True), parts)
-    outcomes = history.groupBy(*term).agg(*(F.max(name).alias(name) for name in ("limit_round", "limit_event", "remains")))
+    outcomes = history.groupBy(*term).agg(*(F.max(name).alias(name) for name in history.columns if name not in term))
     return rows, stage(outcomes.where(F.isnull("remains")).drop("remains"))

@@ -84,7 +84,7 @@ def tau_of_grid(x: np.ndarray, y: np.ndarray, weights: np.ndarray) -> tuple[floa
     margins = [np.bincount(buckets, weights) for buckets in (x, y)]
     apart = [float(margin @ (margin.sum() - margin) / 2) for margin in margins]
     unknown = [couples(margin[::2]) for margin in margins]
-    least_scale, most_scale = math.sqrt(apart[0] * apart[1]), math.sqrt((apart[0] + unknown[0]) * (apart[1] + unknown[1]))
+    least_scale, most_scale = math.sqrt(math.prod(apart)), math.sqrt(math.prod(np.add(apart, unknown)))
     if not least_scale:
         return None, math.inf if most_scale else 0.0
     lead = sum(apart) - total + couples(weights) - 2 * count_discordant(x, y, weights)

@@ -56,7 +56,8 @@ def lead_of_wide_profiles(distinct: DataFrame, wide: Lookup) -> DataFrame:
 def _carried(sliced: DataFrame, last_slice: int) -> DataFrame:
     """Where each slice begins: per entry, the rows below less the rows above."""
     counted = sliced.where(F.col("step") != _ASKS).groupBy("entry", "slice").agg(F.sum("rows").alias("rows"))
-    every_slice = counted.select("entry").distinct().select("*", F.explode(F.sequence(F.lit(0), F.lit(last_slice))), F.lit(0))
+    slices = F.explode(F.sequence(F.lit(0), F.lit(last_slice)))
+    every_slice = counted.select("entry").distinct().select("entry", slices, F.lit(0))
     filled = counted.union(every_slice).groupBy("entry", "slice").agg(F.sum("rows").alias("rows"))
     entry = Window.partitionBy("entry")
     balance = F.sum("rows").over(entry.orderBy("slice")) - F.col("rows") - F.shiftright(F.sum("rows").over(entry), 1)

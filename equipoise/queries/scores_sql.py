@@ -186,7 +186,7 @@ WITH scores AS (
 ), placed AS (
     SELECT *, 1 + 10 * (rank() OVER (PARTITION BY score_name ORDER BY score) - 1)
         // count(*) OVER (PARTITION BY score_name) AS tenth
-    FROM scores WHERE score BETWEEN 0 AND 1
+    FROM scores WHERE isfinite(score) AND score BETWEEN 0 AND 1
 )
 SELECT score_name, tenth::INT AS decile, count(*) AS row_count, sum(event)::BIGINT AS event_rows,
     min(score) AS min_score, max(score) AS max_score, avg(score) AS mean_score, avg(event) AS event_rate,

@@ -99,8 +99,9 @@ def test_the_ridge_model_learns_from_training_rows_only(spark, workspace, caplog
 
 
 def test_the_prediction_table_feeds_spark_ml_unchanged(spark, workspace):
-    stored = score_ridge(spark, smallest(spark, "model_cohort"), workspace.table("predictions")).where("split = 'train'")
-    regression = LogisticRegression(regParam=1.0, tol=1e-10, rawPredictionCol="raw", probabilityCol="p", predictionCol="y")
+    stored = score_ridge(spark, smallest(spark, "model_cohort"), workspace.table("all")).where("split = 'train'")
+    outputs = {"rawPredictionCol": "raw", "probabilityCol": "p", "predictionCol": "y"}
+    regression = LogisticRegression(regParam=1.0, tol=1e-10, **outputs)
     for row in regression.fit(stored).transform(stored).collect():
         assert [*row.rawPrediction, *row.probability] == pytest.approx([*row.raw, *row.p], abs=1e-6)
     assert BinaryClassificationEvaluator().evaluate(stored) > 0.6
@@ -171,7 +172,7 @@ def test_a_table_without_cohort_columns_is_matched_under_the_given_cohort(spark,
     assert not {"aid", "yr"} & set(spark.table(workspace.table("cohort_ra_2018")).columns)
 
     counts = match_cohort_table(spark, workspace.namespace, workspace.path("study"), ("RA", 2018)).first()
-    scored, matched = (pd.read_parquet(workspace.path(f"study/{name}/cohort=RA_2018")) for name in ("scored", "matched"))
+    scored, matched = (pd.read_parquet(workspace.path(f"study/{n}/cohort=RA_2018")) for n in ("scored", "matched"))
     arms = [sum((matched.iteration > 0).eq(later) & matched.vax.eq(arm)) for later in (False, True) for arm in ARMS]
     assert tuple(counts) == ("RA", 2018, rows.count(), scored.pscore.count(), *arms) and min(arms) > 0
     assert set(zip(matched.aid, matched.yr)) == {("RA", 2018)}

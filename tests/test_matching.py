@@ -136,6 +136,12 @@ def test_a_heavy_score_among_light_ones_is_shared_with_their_treated(spark, capl
     assert passes_over(spark, caplog, heavy + light, MatchRule(scaled=False)) <= 6
 
 
+def test_a_pick_that_is_torn_between_two_heavy_scores_is_left_to_the_blocks(spark, caplog):
+    rows = [subject(number, number % 5 == 0, 0.5 + number % 2 / 16) for number in range(300)]
+    passes_over(spark, caplog, [*rows, subject(1000, True, 0.5 + 1 / 32)], MatchRule(scaled=False))
+    assert caplog.text.count("a pass over tied scores") > 1
+
+
 def test_every_set_has_one_treated_row_and_controls_that_weigh_one_in_all(spark):
     matched = CaliperMatch(spark.createDataFrame(hard_strata(150), SUBJECT_SCHEMA)).cohort().collect()
     assert len({(row.enrolid, row.index_dt) for row in matched}) == len(matched)

@@ -175,7 +175,8 @@ def test_a_failed_rerun_leaves_the_published_cohort(spark, tmp_path):
 
 
 def test_rows_read_follow_the_touched_days(spark, tmp_path):
-    rows = spark.range(400_000).selectExpr("'RA' AS aid", "2021 AS yr", "date_add('2021-01-01', int(id % 800)) AS index_day")
+    day = "date_add('2021-01-01', int(id % 800)) AS index_day"
+    rows = spark.range(400_000).selectExpr("'RA' AS aid", "2021 AS yr", day)
     table = DayTable(spark, str(tmp_path))
     with settings(spark, {"spark.sql.files.maxRecordsPerFile": 20_000}):
         table.replace(rows)
@@ -187,8 +188,8 @@ def test_rows_read_follow_the_touched_days(spark, tmp_path):
 
 @pytest.mark.parametrize("kind", ["date", "timestamp", "timestamp_ntz"])
 def test_a_filter_on_days_reaches_the_scan_and_misses_none(spark, tmp_path, kind):
-    times = spark.range(2000).selectExpr("TIMESTAMP_NTZ '2020-12-31 23:59:59.999999' + make_dt_interval(0, 12 * id) AS t")
-    times.select(F.col("t").cast(kind)).write.parquet(str(tmp_path / "times"))
+    twice_a_day = F.expr("TIMESTAMP_NTZ '2020-12-31 23:59:59.999999' + make_dt_interval(0, 12 * id)")
+    spark.range(2000).select(twice_a_day.cast(kind).alias("t")).write.parquet(str(tmp_path / "times"))
     times, days = spark.read.parquet(str(tmp_path / "times")), [date(2021, 1, 1) + timedelta(3 * n) for n in range(300)]
     assert times.where(within_days(F.col("t"), days[:100])).count() == 200
     passed = times.where(within_days(F.col("t"), days))

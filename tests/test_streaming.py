@@ -52,6 +52,15 @@ def test_every_arrival_is_scored_exactly_once(spark, feed):
     assert_same_rows(spark.read.parquet(f"{feed.output}/scores"), score_subjects(rows.union(rows), model))
 
 
+def test_a_stream_is_salted_when_the_models_are_too_large_to_broadcast(spark, feed, tight_limits):
+    rows, model = (read_dataset(spark, data_dir("sf0.001"), name) for name in ("study_cohort", "stored_model"))
+    rows = rows.where("aid = 'RA' AND yr = 2018")
+    feed.deliver(rows, lambda arrivals, folder: appends.score_arriving_subjects(arrivals, model, folder))
+    scores = spark.read.parquet(f"{feed.output}/scores")
+    assert_same_rows(scores, score_subjects(rows, model))
+    assert scores.select(F.input_file_name()).distinct().count() > 1
+
+
 def test_day_counts_ignore_copies_in_later_batches_and_accept_late_rows(spark, feed):
     def counts_after(*rows):
         feed.deliver(cohort_of(spark, rows), upserts.count_arriving_days)

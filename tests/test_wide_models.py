@@ -89,8 +89,9 @@ def test_separation_may_take_any_number_of_rounds():
 
 def test_a_cohort_of_separated_categories_is_scored_and_disturbs_no_other(spark, workspace):
     study = read_dataset(spark, data_dir("sf0.001"), "study_cohort")
-    control = study.dropna().where("vax = 'Unvaccinated'").limit(1).withColumn("enrolid", F.expr("explode(sequence(1L, 4200))"))
-    extra = control.withColumns({"aid": F.lit("NEW"), "nb_outpt_er": F.col("enrolid")})
+    control = study.dropna().where("vax = 'Unvaccinated'").limit(1)
+    copies = control.withColumn("enrolid", F.expr("explode(sequence(1L, 4200))"))
+    extra = copies.withColumns({"aid": F.lit("NEW"), "nb_outpt_er": F.col("enrolid")})
     scored = score_cohorts(study.union(extra), workspace.table("fits")).collect()
     assert [row.pscore for row in scored if row.aid == "NEW"] == [0.0] * 4200
     fits = spark.table(workspace.table("fits")).where("aid != 'NEW'").drop("iterations").collect()
