@@ -25,7 +25,9 @@ _NAME_START = "(?<![A-Za-z])"
 _RANDOM = "[A-Za-z0-9+/_-]"
 # Names that settings give to each part of a credential.
 _IDENTIFIER_NAMES = "(?:client|key|app|account|tenant|user)[_ -]?(?:id|name|sid)|access[_-]?key[_-]?id|user|login|uid"
-_SECRET_NAMES = "pass(?:word|wd|phrase|code)?|pwd?|pin|(?:client)?secret|token|auth|sig|(?:api|account|access|secret)?key"
+_SECRET_NAMES = (
+    "pass(?:word|wd|phrase|code)?|pwd?|pin|(?:client)?secret|token|auth|sig|(?:api|account|access|secret)?key"
+)
 _ENDPOINT_NAMES = "host(?:name)?|server|endpoint|data source"
 # Values that stand where a secret would.
 _PLACEHOLDERS = r"(?i)[:=] *[\"']?(?:[$%].*|[*x.]+|none|null|true|false|required|changeme|your.*)$"

@@ -18,7 +18,9 @@ from equipoise.llm.page_features import CONTENT, EDGE_KINDS, STATES, PageForest
 from equipoise.llm.tree_model import TreeModel, fit_tree_model
 
 
-def fit_content_model(labelled: DataFrame, sample_rows: int = 1000, penalty: float = 0.5, steps: int = 120) -> TreeModel:
+def fit_content_model(
+    labelled: DataFrame, sample_rows: int = 1000, penalty: float = 0.5, steps: int = 120
+) -> TreeModel:
     """Learn from at most `sample_rows` rows, chosen by hash, of `html` and its main `text`.
 
     A block counts as content if it equals a line of the text. Rows with a null in either column are

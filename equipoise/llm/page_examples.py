@@ -33,6 +33,8 @@ _PARTS = {
     "title": ("header", ("entry-header", "post-title")),
     "body": ("div", ("entry-content", "article-body", "text")),
 }
+# How often each kind of passage occurs in an article.
+_PASSAGES = {"long": 9, "short": 3, "section": 2, "list": 1, "table": 1, "quote": 1, "intruder": 2}
 _ONLY_NAMES_TELL = ("advert", "notice", "share", "byline", "comments")
 
 
@@ -92,7 +94,8 @@ class _Page:
 
     def _header(self) -> str:
         name = self._draw.choice(['<h1><a href="/">{}</a></h1>', "<h1>{}</h1>", "<div>{}</div>", '<a href="/">{}</a>'])
-        return self._part("header", name.format(self._words(1, 3)) + self._some(0.4, lambda: self._filler(9), self._menu))
+        banner = name.format(self._words(1, 3))
+        return self._part("header", banner + self._some(0.4, lambda: self._filler(9), self._menu))
 
     def _menu(self) -> str:
         return self._part("menu", self._links(2))
@@ -136,10 +139,11 @@ class _Page:
         return self._main_block(self._draw.choice(["p", "span"]), 1, 60)
 
     def _passage(self, paragraph: str) -> str:
-        kind = self._draw.choices(["long", "short", "section", "list", "table", "quote", "intruder"], [9, 3, 2, 1, 1, 1, 2])
-        match kind[0]:
-            case "long" | "short":
-                return self._main_block(paragraph, *((15, 120) if kind == ["long"] else (1, 12)))
+        match self._draw.choices(list(_PASSAGES), _PASSAGES.values())[0]:
+            case "long":
+                return self._main_block(paragraph, 15, 120)
+            case "short":
+                return self._main_block(paragraph, 1, 12)
             case "section":
                 section = self._main_block("h2", 1, 7) + self._main_block(paragraph, 10, 90)
                 return self._draw.choice(["{}", "{}", "<section>{}</section>", "<div>{}</div>"]).format(section)

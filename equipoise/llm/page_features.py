@@ -80,7 +80,7 @@ class PageForest:
         is_title = self._is("h1") & in_open
 
         own_chars = np.array([len(text) for text in self.texts])
-        stock = [0 < len(text) <= _LONGEST_STOCK_BLOCK and bool(_STOCK_PHRASES.search(text.lower())) for text in self.texts]
+        stock = list(map(_is_stock_phrase, self.texts))
         counted = [own_chars, self._link_chars, self._is_text, stock, is_title, is_landmark & in_open]
         chars, link_chars, blocks, stock_blocks, titles, landmarks = trees.subtree_sums(np.stack(counted, axis=1)).T
         prose = chars - link_chars
@@ -135,3 +135,7 @@ class PageForest:
     def _is(self, tag: str) -> np.ndarray:
         """Whether each node has this tag or another of its group."""
         return self._groups == _GROUP_OF[tag]
+
+
+def _is_stock_phrase(text: str) -> bool:
+    return 0 < len(text) <= _LONGEST_STOCK_BLOCK and bool(_STOCK_PHRASES.search(text.lower()))

@@ -114,7 +114,8 @@ def in_order(spans: Column, kinds: Sequence[str], by_kind: bool) -> Column:
 
 def describe(spans: Column) -> Column:
     """`kind:start:end` for each span, joined by commas."""
-    return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+    described = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+    return F.array_join(described, ",")
 
 
 def outermost(spans: Column, beside: Column | None = None) -> Column:

@@ -42,7 +42,7 @@ def frequent_lengths(docs: DataFrame, file: TokenizerFile, capacity: int = 250_0
         tally = pa.table({"piece": pa.array([], pa.large_string()), "count": pa.array([], pa.int64())})
         for block in row_blocks(batches):
             pieces = counter.get().cut(block["text"])
-            own = pieces.texts.filter((pieces.hashes >> np.uint64(32)) * np.uint64(partitions) >> np.uint64(32) == share)
+            own = pieces.texts.filter((pieces.hashes >> 32) * partitions >> 32 == share)
             seen = own.filter(pc.less_equal(pc.binary_length(own), _LONGEST_LISTED)).value_counts().flatten()
             both = pa.concat_tables([tally, pa.table(seen, names=tally.column_names)])
             totals = both.group_by("piece", use_threads=False).aggregate([("count", "sum")])

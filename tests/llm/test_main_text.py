@@ -58,7 +58,7 @@ def extracted(spark, model, htmls: list[str]) -> list[str]:
 
 def test_unseen_pages_are_extracted_as_labelled(spark, content_model):
     unseen = example_pages(spark, 300, seed=1).collect()
-    found = {line for text in extracted(spark, content_model, [row.html for row in unseen]) for line in text.split("\n")}
+    found = set("\n".join(extracted(spark, content_model, [row.html for row in unseen])).split("\n"))
     true = {line for row in unseen for line in row.text.split("\n")}
     assert len(found & true) > 0.97 * max(len(found), len(true))
 

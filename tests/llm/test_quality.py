@@ -76,4 +76,5 @@ def test_odd_rows_without_usable_labels_are_left_to_the_fixed_rules(spark):
     assert failed[-3:] == [False, False, True]
     expected = [(row[0], *own, fails, not fails, 0.5) for row, own, fails in zip(rows, counts, failed)]
     assert_same_rows(judge_quality(docs, model), expected)
-    assert_same_rows(drop_low_quality(docs, model), [(*row, *CLASHING) for row, fails in zip(rows, failed) if not fails])
+    kept = [(*row, *CLASHING) for row, fails in zip(rows, failed) if not fails]
+    assert_same_rows(drop_low_quality(docs, model), kept)

@@ -66,7 +66,8 @@ def test_context_and_checksums_decide_between_look_alikes(spark, span_model):
 
 def test_redaction_copes_with_long_texts_and_keeps_other_columns(spark, span_model):
     hostile = " ".join(["7" * 100_000, "a" * 100_000 + "@", "1 " * 5_000, "+1" + "(" * 100_000])
-    rows = [(1, "é😀 mail a@example.org, then 10.1.2.3. " * 3000), (2, hostile), (3, "x@" + "a." * 50_000 + "b"), *ODD_ROWS]
+    rows = [(1, "é😀 mail a@example.org, then 10.1.2.3. " * 3000), (2, hostile), *ODD_ROWS]
+    rows.append((3, "x@" + "a." * 50_000 + "b"))
     expected = [(1, "é😀 mail [EMAIL], then [IP]. " * 3000), rows[1], (3, "[EMAIL]"), *ODD_ROWS]
     redacted = redact_personal_data(documents(spark, rows), span_model)
     assert_same_rows(redacted, [(*row, *CLASHING) for row in expected])
