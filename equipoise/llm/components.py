@@ -1,12 +1,22 @@
-"""Connected components by alternating large and small stars (Kiveris et al., 2014)."""
+"""Connected components by alternating large and small stars (Kiveris et al., 2014).
+
+A node whose only edge leads to a smaller node is a leaf, and simply follows that node. The rounds
+turn ever more nodes into leaves. Once the edges of all other nodes are few enough for a task, that
+task connects them, which saves the long tail of rounds.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from equipoise.plans.joins import Lookup
 from equipoise.plans.staging import stage
+from equipoise.session import task_rows
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -15,25 +25,46 @@ def connected_components(links: DataFrame) -> DataFrame:
     `links` has two columns of node numbers. No step has more edges than the input, each stores its
     edges in the shared folder, and the edges of a hub are divided among tasks.
     """
-    high, low = F.col("high"), F.col("low")
+    high, low, root = F.col("high"), F.col("low"), F.col("root")
     edges = links.select(F.greatest(*links.columns).alias("high"), F.least(*links.columns).alias("low"))
     while True:
         edges = stage(edges.where(high != low).distinct())
         neighbours = _smallest_neighbours(edges.union(edges.select(low, high)))
-        if not neighbours.metrics["inner_nodes"]:
-            return neighbours.table.select("node", "root")
+        if neighbours.metrics["inner_degrees"] <= task_rows(links.sparkSession):
+            break
         # Every node hands its larger neighbours to the smallest node that it knows ...
-        handed = neighbours.attach(edges.select(high, low.alias("node")), ["node"]).select(high, "root")
+        handed = neighbours.attach(edges.select(high, low.alias("node")), ["node"]).select(high, root)
         # ... and then itself and its smaller neighbours.
         joined = _smallest_neighbours(handed).attach(handed.toDF("node", "low"), ["node"])
-        edges = joined.select(F.when(low == F.col("root"), F.col("node")).otherwise(low), "root").toDF("high", "low")
+        edges = joined.select(F.when(low == root, F.col("node")).otherwise(low), root).toDF("high", "low")
+
+    parents = neighbours.table.select("node", root)
+    if not neighbours.metrics["inner_degrees"]:
+        return parents
+    inner_edges = neighbours.where(F.col("is_inner")).attach(edges.toDF("node", "low"), ["node"], "semi")
+    inner = Lookup(inner_edges.repartition(1).mapInArrow(_connect, "root long, smallest long"))
+    return inner.attach(parents, ["root"], "left").select("node", F.coalesce("smallest", root).alias("root"))
 
 
 def _smallest_neighbours(arcs: DataFrame) -> Lookup:
-    """The smallest of each node and its neighbours. Without `inner_nodes`, the graph is a set of stars."""
+    """The smallest of each node and its neighbours. An inner node is neither that nor a leaf."""
     smallest = (
         arcs.toDF("node", "neighbour")
         .groupBy("node")
         .agg(F.least("node", F.min("neighbour")).alias("root"), F.count("*").alias("degree"))
+        .withColumn("is_inner", F.expr("root < node AND degree > 1"))
     )
-    return Lookup(smallest, rows_per_key=F.col("degree"), inner_nodes=F.count_if(F.expr("root < node AND degree > 1")))
+    return Lookup(smallest, F.col("degree"), inner_degrees=F.sum(F.when(F.col("is_inner"), F.col("degree"))))
+
+
+def _connect(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    edges = np.concatenate([[column.to_numpy() for column in batch.columns] for batch in batches], axis=1)
+    nodes, ends = np.unique(edges, return_inverse=True)
+    ends, parents = ends.reshape(2, -1), np.arange(len(nodes))
+    while ends.size:
+        np.minimum.at(parents, ends.max(axis=0), ends.min(axis=0))
+        while np.any(parents != parents[parents]):
+            parents = parents[parents]
+        ends = parents[ends]
+        ends = ends[:, ends[0] != ends[1]]
+    yield pa.record_batch({"root": nodes, "smallest": nodes[parents]})

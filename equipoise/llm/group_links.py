@@ -59,7 +59,8 @@ def links_within(members: DataFrame, test: LinkTest, most_stray_blocks: float =
         return GroupLinks(links)
 
     is_stray, is_open = F.col("root") != F.col("leader"), F.col("stray_blocks") > most_stray_blocks
-    divided = connected.where("blocks > 1").distinct()
+    # The leader has met everyone already.
+    divided = connected.where("blocks > 1 AND node != leader")
     stray_counts = divided.groupBy("group").agg(
         F.ceil(F.sum(F.when(is_stray, F.col("load")))).alias("stray_blocks"), F.count("*").alias("size")
     )

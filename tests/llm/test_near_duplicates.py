@@ -9,6 +9,7 @@ from hypothesis import strategies as st
 from equipoise.llm.components import connected_components
 from equipoise.llm.minhash import FullSetTest, ShingleSets, Similarity, SketchTest, band_keys, odd_sketches
 from equipoise.llm.near_duplicates import BlockSizes, drop_near_duplicates, near_duplicate_groups
+from equipoise.session import TASK_ROWS, settings
 from tests.llm import by_hand
 from tests.llm.made_up import CLASHING, ODD_ROWS, documents, edited, words
 from tests.support import assert_same_rows
@@ -68,10 +69,12 @@ def test_exactly_one_row_of_each_group_stays(spark):
     assert_same_rows(kept, [(*row, *CLASHING) for row in set(rows[1:])])
 
 
-def test_components_of_a_long_path_and_a_hub(spark):
+@pytest.mark.parametrize("task_rows", [1000, 1])
+def test_components_of_a_long_path_and_a_hub(spark, task_rows):
     nodes = random.Random(3).sample(range(1000), 60)
     links = [*zip(nodes[:30], nodes[1:31]), *((nodes[-1], node) for node in nodes[35:-1]), (nodes[1], nodes[0])]
-    found = connected_components(spark.createDataFrame([*links, (2000, 2000)], "a long, b long"))
+    with settings(spark, {TASK_ROWS: task_rows}):
+        found = connected_components(spark.createDataFrame([*links, (2000, 2000)], "a long, b long"))
     assert dict(found.collect()) == by_hand.roots(links)
 
 
