@@ -34,7 +34,7 @@ _PARTS = {
     "body": ("div", ("entry-content", "article-body", "text")),
 }
 # How often each kind of passage occurs in an article.
-_PASSAGES = {"long": 9, "short": 3, "section": 2, "list": 1, "table": 1, "quote": 1, "intruder": 2}
+_PASSAGES = {"long": 9, "short": 3, "section": 2, "list": 1, "table": 1, "quote": 1, "intruder": 4}
 _ONLY_NAMES_TELL = ("advert", "notice", "share", "byline", "comments")
 
 
@@ -85,7 +85,7 @@ class _Page:
         return f'<{tag} class="{self._draw.choice(names if is_named else _NEUTRAL_NAMES)}">{html}</{tag}>'
 
     def _filler(self, most: int, phrase: str = "") -> str:
-        text = f"{phrase if self._chance(0.6) else ''} {self._words(2, most)}."
+        text = f"{phrase if self._chance(0.5) else ''} {self._words(2, most)}."
         return f"<p>{text}</p>" if self._chance(0.5) else text
 
     def _links(self, most_words: int) -> str:
@@ -120,13 +120,14 @@ class _Page:
     def _share(self) -> str:
         return self._part("share", self._links(1))
 
-    def _comments(self) -> str:
+    def _comments(self, may_be_unnamed: bool = True) -> str:
         def comment() -> str:
             author = f'<div><a href="/">{self._words(1, 2)}</a> {self._draw.choice(["wrote:", "2 days ago", ""])}</div>'
             return self._part("comment", self._some(0.7, lambda: author) + self._filler(70))
 
         thread = "".join(comment() for _ in range(self._draw.randint(1, 6)))
-        return self._part("comments", self._some(0.6, lambda: "<h3>Comments</h3>") + thread, self._chance(0.2))
+        heading = self._some(0.6, lambda: "<h3>Comments</h3>")
+        return self._part("comments", heading + thread, may_be_unnamed and self._chance(0.3))
 
     def _main_block(self, tag: str, fewest: int, most: int) -> str:
         text = self._words(fewest, most) + self._draw.choice([".", ".", ".", ""])
@@ -166,6 +167,6 @@ class _Page:
         body = self._main_block(paragraph, *((20, 120) if is_bare or self._chance(0.7) else (1, 6)))
         body += "".join(self._passage(paragraph) for _ in range(passages))
         body = self._part("body", body) if self._chance(0.35) else body
-        closing = self._some(0 if is_bare else 0.15, self._share, self._footer, self._comments)
+        closing = self._some(0 if is_bare else 0.15, self._share, self._footer, lambda: self._comments(False))
         article = self._nest(title + body) + closing
         return article if self._chance(0.12) else self._part("article", article)

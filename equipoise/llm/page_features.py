@@ -75,14 +75,17 @@ class PageForest:
         furniture_name = np.array([not _FURNITURE_NAMES.isdisjoint(words[names]) for names in self._names], dtype=bool)
         content_name = np.array([not _CONTENT_NAMES.isdisjoint(words[names]) for names in self._names], dtype=bool)
         header_name = np.array(["header" in words[names] for names in self._names], dtype=bool)
-        in_open = trees.path_sums(furniture_name | self._is("nav")) == 0
+        own_chars = np.array([len(text) for text in self.texts])
+        chars = trees.subtree_sums(own_chars)
+        # Some sites wrap the whole page in a form.
+        is_marked = furniture_name | self._is("nav") | (self._is("form") & (chars < 0.9 * chars[self._roots]))
+        in_open = trees.path_sums(is_marked) == 0
         is_landmark = (self._is("article") | self._is("main") | content_name) & ~furniture_name
         is_title = self._is("h1") & in_open
 
-        own_chars = np.array([len(text) for text in self.texts])
         stock = list(map(_is_stock_phrase, self.texts))
-        counted = [own_chars, self._link_chars, self._is_text, stock, is_title, is_landmark & in_open]
-        chars, link_chars, blocks, stock_blocks, titles, landmarks = trees.subtree_sums(np.stack(counted, axis=1)).T
+        counted = [self._link_chars, self._is_text, stock, is_title, is_landmark & in_open]
+        link_chars, blocks, stock_blocks, titles, landmarks = trees.subtree_sums(np.stack(counted, axis=1)).T
         prose = chars - link_chars
         share = prose / np.maximum(prose[self._roots], 1)
         parents = np.where(trees.parents < 0, self._roots, trees.parents)
@@ -90,7 +93,12 @@ class PageForest:
         np.maximum.at(largest_sibling, parents, prose * (trees.parents >= 0))
         titles_before = bounds_of(is_title)
         inside_landmark = trees.path_sums(is_landmark)[parents] > 0
+        # The innermost landmark around a title and further text is very likely the whole article.
+        is_titled = is_landmark & (titles > 0) & (trees.subtree_sums(self._is_text & in_open) > titles)
+        stories = trees.subtree_sums(is_titled)
+        inside_story = trees.path_sums(is_titled & (stories == 1)) > 0
         of_elements = [
+            is_marked,
             furniture_name,
             furniture_name * (share > 0.9),
             ~in_open,
@@ -110,6 +118,9 @@ class PageForest:
             landmarks > is_landmark,
             inside_landmark,
             ~inside_landmark & (landmarks == 0) & (landmarks[self._roots] > 0),
+            ~inside_story & (stories == 0) & (stories[self._roots] > 0),
+            is_titled & (stories == 1),
+            is_titled & self._is("article"),
         ]
         tags = np.eye(len(_TAG_GROUPS) + 1)[self._groups]
         return np.hstack([tags, np.stack(of_elements, axis=1) * is_element[:, None]])
