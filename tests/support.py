@@ -22,6 +22,7 @@ TABLES = (
     "scored_cohort",
     "late_deliveries",
     "stored_model",
+    "pages",
 )
 
 

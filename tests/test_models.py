@@ -198,7 +198,8 @@ def test_the_penalty_search_equals_twenty_dense_fits(spark, workspace):
     assert stored.first().estimate == pytest.approx(intercept, abs=1e-6)
 
 
-def test_a_saved_model_predicts_for_another_population(spark, folder):
+def test_a_saved_model_predicts_for_another_population(spark):
+    folder = data_dir("sf0.001")
     cohort, cases = table(folder, "model_cohort"), table(folder, "cloglog_scores")
     cases = cases[np.all([cases[name].isin(cohort[name]) for name in RIDGE.categorical], axis=0)]
     matrix = design(cases, RIDGE, learned_on=cohort).to_numpy()
