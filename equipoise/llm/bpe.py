@@ -19,12 +19,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
 from equipoise.llm.arrays import binary_array, bounds_of, flat_bytes, list_array, row_blocks, stretches
-from equipoise.llm.frames import WorkerState, ids_and_texts
+from equipoise.llm.frames import WorkerState, ids_and_texts, in_small_batches
 from equipoise.llm.pair_index import MergeTable, PairIndex
 from equipoise.llm.pieces import TOKEN_ID, Encoded, IdCache, Pieces, TokenizerFile
 
-_INDEXED_BYTES = 4 << 20
-_EMITTED_TOKENS = 500_000
+_INDEXED_BYTES = 2 << 20
+_EMITTED_TOKENS = 100_000
+_CACHED_PIECES = 900_000
 
 # Byte-level vocabularies write these bytes as themselves, and the others as U+0100 and onwards.
 _PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
@@ -53,7 +54,7 @@ def encode_documents(docs: DataFrame, file: TokenizerFile, packed: bool = False,
                 yield pa.record_batch(columns | ({"decoded": codec.get().decode(ids, bounds)} if decoded else {}))
 
     schema = f"doc_id long, n_tokens long, ids {ids_type(packed)}" + (", decoded string" if decoded else "")
-    return ids_and_texts(docs).mapInArrow(encode, schema)
+    return in_small_batches(ids_and_texts(docs)).mapInArrow(encode, schema)
 
 
 def decode_documents(encoded: DataFrame, file: TokenizerFile) -> DataFrame:
@@ -71,7 +72,7 @@ def decode_documents(encoded: DataFrame, file: TokenizerFile) -> DataFrame:
 
     ids = F.coalesce("ids", F.lit(b"")) if packed else F.coalesce(F.col("ids").cast("array<long>"), F.array())
     rows = encoded.select(F.col("doc_id").cast("long").alias("doc_id"), ids.alias("ids"))
-    return rows.mapInArrow(decode, "doc_id long, decoded string")
+    return in_small_batches(rows).mapInArrow(decode, "doc_id long, decoded string")
 
 
 def ids_type(packed: bool) -> str:
@@ -88,13 +89,14 @@ class BytePairCodec:
     def __init__(self, file: TokenizerFile) -> None:
         config = json.loads(file.json)
         _require_plain_bpe(config)
-        model, library = config["model"], file.load()
+        model = config["model"]
+        library = TokenizerFile(json.dumps(config | {"model": model | {"vocab": {}, "merges": []}})).load()
         vocabulary, word_end = model["vocab"], model.get("end_of_word_suffix") or ""
         merges = [merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"]]
         self._file, self._merges = file, MergeTable(vocabulary, merges)
         self._normalise = library.normalizer.normalize_str if library.normalizer is not None else str
         self._pre_tokenise = library.pre_tokenizer.pre_tokenize_str
-        self._cache = IdCache(self._encode_pieces)
+        self._cache = IdCache(self._encode_pieces, _CACHED_PIECES)
 
         # An added token is spelled as one extra letter after the alphabet, so it needs no merges.
         added = {token["content"]: token["id"] for token in config["added_tokens"]}

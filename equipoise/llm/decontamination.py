@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from equipoise.llm.arrays import list_array, text_blocks
-from equipoise.llm.frames import WorkerState, boxed, ids_and_texts, or_empty
+from equipoise.llm.frames import WorkerState, boxed, ids_and_texts, in_small_batches, or_empty
 from equipoise.llm.spaced_seeds import OverlapRule, SeedIndex
 from equipoise.plans.joins import Lookup
 from equipoise.plans.ordered import Running, running
@@ -51,6 +51,7 @@ def drop_contaminated(
 
 
 def _with_overlaps(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule, block_bytes: int) -> DataFrame:
+    docs = in_small_batches(docs)
     items = benchmark.groupBy(or_empty("text").alias("text")).agg(F.min("item_id").cast("long").alias("item_id"))
     items, seen = materialize_with(items.withColumn("size", F.octet_length("text") + 16), size=F.sum("size"))
     if seen["size"] <= block_bytes:

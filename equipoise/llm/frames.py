@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 State = TypeVar("State")
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def or_empty(name: str) -> Column:
     return F.coalesce(F.col(name).cast("string"), F.lit(""))
@@ -27,6 +29,17 @@ def boxed(docs: DataFrame) -> DataFrame:
     )
 
 
+def in_small_batches(rows: DataFrame) -> DataFrame:
+    """The same rows, after limiting the session's Arrow batches to 4 MiB unless it has a limit of its own.
+
+    Spark's default of 10,000 rows is tens of megabytes of text, of which both the executor and its
+    Python worker hold several copies.
+    """
+    if rows.sparkSession.conf.get(_BATCH_BYTES, None) is None:
+        rows.sparkSession.conf.set(_BATCH_BYTES, 4 << 20)
+    return rows
+
+
 class WorkerState(Generic[State]):
     """Plain data that is broadcast, and an object that each Python worker builds from it once.
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from equipoise.llm.arrays import text_blocks
-from equipoise.llm.frames import or_empty
+from equipoise.llm.frames import in_small_batches, or_empty
 from equipoise.llm.page_features import CONTENT, EDGE_KINDS, STATES, PageForest
 from equipoise.llm.tree_model import TreeModel, fit_tree_model
 
@@ -52,5 +52,6 @@ def extract_main_text(pages: DataFrame, model: TreeModel, chance: float = 0.5) -
             texts.append(pa.array(forest.join(states[:, CONTENT] > chance), pa.string()))
         return pa.concat_arrays(texts)
 
-    extracted = pages.select("page_id", "url", main_text(F.make_valid_utf8(or_empty("html"))).alias("text"))
+    text = main_text(F.make_valid_utf8(or_empty("html")))
+    extracted = in_small_batches(pages).select("page_id", "url", text.alias("text"))
     return extracted.withColumn("n_chars", F.length("text").cast("long"))

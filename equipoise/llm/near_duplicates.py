@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from equipoise.llm.arrays import list_array, row_blocks
 from equipoise.llm.components import connected_components
-from equipoise.llm.frames import boxed, ids_and_texts
+from equipoise.llm.frames import boxed, ids_and_texts, in_small_batches
 from equipoise.llm.group_links import LinkTest, links_within
 from equipoise.llm.minhash import FullSetTest, ShingleSets, Similarity, SketchTest, band_keys, odd_sketches
 from equipoise.plans.joins import Lookup
@@ -81,7 +81,7 @@ def drop_near_duplicates(
 
 def _with_keepers(docs: DataFrame, rule: Similarity, blocks: BlockSizes) -> DataFrame:
     """Each row's `identity`, and the smallest identity of its group as `keeper`."""
-    texts = ids_and_texts(docs).withColumn("text_hash", F.xxhash64("text"))
+    texts = in_small_batches(ids_and_texts(docs)).withColumn("text_hash", F.xxhash64("text"))
     signed = stage(texts.mapInArrow(partial(_sign, rule=rule), _SIGNED)).select("*", _identity(F.col("text_hash")))
     sets = signed.where("n_shingles > 0").groupBy("fingerprint").agg(
         F.min("identity").alias("identity"),

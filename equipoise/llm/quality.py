@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from equipoise.llm.arrays import list_array, text_blocks
 from equipoise.llm.boosting import Boosting, Forest, fit_forest, sigmoid
-from equipoise.llm.frames import boxed, ids_and_texts
+from equipoise.llm.frames import boxed, ids_and_texts, in_small_batches
 from equipoise.llm.text_statistics import FEATURES, count_statistics, feature_matrix
 
 REPORTED_COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
@@ -47,7 +47,7 @@ def fit_quality_model(
     usable = labels.where(F.col("quality").cast("int").isin(0, 1) & F.isnotnull("doc_id"))
     verdicts = usable.groupBy("doc_id").agg(F.min(F.col("quality").cast("int")).alias("quality"))
     chosen = verdicts.orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_rows)
-    labelled = ids_and_texts(docs).join(F.broadcast(chosen), "doc_id")
+    labelled = in_small_batches(ids_and_texts(docs)).join(F.broadcast(chosen), "doc_id")
     # An id may have many rows, so the bound is applied once more.
     examples = labelled.select(F.xxhash64("doc_id", "text").alias("draw"), "quality", features("text").alias("x"))
     sample = examples.distinct().orderBy("draw").limit(sample_rows).collect()
@@ -77,10 +77,10 @@ def drop_low_quality(docs: DataFrame, model: Forest, rule: QualityRule = Quality
 
 
 def _with_verdicts(docs: DataFrame, model: Forest, rule: QualityRule) -> DataFrame:
-    measured = docs.withColumn("measured", _measure(model, F.col("text"))).select(*docs.columns, "measured.*")
+    measured = in_small_batches(docs).withColumn("measured", _measure(model, F.col("text")))
     repetitive = 100 * F.col("n_repeat_words") > rule.most_repeated_percent * F.col("n_words")
     failed = (F.col("n_words") < rule.fewest_words) | repetitive
-    return measured.withColumns(
+    return measured.select(*docs.columns, "measured.*").withColumns(
         {"base_failed": failed, "kept": ~failed & (F.col("quality_score") >= rule.lowest_score)}
     )
 

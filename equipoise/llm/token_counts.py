@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from equipoise.llm.arrays import row_blocks, sums
-from equipoise.llm.frames import WorkerState, ids_and_texts
+from equipoise.llm.frames import WorkerState, ids_and_texts, in_small_batches
 from equipoise.llm.hash_table import MISSING, HashTable
 from equipoise.llm.pieces import PieceCache, Pieces, TokenizerFile, library_encodings
 
@@ -31,7 +31,7 @@ def frequent_lengths(docs: DataFrame, file: TokenizerFile, capacity: int = 250_0
     The partitions divide the hash values among themselves, and each reports the most frequent of
     its pieces in its own share. So no counts have to meet, and the reports are bounded together.
     """
-    texts = ids_and_texts(docs).select("text")
+    texts = in_small_batches(ids_and_texts(docs)).select("text")
     partitions = max(texts.rdd.getNumPartitions(), 1)
     table = HashTable.empty(_LISTED_LENGTH)
     counter = _shared_counter(docs, file, table)
@@ -68,11 +68,11 @@ def count_tokens(
     counter = _shared_counter(docs, file, frequent_lengths(docs, file) if table is None else table)
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in row_blocks(batches, block_bytes=_BLOCK_BYTES):
+        for block in row_blocks(batches):
             counts = pa.array(counter.get().count(block["text"]))
             yield block.select(["doc_id", "n_bytes"]).append_column("n_tokens", counts)
 
-    sized = ids_and_texts(docs).withColumn("n_bytes", F.octet_length("text").cast("long"))
+    sized = in_small_batches(ids_and_texts(docs)).withColumn("n_bytes", F.octet_length("text").cast("long"))
     counted = sized.mapInArrow(count, "doc_id long, n_bytes long, n_tokens long")
     return counted.withColumn("over_limit", F.col("n_tokens") > limit)
 

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from equipoise.llm.arrays import BLOCK_BYTES, row_blocks, stretches
 from equipoise.llm.bpe import ids_array, ids_type
-from equipoise.llm.frames import WorkerState, ids_and_texts
+from equipoise.llm.frames import WorkerState, ids_and_texts, in_small_batches
 from equipoise.llm.pieces import Encoded, IdCache, Pieces, TokenizerFile, library_ids
 from equipoise.llm.token_shards import ShardReader, ShardWriter
 from equipoise.plans.ordered import Running, running
@@ -68,7 +68,7 @@ def write_token_files(
 
     # The input partition only spreads the copies of a much repeated row, whose order can't matter.
     order = [F.asc_nulls_last("doc_id"), F.xxhash64("text"), F.col("origin")]
-    rows = ids_and_texts(docs).withColumn("origin", F.spark_partition_id())
+    rows = in_small_batches(ids_and_texts(docs)).withColumn("origin", F.spark_partition_id())
     in_order = rows.repartitionByRange(*order).sortWithinPartitions(*order).drop("origin")
     shards = materialize(in_order.mapInArrow(write, "file string, n_docs long, n_tokens long"))
     placed = running(shards, [], ["file"], end=Running("sum", F.col("n_tokens")))
