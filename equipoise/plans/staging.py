@@ -62,6 +62,12 @@ def stage(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def on_all_cores(rows: DataFrame, key: str) -> DataFrame:
+    """Before costly work per row, divide a table that has fewer partitions than there are cores."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores, key) if rows.rdd.getNumPartitions() < cores else rows
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions side by side, so that small stages don't idle the cluster."""
     with ThreadPoolExecutor() as pool:
