@@ -43,11 +43,12 @@ def compare_scores(
         lambda: replace_table(pairs.density(), f"{target}_density"),
         lambda: replace_table(pairs.histogram(), f"{target}_histogram"),
     )
-    summary = agreement.select(
+    widest = disagreements.select(F.col("rank_diff").alias("max_rank_diff"))
+    figures = agreement.unionByName(widest, allowMissingColumns=True).coalesce(1)
+    summary = figures.agg(
         F.lit(pairs.joined_rows).cast("bigint").alias("joined_rows"),
         F.lit(pairs.pair_count).cast("bigint").alias("pair_count"),
-        "*",
-        disagreements.where("place = 1").select("rank_diff").scalar().alias("max_rank_diff"),
+        *(F.max(name).alias(name) for name in figures.columns),
     )
     return replace_table(summary, target)
 

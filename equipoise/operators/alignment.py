@@ -68,7 +68,8 @@ def preview_by_profile(left: ModelScores, right: ModelScores, count: int = 100)
     partners = right.select(*left.profile, F.col(right.key).alias(right.key_name))
     keys = [left.key_name, right.key_name]
     paired = partners.join(F.broadcast(first), list(left.profile)).orderBy(*keys).limit(count)
-    joined = first.join(F.broadcast(paired.select(*keys, right.score_name)), left.key_name, "left")
+    # Both sides are at most `count` rows in one partition, so merging them needs no exchange.
+    joined = first.join(paired.select(*keys, right.score_name).hint("merge"), left.key_name, "left")
     return joined.select(*keys, left.score_name, right.score_name).orderBy(*keys).limit(count)
 
 

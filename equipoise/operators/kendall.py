@@ -113,7 +113,7 @@ def _discordant_terms(points: DataFrame, point_count: int, by: Sequence[str]) ->
 
     buckets = bucket_count(spark, point_count)
     while True:
-        placed = with_buckets(points, quantile_cuts(points, ["x", "y"], buckets))
+        placed = with_buckets(points, quantile_cuts(points, {"x": point_count, "y": point_count}, buckets))
         add_strips(placed.where(~holds_one_value("x")), F.col("x_bucket"))
         add_strips(placed.where(~holds_one_value("y")), F.col("y_bucket"), x="x_bucket")
         cells = _merged(placed.withColumns({"x": F.col("x_bucket"), "y": F.col("y_bucket")}), by)
@@ -121,7 +121,8 @@ def _discordant_terms(points: DataFrame, point_count: int, by: Sequence[str]) ->
             add_strips(cells, F.lit(0))
             break
         points, seen = materialize_with(cells, rows=F.count("*"))
-        buckets = max(min(bucket_count(spark, seen["rows"]), buckets // 4), 2)
+        point_count = seen["rows"]
+        buckets = max(min(bucket_count(spark, point_count), buckets // 4), 2)
 
     schema = points.select(*by, F.lit(None).cast(_COUNT).alias("discordant")).schema.toNullable()
     every_strip = reduce(DataFrame.union, strips).groupBy(*by, "strip")

@@ -46,11 +46,12 @@ class ProfilePairs:
             pairs=F.sum(F.when(_is_left(), F.col("weight"))),
             most_partners=F.max(F.when(F.isnull("only_y"), F.col("weight"))),
             varied_pairs=F.sum(F.when(_is_left() & F.isnull("only_y"), F.col("weight"))),
-            scores=F.count_if(F.col("weight") > 0),
-            **{axis: spread_of((F.col("axis") == axis) & (F.col("weight") > 0)) for axis in ("x", "y")},
+            **{f"{axis}_rows": F.count_if(_is_paired(axis)) for axis in ("x", "y")},
+            **{axis: spread_of(_is_paired(axis)) for axis in ("x", "y")},
         )
         self.joined_rows, self.pair_count = totals["joined"], totals["pairs"]
-        self._score_rows, self._most_partners = totals["scores"], totals["most_partners"]
+        self._axis_rows = {axis: totals[f"{axis}_rows"] for axis in ("x", "y")}
+        self._score_rows, self._most_partners = sum(self._axis_rows.values()), totals["most_partners"]
         self._varied_pairs = totals["varied_pairs"]
         self._spreads = KnownSpreads(self._spark, "model", {left.name: totals["x"], right.name: totals["y"]})
         self._scores = weighted.where("weight > 0").drop("right_rows")
@@ -74,9 +75,9 @@ class ProfilePairs:
         Only the couples that coarsening ties can be miscounted. The grid's margins bound the error,
         and should that bound be too wide the exact figure is computed instead.
         """
-        axes = {axis: F.when(F.col("axis") == axis, F.col("score")) for axis in ("x", "y")}
-        cuts = quantile_cuts(self._scores.withColumns(axes), list(axes), math.ceil(_BUCKETS_PER_TOLERANCE / tolerance))
-        placed = with_buckets(self._scores.withColumns(axes), cuts | {"only_y": cuts["y"]})
+        scores = self._scores.withColumns({axis: F.when(F.col("axis") == axis, F.col("score")) for axis in ("x", "y")})
+        cuts = quantile_cuts(scores, self._axis_rows, math.ceil(_BUCKETS_PER_TOLERANCE / tolerance))
+        placed = with_buckets(scores, cuts | {"only_y": cuts["y"]})
         coarsened = placed.withColumns({"score": F.coalesce("x_bucket", "y_bucket"), "only_y": F.col("only_y_bucket")})
         # Coarsened, a profile has no more distinct scores than there are buckets.
         points = _single_points(coarsened).union(_combinations(_distinct(coarsened.where(F.isnull("only_y")))))
@@ -89,14 +90,14 @@ class ProfilePairs:
     def top_disagreements(self, count: int = 10) -> DataFrame:
         """The pairs whose two ranks differ most, with their covariates and their `place`.
 
-        A left row disagrees most with its profile's lowest or highest right rank. That names the
-        few left rows that can be on the list, and only those are paired.
+        A left row disagrees most with its profile's lowest or highest right rank. That names the few
+        profiles, and in them the few left rows, that can be on the list. Only those are paired.
         """
         left, right, rank, ranked = self.left, self.right, F.col("rank"), self._ranked()
         lefts, rights = ranked.where(_is_left()), ranked.where(~_is_left())
-        extremes = rights.groupBy("profile").agg(F.min(rank).alias("lowest"), F.max(rank).alias("highest"))
+        extremes = F.broadcast(_most_disputed(ranked, count))
         widest = F.greatest(rank - F.col("lowest"), F.col("highest") - rank)
-        leaders = Lookup(extremes).attach(lefts, ["profile"]).orderBy(widest.desc(), "key").limit(count)
+        leaders = lefts.join(extremes, "profile").orderBy(widest.desc(), "key").limit(count)
 
         order = [F.desc("rank_diff"), F.asc(left.key_name), F.asc(right.key_name)]
         top = (
@@ -182,6 +183,25 @@ def _is_left() -> Column:
     return F.col("axis") == "x"
 
 
+def _is_paired(axis: str) -> Column:
+    return (F.col("axis") == axis) & (F.col("weight") > 0)
+
+
+def _most_disputed(ranked: DataFrame, count: int) -> DataFrame:
+    """The `count` profiles whose widest pair comes first, with their `lowest` and `highest` right rank."""
+    rank = F.col("rank")
+    profiles = ranked.groupBy("profile").agg(
+        F.min(F.when(~_is_left(), rank)).alias("lowest"),
+        F.max(F.when(~_is_left(), rank)).alias("highest"),
+        F.min(F.when(_is_left(), F.struct(rank, "key"))).alias("bottom"),
+        F.min(F.when(_is_left(), F.struct((-rank).alias("negated"), "key"))).alias("top"),
+    )
+    # Differences are negated, so that the widest pair with the smallest key is the least.
+    upward = F.struct((F.col("bottom.rank") - F.col("highest")).alias("negated"), F.col("bottom.key").alias("key"))
+    downward = F.struct((F.col("lowest") + F.col("top.negated")).alias("negated"), F.col("top.key").alias("key"))
+    return profiles.orderBy(F.least(upward, downward)).limit(count).select("profile", "lowest", "highest")
+
+
 def _distinct(scores: DataFrame) -> DataFrame:
     return scores.groupBy("profile", "axis", "score").agg(F.count("*").alias("rows"))
 

@@ -29,7 +29,7 @@ class ScoreOrder:
     ) -> None:
         self.weights, self.by = weights, list(by)
         self.buckets = bucket_count(rows.sparkSession, row_count)
-        self.cuts = quantile_cuts(rows, scores, self.buckets)
+        self.cuts = quantile_cuts(rows, dict.fromkeys(scores, row_count), self.buckets)
         places = F.posexplode(F.array(*map(bucket_of, scores))).alias("_axis", "_bucket")
         totals = with_buckets(rows, self.cuts).select("*", places).groupBy(*by, "_axis", "_bucket")
         totals = totals.agg(*(F.sum(weight).alias(name) for name, weight in weights.items()))

@@ -1,4 +1,4 @@
-"""Buckets of neighbouring scores, cut at approximate quantiles.
+"""Buckets of neighbouring scores, cut at the quantiles of a sample.
 
 The cuts only balance the work; whatever is computed from the buckets is exact. A score that equals
 a cut has an odd-numbered bucket to itself, so a value shared by a large part of the rows is
@@ -10,6 +10,7 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping, Sequence
 
+import numpy as np
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +20,9 @@ from equipoise.session import shuffle_partitions, task_rows
 _MAX_BUCKETS = 200_000
 _BUCKETS_PER_PARTITION = 4
 _FEWEST_ROWS = 5_000
+# A bucket's size then varies by about a sixth, and the largest sample of a column takes 50 MB.
+_SAMPLED_PER_BUCKET = 32
+_FEWEST_SAMPLED = 20_000
 
 
 def bucket_count(spark: SparkSession, rows: int) -> int:
@@ -27,11 +31,16 @@ def bucket_count(spark: SparkSession, rows: int) -> int:
     return min(max(math.ceil(rows / task_rows(spark)), for_balance, 2), _MAX_BUCKETS)
 
 
-def quantile_cuts(rows: DataFrame, scores: Sequence[str], buckets: int) -> dict[str, list[float]]:
-    """For each score column, values that divide its non-null rows into about equal buckets."""
-    shares = [step / buckets for step in range(1, buckets)]
-    quantiles = rows.approxQuantile(list(scores), shares, 1 / (8 * buckets))
-    return {score: sorted(set(cuts)) for score, cuts in zip(scores, quantiles)}
+def quantile_cuts(rows: DataFrame, counts: Mapping[str, int], buckets: int) -> dict[str, list[float]]:
+    """For each score column, values that divide its non-null rows into about equal buckets.
+
+    `counts` holds each column's measured number of values. Only a sample of them is collected, whose
+    size follows from the number of buckets and not from that of the rows or partitions.
+    """
+    wanted = max(_SAMPLED_PER_BUCKET * min(buckets, _MAX_BUCKETS), _FEWEST_SAMPLED)
+    drawn = (F.when(F.rand(0) * count < wanted, F.col(score).cast("double")) for score, count in counts.items())
+    sample = rows.select(*drawn).toDF(*counts).dropna(how="all").toArrow()
+    return {score: _cuts_of(sample[score].to_numpy(), buckets) for score in counts}
 
 
 def with_buckets(rows: DataFrame, cuts: Mapping[str, Sequence[float]]) -> DataFrame:
@@ -58,6 +67,11 @@ def holds_one_value(score: str) -> Column:
     return F.col(bucket_of(score)) % 2 == 1
 
 
+def _cuts_of(sample: np.ndarray, buckets: int) -> list[float]:
+    values = np.sort(sample[~np.isnan(sample)])
+    return np.unique(values[np.arange(1, buckets) * len(values) // buckets]).tolist() if values.size else []
+
+
 def _edges(cuts: Sequence[float]) -> tuple[list[float], list[int]]:
     """The lower edges of the buckets that can hold a double, and the numbers of those buckets."""
     number_at = {-math.inf: 0}
