@@ -7,6 +7,8 @@ from collections import defaultdict
 from html import unescape
 from typing import NamedTuple
 
+from equipoise.llm.page_names import name_hints
+
 TEXT = "#text"
 
 # Elements by how they affect the text.
@@ -18,6 +20,7 @@ _VOID = frozenset("area base br col embed hr img input link meta param source tr
 _RAW = "iframe noembed noframes noscript script style textarea title".split()
 _UNSEEN = frozenset("audio button canvas datalist object option select svg template video".split())
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+_CONTAINERS = frozenset(["", "article", "div", "main", "section"])
 # The open elements that a start tag ends, besides a paragraph or heading.
 _ENDS = {
     "li": ("li",),
@@ -78,7 +81,7 @@ class Dom:
         self._end_block()
 
     def _add_text(self, text: str) -> None:
-        if text and not self._stack[-1].unseen:
+        if text and not self._stack[-1].unseen and (self._pending or not text.isspace()):
             text = unescape(_OVERLONG.sub(r"&#\1", text)) if "&" in text else text
             self._pending.append(text)
             self._pending_link_chars += len(text) * self._stack[-1].in_link
@@ -112,20 +115,26 @@ class Dom:
                 self._close_from(block.block)
         top = self._stack[-1]
         node, block, unseen = top.node, top.block, top.unseen or hidden or tag in _UNSEEN
-        if tag in _BLOCKS:
+        if tag in _BLOCKS or self._stands_alone(tag, names):
             block = len(self._stack)
             if not unseen:
                 self._end_block()
-                node = self._add_node(tag, names)
+                node = self._add_node(tag, names) if tag in _BLOCKS else self._add_node("div", f"{tag} {names}")
         self._places[tag].append(len(self._stack))
         self._stack.append(_Open(tag, node, block, top.in_link or tag == "a", unseen))
 
+    def _stands_alone(self, tag: str, names: str) -> bool:
+        """Whether a custom element, or an inline one that is named like furniture, begins outside running text."""
+        if not ("-" in tag or names) or self._pending or self.tags[self._stack[-1].node] not in _CONTAINERS:
+            return False
+        return "-" in tag or name_hints(names).furniture
+
     def _close(self, tag: str) -> None:
-        block = self._stack[-1].block
+        block, places = self._stack[-1].block, self._places[tag]
         if tag in _HEADINGS and self._stack[block].tag in _HEADINGS:
             self._close_from(block)
-        elif self._places[tag] and (tag in _BLOCKS or tag in _UNSEEN or self._places[tag][-1] > block):
-            self._close_from(self._places[tag][-1])
+        elif places and (self._stack[places[-1]].block == places[-1] or tag in _UNSEEN or places[-1] > block):
+            self._close_from(places[-1])
         elif tag == "p" and not self._stack[-1].unseen:
             self._end_block()
 

@@ -1,7 +1,7 @@
 """Labelled pages for the default content model. Their words and sites are made up.
 
-They vary what real pages vary: semantic tags, telling class names or bare `div`s; articles from one
-line to many sections; and furniture around and inside the article that may outweigh it. A team with
+They vary what real pages vary: semantic tags, telling class names, bare `div`s or a table; articles from
+one line to many sections; and furniture around and inside the article that may outweigh it. A team with
 annotated pages of its own passes those to `fit_content_model` instead, or adds them to these.
 """
 
@@ -48,13 +48,18 @@ def example_pages(spark: SparkSession, count: int = 500, seed: int = 0) -> DataF
 class _Page:
     def __init__(self, draw: random.Random) -> None:
         self.main_blocks: list[str] = []
-        self._draw, self._style = draw, draw.choice(["semantic", "semantic", "named", "named", "bare"])
+        self._draw, self._style = draw, draw.choice(["semantic", "named", "bare"])
         top = self._some(0.6, self._notice, self._header, self._menu, self._advert)
         middle = self._some(0.2, self._menu, self._advert) + self._article()
         middle += self._some(0.35, self._share, self._advert, self._sidebar, self._comments, self._form)
         middle = self._part("main", middle) if self._chance(0.5) else self._nest(middle)
-        middle = self._nest(self._some(0.2, self._sidebar) + middle + self._some(0.4, self._sidebar))
-        body = self._nest(top + middle + self._some(0.8, self._footer) + self._some(0.2, self._notice))
+        left, right = self._some(0.2, self._sidebar), self._some(0.4, self._sidebar)
+        bottom = self._some(0.8, self._footer) + self._some(0.2, self._notice)
+        if self._style == "bare" and self._chance(0.25):
+            top, right, bottom = (self._draw.choice([cell, self._filler(40)]) for cell in (top, right, bottom))
+            body = f"<table><tr><td>{top}<tr><td>{left}<td>{middle}<td>{right}<tr><td>{bottom}</table>"
+        else:
+            body = self._nest(top + self._nest(left + middle + right) + bottom)
         if self._chance(0.03):
             body = f"<form>{body}</form>"
         if self._chance(0.04):
@@ -125,8 +130,12 @@ class _Page:
             author = f'<div><a href="/">{self._words(1, 2)}</a> {self._draw.choice(["wrote:", "2 days ago", ""])}</div>'
             return self._part("comment", self._some(0.7, lambda: author) + self._filler(70))
 
-        thread = "".join(comment() for _ in range(self._draw.randint(1, 6)))
-        heading = self._some(0.6, lambda: "<h3>Comments</h3>")
+        def signed_paragraph() -> str:
+            return f"<p><b>{self._words(1, 2)}</b> {self._words(2, 70)}.</p>"
+
+        write = signed_paragraph if self._chance(0.25) else comment
+        thread = "".join(write() for _ in range(self._draw.randint(1, 6)))
+        heading = self._some(0.6, lambda: f"<h3>{self._draw.choice(['Comments', self._words(1, 2)])}</h3>")
         return self._part("comments", heading + thread, may_be_unnamed and self._chance(0.3))
 
     def _main_block(self, tag: str, fewest: int, most: int) -> str:
@@ -162,10 +171,17 @@ class _Page:
         is_bare, paragraph = self._style == "bare", "div" if self._chance(0.1) else "p"
         title = self._some(0.9, lambda: self._main_block(self._draw.choice(["h1", "h1", "h1", "h2"]), 1, 12))
         title += self._some(0 if is_bare else 0.3, lambda: self._part("byline", self._words(2, 6)))
-        title = self._part("title", title) if self._chance(0.25) else title
+        if title and self._chance(0.25):
+            title = self._part("title", title + self._some(0.3, lambda: self._main_block("p", 5, 25)))
         passages = self._draw.randint(2, 9) if is_bare else self._draw.choice([0, 0, 1, 2, 4, 6, 9])
         body = self._main_block(paragraph, *((20, 120) if is_bare or self._chance(0.7) else (1, 6)))
-        body += "".join(self._passage(paragraph) for _ in range(passages))
+        rest = [self._passage(paragraph) for _ in range(passages)]
+        if self._chance(0.15):
+            # Page builders put every passage into a box, and the title into the first one.
+            box = self._draw.choice(["div", "section"])
+            title, body = "", "".join(f"<{box}>{passage}</{box}>" for passage in [title + body, *rest])
+        else:
+            body += "".join(rest)
         body = self._part("body", body) if self._chance(0.35) else body
         closing = self._some(0 if is_bare else 0.15, self._share, self._footer, lambda: self._comments(False))
         article = self._nest(title + body) + closing

@@ -10,6 +10,7 @@ import numpy as np
 
 from equipoise.llm.arrays import bounds_of, owners
 from equipoise.llm.dom import TEXT, Dom
+from equipoise.llm.page_names import name_hints
 from equipoise.llm.tree_model import Trees
 
 # A node holds nothing of the article, lies above it, or is part of it.
@@ -22,36 +23,28 @@ _TAG_GROUPS = (
     TEXT,
     "article",
     "main",
-    "div section center td",
+    "div section center",
+    "tr td th",
     "p blockquote pre",
     "h1",
-    "h2 h3 h4 h5 h6 hgroup",
+    "h2",
+    "h3 h4 h5 h6",
     "ul ol dl table figure details",
-    "li dt dd tr th caption figcaption summary",
-    "header",
+    "li dt dd caption figcaption summary",
+    "header hgroup",
     "nav menu aside footer dialog address",
     "form fieldset legend",
 )
 _GROUP_OF = {tag: group for group, tags in enumerate(_TAG_GROUPS, 1) for tag in tags.split()}
 
-# Words in class names, ids and roles that speak for and against the main text.
-_FURNITURE_NAMES = frozenset(
-    "ad ads adv advert adverts advertisement advertising adsbygoogle alert banner breadcrumb breadcrumbs byline "
-    "comment comments complementary consent contentinfo cookie cookies copyright dialog disclaimer discussion disqus "
-    "foot footer gdpr legal login masthead menu meta modal nav navbar navigation newsletter notice pager pagination "
-    "paywall popular popup promo promoted recommended related replies reply respond search share sharing side sidebar "
-    "signup social sponsor sponsored subscribe tags teaser toolbar topbar trending widget".split()
-)
-_CONTENT_NAMES = frozenset("article body content entry main post prose story text".split())
-_NAME = re.compile("[A-Z]?[a-z]+|[A-Z]+")
-# Names such as `has-sidebar` describe the layout or the topic, and not the element.
-_MODIFIER = re.compile(r"\b(?:has|with|without|no|tag|category)[-_]\S*")
 # Phrases of notices, forms and reader comments.
 _STOCK_PHRASES = re.compile(
     "©|all rights reserved|use[sd]? cookies|privacy policy|subscribe|sign (?:in|up)|log ?in|advertisement|sponsored|"
     "share (?:this|on)|read more|related|comments?\\b|reply|wrote:|says:|\\bago\\b"
 )
 _LONGEST_STOCK_BLOCK = 200
+# A headline with less text than this beside it may be a title with its summary, ahead of the article's body.
+_LONGEST_SUMMARY = 200
 
 
 class PageForest:
@@ -71,14 +64,16 @@ class PageForest:
     def features(self) -> np.ndarray:
         """A row per node. A leaf shows only itself, and leaves the rest to the edge from its element."""
         trees, is_element = self.trees, ~self._is_text
-        words = {names: set(map(str.lower, _NAME.findall(_MODIFIER.sub("", names)))) for names in set(self._names)}
-        furniture_name = np.array([not _FURNITURE_NAMES.isdisjoint(words[names]) for names in self._names], dtype=bool)
-        content_name = np.array([not _CONTENT_NAMES.isdisjoint(words[names]) for names in self._names], dtype=bool)
-        header_name = np.array(["header" in words[names] for names in self._names], dtype=bool)
+        hints = {names: name_hints(names) for names in set(self._names)}
+        furniture_name, content_name, header_name = np.array([hints[names] for names in self._names], dtype=bool).T
         own_chars = np.array([len(text) for text in self.texts])
-        chars = trees.subtree_sums(own_chars)
+        chars, own_prose = trees.subtree_sums(own_chars), own_chars - np.array(self._link_chars)
         # Some sites wrap the whole page in a form.
         is_marked = furniture_name | self._is("nav") | (self._is("form") & (chars < 0.9 * chars[self._roots]))
+        holds_headline = trees.subtree_sums(self._headlines(own_prose, is_marked)) > 0
+        # Others wrap the article in an element that is named after the sidebar beside it.
+        is_marked &= ~holds_headline
+        furniture_name = furniture_name & ~holds_headline
         in_open = trees.path_sums(is_marked) == 0
         is_landmark = (self._is("article") | self._is("main") | content_name) & ~furniture_name
         is_title = self._is("h1") & in_open
@@ -121,6 +116,7 @@ class PageForest:
             ~inside_story & (stories == 0) & (stories[self._roots] > 0),
             is_titled & (stories == 1),
             is_titled & self._is("article"),
+            *self._around_headline(holds_headline, own_prose, in_open, header_name | self._is("header")),
         ]
         tags = np.eye(len(_TAG_GROUPS) + 1)[self._groups]
         return np.hstack([tags, np.stack(of_elements, axis=1) * is_element[:, None]])
@@ -143,6 +139,76 @@ class PageForest:
         lines, edges = [self.texts[node] for node in chosen.tolist()], np.searchsorted(chosen, self.bounds).tolist()
         return ["\n".join(lines[start:end]) for start, end in zip(edges, edges[1:])]
 
+    def _headlines(self, own_prose: np.ndarray, is_marked: np.ndarray) -> np.ndarray:
+        """Marks each page's likeliest headline: the `h1` or `h2` that introduces the most prose, by its rank.
+
+        Inside furniture only an `h1` counts, and only if it introduces a good part of the page.
+        """
+        trees, nodes = self.trees, np.arange(len(own_prose))
+        headings = np.flatnonzero(self._is_heading())
+        prose_before = np.append(0, np.cumsum(own_prose * (trees.path_sums(self._is_heading()) == 0)))
+        ends = nodes + trees.subtree_sums(np.ones(len(nodes))).astype(np.int64)
+        pages, parent_ends = self._roots[headings], ends[trees.parents[headings]]
+        next_headings = np.minimum(np.append(headings[1:], len(nodes)), ends[pages])
+        beside = prose_before[parent_ends] - prose_before[headings]
+        beyond = np.maximum(prose_before[next_headings] - prose_before[parent_ends], 0)
+        rank = (20 * self._is("h1") + self._is("h2")) * (trees.subtree_sums(own_prose) > 0)
+        in_article = trees.path_sums(self._is("article") | self._is("main"))[headings] > 0
+        is_large = 3 * beside > np.maximum(prose_before[ends[pages]] - prose_before[pages], _LONGEST_SUMMARY)
+        counts = (trees.path_sums(is_marked)[headings] == 0) | (self._is("h1")[headings] & (in_article | is_large))
+        scores = (beside + beyond / 10) * rank[headings] * (1 + 4 * in_article) * counts
+        order = np.lexsort((-scores, pages))
+        best = order[np.unique(pages[order], return_index=True)[1]]
+        return np.isin(nodes, headings[best[scores[best] > 0]])
+
+    def _around_headline(
+        self, holds_headline: np.ndarray, own_prose: np.ndarray, in_open: np.ndarray, is_header: np.ndarray
+    ) -> list[np.ndarray]:
+        """Features of where a node stands to the core: the lowest element with the headline and prose after it.
+
+        They need neither telling tags nor names, but a core is never just a part of an `article`.
+        """
+        trees, roots, count = self.trees, self._roots, len(own_prose)
+        parents, is_heading = np.where(trees.parents < 0, roots, trees.parents), self._is_heading()
+        headlines_before = bounds_of(holds_headline & is_heading)
+        is_later = headlines_before[:-1] > headlines_before[roots]
+        body = trees.subtree_sums(own_prose * (in_open & is_later & (trees.path_sums(is_heading) == 0)))
+        is_part = is_header | ((trees.path_sums(self._is("article")) > 0) & ~self._is("article"))
+        may_be_core = holds_headline & (body > 0) & ~is_part
+        is_core = may_be_core & (trees.subtree_sums(may_be_core) == 1)
+        in_core = trees.path_sums(is_core) > 0
+        core_body = np.bincount(roots, body * is_core, count)[roots]
+        is_outside = (core_body > 0) & ~in_core & ~holds_headline
+        follows = is_outside & is_later
+        is_branch = follows & holds_headline[parents]
+        # What also holds text ahead of the headline, such as a menu, is more than the article.
+        starts_earlier = holds_headline & (trees.subtree_sums(self._is_text & ~is_later) > 0)
+        core_in_cell = np.bincount(roots, is_core * trees.path_sums(self._is("td")), count)[roots] > 0
+        paragraphs = np.bincount(parents, body * self._is("p"), count) / np.maximum(body, 1)
+        opens_with_heading = np.append(is_heading[1:] & (trees.parents[1:] == np.arange(count - 1)), False)
+        places = [
+            holds_headline,
+            is_core,
+            in_core & in_open,
+            is_outside & ~is_later,
+            follows,
+            starts_earlier,
+            is_branch,
+            is_branch & starts_earlier[parents],
+            is_outside & core_in_cell,
+            starts_earlier & core_in_cell,
+            is_branch & (core_body > _LONGEST_SUMMARY),
+            is_branch & opens_with_heading,
+            is_branch * paragraphs,
+            is_branch * body / np.maximum(body + core_body, 1),
+        ]
+        # An `h1` with a real body is far better evidence than another headline, so it gets weights of its own.
+        under_h1 = np.bincount(roots, holds_headline & self._is("h1"), count)[roots] > 0
+        return [*places, *(place * (under_h1 & (core_body > _LONGEST_SUMMARY)) for place in places)]
+
+    def _is_heading(self) -> np.ndarray:
+        return self._is("h1") | self._is("h2") | self._is("h3")
+
     def _is(self, tag: str) -> np.ndarray:
         """Whether each node has this tag or another of its group."""
         return self._groups == _GROUP_OF[tag]

@@ -6,10 +6,17 @@ parent and child states. Many trees are handled as one forest, a whole level in
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 
+# A fit ends when the next step promises less than this share of the loss.
+_TOLERANCE = 1e-5
+# Near the optimum the state of almost every node is certain.
+_TYPICAL_VARIANCE = 0.005
+
 
 class Trees:
     """A forest in which roots have depth 0. A node's `edge_kinds` picks the potentials of the edge above it."""
@@ -41,6 +48,10 @@ class TreeModel:
 
     def marginals(self, trees: Trees, features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The probabilities of each node's states, and of each pair of its parent's and its own."""
+        return self.infer(trees, features)[:2]
+
+    def infer(self, trees: Trees, features: np.ndarray) -> tuple[np.ndarray, np.ndarray, float]:
+        """Both `marginals`, and the logarithm of the summed potentials of all labellings."""
         beliefs = features @ self.weights
         pairs = np.zeros((len(beliefs), *self.edges.shape[1:]))
         for level in reversed(trees.levels):
@@ -48,17 +59,17 @@ class TreeModel:
             np.add.at(beliefs, trees.parents[level], message)
         # Going up left each child's probabilities given its parent's state. Going down weighs them.
         states = np.zeros_like(beliefs)
-        states[trees.roots], _ = _normalise(beliefs[trees.roots])
+        states[trees.roots], log_totals = _normalise(beliefs[trees.roots])
         for level in trees.levels:
             pairs[level] *= states[trees.parents[level], :, None]
             states[level] = pairs[level].sum(axis=1)
-        return states, pairs
+        return states, pairs, float(log_totals.sum())
 
 
 def fit_tree_model(
     trees: Trees, features: np.ndarray, labels: np.ndarray, shape: tuple[int, int], penalty: float, steps: int
 ) -> TreeModel:
-    """Maximise the penalised likelihood of the labels by Adam. `shape` counts the edge kinds and states."""
+    """Maximise the penalised likelihood of the labels in at most `steps`. `shape` counts edge kinds and states."""
     kinds, states = shape
     children = np.flatnonzero(trees.parents >= 0)
     kind_of = np.eye(kinds)[trees.edge_kinds].T
@@ -69,20 +80,46 @@ def fit_tree_model(
         weights, edges = np.split(values, [features.shape[1] * states])
         return TreeModel(weights.reshape(-1, states), edges.reshape(kinds, states, states))
 
-    values, momentum, spread = np.zeros((3, (features.shape[1] + kinds * states) * states))
-    for step in range(1, steps + 1):
-        expected_states, expected_pairs = unpack(values).marginals(trees, features)
-        surplus = [features.T @ (expected_states - true_states), np.tensordot(kind_of, expected_pairs - true_pairs, 1)]
-        gradient = np.concatenate(surplus, axis=None) + penalty * values
-        momentum, spread = 0.8 * momentum + 0.2 * gradient, 0.9 * spread + 0.1 * gradient**2
-        direction = momentum / (1 - 0.8**step) / (np.sqrt(spread / (1 - 0.9**step)) + 1e-8)
-        values = values - 0.3 * (1 - step / (steps + 1)) * direction
-    return unpack(values)
+    def statistics(own: np.ndarray, pairs: np.ndarray) -> np.ndarray:
+        return np.concatenate([features.T @ own, np.tensordot(kind_of, pairs, 1)], axis=None)
+
+    observed = statistics(true_states, true_pairs)
+
+    def loss(values: np.ndarray) -> tuple[float, np.ndarray]:
+        own, pairs, log_total = unpack(values).infer(trees, features)
+        surplus = statistics(own, pairs) - observed
+        return log_total - values @ observed + penalty * (values @ values) / 2, surplus + penalty * values
+
+    # Features are strongly correlated, so their cross products are a good first guess at the curvature.
+    products = np.diag(np.append(np.zeros(features.shape[1] * states), kind_of.sum(axis=1).repeat(states**2)))
+    of_nodes = slice(features.shape[1] * states)
+    products[of_nodes, of_nodes] = np.kron(features.T @ features, np.eye(states))
+    return unpack(_minimise(loss, _TYPICAL_VARIANCE * products + penalty * np.eye(len(products)), steps))
+
+
+def _minimise(loss: Callable[[np.ndarray], tuple[float, np.ndarray]], guess: np.ndarray, steps: int) -> np.ndarray:
+    """BFGS from a `guess` at the Hessian, for a strictly convex function that returns its value and gradient."""
+    values, identity, inverse = np.zeros(len(guess)), np.eye(len(guess)), np.linalg.pinv(guess, hermitian=True)
+    value, gradient = loss(values)
+    for _ in range(steps):
+        move = -inverse @ gradient
+        if -move @ gradient <= _TOLERANCE * (1 + value):
+            break
+        move /= max(np.abs(move).max(), 1)
+        while (tried := loss(values + move))[0] > value + 1e-4 * (move @ gradient):
+            move /= 3
+        change = tried[1] - gradient
+        values, (value, gradient) = values + move, tried
+        if (curvature := move @ change) > 0:
+            keep = identity - np.outer(move, change) / curvature
+            inverse = keep @ inverse @ keep.T + np.outer(move, move) / curvature
+    return values
 
 
 def _normalise(logs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Probabilities along the last axis, and the logarithm of what they summed to before."""
-    largest = logs.max(axis=-1, keepdims=True)
-    weights = np.exp(logs - largest)
-    total = weights.sum(axis=-1, keepdims=True)
-    return weights / total, (largest + np.log(total))[..., 0]
+    # NumPy reduces a short last axis slowly, so the states are combined as whole columns.
+    largest = reduce(np.maximum, np.moveaxis(logs, -1, 0))
+    weights = np.exp(logs - largest[..., None])
+    total = reduce(np.add, np.moveaxis(weights, -1, 0))
+    return weights / total[..., None], largest + np.log(total)

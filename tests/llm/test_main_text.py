@@ -10,7 +10,8 @@ import pytest
 from equipoise.llm.dom import Dom
 from equipoise.llm.main_text import extract_main_text, fit_content_model
 from equipoise.llm.page_examples import example_pages
-from equipoise.llm.tree_model import TreeModel, Trees
+from equipoise.llm.page_features import PageForest
+from equipoise.llm.tree_model import TreeModel, Trees, fit_tree_model
 from equipoise.sources.datasets import read_dataset
 from tests.llm.made_up import table, with_clashes
 from tests.support import assert_same_rows, data_dir
@@ -32,8 +33,10 @@ ARTICLE = f"<h1>Harbour reopens</h1><p>{FIRST}</p><p>Yes.</p><p>{SECOND}</p>"
         ("<table><tr><td>a<td>b<tr><td>c</table><select><option>no</select><svg/>d", ["a", "b", "c", "d"]),
         ("<b><p>a</b>b</p><h1>c</h2>d<script>no", ["ab", "c", "d"]),
         ("a&#" + "9" * 5000 + ";<a href='", ["a�"]),
+        ("<div> <ins class=adbox>a</ins><b class=drop>b</b>c <x-date>d</x-date></div>", ["a", "bc d"]),
+        ("<pre><span class=comment>a</span> b</pre><x-card><p>c</x-card>d", ["a b", "c", "d"]),
     ],
-    ids=range(7),
+    ids=range(9),
 )
 def test_blocks_of_broken_markup(markup, blocks):
     assert [text for text in Dom(markup).texts if text] == blocks
@@ -51,6 +54,16 @@ def test_marginals_equal_the_sum_over_all_labellings():
     assert np.allclose(marginals, expected / expected.sum(axis=1, keepdims=True))
 
 
+def test_the_fit_reaches_the_optimum_of_the_penalised_likelihood():
+    draw, nodes = np.random.default_rng(0), np.arange(300)
+    trees = Trees(np.where(nodes % 3, nodes - 1, -1), nodes % 3, nodes % 2)
+    features = draw.normal(size=(300, 4))
+    labels = features[:, :3].argmax(axis=1)
+    model = fit_tree_model(trees, features, labels, (2, 3), 0.5, 120)
+    gradient = features.T @ (model.marginals(trees, features)[0] - np.eye(3)[labels]) + 0.5 * model.weights
+    assert np.abs(gradient).max() < 0.005 * np.abs(features.T @ np.eye(3)[labels]).max()
+
+
 def extracted(spark, model, htmls: list[str]) -> list[str]:
     pages = table(spark, [(page, "", markup) for page, markup in enumerate(htmls)], "page_id", "url", "html")
     return [row.text for row in sorted(extract_main_text(pages, model).collect())]
@@ -77,10 +90,23 @@ def test_hand_written_layouts(spark, content_model):
         f"<section><div><p>{OPINION}</div><div><p>{OPINION}</div><div><p>{OPINION}</div></section>",
         f"<nav>{MENU}</nav>{ARTICLE}<footer>Coast Post</footer>",
         ARTICLE,
+        f"<div>{MENU}</div><div><div>{ARTICLE}</div><div><h3>Voices</h3><p><b>Ann</b> {OPINION}</div></div>",
+        f"<table><tr><td>Coast Post<tr><td>{MENU}<td>{ARTICLE}<td><p>{OPINION}<tr><td>Printed by the sea</table>",
+        f"<article><ins class=adsbygoogle>Buy a boat.</ins>{ARTICLE}<span class=ad>Buy a net.</span></article>",
+        f"<site-nav>{MENU}</site-nav><app-story>{ARTICLE}</app-story><user-comments><p>{OPINION}</user-comments>",
+        f"<div class=sidebar-right><article class='post comments-open'>{ARTICLE}</article>"
+        f"<div class=sidebar><p>{OPINION}</div></div><footer><p>{OPINION}</footer>",
+        f"<div id=topnav>{MENU}</div><div id=maincontent>{ARTICLE}<div id=commentlist><p>{OPINION}</div></div>",
+        f"<nav>{MENU}</nav><article><div>{ARTICLE.replace('</p>', '</p></div><div>')}</div></article>",
     ]
     assert extracted(spark, content_model, layouts) == [f"Harbour reopens\n{FIRST}\nYes.\n{SECOND}"] * len(layouts)
 
 
+def test_a_page_has_the_same_features_whatever_pages_share_its_block(spark):
+    htmls = ["", "<h1>Alone", *(row.html for row in example_pages(spark, 40, seed=2).collect()), "<h2></h2>"]
+    assert np.allclose(PageForest(htmls).features(), np.vstack([PageForest([one]).features() for one in htmls]))
+
+
 def test_stored_pages_give_exactly_their_articles(spark, content_model):
     def article(markup: str) -> str:
         blocks = re.split("</?(?:p|h1)>", re.search("(?s)<article>(.*)</article>", markup)[1])
