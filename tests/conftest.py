@@ -24,6 +24,10 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         .config("spark.default.parallelism", "3")
         .config("spark.sql.warehouse.dir", str(home / "warehouse"))
         .config("spark.ui.showConsoleProgress", "false")
+        # Beyond this number Spark forgets stages, skipped ones first, before `rows_moved` has read them.
+        .config("spark.ui.retainedStages", "100000")
+        # With small pages, the memory that a task takes shows how many rows it holds.
+        .config("spark.buffer.pageSize", "1m")
         .config("spark.driver.memory", "4g")
         .config("spark.driver.extraJavaOptions", f"-Dderby.system.home={home}")
         .getOrCreate()
