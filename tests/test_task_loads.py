@@ -44,3 +44,7 @@ def in_small_tasks(spark, one_split):
 
 def test_coefficients_are_fitted_in_small_tasks(in_small_tasks):
     assert len(in_small_tasks(models.propensity_coefficients)) == 2 * (2 + 11 * 3)
+
+
+def test_global_tests_are_taken_in_small_tasks(in_small_tasks):
+    assert len(in_small_tasks(models.propensity_global_tests)) == 2 * 3
