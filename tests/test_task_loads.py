@@ -48,3 +48,8 @@ def test_coefficients_are_fitted_in_small_tasks(in_small_tasks):
 
 def test_global_tests_are_taken_in_small_tasks(in_small_tasks):
     assert len(in_small_tasks(models.propensity_global_tests)) == 2 * 3
+
+
+def test_subjects_are_scored_in_small_tasks(in_small_tasks):
+    scored = in_small_tasks(models.propensity_scores)
+    assert sorted(scored.enrolid) == list(range(ROWS * 9 // 10)) and scored.used.all()
