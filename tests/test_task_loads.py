@@ -53,3 +53,8 @@ def test_global_tests_are_taken_in_small_tasks(in_small_tasks):
 def test_subjects_are_scored_in_small_tasks(in_small_tasks):
     scored = in_small_tasks(models.propensity_scores)
     assert sorted(scored.enrolid) == list(range(ROWS * 9 // 10)) and scored.used.all()
+
+
+def test_fit_statistics_are_taken_in_small_tasks(in_small_tasks):
+    fits = in_small_tasks(models.cloglog_fit_statistics)
+    assert (fits.rows_used.sum(), fits.rows_left_out.sum()) == (ROWS * 9 // 10, 0) and fits.converged.all()
