@@ -2,7 +2,7 @@
 
 import pytest
 
-from equipoise.queries import models
+from equipoise.queries import cohorts, models
 from equipoise.session import TASK_ROWS, settings
 from equipoise.study import COUNT_COVARIATES, TEXT_COVARIATES
 from tests.support import rows_moved
@@ -58,3 +58,8 @@ def test_subjects_are_scored_in_small_tasks(in_small_tasks):
 def test_fit_statistics_are_taken_in_small_tasks(in_small_tasks):
     fits = in_small_tasks(models.cloglog_fit_statistics)
     assert (fits.rows_used.sum(), fits.rows_left_out.sum()) == (ROWS * 9 // 10, 0) and fits.converged.all()
+
+
+def test_unseen_categories_are_found_in_small_tasks(in_small_tasks):
+    unseen = in_small_tasks(cohorts.unseen_categories)
+    assert unseen.groupby("covariate").row_count.sum().tolist() == [ROWS * 9 // 10 * 3 // 4] * 11
