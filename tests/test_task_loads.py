@@ -63,3 +63,8 @@ def test_fit_statistics_are_taken_in_small_tasks(in_small_tasks):
 def test_unseen_categories_are_found_in_small_tasks(in_small_tasks):
     unseen = in_small_tasks(cohorts.unseen_categories)
     assert unseen.groupby("covariate").row_count.sum().tolist() == [ROWS * 9 // 10 * 3 // 4] * 11
+
+
+def test_class_levels_are_counted_in_small_tasks(in_small_tasks):
+    levels = in_small_tasks(cohorts.class_level_profile).groupby("covariate")
+    assert (levels.treated_rows.sum() + levels.control_rows.sum()).tolist() == [ROWS * 9 // 10] * 11
