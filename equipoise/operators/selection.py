@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from equipoise.functions.days import day_text, falls_on, parse_day
 from equipoise.functions.draws import keyed_uniform
 from equipoise.plans.ordered import number_rows
+from equipoise.plans.partitions import copies_together
 from equipoise.study import DEFAULT_SEED, STANDARD_RULE, STUDY, CohortSpec, MatchRule
 
 TRAIN_SHARE = 0.8
@@ -40,7 +41,7 @@ def trim_scores(rows: DataFrame, spec: CohortSpec = STUDY, rule: MatchRule = STA
 
 def count_copies(rows: DataFrame) -> DataFrame:
     """Each distinct row once, with the number of times it occurs as `copies`."""
-    return rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
+    return copies_together(rows).groupBy(*rows.columns).agg(F.count("*").alias("copies"))
 
 
 def extract_day(rows: DataFrame, day: str, spec: CohortSpec = STUDY) -> DataFrame:

@@ -68,3 +68,8 @@ def test_unseen_categories_are_found_in_small_tasks(in_small_tasks):
 def test_class_levels_are_counted_in_small_tasks(in_small_tasks):
     levels = in_small_tasks(cohorts.class_level_profile).groupby("covariate")
     assert (levels.treated_rows.sum() + levels.control_rows.sum()).tolist() == [ROWS * 9 // 10] * 11
+
+
+def test_copies_are_counted_in_small_tasks(in_small_tasks):
+    copies = in_small_tasks(cohorts.distinct_cohort_rows).copies
+    assert copies.value_counts().to_dict() == {1: ROWS * 8 // 10, 2: ROWS // 10}
