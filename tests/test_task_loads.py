@@ -2,8 +2,8 @@
 
 import pytest
 
-from equipoise.queries import cohorts, models
-from equipoise.session import TASK_ROWS, settings
+from equipoise.queries import cohorts, models, storage
+from equipoise.session import TASK_ROWS, default_setting, settings
 from equipoise.study import COUNT_COVARIATES, TEXT_COVARIATES
 from tests.support import rows_moved
 
@@ -73,3 +73,21 @@ def test_class_levels_are_counted_in_small_tasks(in_small_tasks):
 def test_copies_are_counted_in_small_tasks(in_small_tasks):
     copies = in_small_tasks(cohorts.distinct_cohort_rows).copies
     assert copies.value_counts().to_dict() == {1: ROWS * 8 // 10, 2: ROWS // 10}
+
+
+def test_cohorts_are_published_in_small_tasks(in_small_tasks):
+    published = in_small_tasks(storage.publish_cohort_folders).set_index("aid")
+    assert published.row_count.to_dict() == {"IBD": ROWS // 4, "RA": ROWS * 9 // 10 * 3 // 4}
+    assert published.subject_count.sum() == ROWS * 9 // 10
+
+
+def test_a_default_lasts_until_its_last_user_ends_and_yields_to_the_callers_value(spark):
+    key = "spark.sql.maxConcurrentOutputFileWriters"
+    first = default_setting(spark, key, 32)
+    first.__enter__()
+    with default_setting(spark, key, 32):
+        first.__exit__(None, None, None)
+        assert spark.conf.get(key) == "32"
+    assert spark.conf.get(key, None) is None
+    with settings(spark, {key: 0}), default_setting(spark, key, 32):
+        assert spark.conf.get(key) == "0"
