@@ -2,10 +2,14 @@
 
 import pytest
 
+from equipoise.jobs import propensity
+from equipoise.jobs.propensity import fit_propensity
+from equipoise.models.scoring import StoredModels
 from equipoise.queries import cohorts, models, storage
 from equipoise.session import TASK_ROWS, default_setting, settings
+from equipoise.sources.datasets import read_dataset
 from equipoise.study import COUNT_COVARIATES, TEXT_COVARIATES
-from tests.support import rows_moved
+from tests.support import assert_same_rows, rows_moved
 
 ROWS = 40_000
 # Sorting or hashing all rows of `one_split` in a single task takes more than this.
@@ -91,3 +95,18 @@ def test_a_default_lasts_until_its_last_user_ends_and_yields_to_the_callers_valu
     assert spark.conf.get(key, None) is None
     with settings(spark, {key: 0}), default_setting(spark, key, 32):
         assert spark.conf.get(key) == "0"
+
+
+def test_a_table_of_one_cohort_loses_its_copies_in_one_shuffle(spark, one_split):
+    rows = read_dataset(spark, one_split, "study_cohort").drop("aid", "yr").selectExpr("*", "'RA' aid", "2018 yr")
+    with rows_moved(spark) as moved:
+        assert propensity.stage_subjects(rows).count() == ROWS * 9 // 10
+    assert moved["shuffled"] < 1.1 * ROWS
+
+
+def test_scored_rows_do_not_carry_whole_models(spark, one_split):
+    rows = read_dataset(spark, one_split, "study_cohort").where("enrolid < 1000")
+    fitted = fit_propensity(rows.where("aid = 'RA'"))
+    assert "map<" not in fitted.attach(rows).rows.schema.simpleString()
+    stored = StoredModels(fitted.coefficients(), fitted.spec)
+    assert_same_rows(fitted.transform(rows), stored.transform(rows).drop("status"), tolerance=0)
