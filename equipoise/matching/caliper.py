@@ -20,6 +20,7 @@ from equipoise.matching.days import day_summary, distinct_subjects, is_caliper_d
 from equipoise.matching.fallback import sets_around
 from equipoise.matching.picking import pair_strata
 from equipoise.plans.joins import Lookup
+from equipoise.plans.partitions import partition_count
 from equipoise.plans.staging import stage
 from equipoise.session import task_rows
 from equipoise.study import DAY, STANDARD_RULE, STUDY, CohortSpec, MatchRule
@@ -101,11 +102,15 @@ class CaliperMatch:
     def _pairs(self, strata: Lookup, day_columns: Sequence[str]) -> DataFrame:
         spec, budget = self.spec, task_rows(self.rows.sparkSession)
         size, tie_break = F.col("size"), [f"subject.{spec.subject}", f"subject.{spec.index_time}"]
-        contenders = self._contenders(strata.where(_is_matched()))
-        pairs = _match_whole_strata(contenders.where(size <= budget), self.rule.order, tie_break)
+        matched = strata.where(_is_matched())
+        members = matched.attach(self._trimmed(), spec.stratum_key, columns=["stratum", "caliper", "size"])
+        members = members.withColumn("is_treated", spec.is_treated)
+        tasks = partition_count(self.rows.sparkSession, strata.metrics["contenders"])
+        by_stratum = members.where(size <= budget).repartition(tasks, "stratum")
+        pairs = _match_whole_strata(self._contenders(by_stratum), self.rule.order, tie_break)
         if strata.metrics["largest"] > budget:
             crowded = CrowdedStrata(self.rule.order, tie_break, budget)
-            pairs = pairs.union(crowded.pairs(contenders.where(size > budget)))
+            pairs = pairs.union(crowded.pairs(self._contenders(members.where(size > budget))))
 
         described = [*day_columns, *spec.exact]
         return strata.attach(pairs, ["stratum"], columns=[*described, "earlier_sets"]).select(
@@ -152,15 +157,15 @@ class CaliperMatch:
     def _measured(self, strata: DataFrame) -> Lookup:
         """The strata, stored with a short id each."""
         numbered = strata.withColumn("stratum", F.monotonically_increasing_id())
-        return Lookup(numbered, F.col("size"), largest=F.max(F.when(_is_matched(), F.col("size"))))
+        size = F.when(_is_matched(), F.col("size"))
+        return Lookup(numbered, F.col("size"), largest=F.max(size), contenders=F.sum(size))
 
-    def _contenders(self, strata: Lookup) -> DataFrame:
-        """The rows of those strata in the form that tasks match. `lot` orders the treated's turns."""
+    def _contenders(self, members: DataFrame) -> DataFrame:
+        """The members of strata in the form that tasks match. `lot` orders the treated's turns."""
         spec, rule = self.spec, self.rule
-        lot = F.when(spec.is_treated & (rule.order == "random"), keyed_lot(rule.seed, spec.subject))
-        return strata.attach(self._trimmed(), spec.stratum_key, columns=["stratum", "caliper", "size"]).select(
-            *("stratum", "caliper", "size"),
-            spec.is_treated.alias("is_treated"),
+        lot = F.when(F.col("is_treated") & (rule.order == "random"), keyed_lot(rule.seed, spec.subject))
+        return members.select(
+            *("stratum", "caliper", "size", "is_treated"),
             F.col(spec.score).cast("double").alias("score"),
             F.lit(rule.controls).cast("bigint").alias("wanted"),
             lot.alias("lot"),
@@ -193,6 +198,7 @@ def published_columns(matched: DataFrame, spec: CohortSpec = STUDY) -> DataFrame
 
 
 def _match_whole_strata(contenders: DataFrame, order: str, tie_break: Sequence[str]) -> DataFrame:
+    """The pairs of contenders that are partitioned by their stratum."""
     subject = contenders.schema["subject"].dataType
     pair = (
         StructType()
@@ -205,7 +211,6 @@ def _match_whole_strata(contenders: DataFrame, order: str, tie_break: Sequence[s
     )
     return (
         contenders.withColumnRenamed("stratum", "block")
-        .repartition("block")
         .sortWithinPartitions("block", "is_treated", "lot", *tie_break)
         .drop("lot", "size")
         .mapInArrow(partial(pair_strata, order=order), pair)

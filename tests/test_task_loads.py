@@ -5,7 +5,7 @@ import pytest
 from equipoise.jobs import propensity
 from equipoise.jobs.propensity import fit_propensity
 from equipoise.models.scoring import StoredModels
-from equipoise.queries import cohorts, models, storage
+from equipoise.queries import cohorts, matching, models, storage
 from equipoise.session import TASK_ROWS, default_setting, settings
 from equipoise.sources.datasets import read_dataset
 from equipoise.study import COUNT_COVARIATES, TEXT_COVARIATES
@@ -110,3 +110,10 @@ def test_scored_rows_do_not_carry_whole_models(spark, one_split):
     assert "map<" not in fitted.attach(rows).rows.schema.simpleString()
     stored = StoredModels(fitted.coefficients(), fitted.spec)
     assert_same_rows(fitted.transform(rows), stored.transform(rows).drop("status"), tolerance=0)
+
+
+def test_cohorts_are_matched_in_small_tasks_whatever_the_shuffle_partitions(spark, in_small_tasks):
+    with settings(spark, {"spark.sql.shuffle.partitions": 1}):
+        matched = in_small_tasks(matching.matched_cohort)
+    weights = matched.groupby("vax").match_weight.sum()
+    assert matched.enrolid.is_unique and weights["Unvaccinated"] == pytest.approx(weights["Vaccinated"])
