@@ -11,12 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from equipoise.functions.recode import any_of
-from equipoise.jobs.propensity import RIDGE_PROPENSITY, fit_propensity, stage_subjects, with_propensity
+from equipoise.jobs.propensity import RIDGE_PROPENSITY, fit_propensity, pack_subjects, stage_subjects, with_propensity
 from equipoise.matching.caliper import CaliperMatch, published_columns
 from equipoise.matching.days import number_days
 from equipoise.matching.diagnostics import match_agreement
 from equipoise.matching.fallback import FALLBACK_ITERATION
-from equipoise.models.design import ModelSpec, propensity_model
+from equipoise.models.design import propensity_model
 from equipoise.models.reports import fit_summary
 from equipoise.plans.staging import concurrently, materialize, stage
 from equipoise.sources.catalog import as_rows, replace_table
@@ -169,16 +169,18 @@ def match_by_day(
 def compare_matchings(spark: SparkSession, source: DataFrame | str, rule: MatchRule = STANDARD_RULE) -> DataFrame:
     """Match every cohort on complementary log-log and on ridge logistic scores; report the overlap."""
     subjects = stage_subjects(require_cohort(as_rows(spark, source)))
-
-    def matched_under(model: ModelSpec) -> DataFrame:
-        scored = with_propensity(subjects, fit_propensity(subjects, model=model))
-        stored = stage(scored.select(*STUDY.matching_columns))
-        return CaliperMatch(stored, rule=rule, already_distinct=True).cohort()
-
-    cloglog, ridge = concurrently(
-        spark, lambda: matched_under(propensity_model()), lambda: matched_under(RIDGE_PROPENSITY)
-    )
-    return match_agreement({"cloglog": cloglog, "ridge": ridge})
+    models, packed = {"cloglog": propensity_model(), "ridge": RIDGE_PROPENSITY}, pack_subjects(subjects)
+    fits = concurrently(spark, *(partial(fit_propensity, subjects, STUDY, model, packed) for model in models.values()))
+    scored = subjects
+    for name, fitted in zip(models, fits):
+        scored = with_propensity(scored, fitted).withColumnRenamed(STUDY.score, name)
+    stored = stage(scored.select(*(name for name in STUDY.matching_columns if name != STUDY.score), *models))
+
+    def matched_under(name: str) -> DataFrame:
+        return CaliperMatch(stored.withColumnRenamed(name, STUDY.score), rule=rule, already_distinct=True).cohort()
+
+    matchings = concurrently(spark, *(partial(matched_under, name) for name in models))
+    return match_agreement(dict(zip(models, matchings)), subject_rows=stored.count())
 
 
 def _commits(days: DataFrame, rows_per_commit: int) -> Iterator[tuple[int, int]]:

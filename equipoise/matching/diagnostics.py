@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from equipoise.matching.caliper import CaliperMatch
 from equipoise.matching.days import is_caliper_day
 from equipoise.operators.categories import category_entries
+from equipoise.plans.partitions import partition_count
 from equipoise.study import DAY, STANDARD_RULE, STUDY, CohortSpec, MatchRule
 
 _SET_SIZE_NAMES = {1: "one_control", 2: "two_controls", 3: "three_controls"}
@@ -136,21 +137,23 @@ def caliper_sensitivity(
     )
 
 
-def match_agreement(matchings: Mapping[str, DataFrame], spec: CohortSpec = STUDY) -> DataFrame:
+def match_agreement(
+    matchings: Mapping[str, DataFrame], spec: CohortSpec = STUDY, subject_rows: int | None = None
+) -> DataFrame:
     """How far two named matched cohorts overlap, in treated rows, in controls and in pairs.
 
     A pair is a control row and the subject it was matched to. `jaccard` is the share of the units
-    in either cohort that are in both.
+    in either cohort that are in both. `subject_rows`, the number of rows that both were drawn from,
+    sizes the tasks that compare them.
     """
     (first, first_rows), (second, second_rows) = matchings.items()
     partner, nobody = F.col(f"treated_{spec.subject}"), F.lit(None)
     row = [*spec.identity, spec.arm.alias("arm")]
-    partners = (
-        first_rows.select(*row, partner.alias("first"), nobody.alias("second"))
-        .union(second_rows.select(*row, nobody, partner))
-        .groupBy(*spec.identity, "arm")
-        .agg(F.max("first").alias("first"), F.max("second").alias("second"))
-    )
+    both = first_rows.select(*row, partner.alias("first"), nobody.alias("second"))
+    both = both.union(second_rows.select(*row, nobody, partner))
+    if subject_rows is not None:
+        both = both.repartition(partition_count(both.sparkSession, subject_rows), *spec.identity)
+    partners = both.groupBy(*spec.identity, "arm").agg(F.max("first").alias("first"), F.max("second").alias("second"))
     units = F.when(F.col("arm") == "control", F.lit(["control", "pair"])).otherwise(F.array("arm"))
     same_partner = F.col("first") == F.col("second")
     shared = F.count_if(F.when(F.col("unit") == "pair", same_partner).otherwise(F.isnotnull(same_partner)))

@@ -3,7 +3,8 @@
 import pytest
 
 from equipoise.jobs import propensity
-from equipoise.jobs.propensity import fit_propensity
+from equipoise.jobs.propensity import RIDGE_PROPENSITY, fit_propensity, pack_subjects
+from equipoise.models.design import propensity_model
 from equipoise.models.scoring import StoredModels
 from equipoise.queries import cohorts, matching, models, storage
 from equipoise.session import TASK_ROWS, default_setting, settings
@@ -117,3 +118,17 @@ def test_cohorts_are_matched_in_small_tasks_whatever_the_shuffle_partitions(spar
         matched = in_small_tasks(matching.matched_cohort)
     weights = matched.groupby("vax").match_weight.sum()
     assert matched.enrolid.is_unique and weights["Unvaccinated"] == pytest.approx(weights["Vaccinated"])
+
+
+def test_two_matchings_are_compared_in_small_tasks(spark, in_small_tasks):
+    with settings(spark, {"spark.sql.shuffle.partitions": 1}):
+        overlap = in_small_tasks(matching.match_agreement_between_models)
+    assert len(overlap) == 2 * 3 and overlap.jaccard.between(0, 1).all()
+
+
+@pytest.mark.parametrize("model", [propensity_model(), RIDGE_PROPENSITY])
+def test_models_that_share_packed_rows_equal_those_fitted_alone(spark, one_split, model):
+    rows = read_dataset(spark, one_split, "study_cohort").where("enrolid < 2000")
+    shared = fit_propensity(rows, model=model, packed=pack_subjects(rows))
+    assert_same_rows(shared.coefficients(), fit_propensity(rows, model=model).coefficients())
+    assert pack_subjects(rows.withColumn("nb_inpat", rows.nb_inpat / 2)) is None
