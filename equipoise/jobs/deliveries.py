Shuffle each row once in merge_late_deliveries

Symptom: Loading a cohort and upserting deliveries shuffled about thirteen times the bytes they read.
Evidence: Both steps moved whole rows twice, by identity to merge versions and then by date to store them; the load alone wrote 164 MB and 156 MB for 2 million rows.
Fix: Partition once by ranges of day, subject and index time, and merge versions in the sort that the stored layout needs anyway; hot identities are still merged before the shuffle.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1068 -> 940 s, shuffle 4.31 -> 2.07 GB, spill 0.00 -> 0.00 GB, read 0.95 -> 1.33 GB, longest task 21 -> 14 s, peak JVM execution memory of a task 604 -> 268 MB; at 6 GB of input CPU 5200 -> 3857 s, shuffle 24.41 -> 12.46 GB, spill 7.45 -> 0.00 GB, read 5.52 -> 7.67 GB, longest task 72 -> 57 s, peak JVM execution memory of a task 1644 -> 302 MB; with hot keys, at 1 GB of input CPU 1047 -> 957 s, shuffle 4.30 -> 2.07 GB, spill 0.00 -> 0.00 GB, read 0.95 -> 1.33 GB, longest task 24 -> 15 s, peak JVM execution memory of a task 604 -> 268 MB.

@@ -5,7 +5,9 @@ A delivery is a full new version of a row, with a `delivery_id` and the time it
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -14,8 +16,9 @@ from equipoise.functions.days import within_days
 from equipoise.matching.caliper import CaliperMatch
 from equipoise.matching.days import is_caliper_day
 from equipoise.matching.fallback import FALLBACK_ITERATION
-from equipoise.plans.joins import Lookup
-from equipoise.plans.staging import stage
+from equipoise.plans.joins import Lookup, thin_hot_groups
+from equipoise.plans.ordered import first_rows
+from equipoise.plans.staging import materialize, stage
 from equipoise.sources.day_table import DayTable
 from equipoise.study import DAY, STANDARD_RULE, STUDY, CohortSpec, MatchRule
 
@@ -33,14 +36,18 @@ class CurrentCohort:
         """Store the cohort as it was first cut. Any delivery is newer than these rows."""
         if self.table.exists():
             raise FileExistsError(f"{self.table.folder} holds a cohort already")
-        self.table.replace(_as_versions(scored, self.spec).distinct())
+        versions = _in_date_ranges(_as_versions(scored, self.spec), self.spec, lambda rows: rows.distinct())
+        self.table.replace(_without_copies(versions, self.spec), in_date_ranges=True)
 
     def upsert(self, deliveries: DataFrame) -> None:
         """Rewrite the days that the deliveries touch. Their order and repeats make no difference."""
         versions = _as_versions(deliveries, self.spec)
         if self.table.exists():
             versions = self.table.read(touched_days(deliveries, self.spec)).unionByName(versions)
-        self.table.replace(_latest(versions, self.spec))
+        latest = partial(_latest, identity=_dated_identity(self.spec))
+        # Hot identities and ranges are found from samples, each of which would pick out the days again.
+        versions = _in_date_ranges(materialize(versions), self.spec, latest)
+        self.table.replace(latest(versions), in_date_ranges=True)
 
     def read(self) -> DataFrame:
         """The current rows, with the delivery behind each and whether it was kept, updated or inserted."""
@@ -73,7 +80,7 @@ class CurrentMatches:
         days = Lookup(touched_days(deliveries, spec).where(F.isnotnull(DAY)), dates=F.collect_set(DAY))
         touched = scored.where(within_days(F.col(spec.index_time), map(date.fromisoformat, days.metrics["dates"])))
         versions = _as_versions(touched, spec).union(_as_versions(deliveries, spec))
-        current = stage(_latest(days.attach(versions, spec.day_key, "semi"), spec))
+        current = stage(_latest(days.attach(versions, spec.day_key, "semi"), spec.identity))
         match = CaliperMatch(current, spec, self.rule, spec.categories, already_distinct=True)
         treated_rows = F.count_if(spec.is_treated).alias("treated_rows")
         self._store(match, current.groupBy(*spec.day_key).agg(treated_rows), rematched=True)
@@ -112,9 +119,30 @@ def _as_versions(rows: DataFrame, spec: CohortSpec) -> DataFrame:
     return rows.select(*spec.scored_columns, *_VERSION, spec.day.alias(DAY), first_cut)
 
 
-def _latest(versions: DataFrame, spec: CohortSpec) -> DataFrame:
+def _in_date_ranges(versions: DataFrame, spec: CohortSpec, thin: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """One shuffle that both lays the rows out by date and brings the versions of an identity together.
+
+    The subjects of a hot day spread over several ranges. A hot identity can't, so `thin` reduces it first.
+    """
+    return thin_hot_groups(versions, spec.identity, thin).repartitionByRange(DAY, spec.subject, spec.index_time)
+
+
+def _dated_identity(spec: CohortSpec) -> list[str]:
+    """The identity, led by its day: grouping by this keeps date ranges and sorts as the table does."""
+    return [DAY, *spec.cohort, spec.subject, spec.index_time]
+
+
+def _without_copies(versions: DataFrame, spec: CohortSpec) -> DataFrame:
+    """Like `distinct`, but from the sort that the table needs anyway, with no hash table beside it."""
+    columns = list(dict.fromkeys([*_dated_identity(spec), *versions.columns]))
+    # -0.0 is a copy of 0.0. Adding zero stores the same score whichever of them comes first.
+    score = (F.col(spec.score) + 0).cast(versions.schema[spec.score].dataType)
+    return first_rows(versions, columns, [DAY], 1).drop("place").withColumn(spec.score, score)
+
+
+def _latest(versions: DataFrame, identity: Sequence[str]) -> DataFrame:
     """The newest version of each identity, and whether any version was in the first cut."""
-    content = [name for name in versions.columns if name not in (*spec.identity, "in_first_cut")]
+    content = [name for name in versions.columns if name not in (*identity, "in_first_cut")]
     newest = F.max_by(F.struct(*content), F.struct(*_VERSION)).alias("newest")
-    latest = versions.groupBy(*spec.identity).agg(newest, F.max("in_first_cut").alias("in_first_cut"))
-    return latest.select(*spec.identity, "newest.*", "in_first_cut")
+    latest = versions.groupBy(*identity).agg(newest, F.max("in_first_cut").alias("in_first_cut"))
+    return latest.select(*identity, "newest.*", "in_first_cut").select(*versions.columns)

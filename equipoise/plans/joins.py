@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import copy
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -94,6 +94,19 @@ def with_group_aggregates(rows: DataFrame, by: Sequence[str], **aggregates: Colu
     return ordinary.unionByName(totals.attach(crowded, ["_group"]).drop("_group"))
 
 
+def thin_hot_groups(rows: DataFrame, by: Sequence[str], thin: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Pass the rows of hot groups through the aggregation `thin`, and leave all others as they are.
+
+    This is for an explicit repartitioning, before which Spark does no partial aggregation.
+    """
+    key = F.xxhash64(*by)
+    hot, parts = _hot_keys(rows.select(*by), key)
+    if not parts:
+        return rows
+    ordinary, crowded = (rows.join(F.broadcast(hot), key == F.col("_key"), how) for how in ("anti", "semi"))
+    return ordinary.unionByName(thin(crowded))
+
+
 def tiled_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str) -> DataFrame:
     """Many-to-many inner or left join in which a key with a large result is cut into tiles.
 

@@ -68,17 +68,21 @@ class DayTable:
         current = wanted.attach(rows.withColumn("_day", self._day), ["_day", _BATCH], "semi")
         return current.drop("_day", _BATCH)
 
-    def replace(self, rows: DataFrame, days: DataFrame | None = None, keep_others: bool = True) -> DataFrame:
+    def replace(
+        self, rows: DataFrame, days: DataFrame | None = None, keep_others: bool = True, in_date_ranges: bool = False
+    ) -> DataFrame:
         """Make `rows` the content of `days`, by default of the days that occur in them.
 
         `days` has one row per day, among them all days of `rows`. Its other columns are recorded.
         Unless `keep_others`, the table then has no other day. Returns the rows as they were stored.
+        Rows that the caller has partitioned `in_date_ranges` are written without another shuffle.
         """
         batch = f"{len(self._commits.names()):010d}_{uuid.uuid4().hex}"
-        # Ranges are found from a sample, which would compute the rows a second time. The hash spreads a hot day.
         order = list(dict.fromkeys([DAY, *self.key]))
-        by_date = materialize(rows).repartitionByRange(*order, F.xxhash64(*rows.columns)).sortWithinPartitions(*order)
-        self._write("rows", batch, by_date)
+        if not in_date_ranges:
+            # Ranges are found from a sample, which would compute the rows a second time. The hash spreads a hot day.
+            rows = materialize(rows).repartitionByRange(*order, F.xxhash64(*rows.columns))
+        self._write("rows", batch, rows.sortWithinPartitions(*order))
         stored = self._rows([batch]).drop(_BATCH)
         if days is None:
             days = stored.select(*self.key).distinct()
