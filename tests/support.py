@@ -60,7 +60,8 @@ def assert_matches_sql(result: DataFrame, sql: str, folder: str) -> None:
 def rows_moved(spark: SparkSession) -> Iterator[Counter]:
     """Counts the `jobs` of a block, and the rows that they `read` from files and `shuffled`.
 
-    `task_memory` is the most bytes that one task took for sorting and hashing.
+    `shuffled_bytes` is the compressed size of the shuffled rows, and `task_memory` the most bytes
+    that one task took for sorting and hashing.
     """
     context, group, totals = spark.sparkContext, uuid.uuid4().hex, Counter()
     context.setLocalProperty("spark.jobGroup.id", group)
@@ -74,6 +75,7 @@ def rows_moved(spark: SparkSession) -> Iterator[Counter]:
     for stage in {stage for job in jobs for stage in context.statusTracker().getJobInfo(job).stageIds}:
         metrics = context._jsc.sc().statusStore().lastStageAttempt(stage)
         totals.update(read=metrics.inputRecords(), shuffled=metrics.shuffleWriteRecords())
+        totals.update(shuffled_bytes=metrics.shuffleWriteBytes())
         if metrics.peakExecutionMemory() > totals["task_memory"]:
             tasks = context._jsc.sc().statusStore().taskList(stage, metrics.attemptId(), metrics.numTasks())
             measured = (tasks.apply(place).taskMetrics() for place in range(tasks.size()))

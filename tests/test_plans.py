@@ -1,5 +1,5 @@
 import math
-from itertools import accumulate
+from itertools import accumulate, product
 from types import SimpleNamespace
 
 import pytest
@@ -16,7 +16,7 @@ from equipoise.plans.ordered import Running, first_rows, running
 from equipoise.plans.staging import materialize_with, shared_folder
 from equipoise.queries import cohorts
 from equipoise.sources.datasets import read_dataset
-from tests.support import assert_same_rows, data_dir
+from tests.support import assert_same_rows, data_dir, rows_moved
 
 
 @pytest.fixture
@@ -83,6 +83,28 @@ def test_group_aggregates_do_not_gather_a_hot_group(skewed, tight_limits):
     assert largest_partition(totalled.where("total > 0")) < 300
 
 
+def test_group_aggregates_tell_odd_keys_apart_like_a_window(spark):
+    # Keys made up for the test, which would run together if they were joined carelessly.
+    texts = [None, "", " ", "a", "A", "1", "|", "a|", "|a", "\\", "\\\\", "\\|", "\\N", "\0", "é"]
+    keys = list(product(texts, texts, [None, 1, -1, 11], [0.0, -0.0, math.nan]))
+    rows = spark.createDataFrame(keys + keys[:50], "a string, b string, n int, real double")
+    for some in (rows, rows.where("n = 0")):
+        expected = some.withColumn("size", F.count("*").over(Window.partitionBy(*some.columns)))
+        assert_same_rows(with_group_aggregates(some, some.columns, size=F.count("*")), expected)
+
+
+def test_group_aggregates_shuffle_a_key_of_many_uneven_labels_in_fewer_bytes(spark):
+    by = [f"covariate_{number}" for number in range(12)]
+    labels = F.lit(["low", "moderate", "high", "not recorded"])
+    rows = spark.range(20_000).select("id", *(labels[F.pmod(F.hash("id", F.lit(c)), 4)].alias(c) for c in by))
+    with rows_moved(spark) as plain:
+        expected = rows.select("id", F.count("*").over(Window.partitionBy(*by))).collect()
+    with rows_moved(spark) as short:
+        assert_same_rows(with_group_aggregates(rows, by, size=F.count("*")).select("id", "size"), expected)
+    assert short["shuffled_bytes"] < 0.7 * plain["shuffled_bytes"]
+    assert short["task_memory"] <= plain["task_memory"]
+
+
 def test_running_aggregates_cross_slices_and_split_a_hot_group(skewed, tight_limits):
     value = F.when(F.col("id") % 7 == 0, F.col("id") * 31 % 101)
     scanned = running(

@@ -123,6 +123,19 @@ def test_the_estimate_takes_fewer_jobs_than_the_exact_figure(spark):
     assert estimated["jobs"] < exact["jobs"]
 
 
+def test_only_equal_profiles_without_nulls_pair_and_a_repeated_row_pairs_again(spark):
+    # Profiles made up for the test; only the first one is shared.
+    both = [(1, "a", "b", 0.1), (1, "a", "b", 0.1), (2, None, "b", 0.2), (3, None, None, 0.3)]
+    sides = {"a": [*both, (4, "a|", "b", 0.4)], "b": [*both, (4, "a", "|b", 0.4), (5, "", "b", 0.5)]}
+    schema = "case_id bigint, race string, region string, value double"
+    left, right = (
+        ModelScores(name, spark.createDataFrame(rows, schema), F.col("value"), profile=["race", "region"])
+        for name, rows in sides.items()
+    )
+    pairs = ProfilePairs(left, right)
+    assert (pairs.joined_rows, pairs.pair_count) == (7, 4)
+
+
 def test_tables_without_a_shared_profile_have_no_pairs(spark):
     pairs = profile_pairs(spark, [(1, 0.5), (1, 0.6)], [(2, 0.5)])
     assert (pairs.joined_rows, pairs.pair_count) == (2, 0)
