@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from equipoise.jobs.deliveries import CurrentCohort
 from equipoise.models.scoring import score_subjects
 from equipoise.operators.preparation import prepared_rows, rejected_lines
+from equipoise.session import settings
 from equipoise.sources.datasets import read_dataset
 from equipoise.sources.day_table import DayTable
 from equipoise.streaming import appends, upserts
@@ -72,6 +73,33 @@ def test_day_counts_ignore_copies_in_later_batches_and_accept_late_rows(spark, f
     assert counts_after(subject(1, True, 0.5, day=1, hour=9)) == {1: (2, 0, "greedy"), 30: (0, 1, "no_treated")}
 
 
+def test_day_counts_thin_only_countable_rows_in_batches_that_are_cut_by_rows(spark, feed):
+    undated, unknown_arm = subject(2, True, 0.5)._replace(index_dt=None), subject(3, True, 0.5)._replace(vax="")
+    rows = cohort_of(spark, [subject(1, True, 0.5), undated, unknown_arm] * 12_000)
+    rows.coalesce(1).write.parquet(feed.inbox)
+    limits = {"spark.sql.execution.arrow.maxBytesPerBatch": "1k", "spark.sql.execution.arrow.maxRecordsPerBatch": "0"}
+    with settings(spark, limits):
+        stream = upserts.count_arriving_days(arriving_files(spark, feed.inbox, rows.schema, 1), feed.output)
+        finish(stream)
+        assert {key: spark.conf.get(key) for key in limits} == limits
+    (state,) = (step for step in stream.recentProgress[0].stateOperators if step.operatorName == "dedupe")
+    assert (state.numRowsUpdated, state.customMetrics["numDroppedDuplicateRows"]) == (1, 1)
+
+
+def test_day_counts_keep_null_keys_and_pass_over_batches_with_nothing_to_count(spark, feed):
+    def counts_after(*rows):
+        feed.deliver(cohort_of(spark, rows), upserts.count_arriving_days)
+        return {(row.aid, row.yr): row[3:] for row in DayTable(spark, feed.output).read().collect()}
+
+    treated = subject(1, True, 0.5)
+    ignored = [treated._replace(index_dt=None), treated._replace(vax=None), treated._replace(vax="vaccinated")]
+    assert counts_after(*ignored) == {}
+    odd = [treated, subject(1, False, 0.5), subject(None, True, 0.5), treated._replace(aid=None, yr=None)]
+    expected = {("RA", 2021): (2, 1, "greedy"), (None, None): (1, 0, "singleton")}
+    assert counts_after(*odd, *ignored, *odd) == expected
+    assert counts_after() == expected
+
+
 def test_singleton_matches_are_made_improved_and_withdrawn(spark, feed):
     def matched_after(*rows):
         feed.deliver(cohort_of(spark, rows), upserts.match_arriving_singletons)
